@@ -1,0 +1,17 @@
+"""Stacking several results into one."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all ``parts``, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+
+
+def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """As :func:`union_all`, with each part's name in a leading ``label`` column."""
+    return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())

@@ -1,0 +1,173 @@
+"""Window functions over groups that may be too large for one task.
+
+A window partitioned by match sends all of a match to one task, and one match can hold a third of
+the log. Here a group is first cut into *blocks* of consecutive rows. Windows run per block, and
+the little that a block needs from earlier ones, their last rows or their totals, is handed over
+separately. The results equal those of the plain window.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from rucklens.sources.scratch import materialize
+
+#: The block of a row. It never falls along the order, and is null in a group that was left whole.
+BLOCK = "_block"
+
+#: A session setting: groups with more rows than this are cut by ``cut_hot_groups``.
+HOT_GROUP_SETTING = "spark.rucklens.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 200_000
+
+_OWN = "_own"
+
+
+def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` into partitions of even size that follow one another in ``order``.
+
+    Ties are split by the partition they came from, so even a heap of identical rows spreads out.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and ordered, ascending, by ``order`` within each group.
+
+    Cut the rows with :meth:`cut` or :meth:`cut_hot_groups`, then apply the other methods.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def cut(self, rows: DataFrame, block: Column) -> DataFrame:
+        """Cut every group where ``block`` changes; for orders that bound a block by themselves."""
+        return rows.withColumn(BLOCK, block)
+
+    def cut_hot_groups(self, rows: DataFrame) -> DataFrame:
+        """Cut the largest groups into blocks of even size, whatever their values look like.
+
+        Block boundaries come from a sample, so the cut rows are written down once: every later
+        read, also after a lost executor, then sees the same blocks.
+        """
+        whole = rows.withColumn(BLOCK, F.lit(None).cast("int"))
+        hot = self._hot_groups(rows)
+        if hot is None:
+            return whole
+        spread = spread_in_order(rows.where(hot), [*self.keys, *self.order])
+        blocks = materialize(spread.withColumn(BLOCK, F.spark_partition_id()), "hot-groups")
+        return whole.where(~F.coalesce(hot, F.lit(False))).unionByName(blocks)
+
+    def look_back(
+        self,
+        rows: DataFrame,
+        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        reach: int = 1,
+    ) -> DataFrame:
+        """Add ``columns``, window expressions that read at most ``reach`` rows before their own.
+
+        Each block borrows the rows that precede it, and gives them up again afterwards.
+        """
+        borrowed = self._rows_before_blocks(rows, reach).withColumn(_OWN, F.lit(False))
+        padded = rows.withColumn(_OWN, F.lit(True)).unionByName(borrowed)
+        window = self._block().orderBy(*self.order, _OWN)
+        return padded.withColumns(dict(columns(window))).where(_OWN).drop(_OWN)
+
+    def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Add ``previous_<name>`` for each of ``names``; null in a group's first row."""
+        return self.look_back(
+            rows, lambda window: {f"previous_{name}": F.lag(name).over(window) for name in names}
+        )
+
+    def running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
+        """Add each amount's sum up to the row as ``<name>``, and its group's as ``<name>_total``."""
+        group = Window.partitionBy(*self.keys)
+        local, handed_over, final = {}, {}, {}
+        for name, amount in amounts.items():
+            total, before, overall = f"{name}_total", f"_{name}_before", f"_{name}_overall"
+            local[name] = F.sum(amount).over(self._rows_so_far())
+            local[total] = F.sum(amount).over(self._rows_of_block())
+            handed_over[before] = F.sum(name).over(self._earlier_blocks())
+            handed_over[overall] = F.sum(name).over(group)
+            final[name] = F.col(name) + F.zeroifnull(before)
+            final[total] = F.coalesce(overall, total)
+        per_block = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        return self._stitch(rows, local, per_block, handed_over, final)
+
+    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest non-null ``value`` up to and including the row as ``name``."""
+        return self._stitch(
+            rows,
+            local={name: F.max(value).over(self._rows_so_far())},
+            per_block=[F.max(value).alias(name)],
+            handed_over={"_before": F.max(name).over(self._earlier_blocks())},
+            final={name: F.greatest(name, "_before")},
+        )
+
+    def _stitch(
+        self,
+        rows: DataFrame,
+        local: dict[str, Column],
+        per_block: list[Column],
+        handed_over: dict[str, Column],
+        final: dict[str, Column],
+    ) -> DataFrame:
+        """Combine windows within each block with windows over one summary row per block."""
+        block = [*self.keys, BLOCK]
+        summaries = rows.where(F.col(BLOCK).isNotNull()).groupBy(*block).agg(*per_block)
+        context = summaries.withColumns(handed_over).select(*block, *handed_over)
+        joined = rows.withColumns(local).join(context, block, "left")
+        return joined.withColumns(final).drop(*handed_over)
+
+    def _hot_groups(self, rows: DataFrame) -> Column | None:
+        """A filter that keeps at least the groups worth cutting, or None if there are none.
+
+        Only one group per shuffle partition is fetched: any group that is not among that many
+        largest is no bigger than an average partition.
+        """
+        settings = rows.sparkSession.conf
+        threshold = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*self.keys).count().where(F.col("count") > threshold)
+        largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
+        if not largest:
+            return None
+        return reduce(and_, (F.col(key).isin({row[key] for row in largest}) for key in self.keys))
+
+    def _rows_before_blocks(self, rows: DataFrame, reach: int) -> DataFrame:
+        """Copies of the ``reach`` rows before each block, labelled with that block.
+
+        They are all among the last ``reach`` rows of their own blocks, which may be shorter still.
+        """
+        from_the_end = F.row_number().over(self._block().orderBy(*map(F.desc, self.order)))
+        tails = (
+            rows.where(F.col(BLOCK).isNotNull())
+            .withColumn("_from_the_end", from_the_end)
+            .where(F.col("_from_the_end") <= reach)
+        )
+        along_tails = Window.partitionBy(*self.keys).orderBy(BLOCK, F.desc("_from_the_end"))
+        within_reach = F.collect_set(BLOCK).over(along_tails.rowsBetween(1, reach))
+        return (
+            tails.withColumn("_borrowers", F.array_except(within_reach, F.array(BLOCK)))
+            .withColumn(BLOCK, F.explode("_borrowers"))
+            .select(*rows.columns)
+        )
+
+    def _block(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, BLOCK)
+
+    def _rows_so_far(self) -> WindowSpec:
+        return self._block().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def _rows_of_block(self) -> WindowSpec:
+        in_order = self._block().orderBy(*self.order)
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def _earlier_blocks(self) -> WindowSpec:
+        in_order = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,0 +1,20 @@
+"""Numbered top-k lists. Each task keeps only its own best rows before anything is shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``, numbered from 1 in ``row_no``."""
+    best = rows.orderBy(*order).limit(limit)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def top_rows_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``row_no``."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("row_no", place).where(F.col("row_no") <= limit)
