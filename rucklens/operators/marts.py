@@ -111,7 +111,9 @@ def career_zone_activity(
     counts = events.groupBy("player_id", field_zone(pitch).alias("field_zone")).agg(
         F.count("*").alias("events_count")
     )
-    return _name_players(counts, players, team_names)
+    return _name_players(counts, players, team_names).select(
+        "player_id", "player_name", "team_id", "team_name", "field_zone", "events_count"
+    )
 
 
 def active_players(metrics: DataFrame) -> DataFrame:
@@ -124,9 +126,12 @@ def filter_teams(mart: DataFrame, teams: Collection[str]) -> DataFrame:
     return mart.where(F.col("team_name").isin(*teams)) if teams else mart
 
 
-def team_options(mart: DataFrame) -> DataFrame:
-    """The team names that :func:`filter_teams` can find in a mart."""
-    return mart.select("team_name").distinct()
+def team_options(
+    events: DataFrame, players: DataFrame, team_names: Mapping[int, str] = TEAM_NAMES
+) -> DataFrame:
+    """The team names that occur in the marts, found from one column of the events."""
+    active = players.join(events.select("player_id").distinct(), "player_id", "left_semi")
+    return active.select(team_name(F.col("team_id"), team_names).alias("team_name")).distinct()
 
 
 def _name_players(

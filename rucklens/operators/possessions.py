@@ -15,6 +15,7 @@ from rucklens.functions.kpis import GAIN_LINE
 from rucklens.operators.ordered import OrderedGroups
 
 PLAY_ORDER = ("event_time", "event_id", "team_id", "outcome")
+SUMMARY_ORDER = (*PLAY_ORDER, "event_type", "gain_line")
 
 
 def possession_phases(events: DataFrame, defensive_types: Collection[str] = ()) -> DataFrame:
@@ -38,7 +39,7 @@ def possession_summary(events: DataFrame, within: Sequence[str] = ("match_id",))
 
     Each group of ``within`` is taken as a log of its own.
     """
-    log = OrderedGroups(within, [*PLAY_ORDER, "event_type", "gain_line"])
+    log = OrderedGroups(within, SUMMARY_ORDER)
     rows = log.cut_hot_groups(events.select(*log.keys, *log.order))
     phased = _with_phase(rows, log, F.col("team_id"), turned_over())
     return phased.groupBy(*within, "phase", "team_id").agg(

@@ -1,0 +1,73 @@
+"""Following interleaved runs through a match's events in time order. This runs on executors."""
+
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import pandas as pd
+
+
+class Sighting(NamedTuple):
+    """What the tracker needs to know of an event."""
+
+    event_id: int
+    second: int
+    fingerprint: int
+    phase_number: int
+    minute: int
+    x_coord: float
+
+
+class OpenRuns:
+    """The runs that could still go on, as (last event, first event), ordered by last id."""
+
+    def __init__(self, max_pause: float) -> None:
+        self._max_pause = max_pause
+        self._runs: list[tuple[Sighting, Sighting]] = []
+
+    def place(self, event: Sighting) -> tuple[Sighting, bool]:
+        """Add ``event`` to the run that it continues best, or open a new one with it.
+
+        Returns the run's first event, and whether the id just before this one is missing from it.
+        """
+        best, lowest = None, float("inf")
+        for index in reversed(range(bisect_left(self._runs, ((event.event_id,),)))):
+            last = self._runs[index][0]
+            skipped = event.event_id - last.event_id - 1
+            if skipped >= lowest:
+                break
+            if event.second - last.second > self._max_pause:
+                del self._runs[index]
+            elif (cost := skipped + _surprise(last, event)) < lowest:
+                best, lowest = self._runs[index], cost
+        if best is None:
+            last_id, first = 0, event
+        else:
+            last_id, first = best[0].event_id, best[1]
+            del self._runs[bisect_left(self._runs, best)]
+        insort(self._runs, (event, first))
+        return first, event.event_id - last_id > 1
+
+
+def track_runs(batches: Iterable[pd.DataFrame], max_pause: float) -> Iterator[pd.DataFrame]:
+    """Name each event's run by its first event. Rows come sorted by match, day and time."""
+    current, runs = None, OpenRuns(max_pause)
+    for batch in batches:
+        logs = zip(batch["match_id"].tolist(), batch["day"].tolist())
+        events = map(Sighting, *(batch[name].tolist() for name in Sighting._fields))
+        placed = []
+        for log, event in zip(logs, events):
+            if log != current:
+                current, runs = log, OpenRuns(max_pause)
+            first, after_gap = runs.place(event)
+            placed.append((first.second, first.fingerprint, after_gap))
+        found = pd.DataFrame(placed, batch.index, ["run_second", "run_fingerprint", "after_gap"])
+        yield batch.join(found)
+
+
+def _surprise(last: Sighting, event: Sighting) -> float:
+    """How unlike a continuation of ``last`` the event looks, on the scale of lost ids."""
+    phase_jumps = not 0 <= event.phase_number - last.phase_number <= 1
+    clock_slips = abs(event.second - last.second - 60 * (event.minute - last.minute)) >= 60
+    moved = abs(event.x_coord - last.x_coord) / 100
+    return 3 * phase_jumps + 2 * clock_slips + (moved if moved < 1 else 1)

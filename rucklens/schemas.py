@@ -1,5 +1,7 @@
 """Declared schemas of the inputs and the stored tables. Nothing is ever inferred."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -16,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 
-def schema(*parts: StructType, **columns: DataType) -> StructType:
+def schema(*parts: Iterable[StructField], **columns: DataType) -> StructType:
     """The columns of ``parts``, followed by the named ``columns``."""
     inherited = [field for part in parts for field in part]
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])

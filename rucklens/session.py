@@ -1,9 +1,14 @@
-"""A Spark session with the settings the jobs run best under."""
+"""The Spark session: the settings that jobs run best under, and sharing it between jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,3 +35,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

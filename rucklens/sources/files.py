@@ -1,0 +1,22 @@
+"""Looking at folders on any file system that Spark is set up for (HDFS, object stores, local)."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A read-only view of one folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of its entries; none if the folder does not exist."""
+        if not self._file_system.exists(self._path):
+            return []
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
+    def holds(self, relative_path: str) -> bool:
+        """Whether a file or folder exists below it."""
+        return self._file_system.exists(self._make_path(self._path, relative_path))
