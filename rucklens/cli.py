@@ -1,0 +1,309 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rucklens import schemas
+from rucklens.functions.clock import HOUR
+from rucklens.operators import alerts, health, wire
+from rucklens.operators.timeseries import latest_time
+from rucklens.plans import workflows
+from rucklens.plans.catalog import QUERIES
+from rucklens.session import build_session
+from rucklens.sources.analyst import StatementRefused
+from rucklens.sources.feed import ArchiveFeed, Feed, KafkaFeed, TextFeed
+from rucklens.sources.inputs import read_parquet
+from rucklens.sources.monitoring import MonitoringStore
+from rucklens.sources.warehouse import TooManyBrokenMessages, Warehouse
+from rucklens.streaming import marts as live_marts
+from rucklens.streaming import monitoring as live_monitoring
+from rucklens.streaming.ingest import EventIngest, ScrapeIngest
+from rucklens.streaming.job import LiveJob
+from rucklens.streaming.possessions import LivePossessions
+from rucklens.streaming.sessions import LiveFeedSessions
+
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+
+_ROSTER_JOBS = {
+    "player-metrics": live_marts.LivePlayerMetrics,
+    "zone-activity": live_marts.LiveZoneActivity,
+    "leaderboards": live_marts.LiveLeaderboards,
+    "merged-metrics": live_marts.MartMerge,
+}
+_EVENT_JOBS = {"possessions": LivePossessions, "sessions": LiveFeedSessions}
+_SAMPLE_JOBS = {
+    "availability": live_monitoring.LiveAvailability,
+    "counters": live_monitoring.LiveCounters,
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one subcommand, and show or store its result if it has one."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.handler(spark or build_session(args.master), args)
+    except (StatementRefused, TooManyBrokenMessages) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.rows, truncate=False)
+    return 0
+
+
+def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create missing tables and replace both dimensions; stored events stay."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.setup(*_dimensions(spark, args))
+    return warehouse.inventory()
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored roster or match list with a new delivery."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.players if args.dimension == "players" else warehouse.matches
+    table.replace(read_parquet(spark, args.delivery, table.schema))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load an event log, or a backlog of feed messages, in one batch."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.events:
+        warehouse.load_events(read_parquet(spark, args.events, schemas.EVENT), fresh=args.fresh)
+    else:
+        warehouse.load_messages(_feed(args).read(spark), fresh=args.fresh, tolerance=args.tolerance)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream the feed into the event table, continuing where the last ingest stopped."""
+    ingest = EventIngest(Warehouse(spark, args.warehouse), args.tolerance)
+    start = ingest.start_fresh if args.fresh else ingest.start
+    start(_feed(args).read(spark, streaming=True), args.every, args.max_loads).awaitTermination()
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the event table in match order, and list the folders that are no longer read."""
+    events = Warehouse(spark, args.warehouse).events
+    events.consolidate()
+    print(*events.replaced_folders(), sep="\n")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Send stored events to a feed, for a replay or a backfill."""
+    events = Warehouse(spark, args.warehouse).scan_events(args.match)
+    _feed(args).publish(wire.encode_events(events))
+
+
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the event count, the gain-line top ten and the zone totals."""
+    return workflows.verify_load(Warehouse(spark, args.warehouse))
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Export the data of the four player charts."""
+    workflows.refresh_dashboard(Warehouse(spark, args.warehouse), args.folder, args.team)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer one read-only query over the tables and marts."""
+    return Warehouse(spark, args.warehouse).sql(args.text)
+
+
+def _first_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set up, ingest the feed, export the charts and show the load checks."""
+    messages = _feed(args).read(spark, streaming=True)
+    warehouse = Warehouse(spark, args.warehouse)
+    return workflows.first_run(warehouse, *_dimensions(spark, args), messages).checks
+
+
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a result current on the event feed."""
+    folder = f"{args.warehouse}/live/{args.job}"
+    if args.job in _ROSTER_JOBS:
+        job = _ROSTER_JOBS[args.job](Warehouse(spark, args.warehouse).players.read(), folder)
+    else:
+        job = _EVENT_JOBS[args.job](spark, folder)
+    return _run_live(job, wire.decode_events(_feed(args).read(spark, streaming=True)), args)
+
+
+def _scrapes(spark: SparkSession, args: Namespace) -> None:
+    """Turn newly arrived metric pages into stored samples."""
+    pages = read_parquet(spark, args.pages, schemas.SCRAPE, streaming=True)
+    _run_live(ScrapeIngest(MonitoringStore(spark, args.store)), pages, args)
+
+
+def _panels(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute every panel of the server-health dashboard, by default for the last hour."""
+    samples = _samples(spark, args)
+    end = args.end or latest_time(samples)
+    return health.monitoring_dashboard(samples, args.start or end - HOUR, end)
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Evaluate the alert rules, store their history and show their current state."""
+    return MonitoringStore(spark, args.store).evaluate_alerts(_samples(spark, args), args.rules)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a result current on a folder of arriving samples."""
+    folder = f"{args.store}/live/{args.job}"
+    if args.job in _SAMPLE_JOBS:
+        job = _SAMPLE_JOBS[args.job](spark, folder)
+    else:
+        job = live_monitoring.LiveAlerts(spark, folder, args.rules)
+    return _run_live(job, read_parquet(spark, args.samples, schemas.SAMPLE, streaming=True), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query over a folder of input tables."""
+    return QUERIES[args.name](spark, args.inputs)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands; each sets the ``handler`` that runs it."""
+    parser = ArgumentParser(prog="rucklens", description="Rugby match-event analytics on Spark.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--output", help="a new folder to store the result in, as Parquet")
+    parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, handler: Handler, root: str | None = None) -> ArgumentParser:
+        sub = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        sub.set_defaults(handler=handler)
+        if root:
+            sub.add_argument(root, help=f"the {root}'s folder")
+        return sub
+
+    _add_loading_commands(command)
+    _add_reading_commands(command)
+    _add_monitoring_commands(command)
+    return parser
+
+
+def _add_loading_commands(command: Callable[..., ArgumentParser]) -> None:
+    setup = command("setup", _setup, "warehouse")
+    first_run = command("first-run", _first_run, "warehouse")
+    for sub in (setup, first_run):
+        sub.add_argument("--players", required=True, help="the roster, as Parquet")
+        sub.add_argument("--matches", required=True, help="the match list, as Parquet")
+    _add_feed(first_run)
+
+    refresh = command("refresh", _refresh, "warehouse")
+    refresh.add_argument("dimension", choices=["players", "matches"])
+    refresh.add_argument("delivery", help="the new rows, as Parquet")
+
+    load, ingest = command("load", _load, "warehouse"), command("ingest", _ingest, "warehouse")
+    _add_feed(load, events=True)
+    _add_feed(ingest)
+    _add_schedule(ingest)
+    for sub in (load, ingest):
+        sub.add_argument("--fresh", action="store_true", help="drop the events of all matches first")
+        sub.add_argument("--tolerance", type=int, help="stop at a batch with more broken messages")
+
+    command("consolidate", _consolidate, "warehouse")
+
+
+def _add_reading_commands(command: Callable[..., ArgumentParser]) -> None:
+    command("verify", _verify, "warehouse")
+    command("sql", _sql, "warehouse").add_argument("text")
+
+    publish = command("publish", _publish, "warehouse")
+    publish.add_argument("--match", type=int, action="append", help="only this match; repeatable")
+    _add_feed(publish, archive=False)
+
+    dashboard = command("dashboard", _dashboard, "warehouse")
+    dashboard.add_argument("folder", help="where each chart gets a table of its name")
+    dashboard.add_argument("--team", action="append", default=[], help="a team name; repeatable")
+
+    follow = command("follow", _follow, "warehouse")
+    follow.add_argument("job", choices=[*_ROSTER_JOBS, *_EVENT_JOBS])
+    _add_feed(follow)
+    _add_schedule(follow)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    query.add_argument("inputs", help="the folder with match_events.parquet and the other tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in QUERIES.items()
+    )
+
+
+def _add_monitoring_commands(command: Callable[..., ArgumentParser]) -> None:
+    scrapes = command("scrapes", _scrapes, "store")
+    scrapes.add_argument("pages", help="the folder in which scrapes arrive, as Parquet")
+    _add_schedule(scrapes)
+
+    panels, evaluate = command("panels", _panels, "store"), command("alerts", _alerts, "store")
+    for bound in ("--start", "--end"):
+        panels.add_argument(bound, type=_instant, help="an ISO time; UTC unless it has an offset")
+    for sub in (panels, evaluate):
+        sub.add_argument("--samples", help="samples as Parquet, instead of the store's")
+
+    watch = command("watch", _watch, "store")
+    watch.add_argument("job", choices=[*_SAMPLE_JOBS, "alerts"])
+    watch.add_argument("samples", help="the folder in which samples arrive, as Parquet")
+    _add_schedule(watch)
+    for sub in (evaluate, watch):
+        sub.add_argument(
+            "--rules", type=_rules, default=alerts.STANDARD_RULES, help="a JSON file of alert rules"
+        )
+
+
+def _add_feed(parser: ArgumentParser, *, archive: bool = True, events: bool = False) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a Kafka topic")
+    source.add_argument("--lines", metavar="FOLDER", help="text files with a message per line")
+    if archive:
+        source.add_argument("--archive", metavar="FOLDER", help="messages with offsets, as Parquet")
+    if events:
+        source.add_argument("--events", metavar="PATH", help="typed events, as Parquet")
+
+
+def _add_schedule(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--every",
+        type=lambda seconds: timedelta(seconds=float(seconds)),
+        metavar="SECONDS",
+        help="keep running with a batch this often; by default, stop once caught up",
+    )
+    parser.add_argument("--max-loads", type=int, help="consolidate a table that has more loads")
+
+
+def _feed(args: Namespace) -> Feed:
+    if args.kafka:
+        return KafkaFeed(*args.kafka)
+    return TextFeed(args.lines) if args.lines else ArchiveFeed(args.archive)
+
+
+def _dimensions(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    players = read_parquet(spark, args.players, schemas.PLAYER)
+    return players, read_parquet(spark, args.matches, schemas.MATCH)
+
+
+def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.samples:
+        return read_parquet(spark, args.samples, schemas.SAMPLE)
+    return MonitoringStore(spark, args.store).server_samples()
+
+
+def _run_live(job: LiveJob, stream: DataFrame, args: Namespace) -> DataFrame:
+    job.start(stream, args.every, args.max_loads).awaitTermination()
+    return job.result()
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _rules(path: str) -> list[alerts.AlertRule]:
+    return alerts.rules_from_json(Path(path).read_text(encoding="utf-8"))

@@ -3,14 +3,16 @@
 Decoding forgives what senders commonly do (quoted numbers, missing, null or unknown fields) and
 refuses everything else line by line, so one broken line never costs its neighbours. It needs no
 shuffle and works alike on batches and streams.
+
+Nearly all lines are *plain*: every field in order, numbers bare, no escapes. One regular expression
+takes those apart in less than half the time of the JSON parser, which handles all the others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, TimestampType
+from pyspark.sql.types import StructField
 
 from rucklens import schemas
-from rucklens.functions.clock import EPOCH
 from rucklens.functions.zones import PITCH, Pitch, field_zone
 
 #: The least and greatest value of each integer field.
@@ -26,19 +28,27 @@ INTEGER_RANGES = {
     "is_set_piece": (0, 255),
 }
 
-_INTEGER = r"\A-?\d+\z"
-_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_NOT_BLANK = r"[^ \t\r]"
+_FIELDS = schemas.EVENT.names
 
-_TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+_JSON_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+
+# How a value of each type stands in a plain line, and how its text must be spelled in any line.
+_PLAIN_VALUES = {
+    "string": r'"([^"\\\x00-\x1f]*+)"',
+    "timestamp": f'"({_TIME})"',
+    "float": f"({_JSON_NUMBER})",
+    "integer": f"({_JSON_INTEGER})",
 }
-_FIELDS_AS_TEXT = schemas.schema(**dict.fromkeys([*schemas.EVENT.names, "_seal"], StringType()))
-_ENVELOPE = schemas.schema(objects=ArrayType(_FIELDS_AS_TEXT), unparsed=StringType())
+_SPELLINGS = {"timestamp": _TIME, "float": _JSON_NUMBER, "integer": r"-?\d++"}
+
+_TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed'
+)"""
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -48,35 +58,36 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     for a good line. A broken line has a ``reason`` and its ``raw_line``; its fields mean nothing.
     """
     carried = [name for name in messages.columns if name != "value"]
-    lines = (
-        messages.select(*carried, F.posexplode(F.split("value", "\n")).alias("index", "line"))
-        .where(F.col("line").rlike(_NOT_BLANK))
-        .withColumn("seal", F.xxhash64("line").cast("string"))
+    numbered = F.posexplode(F.split("value", "\n")).alias("index", "line")
+    lines = messages.select(*carried, numbered).where(F.col("line").rlike(r"[^ \t\r]"))
+    texts = F.when(F.size("pieces") > 1, F.col("pieces")).otherwise(_parsed_texts())
+    split = lines.withColumn("pieces", _plain_texts()).withColumn("texts", texts)
+    typed = split.selectExpr("*", *map(_value, schemas.EVENT))
+
+    faults = " ".join(f"WHEN {_fault(field)} THEN 'invalid {field.name}'" for field in schemas.EVENT)
+    reason = f"CASE WHEN texts IS NULL THEN 'not exactly one JSON object' {faults} END AS reason"
+    # Filters cannot sink below a generator. Below a projection they would be rewritten to take
+    # the line apart again for every field that they test.
+    judged = typed.selectExpr("*", reason).selectExpr(
+        *carried, "index", "line", f"inline(array(struct({', '.join(_FIELDS)}, reason)))"
     )
-    opened = _compute_once(lines, envelope=_read_envelope(F.col("line"), F.col("seal")))
-    texts = opened.withColumn("text", _only_object(F.col("envelope"), F.col("seal")))
-
-    values = {field.name: _typed(F.col("text")[field.name], field) for field in schemas.EVENT}
-    invalid = [F.when(F.col(name).isNull(), f"invalid {name}") for name in values]
-    reason = F.coalesce(F.when(F.col("text").isNull(), "not exactly one JSON object"), *invalid)
-    judged = _compute_once(texts.withColumns(values), reason=reason)
-    return judged.select(
+    return judged.selectExpr(
         *carried,
-        (F.col("index") + 1).alias("line_no"),
-        *values,
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw_line"),
+        "index + 1 AS line_no",
+        *_FIELDS,
+        "if(reason IS NULL, NULL, line) AS raw_line",
         "reason",
     )
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The events among the rows of :func:`parse_messages`."""
-    return parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
+    return parsed.where("reason IS NULL").drop("raw_line", "reason")
 
 
 def broken_lines(parsed: DataFrame) -> DataFrame:
     """The rows of :func:`parse_messages` that hold no event."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*schemas.EVENT.names)
+    return parsed.where("reason IS NOT NULL").drop(*_FIELDS)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -93,7 +104,7 @@ def enrich_events(events: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One message ``value`` per event. Fractions of a second do not travel."""
-    return events.select(F.to_json(F.struct(*schemas.EVENT.names), _TIME_FORMAT).alias("value"))
+    return events.select(F.to_json(F.struct(*_FIELDS), _TIME_FORMAT).alias("value"))
 
 
 def unpack_encoded(messages: DataFrame) -> DataFrame:
@@ -102,44 +113,62 @@ def unpack_encoded(messages: DataFrame) -> DataFrame:
     return messages.select("value", event).select("value", "event.*")
 
 
-def _read_envelope(line: Column, seal: Column) -> Column:
-    """Parse ``line`` as the first element of an array whose second element holds ``seal``.
+def _plain_texts() -> Column:
+    """The fields' texts if the line is plain. Any other line stays in one piece."""
+    members = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUES[_kind(field)]}' for field in schemas.EVENT)
+    one_per_line = "\n".join(f"${number}" for number in range(1, len(_FIELDS) + 1))
+    return F.split(F.regexp_replace("line", rf"\A\{{{members}\}}\r?\z", one_per_line), "\n")
 
-    On its own, ``from_json`` stops after the first value and ignores what follows. Here it only
-    reaches the seal in second place if the line is one complete value and nothing more. The seal
-    is the line's hash, so a line cannot bring its own.
+
+def _parsed_texts() -> Column:
+    """The fields' texts according to the JSON parser; null unless the line is one object.
+
+    On its own, ``from_json`` stops after the first value and ignores what follows. So the line is
+    parsed as the first element of an array, and must be followed there by a seal. The seal is the
+    line's hash, so a line cannot bring its own.
     """
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-
-
-def _only_object(envelope: Column, seal: Column) -> Column:
-    objects = envelope["objects"]
-    intact = envelope["unparsed"].isNull() & (F.get(objects, 1)["_seal"] == seal)
-    return F.when(intact, F.get(objects, 0))
-
-
-def _typed(text: Column, field: StructField) -> Column:
-    """The field's value: its type's zero if ``text`` is null, and null if ``text`` is invalid."""
-    kind = field.dataType
-    if isinstance(kind, StringType):
-        return F.coalesce(text, F.lit(""))
-    if isinstance(kind, TimestampType):
-        zero, value, valid = EPOCH, F.concat(text, F.lit("Z")).try_cast(kind), text.rlike(_TIME)
-    elif isinstance(kind, FloatType):
-        zero, value = 0.0, text.try_cast(kind)
-        valid = text.rlike(_NUMBER) & (F.abs(value) < float("inf"))
+    as_text = ", ".join(f"{name} string" for name in [*_FIELDS, "_seal"])
+    envelope = f"""from_json(
+        concat('{{"objects":[', line, ',{{"_seal":', xxhash64(line), '}}]}}'),
+        'objects array<struct<{as_text}>>, unparsed string',
+        {_STRICT_JSON}
+    )"""
+    sealed = """it.unparsed IS NULL
+        AND get(it.objects, 0) IS NOT NULL
+        AND get(it.objects, 1)._seal = string(xxhash64(line))"""
+    texts = ", ".join(_if_well_spelled("it.objects[0]", field) for field in schemas.EVENT)
+    return F.expr(f"transform(array({envelope}), it -> if({sealed}, array({texts}), NULL))[0]")
+
+
+def _if_well_spelled(parsed: str, field: StructField) -> str:
+    """SQL for a field's text, with '?' for the likes of '+7' or '1f' that a cast would accept."""
+    text, spelling = f"{parsed}.{field.name}", _SPELLINGS.get(_kind(field))
+    return rf"if({text} NOT RLIKE r'\A{spelling}\z', '?', {text})" if spelling else text
+
+
+def _value(field: StructField) -> str:
+    """SQL for a field's value: its type's zero if it has no text, null if the text does not fit."""
+    text, kind = f"get(texts, {_FIELDS.index(field.name)})", field.dataType.simpleString()
+    if kind == "string":
+        zero, value = "string('')", text
+    elif kind == "timestamp":
+        zero, value = "timestamp_seconds(0)", f"try_cast({text} || 'Z' AS timestamp_ltz)"
     else:
-        zero, value = 0, text.try_cast(kind)
-        valid = text.rlike(_INTEGER) & value.between(*INTEGER_RANGES[field.name])
-    return F.when(text.isNull(), F.lit(zero).cast(kind)).when(valid, value)
+        zero, value = f"{kind}(0)", f"try_cast({text} AS {kind})"
+    return f"if({text} IS NULL, {zero}, {value}) AS {field.name}"
 
 
-def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add ``columns`` through a one-row generator.
+def _fault(field: StructField) -> str:
+    """SQL for whether a field's value is unusable."""
+    name = field.name
+    tests = [f"{name} IS NULL"]
+    if _kind(field) == "integer":
+        least, greatest = INTEGER_RANGES[name]
+        tests += [f"{name} < {least}", f"{name} > {greatest}"]
+    elif _kind(field) == "float":
+        tests.append(f"abs({name}) = float('inf')")
+    return " OR ".join(tests)
 
-    Filters cannot sink below a generator, so they use its result. Below a projection they would
-    be rewritten to parse the line again for every field that they test.
-    """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+
+def _kind(field: StructField) -> str:
+    return "integer" if field.name in INTEGER_RANGES else field.dataType.typeName()

@@ -6,6 +6,7 @@ The table arrives in several portions, and the job is stopped and restarted betw
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rucklens.operators.wire import decode_events
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.scratch import scratch_folder
@@ -47,20 +48,21 @@ def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = MartMerge(inputs.players, scratch_folder(spark, "live"))
     job.start_from(inputs.events)
-    return replay(job, inputs.messages, F.col("message_offset"))
+    return replay(job, inputs.messages, F.col("message_offset"), decode=decode_events)
 
 
 def stream_match_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gain-line top ten for each match, straight from the raw feed."""
     inputs = Inputs(spark, data_dir)
     job = LiveLeaderboards(inputs.players, scratch_folder(spark, "live"))
-    return replay(job, inputs.messages, F.col("message_offset"))
+    return replay(job, inputs.messages, F.col("message_offset"), decode=decode_events)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate bursts in which each match was sent, which give reloads away."""
     job = LiveFeedSessions(spark, scratch_folder(spark, "live"))
-    return replay(job, Inputs(spark, data_dir).messages, F.col("message_offset"))
+    messages = Inputs(spark, data_dir).messages
+    return replay(job, messages, F.col("message_offset"), decode=decode_events)
 
 
 def stream_scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

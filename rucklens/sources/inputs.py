@@ -21,6 +21,15 @@ def read_parquet(
     return reader.schema(schema).options(**options).parquet(path)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster; leave any other as it is.
+
+    Raw text compresses well and is costly to parse, so a small file can hold much work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The six tables in ``folder``, each under ``<name>.parquet``."""
@@ -36,7 +45,7 @@ class Inputs:
     @property
     def messages(self) -> DataFrame:
         """Raw feed messages that have not been loaded yet."""
-        return self._read("event_messages", schemas.MESSAGE)
+        return on_all_cores(self._read("event_messages", schemas.MESSAGE))
 
     @property
     def players(self) -> DataFrame:
@@ -56,7 +65,7 @@ class Inputs:
     @property
     def scrapes(self) -> DataFrame:
         """Raw metric pages that have not been parsed yet."""
-        return self._read("metric_scrapes", schemas.SCRAPE)
+        return on_all_cores(self._read("metric_scrapes", schemas.SCRAPE))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)

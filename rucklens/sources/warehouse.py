@@ -84,12 +84,12 @@ class Warehouse:
     ) -> None:
         """Decode feed messages once, store their events and quarantine their broken lines.
 
-        ``tolerance``, if given, is the greatest number of broken lines to put up with.
+        ``tolerance``, if given, is the greatest number of broken messages to put up with.
         """
         with cached(wire.parse_messages(messages.select("message_offset", "value"))) as parsed:
             broken = wire.broken_lines(parsed)
-            if tolerance is not None and (found := broken.count()) > tolerance:
-                raise TooManyBrokenMessages(f"{found} broken lines, but {tolerance} are allowed")
+            if tolerance is not None and (found := _count_messages(broken)) > tolerance:
+                raise TooManyBrokenMessages(f"{found} broken messages; the limit is {tolerance}")
             self.quarantine.append(broken, label)
             self.load_events(wire.good_lines(parsed), fresh=fresh, label=label)
 
@@ -143,3 +143,9 @@ class Warehouse:
             for name, kind in self.register_views().items()
         }
         return union_labelled("object_name", sizes)
+
+
+def _count_messages(lines: DataFrame) -> int:
+    """How many messages ``lines`` came from. Without offsets, every line is a message."""
+    offset = F.col("message_offset")
+    return lines.agg(F.count_distinct(offset) + F.count_if(offset.isNull())).collect()[0][0]

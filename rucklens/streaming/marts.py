@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rucklens import schemas
 from rucklens.functions.kpis import kpi_columns, pool_kpis
-from rucklens.operators import marts, reports, wire
+from rucklens.operators import marts, reports
 from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable
 from rucklens.streaming.job import LiveJob
@@ -66,7 +66,7 @@ class LiveZoneActivity(LiveJob):
 
 
 class LiveLeaderboards(LiveJob):
-    """Each match's gain-line top ten over a stream of feed messages.
+    """Each match's gain-line top ten over a stream of events.
 
     Every player's measures are kept, so one who dropped out of the ten can come back. Only the
     matches that a micro-batch touched are ranked again.
@@ -87,7 +87,7 @@ class LiveLeaderboards(LiveJob):
         super().__init__(folder, [self.metrics, self.boards])
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return marts.appearance_counts(wire.decode_events(stream))
+        return marts.appearance_counts(stream)
 
     def write(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as changed:
@@ -101,7 +101,7 @@ class LiveLeaderboards(LiveJob):
 
 
 class MartMerge(LiveJob):
-    """Merges a stream of feed messages into a stored player mart.
+    """Merges a stream of events into a stored player mart.
 
     The table is the only state, so the job can start from a mart that was built in batch, and
     finished matches cost it nothing.
@@ -116,9 +116,6 @@ class MartMerge(LiveJob):
         """Store the mart of the ``events`` that were loaded before the stream."""
         self.metrics.replace(marts.player_match_metrics(events, self.players))
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return wire.decode_events(stream)
-
     def write(self, batch: DataFrame, label: str) -> None:
         row = [*marts.METRICS_KEY, "team_name"]
         with cached(marts.player_match_metrics(batch, self.players)) as added:

@@ -1,5 +1,7 @@
 """Backfilling a live job from a stored table, whose rows are delivered to it unchanged."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,8 +39,14 @@ def in_portions(rows: DataFrame, position: Column, portions: int) -> list[DataFr
     return [*divided, rest]
 
 
-def replay(job: LiveJob, rows: DataFrame, position: Column, portions: int = 3) -> DataFrame:
-    """Stream ``rows`` through ``job`` in order of ``position``, and return the job's result.
+def replay(
+    job: LiveJob,
+    rows: DataFrame,
+    position: Column,
+    portions: int = 3,
+    decode: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> DataFrame:
+    """Stream ``rows`` in order of ``position`` through ``decode`` and ``job``; return its result.
 
     The job is started for each portion and stops after it, as a scheduled job would, so every
     portion continues from the checkpoint and the tables that the one before left behind.
@@ -46,5 +54,5 @@ def replay(job: LiveJob, rows: DataFrame, position: Column, portions: int = 3) -
     inbox = Inbox(rows.sparkSession, rows.schema)
     for portion in in_portions(rows, position, portions):
         inbox.deliver(portion)
-        job.drain(inbox.stream())
+        job.drain(decode(inbox.stream()))
     return job.result()

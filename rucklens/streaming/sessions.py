@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rucklens import schemas
-from rucklens.operators import feed_health, wire
+from rucklens.operators import feed_health
 from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable
 from rucklens.streaming.job import LiveJob
 
 
 class LiveFeedSessions(LiveJob):
-    """Each match's sending sessions over a stream of feed messages.
+    """Each match's sending sessions over a stream of decoded feed lines.
 
     The stored sessions are the state. Unlike a session window this shows a session while it is
     still open, and lets a message of any lateness join two sessions into one.
@@ -33,7 +33,7 @@ class LiveFeedSessions(LiveJob):
         super().__init__(folder, [self.sessions])
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return wire.decode_events(stream).select("match_id", "event_id", "received_at")
+        return stream.select("match_id", "event_id", "received_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
         with cached(feed_health.bursts(batch, self.gap)) as bursts:

@@ -1,9 +1,11 @@
 """Comparing results as unordered collections of rows."""
 
-import math
+from collections.abc import Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -33,18 +35,26 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The chosen ``columns``, or all, as sorted tuples."""
     table = _as_arrow(result)
-    chosen = [table[name].to_pylist() for name in columns or table.column_names]
-    return sorted(zip(*chosen), key=_sort_key)
+    chosen = _sorted(table, columns or table.column_names)
+    return list(zip(*(column.to_pylist() for column in chosen.columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ by the order of their sums."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
-    inexact_last = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
-    for found, wanted in zip(rows(actual, *inexact_last), rows(expected, *inexact_last)):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    order = [name for name in actual.column_names if name not in doubles] + doubles
+    actual, expected = _sorted(actual, order), _sorted(expected, order)
+    for name in order:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            same = np.isclose(found, wanted, rtol=1e-9, atol=1e-12, equal_nan=True)
+        else:
+            same = np.array(pc.equal(found, wanted).fill_null(True), dtype=bool)
+        for row in np.flatnonzero(~same | (np.array(found.is_null()) != wanted.is_null())):
+            raise AssertionError(f"{records(actual[row:row + 1])} != {records(expected[row:row + 1])}")
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
@@ -52,15 +62,9 @@ def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+    """Names and types; the zone that timestamps are displayed in is no part of their type."""
+    return [(field.name, str(field.type).partition("=")[0]) for field in table.schema]
 
 
-def _sort_key(row: tuple) -> list[tuple]:
-    return [(2,) if cell is None else (1,) if cell != cell else (0, cell) for cell in row]
-
-
-def _close(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+def _sorted(table: pa.Table, columns: Sequence[str]) -> pa.Table:
+    return table.select(list(columns)).sort_by([(name, "ascending") for name in columns])
