@@ -51,7 +51,7 @@ def player_influence(links: DataFrame, damping: float = 0.85, precision: float =
     # Normalising can double that error.
     scores = propagate(
         players.select("node", F.lit(1 - damping).alias("constant")),
-        materialize(weights, "pass-shares"),
+        weights,
         tolerance=(1 - damping) * precision / 2,
         start=1.0,
     )

@@ -4,16 +4,20 @@ The equations come as two DataFrames: ``constants`` (``node``, ``constant``) wit
 and ``weights`` (``node``, ``source``, ``weight``), for ``value[node] += weight * value[source]``.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rucklens.operators.combine import literal_rows, union_all
 from rucklens.sources.scratch import materialize
 
 #: Up to this many equations, and so at most its square in weights, are solved in one piece.
 DIRECT_LIMIT = 500
 
-_PASSES_PER_JOB = 6
+_PASSES_PER_JOB = 8
 
 
 class NotConverged(RuntimeError):
@@ -25,29 +29,31 @@ def propagate(
     weights: DataFrame,
     tolerance: float,
     start: float = 0.0,
-    max_passes: int = 3_000,
+    max_passes: int = 4_000,
 ) -> DataFrame:
     """Each node's ``value``, found by passing values on until none moves by over ``tolerance``.
 
-    A pass is a join and a sum. Values are written down every few passes, so a lost executor costs
-    only those. Both inputs are read in every pass and should be materialised.
+    A pass is a join and a sum. Every few passes the values are written down, so a lost executor
+    costs only those, and are blended into a better guess (reduced rank extrapolation), which
+    saves more than half of the passes.
     """
-    own = constants.select("node", F.col("constant").alias("value"))
-
-    def contributions(values: DataFrame) -> DataFrame:
-        sources = values.selectExpr("node AS source", "value")
-        return weights.join(sources, "source").selectExpr("node", "weight * value AS value").union(own)
-
+    own_rows = constants.selectExpr("node", "node AS source", "constant")
+    terms = materialize(union_all([weights.select("node", "source", "weight"), own_rows]), "terms")
     values = constants.select("node", F.lit(start).alias("value"))
+    least_error = float("inf")
     for _ in range(0, max_passes, _PASSES_PER_JOB):
-        for _ in range(_PASSES_PER_JOB - 1):
-            values = contributions(values).groupBy("node").agg(F.sum("value").alias("value"))
-        before = values.withColumnRenamed("value", "before")
-        both = contributions(values).unionByName(before, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in ("value", "before")]
-        values = materialize(both.groupBy("node").agg(*sums), "propagation")
-        if values.where(F.abs(F.col("value") - F.col("before")) > tolerance).isEmpty():
-            return values.drop("before")
+        trail = materialize(_trail(terms, values), "propagation")
+        stages = [F.col(name) for name in trail.columns[1:]]
+        moves = [after - before for before, after in pairwise(stages)]
+        shares, error = _calmest_blend(trail, moves)
+        values = trail.select("node", _blend(shares, stages[1:]).alias("value"))
+        if trail.where(F.abs(_blend(shares, moves)) > tolerance).isEmpty():
+            return values
+        # Plain passes always get there, so a blend is only kept while it clearly gains.
+        if error < least_error / 2:
+            least_error = error
+        else:
+            values = trail.select("node", stages[-1].alias("value"))
     raise NotConverged(f"values still moved by more than {tolerance} after {max_passes} passes")
 
 
@@ -60,11 +66,38 @@ def solve(
     """
     nodes = constants.select("node", "constant").limit(direct_limit + 1).collect()
     if len(nodes) > direct_limit:
-        return propagate(constants, materialize(weights, "weights"), tolerance)
+        return propagate(constants, weights, tolerance)
     index = {node: position for position, (node, _) in enumerate(nodes)}
     matrix = np.identity(len(nodes))
     for node, source, weight in weights.select("node", "source", "weight").collect():
         matrix[index[node], index[source]] -= weight
     values = np.linalg.solve(matrix, np.array([constant for _, constant in nodes]))
     schema = constants.select("node", F.lit(0.0).alias("value")).schema
-    return constants.sparkSession.createDataFrame(list(zip(index, values.tolist())), schema)
+    return literal_rows(constants.sparkSession, schema, zip(index, values))
+
+
+def _trail(terms: DataFrame, values: DataFrame) -> DataFrame:
+    """Each node with its value before and after each of a job's passes, a column for each."""
+    trail = values.toDF("node", "value_0")
+    for done in range(_PASSES_PER_JOB):
+        kept = [f"max(if(constant IS NULL, NULL, {name})) AS {name}" for name in trail.columns[1:]]
+        passed_on = f"sum(coalesce(constant, weight * value_{done})) AS value_{done + 1}"
+        joined = terms.join(trail.withColumnRenamed("node", "source"), "source")
+        trail = joined.groupBy("node").agg(*map(F.expr, [*kept, passed_on]))
+    return trail
+
+
+def _calmest_blend(trail: DataFrame, moves: Sequence[Column]) -> tuple[np.ndarray, float]:
+    """The shares, adding up to 1, that blend ``moves`` to the least sum of squares, and that sum."""
+    upper = np.triu_indices(len(moves))
+    sums = trail.agg(*(F.zeroifnull(F.sum(moves[i] * moves[j])) for i, j in zip(*upper))).collect()
+    products = np.zeros((len(moves), len(moves)))
+    products[upper] = products.T[upper] = sums[0]
+    scaled = products / (products.trace() or 1.0) + 1e-13 * np.identity(len(moves))
+    shares = np.linalg.solve(scaled, np.ones(len(moves)))
+    shares /= shares.sum()
+    return shares, abs(shares @ products @ shares)
+
+
+def _blend(shares: np.ndarray, columns: Sequence[Column]) -> Column:
+    return sum(column * float(share) for share, column in zip(shares, columns))

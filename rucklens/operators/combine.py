@@ -1,10 +1,13 @@
-"""Stacking several results into one."""
+"""Stacking several results into one, and small tables of constants."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -15,3 +18,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """As :func:`union_all`, with each part's name in a leading ``label`` column."""
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few constant rows. Sent as Arrow, they have a known size and start no Python workers."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -18,7 +18,6 @@ from rucklens.functions.zones import PITCH, Pitch, field_zone
 APPEARANCE = ("match_id", "player_id")
 ROSTER_DETAILS = ("player_name", "team_id", "position", "position_group")
 METRICS_KEY = (*APPEARANCE, *ROSTER_DETAILS)
-ZONE_ACTIVITY_KEY = (*APPEARANCE, "player_name", "team_id", "field_zone", "event_type")
 
 
 def join_players(

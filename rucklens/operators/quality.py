@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from rucklens import schemas
 from rucklens.functions import events as vocabulary
 from rucklens.functions.kpis import percent
 from rucklens.functions.zones import PITCH_LENGTH, PITCH_WIDTH
-from rucklens.operators.combine import union_all
+from rucklens.operators.combine import literal_rows, union_all
 from rucklens.operators.ordered import OrderedGroups
 from rucklens.sources.scratch import materialize
 
@@ -89,18 +90,13 @@ def outcome_profile(
         .unpivot(["event_type", "count"], ["outcome", "gain_line"], "measure", "category")
         .where(F.col("category").isNotNull())
     )
-    weights = [
-        F.struct(*map(F.lit, (*key, category, float(share))))
-        for key, shares in expected.items()
-        for category, share in shares.items()
-    ]
-    listed = events.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*weights)).alias(*group, "category", "expected_pct")
-    )
+    weights = [(*key, *share) for key, shares in expected.items() for share in shares.items()]
+    labels = dict.fromkeys([*group, "category"], StringType())
+    listed = literal_rows(events.sparkSession, schemas.schema(**labels, share=DoubleType()), weights)
     cells = materialize(
         union_all([observed, listed])
         .groupBy(*group, "category")
-        .agg(F.zeroifnull(F.sum("count")).alias("events"), F.max("expected_pct").alias("expected")),
+        .agg(F.zeroifnull(F.sum("count")).alias("events"), F.max("share").alias("expected")),
         "outcome-counts",
     )
     totals = cells.groupBy(*group).agg(F.sum("events").alias("total"))

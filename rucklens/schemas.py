@@ -112,16 +112,23 @@ COUNTER_GROWTH = schema(_SERIES, ts=TimestampType(), measure=StringType(), value
 
 TARGET_STATUS = schema(_TARGET, _READING, status=StringType())
 
-_APPEARANCE = schema(
-    match_id=LongType(),
-    player_id=LongType(),
-    player_name=StringType(),
-    team_id=IntegerType(),
-    team_name=StringType(),
+_APPEARANCE = schema(match_id=LongType(), player_id=LongType())
+
+KPI_COUNTS = schema(
+    _APPEARANCE,
+    carry_attempts=LongType(),
+    gain_line_wins=LongType(),
+    offload_attempts=LongType(),
+    offload_successes=LongType(),
+    tackle_attempts=LongType(),
+    tackle_successes=LongType(),
 )
 
 PLAYER_METRICS = schema(
     _APPEARANCE,
+    player_name=StringType(),
+    team_id=IntegerType(),
+    team_name=StringType(),
     position=StringType(),
     position_group=StringType(),
     carry_attempts=LongType(),
@@ -135,7 +142,7 @@ PLAYER_METRICS = schema(
     tackle_completion_pct=DoubleType(),
 )
 
-ZONE_ACTIVITY = schema(
+ZONE_COUNTS = schema(
     _APPEARANCE, field_zone=StringType(), event_type=StringType(), events_count=LongType()
 )
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, floor_div, micros
+from rucklens.operators.combine import literal_rows
 from rucklens.operators.ordered import spread_in_order
 from rucklens.sources.files import Folder
 
@@ -159,7 +160,7 @@ class Table:
         folders = {"load": StringType(), **dict.fromkeys(self._subfolders, LongType())}
         schema = schemas.schema(self._file_schema, **folders)
         if not loads:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_rows(self.spark, schema, [])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{load.name}" for load in loads))
 

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rucklens import schemas
 from rucklens.functions.teams import TEAM_NAMES
 from rucklens.functions.zones import PITCH, Pitch
 from rucklens.operators import marts, wire
-from rucklens.operators.combine import union_labelled
+from rucklens.operators.combine import literal_rows, union_labelled
 from rucklens.session import side_by_side
 from rucklens.sources import analyst
 from rucklens.sources.scratch import cached
@@ -103,7 +104,7 @@ class Warehouse:
         if isinstance(matches, DataFrame):
             chosen = self.events.read(near=matches).join(matches, "match_id", "left_semi")
             return chosen.select(*self.events.schema.names)
-        ids = self.spark.createDataFrame([(match_id,) for match_id in matches], "match_id long")
+        ids = literal_rows(self.spark, schemas.schema(match_id=LongType()), zip(matches))
         return self.events.read(near=ids).where(F.col("match_id").isin(*matches))
 
     def player_match_metrics(self) -> DataFrame:

@@ -43,7 +43,11 @@ class LiveJob(ABC):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # The id lives in the checkpoint: the same after a restart, new with a new checkpoint.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write(batch, f"{stream_id}.{batch_id}")
+            label = f"{stream_id}.{batch_id}"
+            if self.output_mode == "update" and self.tables[0].has_load(label):
+                # Already stored before a crash, but Spark's state only advances if it is computed.
+                batch.write.format("noop").mode("append").save()
+            self.write(batch, label)
             for table in self.tables:
                 if max_loads is not None and table.load_count() > max_loads:
                     table.consolidate()

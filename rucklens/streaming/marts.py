@@ -1,7 +1,7 @@
 """The marts and the per-match leaderboards, kept current while events arrive.
 
 Counts are combined within each task before they are shuffled, and only the rows that a micro-batch
-changed are joined to the roster and written. A row keeps the roster details of its last change.
+changed are written.
 """
 
 from pyspark.sql import DataFrame
@@ -14,86 +14,75 @@ from rucklens.sources.tables import BY_MATCH, KeyedTable
 from rucklens.streaming.job import LiveJob
 
 
-def _metrics_table(players: DataFrame, folder: str) -> KeyedTable:
-    path = f"{folder}/player_metrics"
-    return KeyedTable(players.sparkSession, path, schemas.PLAYER_METRICS, marts.METRICS_KEY, BY_MATCH)
-
-
 class LivePlayerMetrics(LiveJob):
-    """The player mart over a stream of events; Spark's state holds the running counts."""
+    """The player mart over a stream of events; Spark's state holds the running counts.
+
+    The roster is joined when the result is read, so a new roster applies to past events as well.
+    """
 
     output_mode = "update"
 
     def __init__(self, players: DataFrame, folder: str) -> None:
         self.players = players
-        self.metrics = _metrics_table(players, folder)
-        super().__init__(folder, [self.metrics])
+        self.counts = KeyedTable(
+            players.sparkSession, f"{folder}/counts", schemas.KPI_COUNTS, marts.APPEARANCE, BY_MATCH
+        )
+        super().__init__(folder, [self.counts])
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return marts.appearance_counts(stream)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.metrics.upsert(marts.metrics_from_counts(batch, self.players), label)
+        self.counts.upsert(batch, label)
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        return marts.metrics_from_counts(self.counts.read(), self.players)
 
 
 class LiveZoneActivity(LiveJob):
-    """The zone mart over a stream of events; Spark's state holds the running counts."""
+    """The zone mart over a stream of events, kept in the same way as :class:`LivePlayerMetrics`."""
 
     output_mode = "update"
 
     def __init__(self, players: DataFrame, folder: str) -> None:
         self.players = players
-        self.activity = KeyedTable(
-            players.sparkSession,
-            f"{folder}/zone_activity",
-            schemas.ZONE_ACTIVITY,
-            marts.ZONE_ACTIVITY_KEY,
-            BY_MATCH,
+        key = [*marts.APPEARANCE, "field_zone", "event_type"]
+        self.counts = KeyedTable(
+            players.sparkSession, f"{folder}/counts", schemas.ZONE_COUNTS, key, BY_MATCH
         )
-        super().__init__(folder, [self.activity])
+        super().__init__(folder, [self.counts])
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return marts.zone_counts(stream)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.activity.upsert(marts.activity_from_counts(batch, self.players), label)
+        self.counts.upsert(batch, label)
 
     def result(self) -> DataFrame:
-        return self.activity.read()
+        return marts.activity_from_counts(self.counts.read(), self.players)
 
 
-class LiveLeaderboards(LiveJob):
+class LiveLeaderboards(LivePlayerMetrics):
     """Each match's gain-line top ten over a stream of events.
 
-    Every player's measures are kept, so one who dropped out of the ten can come back. Only the
+    Every player's counts are kept, so one who dropped out of the ten can come back. Only the
     matches that a micro-batch touched are ranked again.
     """
 
-    output_mode = "update"
-
     def __init__(self, players: DataFrame, folder: str) -> None:
-        self.players = players
-        self.metrics = _metrics_table(players, folder)
+        super().__init__(players, folder)
+        key = ["match_id", "row_no"]
         self.boards = KeyedTable(
-            players.sparkSession,
-            f"{folder}/leaderboards",
-            schemas.MATCH_LEADER,
-            ["match_id", "row_no"],
-            BY_MATCH,
+            players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, BY_MATCH
         )
-        super().__init__(folder, [self.metrics, self.boards])
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return marts.appearance_counts(stream)
+        self.tables = [self.counts, self.boards]
 
     def write(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as changed:
-            self.metrics.upsert(marts.metrics_from_counts(changed, self.players), label)
+            super().write(changed, label)
             touched = changed.select("match_id").distinct()
-            contenders = self.metrics.read(near=changed).join(touched, "match_id", "left_semi")
+            counts = self.counts.read(near=changed).join(touched, "match_id", "left_semi")
+            contenders = marts.metrics_from_counts(counts, self.players)
             self.boards.upsert(reports.match_leaderboards(contenders), label)
 
     def result(self) -> DataFrame:
@@ -104,12 +93,18 @@ class MartMerge(LiveJob):
     """Merges a stream of events into a stored player mart.
 
     The table is the only state, so the job can start from a mart that was built in batch, and
-    finished matches cost it nothing.
+    finished matches cost it nothing. Events are credited by the roster as it is when they arrive.
     """
 
     def __init__(self, players: DataFrame, folder: str) -> None:
         self.players = players
-        self.metrics = _metrics_table(players, folder)
+        self.metrics = KeyedTable(
+            players.sparkSession,
+            f"{folder}/player_metrics",
+            schemas.PLAYER_METRICS,
+            marts.METRICS_KEY,
+            BY_MATCH,
+        )
         super().__init__(folder, [self.metrics])
 
     def start_from(self, events: DataFrame) -> None:

@@ -14,7 +14,7 @@ from rucklens.functions.clock import instant, micros
 from rucklens.functions.server_metrics import DISK_COUNTERS, ERROR_COUNTERS, QUERY_COUNTERS
 from rucklens.operators import alerts, health, timeseries
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule
-from rucklens.operators.combine import union_all
+from rucklens.operators.combine import literal_rows, union_all
 from rucklens.operators.health import TARGET
 from rucklens.operators.timeseries import Grid
 from rucklens.sources.tables import BY_DAY, BY_HOUR, KeyedTable, Table
@@ -105,8 +105,7 @@ class RevisingJob(LiveJob):
         # The clock moves last, so a batch that is repeated after a crash makes the same revision.
         self.samples.append(arrived, label)
         self.revise(revision.recent(self.samples, self.reach), revision, label)
-        tick = self.clock.spark.range(1, numPartitions=1)
-        self.clock.replace(tick.select(F.lit(revision.now).alias("settled")))
+        self.clock.replace(literal_rows(batch.sparkSession, self.clock.schema, [[revision.now]]))
 
     def result(self) -> DataFrame:
         return self.output.read()
