@@ -61,21 +61,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create missing tables and replace both dimensions; stored events stay."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     warehouse.setup(*_dimensions(spark, args))
     return warehouse.inventory()
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored roster or match list with a new delivery."""
-    warehouse = Warehouse(spark, args.warehouse)
-    table = warehouse.players if args.dimension == "players" else warehouse.matches
-    table.replace(read_parquet(spark, args.delivery, table.schema))
+    warehouse = _warehouse(spark, args)
+    if args.dimension == "players":
+        warehouse.refresh_players(read_parquet(spark, args.delivery, schemas.PLAYER))
+    else:
+        warehouse.refresh_matches(read_parquet(spark, args.delivery, schemas.MATCH))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load an event log, or a backlog of feed messages, in one batch."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if args.events:
         warehouse.load_events(read_parquet(spark, args.events, schemas.EVENT), fresh=args.fresh)
     else:
@@ -84,43 +86,43 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the feed into the event table, continuing where the last ingest stopped."""
-    ingest = EventIngest(Warehouse(spark, args.warehouse), args.tolerance)
+    ingest = EventIngest(_warehouse(spark, args), args.tolerance)
     start = ingest.start_fresh if args.fresh else ingest.start
     start(_feed(args).read(spark, streaming=True), args.every, args.max_loads).awaitTermination()
 
 
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the event table in match order, and list the folders that are no longer read."""
-    events = Warehouse(spark, args.warehouse).events
-    events.consolidate()
-    print(*events.replaced_folders(), sep="\n")
+    warehouse = _warehouse(spark, args)
+    warehouse.consolidate_events()
+    print(*warehouse.events.replaced_folders(), sep="\n")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send stored events to a feed, for a replay or a backfill."""
-    events = Warehouse(spark, args.warehouse).scan_events(args.match)
+    events = _warehouse(spark, args).scan_events(args.match)
     _feed(args).publish(wire.encode_events(events))
 
 
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the event count, the gain-line top ten and the zone totals."""
-    return workflows.verify_load(Warehouse(spark, args.warehouse))
+    return workflows.verify_load(_warehouse(spark, args))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Export the data of the four player charts."""
-    workflows.refresh_dashboard(Warehouse(spark, args.warehouse), args.folder, args.team)
+    workflows.refresh_dashboard(_warehouse(spark, args), args.folder, args.team)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer one read-only query over the tables and marts."""
-    return Warehouse(spark, args.warehouse).sql(args.text)
+    return _warehouse(spark, args).sql(args.text)
 
 
 def _first_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set up, ingest the feed, export the charts and show the load checks."""
     messages = _feed(args).read(spark, streaming=True)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return workflows.first_run(warehouse, *_dimensions(spark, args), messages).checks
 
 
@@ -128,7 +130,7 @@ def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a result current on the event feed."""
     folder = f"{args.warehouse}/live/{args.job}"
     if args.job in _ROSTER_JOBS:
-        job = _ROSTER_JOBS[args.job](Warehouse(spark, args.warehouse).players.read(), folder)
+        job = _ROSTER_JOBS[args.job](_warehouse(spark, args).players.read(), folder)
     else:
         job = _EVENT_JOBS[args.job](spark, folder)
     return _run_live(job, wire.decode_events(_feed(args).read(spark, streaming=True)), args)
@@ -171,6 +173,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all subcommands; each sets the ``handler`` that runs it."""
     parser = ArgumentParser(prog="rucklens", description="Rugby match-event analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--database", help="also enter the warehouse's tables in this database")
     parser.add_argument("--output", help="a new folder to store the result in, as Parquet")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     subcommands = parser.add_subparsers(required=True, metavar="command")
@@ -205,7 +208,7 @@ def _add_loading_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_feed(ingest)
     _add_schedule(ingest)
     for sub in (load, ingest):
-        sub.add_argument("--fresh", action="store_true", help="drop the events of all matches first")
+        sub.add_argument("--fresh", action="store_true", help="first drop all stored events")
         sub.add_argument("--tolerance", type=int, help="stop at a batch with more broken messages")
 
     command("consolidate", _consolidate, "warehouse")
@@ -278,6 +281,10 @@ def _add_schedule(parser: ArgumentParser) -> None:
     parser.add_argument("--max-loads", type=int, help="consolidate a table that has more loads")
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, database=args.database)
+
+
 def _feed(args: Namespace) -> Feed:
     if args.kafka:
         return KafkaFeed(*args.kafka)

@@ -104,7 +104,6 @@ def kpi_columns(kpis: Sequence[Kpi] = KPIS) -> list[Column | str]:
 
 def one_row_per_kpi() -> Column:
     """A generator that turns a row of counts into ``kpi``, ``attempts`` and ``successes``."""
-    cells = [
-        cell for kpi in KPIS for cell in (F.lit(kpi.name), F.col(kpi.attempts), F.col(kpi.successes))
-    ]
+    rows = [(F.lit(kpi.name), F.col(kpi.attempts), F.col(kpi.successes)) for kpi in KPIS]
+    cells = [cell for row in rows for cell in row]
     return F.stack(F.lit(len(KPIS)), *cells).alias("kpi", "attempts", "successes")

@@ -72,26 +72,29 @@ def _defence_effects(
         pushed = meetings.join(search.select("opponent", "direction"), "opponent")
         response = _left_to_opponents(pushed, F.col("carries") * direction, penalty)
         search = search.join(response, "opponent")
-        search = materialize(search.withColumn("image", F.col("left") + penalty * direction), "defences")
-        size, fit, curvature, overlap, image_size = search.agg(
-            F.sum(residual * residual),
+        search = search.withColumn("image", F.col("left") + penalty * direction)
+        search = materialize(search, "defences")
+        fit, curvature, overlap, image_size, widest = search.agg(
             F.sum(residual * residual / scale),
             F.sum(direction * image),
             F.sum(residual * image / scale),
             F.sum(image * image / scale),
+            F.max(scale),
         ).collect()[0]
-        # No eigenvalue of the system is below the penalty, so the residual bounds the error.
-        if not size or size**0.5 <= tolerance * penalty:
+        if not fit:
             return search.select("opponent", "effect")
         stride = fit / curvature
-        carry_over = (fit - 2 * stride * overlap + stride**2 * image_size) / fit
+        next_fit = abs(fit - 2 * stride * overlap + stride**2 * image_size)
         remaining = residual - stride * image
         search = search.select(
             "opponent",
             (F.col("effect") + stride * direction).alias("effect"),
             remaining.alias("residual"),
-            (remaining / scale + carry_over * direction).alias("direction"),
+            (remaining / scale + next_fit / fit * direction).alias("direction"),
         )
+        # No eigenvalue of the system is below the penalty, so the residual bounds the error.
+        if (next_fit * widest) ** 0.5 <= tolerance * penalty:
+            return search.select("opponent", "effect")
     raise NotConverged(f"the defences' effects were not settled after {max_passes} passes")
 
 

@@ -88,7 +88,7 @@ def _trail(terms: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _calmest_blend(trail: DataFrame, moves: Sequence[Column]) -> tuple[np.ndarray, float]:
-    """The shares, adding up to 1, that blend ``moves`` to the least sum of squares, and that sum."""
+    """Shares, adding up to 1, that blend ``moves`` to the least sum of squares; and that sum."""
     upper = np.triu_indices(len(moves))
     sums = trail.agg(*(F.zeroifnull(F.sum(moves[i] * moves[j])) for i, j in zip(*upper))).collect()
     products = np.zeros((len(moves), len(moves)))

@@ -75,7 +75,8 @@ def _describe(
         for function in ("avg", "var_pop", "min", "max")
     ]
     flagged = F.lit(0) if flag is None else F.count_if(flag)
-    rows = profiles.groupBy(cluster.alias("cluster")).agg(flagged, F.count("*"), *statistics).collect()
+    groups = profiles.groupBy(cluster.alias("cluster"))
+    rows = groups.agg(flagged, F.count("*"), *statistics).collect()
     return {row[0]: _Style(*row[2:]) for row in sorted(rows)}, sum(row[1] for row in rows)
 
 

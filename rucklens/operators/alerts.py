@@ -4,18 +4,18 @@ import json
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.functions import server_metrics
-from rucklens.functions.clock import DAY, MINUTE, floor_instant, floor_to, micros
+from rucklens.functions.clock import DAY, MINUTE, micros, period_start
 from rucklens.operators import timeseries
 from rucklens.operators.combine import union_all
-from rucklens.operators.ordered import BLOCK, OrderedGroups
+from rucklens.operators.ordered import OrderedGroups
 from rucklens.operators.timeseries import Grid
 
 EVALUATION_INTERVAL = timedelta(seconds=30)
@@ -108,14 +108,14 @@ def rules_from_json(text: str) -> list[AlertRule]:
     return rules
 
 
-def evaluation_grid(now: datetime, start: datetime | None = None) -> Grid:
-    """The instants up to ``now`` at which rules are evaluated."""
-    return Grid(now, EVALUATION_INTERVAL, start)
+def evaluation_grid(samples: DataFrame) -> Grid:
+    """The instants at which rules are evaluated over ``samples``."""
+    return Grid.covering(samples, EVALUATION_INTERVAL)
 
 
 def alert_history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
     """One row per rule, target and evaluation at which the rule held, pending or firing."""
-    return track_runs(true_evaluations(samples, rules, grid), rules, grid.step)
+    return track_runs(true_evaluations(samples, rules, grid), rules, grid)
 
 
 def true_evaluations(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
@@ -137,29 +137,23 @@ def watched_samples(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
     return samples.where(reduce(operator.or_, (rule.watches() for rule in rules)))
 
 
-def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], step: timedelta) -> DataFrame:
+def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
     """Give true evaluations the start of their unbroken run and the state that follows from it.
 
     A row that already has an ``active_since`` passes it on to the rest of its run.
     """
     if "active_since" not in evaluations.columns:
         evaluations = evaluations.withColumn("active_since", F.lit(None).cast("timestamp"))
-    ts, at, day = F.col("ts"), F.unix_micros("ts"), micros(DAY)
     runs = OrderedGroups(ALERT_ON_TARGET, ["ts"])
+    by_day = runs.cut(evaluations, period_start("ts", DAY), at_most=grid.max_steps)
 
-    # A day's last evaluation is also lent to the next day, to tell if that day starts mid-run.
-    days = F.sequence(floor_to(at, day), floor_to(at + micros(step), day), F.lit(day))
-    in_time = Window.partitionBy(*runs.keys, BLOCK).orderBy("ts")
-    continues = F.lag(at).over(in_time).eqNullSafe(at - micros(step))
-    marked = (
-        runs.cut(evaluations, F.explode(days))
-        .withColumn("run_start", F.coalesce("active_since", F.when(~continues, ts)))
-        .where(F.col(BLOCK) <= at)
-    )
+    at = F.unix_micros("ts")
+    continues = F.unix_micros("previous_ts").eqNullSafe(at - micros(grid.step))
+    run_start = F.coalesce("active_since", F.when(~continues, F.col("ts")))
+    tracked = runs.running_max(runs.with_previous(by_day, "ts"), "active_since", run_start)
 
     hold = F.coalesce(*(F.when(F.col("alert") == rule.name, micros(rule.hold)) for rule in rules))
     state = F.when(at - F.unix_micros("active_since") >= hold, "firing").otherwise("pending")
-    tracked = runs.running_max(marked, "active_since", F.col("run_start"))
     return tracked.withColumn("state", state).select(*schemas.ALERT.names)
 
 
@@ -169,7 +163,7 @@ def alert_status(
     """Each rule's state on every target that it watches at the last evaluation, and its record."""
     series = timeseries.finite_samples(watched_samples(samples, rules)).drop("ts", "value")
     watched = _once_per_rule(series.distinct(), {rule: rule.watches() for rule in rules})
-    current = F.col("ts") == floor_instant(grid.end, grid.step)
+    current = F.col("ts") == grid.last_step
     state = F.col("state")
     return (
         union_all([history, watched])
@@ -191,14 +185,15 @@ def alert_episodes(history: DataFrame, grid: Grid) -> DataFrame:
         F.max("ts").alias("last_active_at"),
         F.count("*").alias("evaluations"),
         F.max("value").alias("peak_value"),
-        (F.max("ts") == floor_instant(grid.end, grid.step)).alias("ongoing"),
+        (F.max("ts") == grid.last_step).alias("ongoing"),
     )
 
 
 def _once_per_rule(rows: DataFrame, tests: dict[AlertRule, Column]) -> DataFrame:
     """Each row once for every rule whose test it passes, with that rule's name and severity."""
     passed = [
-        F.when(test, F.struct(F.lit(rule.name).alias("alert"), F.lit(rule.severity).alias("severity")))
+        F.when(test, F.struct(F.lit(rule.name), F.lit(rule.severity)))
         for rule, test in tests.items()
     ]
-    return rows.select("*", F.inline(F.array(*passed))).where(F.col("alert").isNotNull())
+    labelled = rows.select("*", F.inline(F.array(*passed)).alias("alert", "severity"))
+    return labelled.where("alert IS NOT NULL")

@@ -39,15 +39,21 @@ def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, ascending, by ``order`` within each group.
 
-    Cut the rows with :meth:`cut` or :meth:`cut_hot_groups`, then apply the other methods.
+    Cut the rows with :meth:`cut` or :meth:`cut_hot_groups`, then apply the other methods. Keys
+    must not be null.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
 
-    def cut(self, rows: DataFrame, block: Column) -> DataFrame:
-        """Cut every group where ``block`` changes; for orders that bound a block by themselves."""
-        return rows.withColumn(BLOCK, block)
+    def cut(self, rows: DataFrame, block: Column, at_most: int | None = None) -> DataFrame:
+        """Cut every group where ``block`` changes; for orders that bound a block by themselves.
+
+        If groups are known to hold ``at_most`` too few rows to be hot, they are left whole.
+        """
+        if at_most is not None and at_most <= _hot_group_rows(rows):
+            return rows.withColumn(BLOCK, F.lit(None).cast("long"))
+        return self._keyed(rows).withColumn(BLOCK, F.zeroifnull(block.cast("long")))
 
     def cut_hot_groups(self, rows: DataFrame) -> DataFrame:
         """Cut the largest groups into blocks of even size, whatever their values look like.
@@ -61,7 +67,7 @@ class OrderedGroups:
             return whole
         spread = spread_in_order(rows.where(hot), [*self.keys, *self.order])
         blocks = materialize(spread.withColumn(BLOCK, F.spark_partition_id()), "hot-groups")
-        return whole.where(~F.coalesce(hot, F.lit(False))).unionByName(blocks)
+        return self._keyed(whole.where(~hot).unionByName(blocks))
 
     def look_back(
         self,
@@ -85,7 +91,7 @@ class OrderedGroups:
         )
 
     def running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        """Add each amount's sum up to the row as ``<name>``, and its group's as ``<name>_total``."""
+        """Add each amount's sum up to the row as ``<name>``, and overall as ``<name>_total``."""
         group = Window.partitionBy(*self.keys)
         local, handed_over, final = {}, {}, {}
         for name, amount in amounts.items():
@@ -130,10 +136,8 @@ class OrderedGroups:
         Only one group per shuffle partition is fetched: any group that is not among that many
         largest is no bigger than an average partition.
         """
-        settings = rows.sparkSession.conf
-        threshold = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        sizes = rows.groupBy(*self.keys).count().where(F.col("count") > threshold)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*self.keys).count().where(F.col("count") > _hot_group_rows(rows))
         largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
         if not largest:
             return None
@@ -158,6 +162,10 @@ class OrderedGroups:
             .select(*rows.columns)
         )
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """State for all readers what joins would infer for some, so that they share one shuffle."""
+        return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+
     def _block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK)
 
@@ -171,3 +179,7 @@ class OrderedGroups:
     def _earlier_blocks(self) -> WindowSpec:
         in_order = Window.partitionBy(*self.keys).orderBy(BLOCK)
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _hot_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))

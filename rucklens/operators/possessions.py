@@ -7,7 +7,7 @@ that its result depends on, so ties between events cannot change a result.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rucklens.functions.events import AWAY, HOME, by_known_side, turned_over
@@ -54,12 +54,25 @@ def possession_summary(events: DataFrame, within: Sequence[str] = ("match_id",))
 def join_periods(pieces: DataFrame, period: str) -> DataFrame:
     """Join summaries made ``within`` match and ``period`` into those of whole matches.
 
-    A possession that runs on from one period into the next becomes one row again.
+    A possession that runs on from one period into the next becomes one row again. Only the
+    periods are sorted for that, not the possessions in them.
     """
-    log = OrderedGroups(["match_id"], [period, "piece"])
-    rows = log.cut_hot_groups(pieces.withColumnRenamed("phase", "piece"))
-    lost = F.col("ended_by") == "turnover"
-    phased = _with_phase(rows, log, F.col("team_id"), lost)
+    lost, count = F.col("ended_by") == "turnover", F.col("possessions")
+    periods = pieces.groupBy("match_id", period).agg(
+        F.max("phase").alias("possessions"),
+        F.min_by("team_id", "phase").alias("opened_by"),
+        F.max_by(F.when(~lost, F.col("team_id")), "phase").alias("kept_by"),
+    )
+    match = Window.partitionBy("match_id")
+    runs_on = F.lag("kept_by").over(match.orderBy(period)).eqNullSafe(F.col("opened_by"))
+    numbering = periods.withColumn("opened", count - runs_on.cast("int")).select(
+        "match_id",
+        period,
+        (F.sum("opened").over(match.orderBy(period)) - count).alias("shift"),
+        F.sum("opened").over(match).alias("phase_total"),
+    )
+    joined = pieces.join(numbering, ["match_id", period])
+    phased = joined.withColumn("phase", F.col("phase") + F.col("shift"))
     return phased.groupBy("match_id", "phase", "team_id").agg(
         F.sum("events").alias("events"),
         F.min("started_at").alias("started_at"),

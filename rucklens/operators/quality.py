@@ -26,6 +26,10 @@ EXPECTED_SHARES = {
     },
 }
 
+_EXPECTED_SHARE = schemas.schema(
+    measure=StringType(), event_type=StringType(), category=StringType(), share=DoubleType()
+)
+
 # Event ids are packed 64 to a word, and a match's words are sorted 65,536 at a time.
 _WORD_BITS = 6
 _BLOCK_BITS = 16
@@ -40,7 +44,7 @@ def flag_set_pieces(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
-    """Ids that occur more than once in a match. One ``version`` means that they are pure repeats."""
+    """Ids that occur more than once in a match. Pure repeats have one version."""
     versions = events.groupBy(*schemas.EVENT.names).count()
     ids = versions.groupBy("match_id", "event_id").agg(
         F.sum("count").alias("copies"),
@@ -62,8 +66,10 @@ def event_id_gaps(events: DataFrame) -> DataFrame:
 
     log = OrderedGroups(["match_id"], ["word"])
     pairs = log.with_previous(log.cut(words, F.shiftright("word", _BLOCK_BITS)), "word", "mask")
-    resumptions = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).where(
-        "getbit(mask & ~shiftleft(mask, 1), bit) = 1"
+    resumptions = (
+        pairs.where("NOT (mask = -1 AND previous_mask <=> -1 AND previous_word <=> word - 1)")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
     )
     resumes_at = F.shiftleft("word", _WORD_BITS) + F.col("bit")
     last_seen = F.coalesce(
@@ -91,8 +97,7 @@ def outcome_profile(
         .where(F.col("category").isNotNull())
     )
     weights = [(*key, *share) for key, shares in expected.items() for share in shares.items()]
-    labels = dict.fromkeys([*group, "category"], StringType())
-    listed = literal_rows(events.sparkSession, schemas.schema(**labels, share=DoubleType()), weights)
+    listed = literal_rows(events.sparkSession, _EXPECTED_SHARE, weights)
     cells = materialize(
         union_all([observed, listed])
         .groupBy(*group, "category")

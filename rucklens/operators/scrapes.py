@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.server_metrics import DATABASE_JOB, UP
 
-# Every repetition is possessive: long or hostile lines can neither backtrack nor fill the stack.
-_LABEL_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Every repetition is possessive: long or hostile pages can neither backtrack nor fill the stack.
+# With (?d), only a line feed ends a line.
+_LABEL_TEXT = r'[^"\\\n]*+(?:\\.[^"\\\n]*+)*+'
 _LABEL = rf'[A-Za-z_]\w*+="{_LABEL_TEXT}"'
 _VALUE = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|[+-]Inf"
+_PADDING = r"[ \t\r]*+"
 _SAMPLE = (
-    r"(?s)\A([A-Za-z_:][\w:]*+)"
-    rf"(?:\{{((?:{_LABEL},)*+(?:{_LABEL})?+)\}})?+"
-    rf" ++({_VALUE})(?: ++(-?\d{{1,13}}))?+\z"
+    rf"{_PADDING}([A-Za-z_:][\w:]*+)"
+    rf"(?:\{{({_LABEL}(?:,{_LABEL})*+,?+)?+\}})?+"
+    rf" ++({_VALUE})(?: ++(-?\d{{1,13}}))?+{_PADDING}"
 )
-_NAME, _LABELS, _READING, _MILLISECONDS = 1, 2, 3, 4
+_PAGE = rf"(?d)\A(?:(?>{_SAMPLE}|{_PADDING}(?:#.*+)?+)(?:\n|\z))*+\z"
 
 
 def parse_scrapes(
@@ -31,40 +33,35 @@ def parse_scrapes(
     Servers of ``relaying_jobs`` may report for others: there a line's own ``job`` and ``instance``
     labels take the place of the scrape's. A line may end in its own time, in epoch milliseconds.
     """
-    lines = F.transform(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    good = F.forall("lines", lambda line: _skipped(line) | line.rlike(_SAMPLE))
-    page = F.when(good, F.array_prepend("lines", f"{UP} 1")).otherwise(F.array(F.lit(f"{UP} 0")))
+    announced = F.concat(F.lit(f"{UP} 1\n"), "body")
+    page = F.when(F.col("body").rlike(_PAGE), announced).otherwise(f"{UP} 0")
+    # Replacing a line by its parts, one per line, takes one match where extracting takes four.
+    split = F.split(F.regexp_replace("line", rf"(?d)\A{_SAMPLE}\z", "$1\n$2\n$3\n$4"), "\n")
     samples = (
-        scrapes.withColumn("lines", lines)
-        .select("*", F.posexplode(page).alias("line_no", "line"))
-        .where(~_skipped(F.col("line")))
-        .withColumn("labels", _part(_LABELS))
+        scrapes.select("*", F.posexplode(F.split(page, "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(rf"\A{_PADDING}[^#]"))
+        .withColumn("parts", split)
     )
+    metric, labels, reading, milliseconds = (F.get("parts", index) for index in range(4))
     relayed = F.col("job").isin(*relaying_jobs)
-    own_time = F.timestamp_millis(_part(_MILLISECONDS).try_cast("long"))
+    target = [
+        F.coalesce(F.when(relayed, _label(labels, name)), name).alias(name)
+        for name in ("job", "instance")
+    ]
+    own_time = F.timestamp_millis(F.nullif(milliseconds, F.lit("")).cast("long"))
     return samples.select(
         "scrape_id",
         "line_no",
-        _part(_NAME).alias("metric"),
-        *(
-            F.coalesce(F.when(relayed, _label(name)), name).alias(name)
-            for name in ("job", "instance")
-        ),
-        "labels",
+        metric.alias("metric"),
+        *target,
+        labels.alias("labels"),
         F.coalesce(own_time, "scraped_at").alias("ts"),
-        _part(_READING).cast("double").alias("value"),
+        reading.cast("double").alias("value"),
     )
 
 
-def _skipped(line: Column) -> Column:
-    return (line == "") | line.startswith("#")
-
-
-def _part(group: int) -> Column:
-    return F.regexp_extract("line", _SAMPLE, group)
-
-
-def _label(name: str) -> Column:
+def _label(labels: Column, name: str) -> Column:
     """The text of the first label called ``name``, as written; null if there is none."""
-    pattern = rf'(?s)\A(?:(?!{name}=){_LABEL},)*+{name}="({_LABEL_TEXT})"'
-    return F.get(F.regexp_extract_all("labels", F.lit(pattern), 1), 0)
+    pattern = rf'(?d)\A(?:(?!{name}=){_LABEL},)*+{name}="({_LABEL_TEXT})"'
+    found = F.get(F.regexp_extract_all(labels, F.lit(pattern), 1), 0)
+    return F.when(labels.contains(f"{name}="), found)

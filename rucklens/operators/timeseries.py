@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rucklens.functions.clock import EPOCH, ceil_to, floor_to, instant, micros
+from rucklens.functions.clock import EPOCH, ceil_to, floor_instant, floor_to, instant, micros
 from rucklens.functions.server_metrics import UP
 
 SCRAPE_INTERVAL = timedelta(seconds=15)
@@ -35,6 +35,23 @@ class Grid:
     step: timedelta = SCRAPE_INTERVAL
     start: datetime | None = None
 
+    @classmethod
+    def covering(cls, samples: DataFrame, step: timedelta = SCRAPE_INTERVAL) -> "Grid":
+        """The grid from the first to the last of ``samples``, whatever their values."""
+        bounds = samples.agg(*(F.unix_micros(edge("ts")) for edge in (F.min, F.max))).collect()[0]
+        start, end = (instant(bound or 0) for bound in bounds)
+        return cls(end, step, start)
+
+    @property
+    def last_step(self) -> datetime:
+        """The grid's latest instant."""
+        return floor_instant(self.end, self.step)
+
+    @property
+    def max_steps(self) -> int | None:
+        """How many steps it can have at most; unknown without a ``start``."""
+        return None if self.start is None else (self.end - self.start) // self.step + 1
+
 
 def labels_of(samples: DataFrame) -> list[str]:
     """The columns that identify a series."""

@@ -64,7 +64,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     split = lines.withColumn("pieces", _plain_texts()).withColumn("texts", texts)
     typed = split.selectExpr("*", *map(_value, schemas.EVENT))
 
-    faults = " ".join(f"WHEN {_fault(field)} THEN 'invalid {field.name}'" for field in schemas.EVENT)
+    faults = " ".join(map(_fault, schemas.EVENT))
     reason = f"CASE WHEN texts IS NULL THEN 'not exactly one JSON object' {faults} END AS reason"
     # Filters cannot sink below a generator. Below a projection they would be rewritten to take
     # the line apart again for every field that they test.
@@ -115,7 +115,9 @@ def unpack_encoded(messages: DataFrame) -> DataFrame:
 
 def _plain_texts() -> Column:
     """The fields' texts if the line is plain. Any other line stays in one piece."""
-    members = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUES[_kind(field)]}' for field in schemas.EVENT)
+    members = ", ?".join(
+        f'"{field.name}": ?{_PLAIN_VALUES[_kind(field)]}' for field in schemas.EVENT
+    )
     one_per_line = "\n".join(f"${number}" for number in range(1, len(_FIELDS) + 1))
     return F.split(F.regexp_replace("line", rf"\A\{{{members}\}}\r?\z", one_per_line), "\n")
 
@@ -159,7 +161,7 @@ def _value(field: StructField) -> str:
 
 
 def _fault(field: StructField) -> str:
-    """SQL for whether a field's value is unusable."""
+    """The branch of an SQL ``CASE`` that names a field if its value is unusable."""
     name = field.name
     tests = [f"{name} IS NULL"]
     if _kind(field) == "integer":
@@ -167,7 +169,7 @@ def _fault(field: StructField) -> str:
         tests += [f"{name} < {least}", f"{name} > {greatest}"]
     elif _kind(field) == "float":
         tests.append(f"abs({name}) = float('inf')")
-    return " OR ".join(tests)
+    return f"WHEN {' OR '.join(tests)} THEN 'invalid {name}'"
 
 
 def _kind(field: StructField) -> str:

@@ -18,7 +18,18 @@ from rucklens.plans.store import queries as store
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (store, feed, marts, dashboard, performance, possessions, quality, monitoring, models, live)
+_AREAS = (
+    store,
+    feed,
+    marts,
+    dashboard,
+    performance,
+    possessions,
+    quality,
+    monitoring,
+    models,
+    live,
+)
 
 #: Every public function of a ``queries`` module, under its own name.
 QUERIES: dict[str, Query] = {

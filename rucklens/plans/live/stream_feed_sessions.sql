@@ -6,7 +6,8 @@ WITH lines AS (
                > 600000000 AS after_pause
     FROM decode_event_messages JOIN event_messages USING (message_offset)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY match_id ORDER BY received_at) AS burst
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY match_id ORDER BY received_at) AS burst
     FROM lines
 )
 SELECT match_id, min(received_at) AS session_start, max(received_at) AS session_end,

@@ -40,20 +40,20 @@ def availability_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory and load gauges on a 15-second grid."""
     samples = Inputs(spark, data_dir).samples
-    return health.gauge_levels(samples, Grid(latest_time(samples)))
+    return health.gauge_levels(samples, Grid.covering(samples))
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries and disk bytes per second over a trailing minute, allowing for resets."""
     samples = Inputs(spark, data_dir).samples
-    rates = health.traffic_rates(samples, Grid(latest_time(samples)))
+    rates = health.traffic_rates(samples, Grid.covering(samples))
     return rates.withColumnRenamed("value", "rate")
 
 
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed queries and inserts over a trailing five minutes, allowing for resets."""
     samples = Inputs(spark, data_dir).samples
-    increases = health.error_increases(samples, Grid(latest_time(samples)))
+    increases = health.error_increases(samples, Grid.covering(samples))
     return increases.withColumnRenamed("value", "increase")
 
 
@@ -88,7 +88,7 @@ def alert_rules_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert history as incidents, with start, firing time, end and peak."""
     samples = Inputs(spark, data_dir).samples
-    grid = alerts.evaluation_grid(latest_time(samples))
+    grid = alerts.evaluation_grid(samples)
     return alerts.alert_episodes(alerts.alert_history(samples, alerts.STANDARD_RULES, grid), grid)
 
 
@@ -109,4 +109,4 @@ def memory_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(samples: DataFrame, rules: Sequence[alerts.AlertRule]) -> DataFrame:
-    return alerts.alert_history(samples, rules, alerts.evaluation_grid(latest_time(samples)))
+    return alerts.alert_history(samples, rules, alerts.evaluation_grid(samples))

@@ -4,6 +4,8 @@ Each query works in a new warehouse inside the session's shared checkpoint folde
 it then reads back. That makes it a safe rehearsal of the job on real inputs.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from rucklens.sources import analyst
 from rucklens.sources.feed import TextFeed
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.scratch import scratch_folder
-from rucklens.sources.tables import Table
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.ingest import EventIngest
 from rucklens.streaming.replay import Inbox, in_portions, replay
@@ -34,7 +35,8 @@ CARRIES_BY_UNIT = """
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up, load the events and set up again; then count the rows of every table and view."""
-    inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
+    inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, root, database=f"rucklens_{uuid.uuid4().hex}")
     warehouse.setup(inputs.players, inputs.matches)
     warehouse.load_events(inputs.events)
     warehouse.setup(inputs.players, inputs.matches)
@@ -43,12 +45,18 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored roster after the same delivery has replaced it twice."""
-    return _refreshed_twice(_new_warehouse(spark).players, Inputs(spark, data_dir).players)
+    delivery, warehouse = Inputs(spark, data_dir).players, _new_warehouse(spark)
+    warehouse.refresh_players(delivery)
+    warehouse.refresh_players(delivery)
+    return warehouse.players.read()
 
 
 def match_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match list after the same delivery has replaced it twice."""
-    return _refreshed_twice(_new_warehouse(spark).matches, Inputs(spark, data_dir).matches)
+    delivery, warehouse = Inputs(spark, data_dir).matches, _new_warehouse(spark)
+    warehouse.refresh_matches(delivery)
+    warehouse.refresh_matches(delivery)
+    return warehouse.matches.read()
 
 
 def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +117,7 @@ def event_table_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     for portion in in_portions(Inputs(spark, data_dir).events, F.col("event_id"), 3):
         warehouse.load_events(portion)
-    warehouse.events.consolidate()
+    warehouse.consolidate_events()
     return warehouse.scan_events()
 
 
@@ -147,9 +155,3 @@ def first_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def _refreshed_twice(table: Table, delivery: DataFrame) -> DataFrame:
-    table.replace(delivery)
-    table.replace(delivery)
-    return table.read()

@@ -28,8 +28,8 @@ class KafkaFeed:
         """The topic's messages from its start, or from where a stream's checkpoint stands."""
         reader = spark.readStream if streaming else spark.read
         # A topic with one partition, or one busy partition, is still decoded by all cores.
-        reader = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return self.as_messages(reader.options(**self.read_options()).load())
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.as_messages(reader.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send every ``value``, and return once all replicas have it."""

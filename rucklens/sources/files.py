@@ -11,6 +11,10 @@ class Folder:
         self._path = self._make_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Its absolute address, with the file system's scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of its entries; none if the folder does not exist."""
         if not self._file_system.exists(self._path):

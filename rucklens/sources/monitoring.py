@@ -1,7 +1,6 @@
 """The stored side of server monitoring: parsed samples and the alert history."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,6 @@ from rucklens import schemas
 from rucklens.operators import alerts
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule
 from rucklens.operators.scrapes import parse_scrapes
-from rucklens.operators.timeseries import latest_time
 from rucklens.sources.tables import BY_DAY, Table
 
 
@@ -18,8 +16,8 @@ class MonitoringStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
-        self.samples = Table(spark, f"{root}/samples", schemas.SCRAPED_SAMPLE, partitioning=BY_DAY)
-        self.history = Table(spark, f"{root}/alert_history", schemas.ALERT, partitioning=BY_DAY)
+        self.samples = Table(spark, f"{root}/samples", schemas.SCRAPED_SAMPLE, folders=[BY_DAY])
+        self.history = Table(spark, f"{root}/alert_history", schemas.ALERT, folders=[BY_DAY])
 
     def load_scrapes(self, scrapes: DataFrame, label: str | None = None) -> None:
         """Parse metric pages and append their samples."""
@@ -30,15 +28,9 @@ class MonitoringStore:
         return self.samples.read().where("labels = ''").select(*schemas.SAMPLE.names)
 
     def evaluate_alerts(
-        self,
-        samples: DataFrame,
-        rules: Sequence[AlertRule] = STANDARD_RULES,
-        now: datetime | None = None,
+        self, samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
     ) -> DataFrame:
-        """Store the history of ``rules`` over ``samples``, and return each alert's current state.
-
-        ``now`` defaults to the time of the latest sample.
-        """
-        grid = alerts.evaluation_grid(now or latest_time(samples))
+        """Store the history of ``rules`` over ``samples``; return each alert's latest state."""
+        grid = alerts.evaluation_grid(samples)
         self.history.replace(alerts.alert_history(samples, rules, grid))
         return alerts.alert_status(self.history.read(), samples, rules, grid)

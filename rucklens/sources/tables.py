@@ -2,7 +2,7 @@
 
 Every write is an ordinary Spark write into a folder of its own, and a reader takes only the
 folders that Spark marked with ``_SUCCESS``. So a job that dies midway changes nothing, and readers
-never see half a refresh. Nothing is renamed or deleted, which also suits object stores::
+never see half a refresh. Nothing is moved or deleted, which also suits object stores::
 
     match_events/load=0000000007-0000000006-consolidation/match_range=195/part-....parquet
     match_events/load=0000000008-0000000000-<stream>.42/match_range=197/part-....parquet
@@ -27,7 +27,7 @@ from rucklens.operators.combine import literal_rows
 from rucklens.operators.ordered import spread_in_order
 from rucklens.sources.files import Folder
 
-_LOAD_NAME = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
+_LOAD_FOLDER = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -52,18 +52,24 @@ BY_HOUR = Partitioning("epoch_hour", "ts", HOUR)
 BY_DAY = Partitioning("epoch_day", "ts", DAY)
 
 
-class _Load(NamedTuple):
+class Load(NamedTuple):
+    """One write to a table."""
+
     number: int
     replaces: int
     label: str
 
     @property
     def name(self) -> str:
-        return f"load={self.number:010}-{self.replaces:010}-{self.label}"
+        """The value of the ``load`` partition column."""
+        return f"{self.number:010}-{self.replaces:010}-{self.label}"
 
 
 class Table:
-    """Rows of a declared ``schema`` under ``path``; each load is sorted by ``order``."""
+    """Rows of a declared ``schema`` under ``path``.
+
+    Each load is divided into ``folders`` and, if there is an ``order``, sorted across its files.
+    """
 
     def __init__(
         self,
@@ -71,37 +77,39 @@ class Table:
         path: str,
         schema: StructType,
         order: Sequence[str] = (),
-        partitioning: Partitioning | None = None,
+        folders: Sequence[Partitioning] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.order = order
-        self.partitioning = partitioning
-        self._folder = Folder(spark, path)
-        self._subfolders = [partitioning.column] if partitioning else []
-        self._file_schema = schema
-
-    def exists(self) -> bool:
-        """Whether any load has been completed."""
-        return bool(self._current_loads())
+        self.folders = folders
+        self.file_schema = schema
+        self._subfolders = [by.column for by in folders]
+        self.partition_schema = schemas.schema(
+            load=StringType(), **dict.fromkeys(self._subfolders, LongType())
+        )
+        self._root = Folder(spark, path)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._write(self._no_rows(), "creation")
+        if not self.loads():
+            self._write(self._scan([]), "creation")
 
     def read(self, *, near: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the result.
 
-        A partitioned table can be read in part: the subfolders that the rows of ``near`` would be
-        stored in, or, if it is partitioned by time, the rows ``since`` an instant.
+        It can be read in part: the subfolders that the rows of ``near`` would be stored in, or, if
+        it is divided by time, the rows ``since`` an instant.
         """
-        stored, by = self._scan(self._current_loads()), self.partitioning
-        if near is not None:
-            folders = [row[0] for row in near.select(by.folder_of()).distinct().collect()]
-            stored = stored.where(F.col(by.column).isin(folders))
+        loads = self.loads()
+        stored = self._scan(loads)
+        if near is not None and loads:
+            wanted = near.agg(*(F.collect_set(by.folder_of()) for by in self.folders)).collect()[0]
+            for column, numbers in zip(self._subfolders, wanted):
+                stored = stored.where(F.col(column).isin(numbers))
         if since is not None:
+            (by,) = self.folders
             from_folder = F.col(by.column) >= by.folder_of(F.lit(since))
             stored = stored.where(from_folder & (F.col(by.source) >= since))
         return self._visible(stored).select(*self.schema.names)
@@ -117,74 +125,76 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table."""
-        self.replace(self._no_rows())
+        self.replace(self._scan([]))
 
     def consolidate(self) -> None:
         """Rewrite many loads as one, in the table's order, without changing any row."""
-        loads = self._current_loads()
+        loads = self.loads()
         if len(loads) > 1:
             self._write(self._visible(self._scan(loads)), "consolidation", max(loads).number)
 
+    def loads(self) -> list[Load]:
+        """The completed loads that make up the table, newest first."""
+        current, horizon = [], 0
+        for load in reversed(self._all_loads()):
+            if load.number > horizon and self._complete(load):
+                current.append(load)
+                horizon = max(horizon, load.replaces)
+        return current
+
     def has_load(self, label: str) -> bool:
         """Whether a load with this label was ever completed, even if replaced since."""
         return any(load.label == label and self._complete(load) for load in self._all_loads())
 
-    def load_count(self) -> int:
-        """How many loads a reader has to combine."""
-        return len(self._current_loads())
-
     def replaced_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention policy to expire."""
-        horizon = max((load.replaces for load in self._current_loads()), default=0)
-        return [f"{self.path}/{load.name}" for load in self._all_loads() if load.number <= horizon]
+        horizon = max((load.replaces for load in self.loads()), default=0)
+        return [self._path_of(load) for load in self._all_loads() if load.number <= horizon]
 
-    def _all_loads(self) -> list[_Load]:
-        found = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
-        return sorted(_Load(int(name[1]), int(name[2]), name[3]) for name in found)
+    def _all_loads(self) -> list[Load]:
+        found = filter(None, map(_LOAD_FOLDER.fullmatch, self._root.names()))
+        return sorted(Load(int(name[1]), int(name[2]), name[3]) for name in found)
 
-    def _current_loads(self) -> list[_Load]:
-        current, horizon = [], 0
-        for load in reversed(self._all_loads()):
-            if load.number > horizon and self._complete(load):
-                current.append(load)
-                horizon = max(horizon, load.replaces)
-        return current
+    def _path_of(self, load: Load) -> str:
+        return f"{self.path}/load={load.name}"
 
-    def _complete(self, load: _Load) -> bool:
-        return self._folder.holds(f"{load.name}/_SUCCESS")
+    def _complete(self, load: Load) -> bool:
+        return self._root.holds(f"load={load.name}/_SUCCESS")
 
     def _last_number(self) -> int:
         return max((load.number for load in self._all_loads()), default=0)
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        folders = {"load": StringType(), **dict.fromkeys(self._subfolders, LongType())}
-        schema = schemas.schema(self._file_schema, **folders)
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        schema = schemas.schema(self.file_schema, self.partition_schema)
         if not loads:
             return literal_rows(self.spark, schema, [])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{load.name}" for load in loads))
-
-    def _no_rows(self) -> DataFrame:
-        return self._scan([])
+        return reader.parquet(*map(self._path_of, loads))
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return spread_in_order(rows, [*self._subfolders, *self.order]) if self.order else rows
+        if self.order:
+            return spread_in_order(rows, [*self._subfolders, *self.order])
+        return self._gather_by_folder(rows)
+
+    def _gather_by_folder(self, rows: DataFrame) -> DataFrame:
+        """Keep every task from writing to every subfolder; Spark splits the crowded ones."""
+        return rows.hint("rebalance", *self._subfolders) if self.folders else rows
 
     def _write(self, rows: DataFrame, label: str, replaces: int = 0) -> None:
-        load = _Load(self._last_number() + 1, replaces, label)
-        if not _LOAD_NAME.fullmatch(load.name):
+        load = Load(self._last_number() + 1, replaces, label)
+        if not _LOAD_FOLDER.fullmatch(f"load={load.name}"):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        rows = rows.select(*self._file_schema.names).to(self._file_schema)
-        if self.partitioning:
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.folder_of())
-        rows = self._distribute(rows)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"{self.path} needs the columns {sorted(missing)}")
+        filed = [by.folder_of().alias(by.column) for by in self.folders]
+        rows = self._distribute(rows.to(self.file_schema).select("*", *filed))
         if self.order:
             rows = rows.sortWithinPartitions(*self._subfolders, *self.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._subfolders).parquet(f"{self.path}/{load.name}")
+        writer.partitionBy(*self._subfolders).parquet(self._path_of(load))
 
 
 class KeyedTable(Table):
@@ -200,31 +210,27 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        partitioning: Partitioning | None = None,
+        folders: Sequence[Partitioning] = (),
     ) -> None:
-        super().__init__(spark, path, schema, key, partitioning)
+        super().__init__(spark, path, schema, key, folders)
         self.key = key
-        self._file_schema = schemas.schema(schema, withdrawn=BooleanType())
+        self.file_schema = schemas.schema(schema, withdrawn=BooleanType())
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, withdraw: DataFrame | None = None
     ) -> None:
-        """Insert or update ``rows``, and remove the keys of ``withdraw`` that are not among them."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias("withdrawn"))
+        """Insert or update ``rows``; remove the keys of ``withdraw`` that are not among them."""
+        changes = rows.select(*self.schema.names)
         if withdraw is not None:
             gone = withdraw.select(*self.key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self.append(changes, label)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
+        number = F.substring_index("load", "-", 1).cast("long")
         versions = Window.partitionBy(*self.key, *self._subfolders)
-        age = F.row_number().over(versions.orderBy(F.desc("load"), "withdrawn"))
-        return stored.withColumn("_age", age).where("_age = 1 AND NOT withdrawn")
+        outdated = F.lead(number).over(versions.orderBy(number, F.asc_nulls_last("withdrawn")))
+        return stored.withColumn("_next", outdated).where("_next IS NULL AND withdrawn IS NULL")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _write(self, rows: DataFrame, label: str, replaces: int = 0) -> None:
-        if "withdrawn" not in rows.columns:
-            rows = rows.withColumn("withdrawn", F.lit(False))
-        super()._write(rows, label, replaces)
+        return self._gather_by_folder(rows)

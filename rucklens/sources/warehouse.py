@@ -13,11 +13,13 @@ from rucklens.functions.zones import PITCH, Pitch
 from rucklens.operators import marts, wire
 from rucklens.operators.combine import literal_rows, union_labelled
 from rucklens.session import side_by_side
-from rucklens.sources import analyst
+from rucklens.sources import analyst, metastore
 from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, Table
 
 EVENT_ORDER = ("match_id", "event_time", "event_id")
+PLAYER_ORDER = ("team_id", "player_id")
+MATCH_ORDER = ("season", "match_date", "match_id")
 
 
 class TooManyBrokenMessages(RuntimeError):
@@ -27,7 +29,9 @@ class TooManyBrokenMessages(RuntimeError):
 class Warehouse:
     """The tables under ``root``.
 
-    With ``feed_positions``, each stored event also says which message and line it came from.
+    With a ``database``, every change is also entered in Spark's catalog under that name, which
+    must belong to this warehouse alone. With ``feed_positions``, each stored event also says which
+    message and line it came from.
     """
 
     def __init__(
@@ -35,22 +39,24 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         *,
+        database: str | None = None,
         feed_positions: bool = False,
         team_names: Mapping[int, str] = TEAM_NAMES,
         pitch: Pitch = PITCH,
     ) -> None:
         self.spark = spark
         self.root = root
+        self.database = database
         self.team_names = team_names
         self.pitch = pitch
         origin = [schemas.FEED_POSITION] if feed_positions else []
         event = schemas.schema(*origin, schemas.STORED_EVENT)
-        self.events = Table(spark, f"{root}/match_events", event, EVENT_ORDER, BY_MATCH)
-        self.players = Table(spark, f"{root}/players", schemas.PLAYER, ["team_id", "player_id"])
-        self.matches = Table(
-            spark, f"{root}/matches", schemas.MATCH, ["season", "match_date", "match_id"]
-        )
+        self.events = Table(spark, f"{root}/match_events", event, EVENT_ORDER, [BY_MATCH])
+        self.players = Table(spark, f"{root}/players", schemas.PLAYER, PLAYER_ORDER)
+        self.matches = Table(spark, f"{root}/matches", schemas.MATCH, MATCH_ORDER)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.BROKEN_LINE)
+        self._named = dict(players=self.players, matches=self.matches, match_events=self.events)
+        self._has_views = False
 
     def setup(self, players: DataFrame, matches: DataFrame) -> None:
         """Create what is missing, replace both dimensions and define the views. Keeps events."""
@@ -60,7 +66,18 @@ class Warehouse:
             partial(self.players.replace, players),
             partial(self.matches.replace, matches),
         )
-        self.register_views()
+        self._has_views = True
+        self._announce(*self._named)
+
+    def refresh_players(self, players: DataFrame) -> None:
+        """Replace the whole roster."""
+        self.players.replace(players)
+        self._announce("players")
+
+    def refresh_matches(self, matches: DataFrame) -> None:
+        """Replace the whole match list."""
+        self.matches.replace(matches)
+        self._announce("matches")
 
     def load_events(
         self, events: DataFrame, *, fresh: bool = False, label: str | None = None
@@ -74,6 +91,7 @@ class Warehouse:
             self.events.replace(enriched)
         else:
             self.events.append(enriched, label)
+        self._announce("match_events")
 
     def load_messages(
         self,
@@ -94,6 +112,16 @@ class Warehouse:
             self.quarantine.append(broken, label)
             self.load_events(wire.good_lines(parsed), fresh=fresh, label=label)
 
+    def reset_events(self) -> None:
+        """Empty the event table for all matches."""
+        self.events.truncate()
+        self._announce("match_events")
+
+    def consolidate_events(self) -> None:
+        """Rewrite the event table so that each match lies together, in time and id order."""
+        self.events.consolidate()
+        self._announce("match_events")
+
     def scan_events(self, matches: DataFrame | Collection[int] | None = None) -> DataFrame:
         """The stored events of ``matches``, given as ids or as rows with a ``match_id``.
 
@@ -122,12 +150,12 @@ class Warehouse:
         return marts.career_zone_activity(events, players, self.team_names, self.pitch)
 
     def register_views(self) -> dict[str, str]:
-        """Make the tables and marts, as they are now, readable by name in the session's SQL."""
-        tables = {
-            "players": self.players.read(),
-            "matches": self.matches.read(),
-            "match_events": self.events.read(),
-        }
+        """Name the tables and marts in the session's SQL; return each name with its kind.
+
+        The names follow this object's later changes. Call again to see another writer's.
+        """
+        self._has_views = True
+        tables = {name: table.read() for name, table in self._named.items()}
         return analyst.register_views(tables, self.team_names, self.pitch)
 
     def sql(self, text: str) -> DataFrame:
@@ -145,6 +173,14 @@ class Warehouse:
         }
         return union_labelled("object_name", sizes)
 
+    def _announce(self, *changed: str) -> None:
+        if self.database:
+            metastore.create_database(self.spark, self.database, f"{self.root}/database")
+            for name in changed:
+                metastore.publish(self._named[name], self.database, name)
+        if self._has_views:
+            self.register_views()
+
 
 def _count_messages(lines: DataFrame) -> int:
     """How many messages ``lines`` came from. Without offsets, every line is a message."""

@@ -26,7 +26,7 @@ class EventIngest(LiveJob):
         self, stream: DataFrame, every: timedelta | None = None, max_loads: int | None = None
     ) -> StreamingQuery:
         """Empty the event table for all matches, then :meth:`start` from the feed position."""
-        self.warehouse.events.truncate()
+        self.warehouse.reset_events()
         return self.start(stream, every, max_loads)
 
     def write(self, batch: DataFrame, label: str) -> None:

@@ -49,7 +49,7 @@ class LiveJob(ABC):
                 batch.write.format("noop").mode("append").save()
             self.write(batch, label)
             for table in self.tables:
-                if max_loads is not None and table.load_count() > max_loads:
+                if max_loads is not None and len(table.loads()) > max_loads:
                     table.consolidate()
 
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)

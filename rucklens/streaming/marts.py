@@ -5,12 +5,13 @@ changed are written.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.functions.kpis import kpi_columns, pool_kpis
 from rucklens.operators import marts, reports
 from rucklens.sources.scratch import cached
-from rucklens.sources.tables import BY_MATCH, KeyedTable
+from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
 
 
@@ -25,7 +26,11 @@ class LivePlayerMetrics(LiveJob):
     def __init__(self, players: DataFrame, folder: str) -> None:
         self.players = players
         self.counts = KeyedTable(
-            players.sparkSession, f"{folder}/counts", schemas.KPI_COUNTS, marts.APPEARANCE, BY_MATCH
+            players.sparkSession,
+            f"{folder}/counts",
+            schemas.KPI_COUNTS,
+            marts.APPEARANCE,
+            [BY_MATCH],
         )
         super().__init__(folder, [self.counts])
 
@@ -40,26 +45,25 @@ class LivePlayerMetrics(LiveJob):
 
 
 class LiveZoneActivity(LiveJob):
-    """The zone mart over a stream of events, kept in the same way as :class:`LivePlayerMetrics`."""
+    """The zone mart over a stream of events.
 
-    output_mode = "update"
+    This mart has a row for about every second event, far too many to hold as stream state. So
+    each micro-batch appends its own counts, and they are added up when the result is read.
+    """
 
     def __init__(self, players: DataFrame, folder: str) -> None:
         self.players = players
-        key = [*marts.APPEARANCE, "field_zone", "event_type"]
-        self.counts = KeyedTable(
-            players.sparkSession, f"{folder}/counts", schemas.ZONE_COUNTS, key, BY_MATCH
-        )
+        spark = players.sparkSession
+        self.counts = Table(spark, f"{folder}/counts", schemas.ZONE_COUNTS, folders=[BY_MATCH])
         super().__init__(folder, [self.counts])
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return marts.zone_counts(stream)
-
     def write(self, batch: DataFrame, label: str) -> None:
-        self.counts.upsert(batch, label)
+        self.counts.append(marts.zone_counts(batch), label)
 
     def result(self) -> DataFrame:
-        return marts.activity_from_counts(self.counts.read(), self.players)
+        cells = self.counts.read().groupBy(*marts.APPEARANCE, "field_zone", "event_type")
+        totals = cells.agg(F.sum("events_count").alias("events_count"))
+        return marts.activity_from_counts(totals, self.players)
 
 
 class LiveLeaderboards(LivePlayerMetrics):
@@ -73,7 +77,7 @@ class LiveLeaderboards(LivePlayerMetrics):
         super().__init__(players, folder)
         key = ["match_id", "row_no"]
         self.boards = KeyedTable(
-            players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, BY_MATCH
+            players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, [BY_MATCH]
         )
         self.tables = [self.counts, self.boards]
 
@@ -103,7 +107,7 @@ class MartMerge(LiveJob):
             f"{folder}/player_metrics",
             schemas.PLAYER_METRICS,
             marts.METRICS_KEY,
-            BY_MATCH,
+            [BY_MATCH],
         )
         super().__init__(folder, [self.metrics])
 

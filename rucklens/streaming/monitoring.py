@@ -76,7 +76,7 @@ class RevisingJob(LiveJob):
     ) -> None:
         self.output = output
         self.reach = reach
-        self.samples = Table(spark, f"{folder}/samples", schemas.SAMPLE, partitioning=BY_HOUR)
+        self.samples = Table(spark, f"{folder}/samples", schemas.SAMPLE, folders=[BY_HOUR])
         self.clock = Table(spark, f"{folder}/clock", schemas.schema(settled=TimestampType()))
         super().__init__(folder, [self.samples, self.output])
 
@@ -116,7 +116,7 @@ class LiveCounters(RevisingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         key = ["metric", *TARGET, "ts"]
-        output = KeyedTable(spark, f"{folder}/counters", schemas.COUNTER_GROWTH, key, BY_DAY)
+        output = KeyedTable(spark, f"{folder}/counters", schemas.COUNTER_GROWTH, key, [BY_DAY])
         super().__init__(spark, folder, output, max(health.TRAFFIC_RANGE, health.ERROR_RANGE))
 
     def relevant(self, samples: DataFrame) -> DataFrame:
@@ -139,18 +139,17 @@ class LiveAlerts(RevisingJob):
     ) -> None:
         self.rules = rules
         key = ["alert", *TARGET, "ts"]
-        output = KeyedTable(spark, f"{folder}/alert_history", schemas.ALERT, key, BY_DAY)
+        output = KeyedTable(spark, f"{folder}/alert_history", schemas.ALERT, key, [BY_DAY])
         super().__init__(spark, folder, output, max(rule.reach for rule in rules))
 
     def relevant(self, samples: DataFrame) -> DataFrame:
         return alerts.watched_samples(samples, self.rules)
 
     def revise(self, samples: DataFrame, revision: Revision, label: str) -> None:
-        grid = alerts.evaluation_grid(revision.now, revision.earliest)
+        grid = Grid(revision.now, alerts.EVALUATION_INTERVAL, revision.earliest)
         revised = F.col("ts") >= F.col("revise_from")
         recorded = revision.recent(self.output, grid.step)
         evaluations = alerts.true_evaluations(samples, self.rules, grid).where(revised)
-        runs = alerts.track_runs(
-            union_all([recorded.where(~revised), evaluations]), self.rules, grid.step
-        )
+        carried = recorded.where(~revised)
+        runs = alerts.track_runs(union_all([carried, evaluations]), self.rules, grid)
         self.output.upsert(runs, label, withdraw=recorded.where(revised))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
 from rucklens import schemas
-from rucklens.functions.clock import HOUR, period_start
+from rucklens.functions.clock import DAY, HOUR, period_start
 from rucklens.operators import possessions
 from rucklens.sources.scratch import cached
-from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
+from rucklens.sources.tables import BY_MATCH, KeyedTable, Partitioning, Table
 from rucklens.streaming.job import LiveJob
 
 _MATCH_HOUR = ["match_id", "hour"]
@@ -28,14 +28,14 @@ class LivePossessions(LiveJob):
             spark,
             f"{folder}/events",
             schemas.schema(played, hour=TimestampType()),
-            partitioning=BY_MATCH,
+            folders=[BY_MATCH, Partitioning("period", "hour", 30 * DAY)],
         )
         self.pieces = KeyedTable(
             spark,
             f"{folder}/hourly_possessions",
             schemas.schema(schemas.POSSESSION, hour=TimestampType()),
             [*_MATCH_HOUR, "phase"],
-            BY_MATCH,
+            [BY_MATCH],
         )
         super().__init__(folder, [self.log, self.pieces])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rucklens import schemas
+from rucklens.functions.clock import micros
 from rucklens.operators import feed_health
 from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable
@@ -28,7 +29,7 @@ class LiveFeedSessions(LiveJob):
             f"{folder}/sessions",
             schemas.FEED_SESSION,
             ["match_id", "session_start"],
-            BY_MATCH,
+            [BY_MATCH],
         )
         super().__init__(folder, [self.sessions])
 
@@ -37,11 +38,12 @@ class LiveFeedSessions(LiveJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         with cached(feed_health.bursts(batch, self.gap)) as bursts:
-            reach = bursts.groupBy("match_id").agg((F.min("session_start") - self.gap).alias("reach"))
+            earliest = F.unix_micros(F.min("session_start")) - micros(self.gap)
+            reach = bursts.groupBy("match_id").agg(earliest.alias("reach"))
             affected = (
                 self.sessions.read(near=bursts)
                 .join(reach, "match_id")
-                .where("session_end >= reach")
+                .where("unix_micros(session_end) >= reach")
                 .drop("reach")
             )
             merged = feed_health.merge_sessions(affected.unionByName(bursts), self.gap)

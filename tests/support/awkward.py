@@ -4,6 +4,7 @@ Everything here, including the corrupted messages and pages, is made up for the
 """
 
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -33,6 +34,9 @@ TYPES = ["carry", "pass", "offload", "tackle"] * 4 + [
 OUTCOMES = ["success"] * 8 + ["fail", "fail", "turnover", "", "Success"]
 LENGTHS = [0.0, 9.9, 10.0, 20.0, 32.9, 33.0, 45.5, 50.0, 60.0, 66.9, 67.0, 67.1, 100.0, -3.5, 999.0]
 
+# Job, instance, and how many seconds its scrapes lie off the grid.
+TARGETS = [("clickhouse", "a", 0), ("clickhouse", "A", 7.001), ("prometheus", "a", 0), ("", "", 3)]
+
 BROKEN_LINES = [
     '{"match_id": 7, "event_',
     "null",
@@ -171,19 +175,17 @@ def _samples(random: Random) -> list[dict]:
         names.MEMORY: [1e9, 1.5e9, 1.5e9 + 1, 2e9],
         names.LOAD_GAUGES[0]: [-1.0, 3.0, 8.0],
     }
-    targets = [("clickhouse", "a", 0), ("clickhouse", "A", 7.001), ("prometheus", "a", 0), ("", "", 3)]
     samples = [build.sample(1231, None, "unwatched")]
-    for job, instance, phase in targets:
-        for metric in [*counters, *levels]:
-            second, value = -1200 + phase, 0.0
-            while second < 1200 - 400 * (job == ""):
-                if metric in counters:
-                    value = random.choice([value] * 30 + [value + 1, value + 40, 0.0, -3.0])
-                elif random.random() < 0.1:
-                    value = random.choice(levels[metric])
-                readings = random.choice([[value]] * 20 + [[None], [NAN], [INF, value], [value, -9.0]])
-                samples += [build.sample(second, v, metric, job=job, instance=instance) for v in readings]
-                second += random.choice([15] * 80 + [0.25, 16.5, 30, 60, 300, 315])
+    for (job, instance, phase), metric in product(TARGETS, [*counters, *levels]):
+        second, value = -1200 + phase, 0.0
+        while second < 1200 - 400 * (job == ""):
+            if metric in counters:
+                value = random.choice([value] * 30 + [value + 1, value + 40, 0.0, -3.0])
+            elif random.random() < 0.1:
+                value = random.choice(levels[metric])
+            for read in random.choice([[value]] * 20 + [[None], [NAN], [INF, value], [value, -9]]):
+                samples.append(build.sample(second, read, metric, job=job, instance=instance))
+            second += random.choice([15] * 80 + [0.25, 16.5, 30, 60, 300, 315])
     random.shuffle(samples)
     return samples
 

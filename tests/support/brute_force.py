@@ -41,7 +41,8 @@ def approx_active_players(answer: pa.Table, data_dir: str) -> None:
 def approx_gauge_quantiles(answer: pa.Table, data_dir: str) -> None:
     hours = run_sql(
         data_dir,
-        f"""SELECT metric, date_trunc('hour', ts) AS hour_start, list(value ORDER BY value) AS levels
+        f"""SELECT metric, date_trunc('hour', ts) AS hour_start,
+                   list(value ORDER BY value) AS levels
             FROM ({definition("clean_samples")})
             WHERE starts_with(metric, 'ClickHouseMetrics_') GROUP BY ALL""",
     )

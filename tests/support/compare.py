@@ -53,8 +53,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(found, wanted, rtol=1e-9, atol=1e-12, equal_nan=True)
         else:
             same = np.array(pc.equal(found, wanted).fill_null(True), dtype=bool)
-        for row in np.flatnonzero(~same | (np.array(found.is_null()) != wanted.is_null())):
-            raise AssertionError(f"{records(actual[row:row + 1])} != {records(expected[row:row + 1])}")
+        wrong = np.flatnonzero(~same | (np.array(found.is_null()) != wanted.is_null()))[:3]
+        assert not wrong.size, f"{records(actual.take(wrong))} != {records(expected.take(wrong))}"
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:

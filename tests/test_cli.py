@@ -42,7 +42,8 @@ def test_from_a_first_run_to_a_replay_into_a_second_warehouse(spark, run, awkwar
     run("ingest", first, *feed)
     assert_same_rows(run("verify", first), checks)
     assert_same_rows(run("sql", first, "TABLE match_events"), expected("event_stream_ingest"))
-    assert_same_rows(run("follow", first, "leaderboards", *feed), expected("stream_match_leaderboard"))
+    leaders = run("follow", first, "leaderboards", *feed)
+    assert_same_rows(leaders, expected("stream_match_leaderboard"))
 
     run("publish", first, "--lines", topic, "--match", 7)
     run("setup", second, *dimensions)
@@ -58,11 +59,12 @@ def test_from_a_first_run_to_a_replay_into_a_second_warehouse(spark, run, awkwar
 
 def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_path):
     inputs, rules = Inputs(spark, awkward_dir), tmp_path / "rules.json"
-    rule = {"name": "Seen", "severity": "info", "metric": "plain", "comparison": ">", "threshold": 0}
+    rule = dict(name="Seen", severity="info", metric="plain", comparison=">", threshold=0)
     rules.write_text(json.dumps([rule]))
 
     run("scrapes", tmp_path, arrived(inputs.scrapes))
-    assert set(rows(run("alerts", tmp_path, "--rules", rules), "alert", "state")) == {("Seen", "firing")}
+    states = run("alerts", tmp_path, "--rules", rules)
+    assert set(rows(states, "alert", "state")) == {("Seen", "firing")}
     panels = run("panels", tmp_path, "--end", "2026-03-01 01:00")
     assert panels.columns == ["panel", *schemas.SAMPLE.names]
     assert rows(panels, "panel") == [("availability",)] * 4

@@ -43,13 +43,14 @@ def test_a_carry_is_judged_by_its_gain_line_alone(inputs):
 
 
 def test_percentages_go_to_the_even_digit_and_are_zero_without_attempts(spark):
-    cases = [(0, 0, 0.0), (1, 3, 33.33), (1, 32, 3.12), (2, 3, 66.67), (3, 32, 9.38), (23, 4000, 0.57)]
+    halves = [(1, 32, 3.12), (3, 32, 9.38), (23, 4000, 0.57)]
+    cases = sorted([(0, 0, 0.0), (1, 3, 33.33), (2, 3, 66.67), *halves])
     counts = spark.createDataFrame([case[:2] for case in cases], "won long, tried long")
     assert rows(counts.select("*", success_pct(F.col("won"), F.col("tried")).alias("pct"))) == cases
 
 
 def test_ratios_too_close_for_doubles_still_sort_apart(spark):
-    counts = spark.createDataFrame([(n - 1, n) for n in (10**12, 10**12 + 1)], "won long, tried long")
+    counts = spark.range(10**12, 10**12 + 2).selectExpr("id - 1 AS won", "id AS tried")
     assert counts.selectExpr("won / tried").distinct().count() == 1
     assert counts.select(exact_ratio(F.col("won"), F.col("tried"))).distinct().count() == 2
 
@@ -91,7 +92,10 @@ def test_team_names_and_the_pitch_can_be_changed(inputs):
     swapped = Pitch(22, 78, attacks_upwards=2, attacks_downwards=1)
     both = inputs([event(x_coord=10.0), event(x_coord=30.0)])
     activity = marts.player_zone_activity(*both, team_names={1: "Testers"}, pitch=swapped)
-    assert rows(activity, "team_name", "field_zone") == [("Testers", "midfield"), ("Testers", "opp_22")]
+    assert rows(activity, "team_name", "field_zone") == [
+        ("Testers", "midfield"),
+        ("Testers", "opp_22"),
+    ]
 
 
 def test_charts_average_per_match_percentages_including_zeros(inputs):
@@ -101,7 +105,8 @@ def test_charts_average_per_match_percentages_including_zeros(inputs):
 
 
 def test_the_team_filter_acts_before_namesakes_merge(inputs):
-    both = inputs(carries(1) + carries(0, player_id=11), [player(), player(player_id=11, team_id=9)])
+    namesakes = [player(), player(player_id=11, team_id=9)]
+    both = inputs(carries(1) + carries(0, player_id=11), namesakes)
     metrics, activity = marts.player_match_metrics(*both), marts.player_zone_activity(*both)
     for teams, mean, events in (([], 50.0, 2), (["Стрела"], 100.0, 1)):
         drawn = charts.dashboard(metrics, activity, teams)

@@ -37,7 +37,8 @@ def test_held_out_carries_do_not_shape_the_model(spark):
     def chances(training, unseen):
         log = [event(event_type="carry", gain_line=result, match_id=1) for result in training]
         log += [event(event_type="carry", gain_line=result, match_id=2) for result in unseen]
-        scored = carries.score_with_holdout(frame(spark, schemas.EVENT, log), F.expr("match_id = 2"))
+        events = frame(spark, schemas.EVENT, log)
+        scored = carries.score_with_holdout(events, held_out=F.col("match_id") == 2)
         return [chance for (chance,) in set(rows(scored, "probability"))]
 
     assert chances([], [1, 1]) == [0.5]

@@ -31,7 +31,7 @@ def series(spark, points, metric="up"):
 
 
 def history(samples, rules, until):
-    return alerts.alert_history(samples, rules, alerts.evaluation_grid(at(until)))
+    return alerts.alert_history(samples, rules, Grid(at(until), alerts.EVALUATION_INTERVAL))
 
 
 def test_counter_increases(spark):
@@ -83,10 +83,11 @@ def test_memory_must_be_strictly_above_its_limit_for_five_minutes(spark):
     assert rows(fired, "ts", "active_since") == [(at(300), at(0))]
 
 
-def test_a_run_keeps_its_start_over_several_days(spark):
-    samples = series(spark, [(second, 0) for second in range(-600, 200_000, 240)])
-    grid = alerts.evaluation_grid(at(200_000))
-    episodes = alerts.alert_episodes(alerts.alert_history(samples, alerts.STANDARD_RULES, grid), grid)
+def test_a_run_keeps_its_start_over_several_days(crowded):
+    samples = series(crowded, [(second, 0) for second in range(-600, 200_000, 240)])
+    grid = alerts.evaluation_grid(samples)
+    evaluated = alerts.alert_history(samples, alerts.STANDARD_RULES, grid)
+    episodes = alerts.alert_episodes(evaluated, grid)
     assert rows(episodes, "active_since", "fired_at", "ongoing") == [(at(-600), at(-540), True)]
 
 
@@ -99,7 +100,8 @@ def test_rules_from_a_file_may_share_a_metric(spark):
         {"name": "Rising", "comparison": ">", "threshold": 3, "increase_over": 30, **shared},
     ]
     samples = series(spark, [(0, 1), (30, 5)], "load")
-    assert rows(history(samples, alerts.rules_from_json(json.dumps(rules)), 30), "alert", "state") == [
+    evaluated = history(samples, alerts.rules_from_json(json.dumps(rules)), 30)
+    assert rows(evaluated, "alert", "state") == [
         ("Alive", "firing"),
         ("Alive", "firing"),
         ("Busy", "pending"),

@@ -12,16 +12,14 @@ from tests.support.compare import rows
 
 def log_of(spark, *plays):
     events = [
-        event(event_id=number, team_id=side, event_type=kind, outcome=outcome)
-        for number, (side, kind, outcome) in enumerate(plays, 1)
+        event(event_id=number, team_id=int(side), event_type=kind, outcome=outcome)
+        for number, (side, kind, outcome) in enumerate(map(str.split, plays), 1)
     ]
     return frame(spark, schemas.EVENT, reversed(events))
 
 
 def test_a_turnover_belongs_to_the_possession_that_it_ends(spark):
-    log = log_of(
-        spark, (1, "pass", "success"), (1, "ruck", "turnover"), (2, "kick", "fail"), (1, "pass", "fail")
-    )
+    log = log_of(spark, "1 pass success", "1 ruck turnover", "2 kick fail", "1 pass fail")
     assert rows(possessions.possession_phases(log), "seq_no", "phase") == [
         (1, 1),
         (2, 1),
@@ -36,11 +34,10 @@ def test_a_turnover_belongs_to_the_possession_that_it_ends(spark):
 
 
 def test_tackles_credited_to_the_defence_need_not_end_a_possession(spark):
-    log = log_of(
-        spark, (1, "carry", "fail"), (2, "tackle", "success"), (1, "ruck", "fail"), (2, "kick", "fail")
-    )
+    log = log_of(spark, "1 carry fail", "2 tackle success", "1 ruck fail", "2 kick fail")
     phases = possessions.possession_phases(log, defensive_types=["tackle"])
-    assert rows(phases, "seq_no", "team_id", "phase") == [(1, 1, 1), (2, 2, 1), (3, 1, 1), (4, 2, 2)]
+    assert rows(phases, "seq_no", "team_id") == [(1, 1), (2, 2), (3, 1), (4, 2)]
+    assert rows(phases, "seq_no", "phase") == [(1, 1), (2, 1), (3, 1), (4, 2)]
 
 
 def test_gaps_are_found_across_word_boundaries_and_up_to_the_largest_id(spark):
@@ -72,12 +69,14 @@ def sent_run(random, run_no, start, length, pace):
 
 def test_runs_are_told_apart_although_they_overlap_overtake_and_cross_midnight(spark):
     random = Random(3)
-    timing = [(-200_000, 300, 2), (-1_500, 400, 12), (-1_100, 900, 5), (-1_050, 1200, 2), (9_000, 90, 9)]
+    overlapping = [(-1_500, 400, 12), (-1_100, 900, 5), (-1_050, 1200, 2)]
+    timing = [(-200_000, 300, 2), *overlapping, (9_000, 90, 9)]
     sent = [row for number, run in enumerate(timing, 1) for row in sent_run(random, number, *run)]
     once = [row | {"match_id": 2} for row in sent_run(random, 1, 0, 200, 5)]
     events = frame(spark, schemas.EVENT, sent + once)
 
-    placed = rows(reloads.separate_runs(events), "match_id", "runs", "y_coord", "run_no", "placed_by")
+    separated = reloads.separate_runs(events)
+    placed = rows(separated, "match_id", "runs", "y_coord", "run_no", "placed_by")
     assert Counter(row[:2] for row in placed) == {(1, 5): len(sent), (2, 1): len(once)}
     hits = Counter((how, truth == run_no) for _, _, truth, run_no, how in placed)
     assert hits["only_run", True] == len(once)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rucklens import schemas
 from rucklens.operators import alerts, feed_health, health, marts, possessions, reports, wire
 from rucklens.operators.scrapes import parse_scrapes
-from rucklens.operators.timeseries import Grid, availability_status, latest_time
+from rucklens.operators.timeseries import Grid, availability_status
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
@@ -89,7 +89,7 @@ CASES = {
     "counters": Case(
         lambda inputs, folder: LiveCounters(inputs.spark, folder),
         lambda inputs: inputs.samples,
-        lambda seen, _: health.counter_measures(seen, Grid(latest_time(seen))).select(
+        lambda seen, _: health.counter_measures(seen, Grid.covering(seen)).select(
             *schemas.COUNTER_GROWTH.names
         ),
     ),
@@ -97,7 +97,7 @@ CASES = {
         lambda inputs, folder: LiveAlerts(inputs.spark, folder),
         lambda inputs: inputs.samples,
         lambda seen, _: alerts.alert_history(
-            seen, alerts.STANDARD_RULES, alerts.evaluation_grid(latest_time(seen))
+            seen, alerts.STANDARD_RULES, alerts.evaluation_grid(seen)
         ),
     ),
 }
@@ -145,7 +145,8 @@ def test_live_equals_batch_with_shuffled_rows_a_crash_and_a_consolidation(drills
 
 
 def test_a_late_sample_withdraws_an_alert_and_silence_ends_one(spark, tmp_path):
-    job, inbox = LiveAlerts(spark, str(tmp_path), [alerts.TARGET_DOWN]), Inbox(spark, schemas.SAMPLE)
+    job = LiveAlerts(spark, str(tmp_path), [alerts.TARGET_DOWN])
+    inbox = Inbox(spark, schemas.SAMPLE)
 
     def history_after(*samples: dict) -> list[tuple]:
         inbox.deliver(frame(spark, schemas.SAMPLE, samples))
@@ -170,7 +171,7 @@ def test_a_running_job_joins_two_sessions_when_the_message_between_them_arrives(
         query.processAllAvailable()
         assert job.result().count() == 3
         deliver(600)
-        while query.lastProgress.batchId < 1 or job.sessions.load_count() < 2:
+        while query.lastProgress.batchId < 1 or len(job.sessions.loads()) < 2:
             query.processAllAvailable()
     finally:
         query.stop()

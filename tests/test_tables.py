@@ -23,13 +23,13 @@ def scores(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "scores"), SCORE, ["match_id", "points"], BY_MATCH)
+    return Table(spark, str(tmp_path / "scores"), SCORE, ["match_id", "points"], [BY_MATCH])
 
 
 def test_creating_is_repeatable_and_keeps_rows(table, scores):
-    assert not table.exists()
+    assert not table.loads()
     table.create()
-    assert table.exists() and table.read().schema == SCORE and table.read().isEmpty()
+    assert table.loads() and table.read().schema == SCORE and table.read().isEmpty()
     table.append(scores((1, 5)))
     table.create()
     assert rows(table.read()) == [(1, 5)]
@@ -57,7 +57,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, scores):
 def test_a_write_that_fails_changes_nothing_and_can_be_retried(spark, tmp_path, scores):
     table = Table(spark, str(tmp_path), SCORE)
     table.append(scores((1, 5)))
-    doomed = scores((2, 1), (3, 0)).selectExpr("match_id", "nvl(nullif(points, 0), raise_error('x')) points")
+    fails_midway = F.expr("if(match_id = 3, raise_error('planned failure'), points)")
+    doomed = scores((2, 1), (3, 1)).withColumn("points", fails_midway)
     with pytest.raises(PySparkException):
         table.replace(doomed)
     with pytest.raises(PySparkException):
@@ -81,14 +82,14 @@ def test_consolidation_orders_rows_and_survives_a_stop_and_a_concurrent_load(tab
     marker.touch()
 
     assert rows(table.read()) == [*expected, (3, 1)]
-    assert table.load_count() == 2 and len(table.replaced_folders()) == 2
+    assert len(table.loads()) == 2 and len(table.replaced_folders()) == 2
     files = sorted(marker.parent.glob("*/*.parquet"))
-    stored = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-    assert stored == expected
+    stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert [(row["match_id"], row["points"]) for row in stored] == expected
 
 
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path, scores):
-    table = KeyedTable(spark, str(tmp_path), SCORE, ["match_id"], BY_MATCH)
+    table = KeyedTable(spark, str(tmp_path), SCORE, ["match_id"], [BY_MATCH])
     table.replace(scores((1, 1), (2, 1), (3, 1), (9_000, 1)))
     table.upsert(scores((2, 2), (4, 2)), "second", withdraw=scores((2, 1), (3, 1)))
     table.upsert(scores((2, 99)), "second")

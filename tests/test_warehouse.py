@@ -36,6 +36,28 @@ def test_matches_can_be_chosen_by_id_or_by_rows(spark, shared):
     assert shared.scan_events().schema == schemas.STORED_EVENT
 
 
+def test_names_follow_every_change_and_other_sessions_see_the_database(spark, tmp_path):
+    own, other = spark.newSession(), spark.newSession()
+    warehouse = Warehouse(own, str(tmp_path / "club's store"), database="club")
+    warehouse.setup(frame(own, schemas.PLAYER, [player()]), frame(own, schemas.MATCH, []))
+
+    def assert_sizes(events, players):
+        for name, size in (("match_events", events), ("players", players)):
+            other.catalog.refreshTable(f"club.{name}_loads")
+            assert own.table(name).count() == other.table(f"club.{name}").count() == size
+        assert own.table("v_player_match_metrics").count() == min(events, players)
+
+    assert_sizes(0, 1)
+    for match_id in (1, 5_000):
+        warehouse.load_events(frame(own, schemas.EVENT, [event(match_id=match_id)]))
+    warehouse.consolidate_events()
+    warehouse.refresh_players(frame(own, schemas.PLAYER, [player()] * 3))
+    assert_sizes(2, 3)
+    warehouse.reset_events()
+    assert_sizes(0, 3)
+    assert other.table("club.match_events").schema == schemas.STORED_EVENT
+
+
 def test_analysts_can_use_any_form_of_query(shared):
     answer = shared.sql(
         """WITH busy AS (SELECT match_id, 'DROP TABLE x; --' AS note FROM v_player_zone_activity)
@@ -106,5 +128,5 @@ def test_broker_records_become_messages(spark):
 
 def test_broker_settings_can_be_overridden():
     feed = KafkaFeed("broker.invalid:9092", "events", {"startingOffsets": "latest"})
-    assert feed.read_options().items() >= {"subscribe": "events", "startingOffsets": "latest"}.items()
-    assert feed.write_options().items() >= {"topic": "events", "kafka.acks": "all"}.items()
+    assert feed.read_options().items() >= {("subscribe", "events"), ("startingOffsets", "latest")}
+    assert feed.write_options().items() >= {("topic", "events"), ("kafka.acks", "all")}
