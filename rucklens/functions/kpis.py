@@ -1,4 +1,4 @@
-"""The three player measures. Each is a number of successes out of a number of attempts."""
+"""The measures. Each is a number of successes out of a number of attempts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rucklens.functions.events import SET_PIECES
+
 
 @dataclass(frozen=True)
 class Kpi:
@@ -58,6 +60,19 @@ TACKLE = Kpi(
 KPIS = (GAIN_LINE, OFFLOAD, TACKLE)
 COUNT_COLUMNS = tuple(name for kpi in KPIS for name in (kpi.attempts, kpi.successes))
 
+#: Measures of a whole pack rather than of a player.
+SET_PIECE_KPIS = tuple(
+    Kpi(
+        name=kind,
+        attempted_when=f"event_type = '{kind}'",
+        successful_when="outcome = 'success'",
+        attempts=f"{kind}_attempts",
+        successes=f"{kind}_successes",
+        pct=f"{kind}_success_pct",
+    )
+    for kind in SET_PIECES
+)
+
 
 def success_pct(successes: Column, attempts: Column) -> Column:
     """A percentage to two decimals, halves going to the even digit; 0 without attempts."""

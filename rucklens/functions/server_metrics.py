@@ -17,6 +17,7 @@ LOAD_GAUGES = (
 )
 
 # Counters of the database servers.
+COUNTER_PREFIX = "ClickHouseProfileEvents_"
 INSERTS = "ClickHouseProfileEvents_InsertQuery"
 FAILED_QUERIES = "ClickHouseProfileEvents_FailedQuery"
 QUERY_COUNTERS = ("ClickHouseProfileEvents_Query", "ClickHouseProfileEvents_SelectQuery", INSERTS)

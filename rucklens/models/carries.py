@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rucklens.functions import zones
 from rucklens.functions.kpis import GAIN_LINE, percent
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.scratch import materialize
 
 PLACE_FACTORS = ("length_band", "width_band")
 FACTORS = (*PLACE_FACTORS, "player_id")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rucklens.functions.events import by_known_side, turned_over
 from rucklens.functions.zones import OPP_22, PITCH_LENGTH, attack_length, band, field_zone
 from rucklens.models.propagation import DIRECT_LIMIT, solve
-from rucklens.operators.ordered import OrderedGroups
 from rucklens.operators.possessions import PLAY_ORDER
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 LENGTH_BANDS = 10
 

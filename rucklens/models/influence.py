@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.events import succeeded
 from rucklens.models.propagation import propagate
-from rucklens.operators.ordered import OrderedGroups
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 
 def pass_links(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rucklens.functions.events import HOME, by_known_side
 from rucklens.functions.kpis import GAIN_LINE
 from rucklens.models.propagation import NotConverged
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.scratch import materialize
 
 
 def carries_by_opponent(events: DataFrame, matches: DataFrame) -> DataFrame:

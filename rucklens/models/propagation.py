@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.operators.combine import literal_rows, union_all
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.combine import literal_rows, union_all
+from rucklens.toolkit.scratch import materialize
 
 #: Up to this many equations, and so at most its square in weights, are solved in one piece.
 DIRECT_LIMIT = 500

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.scratch import materialize
 
 
 def shrink_rates(records: DataFrame) -> DataFrame:

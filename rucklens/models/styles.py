@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rucklens.functions.events import OPEN_PLAY, SET_PIECES
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.scratch import materialize
 
 ACTIONS = OPEN_PLAY + SET_PIECES
 

@@ -14,9 +14,9 @@ from rucklens import schemas
 from rucklens.functions import server_metrics
 from rucklens.functions.clock import DAY, MINUTE, micros, period_start
 from rucklens.operators import timeseries
-from rucklens.operators.combine import union_all
-from rucklens.operators.ordered import OrderedGroups
 from rucklens.operators.timeseries import Grid
+from rucklens.toolkit.combine import union_all
+from rucklens.toolkit.ordered import OrderedGroups
 
 EVALUATION_INTERVAL = timedelta(seconds=30)
 ALERT_ON_TARGET = ("alert", "severity", "job", "instance")

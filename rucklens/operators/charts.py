@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rucklens.functions.kpis import GAIN_LINE, KPIS, OFFLOAD, TACKLE, Kpi, exact_ratio, hundredths
 from rucklens.functions.zones import ZONES
 from rucklens.operators.marts import METRICS_KEY, filter_teams
-from rucklens.operators.ranking import top_rows
+from rucklens.toolkit.ranking import top_rows
 
 
 def gain_line_chart(metrics: DataFrame, teams: Collection[str] = (), limit: int = 20) -> DataFrame:

@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rucklens import schemas
-from rucklens.functions.clock import (
-    EPOCH,
-    HOUR,
-    MINUTE,
-    floor_div,
-    micros,
-    period_start,
-    seconds_between,
-)
+from rucklens.functions.clock import EPOCH, MINUTE, floor_div, micros, period_start, seconds_between
 from rucklens.functions.server_metrics import INSERTS, MEMORY
 from rucklens.operators import timeseries, wire
-from rucklens.operators.combine import union_all
-from rucklens.operators.ordered import OrderedGroups
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.combine import union_all
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 #: A longer pause in a match's messages starts a new session.
 SESSION_GAP = timedelta(minutes=10)
@@ -40,6 +32,21 @@ def broken_message_blocks(
     return blocks.withColumn("over_limit", F.col("broken_messages") > tolerance)
 
 
+def repeated_messages(messages: DataFrame) -> DataFrame:
+    """Non-blank texts that came under several offsets, as a sender's retries do.
+
+    Ingest stores every copy. Only a digest of each whole text is shuffled.
+    """
+    texts = messages.where(F.col("value").rlike(r"[^ \t\r\n]"))
+    groups = texts.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(
+        F.min("message_offset").alias("first_offset"),
+        F.max("message_offset").alias("last_offset"),
+        F.count("*").alias("copies"),
+        seconds_between(F.min("received_at"), F.max("received_at")).alias("spread_seconds"),
+    )
+    return groups.where("copies > 1").drop("digest")
+
+
 def lag_profile(lines: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per match, how many decoded ``lines`` came late, early or after a later event.
 
@@ -104,9 +111,7 @@ def merge_sessions(parts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def load_by_minute(messages: DataFrame, samples: DataFrame) -> DataFrame:
     """Messages received, inserts served and peak memory, for every minute that has samples."""
     minute = period_start("ts", MINUTE).alias("minute_start")
-    series = OrderedGroups(timeseries.labels_of(samples), ["ts"])
-    counters = timeseries.clean_samples(timeseries.select_series(samples, [INSERTS]))
-    pairs = series.with_previous(series.cut(counters, period_start("ts", HOUR)), "value")
+    pairs = timeseries.with_previous_values(timeseries.select_series(samples, [INSERTS]))
     growth = timeseries.counter_growth(F.col("previous_value"), F.col("value"))
     memory = timeseries.finite_samples(timeseries.select_series(samples, [MEMORY]))
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.functions import server_metrics as names
-from rucklens.functions.clock import DAY, HOUR, MINUTE, period_start, seconds_between
+from rucklens.functions.clock import HOUR, MINUTE, period_start, seconds_between
 from rucklens.functions.kpis import percent
 from rucklens.operators import timeseries
-from rucklens.operators.combine import union_all, union_labelled
-from rucklens.operators.ordered import OrderedGroups
 from rucklens.operators.timeseries import Grid, clean_samples, select_series
+from rucklens.toolkit.combine import union_all, union_labelled
+from rucklens.toolkit.ordered import OrderedGroups
 
 TARGET = ("job", "instance")
 
@@ -74,11 +74,10 @@ def target_uptime(samples: DataFrame) -> DataFrame:
     """Per target: its share of good scrapes, its outages and its longest silence."""
     scrapes = OrderedGroups(TARGET, ["ts"])
     down = F.col("value") == 0
-    by_day = scrapes.cut(
-        clean_samples(select_series(samples, [names.UP]).drop("metric")), period_start("ts", DAY)
-    )
+    results = clean_samples(select_series(samples, [names.UP]).drop("metric"))
+    hourly = scrapes.cut(results, period_start("ts", HOUR))
     # The failed scrapes of one outage all have the same number of good scrapes before them.
-    counted = scrapes.running_sums(scrapes.with_previous(by_day, "ts"), good=(~down).cast("int"))
+    counted = scrapes.running_sums(scrapes.with_previous(hourly, "ts"), good=(~down).cast("int"))
     spells = counted.groupBy(*TARGET, "good").agg(
         F.count("*").alias("scrapes"),
         F.count_if(down).alias("failed"),
@@ -94,6 +93,16 @@ def target_uptime(samples: DataFrame) -> DataFrame:
     )
 
 
+def counter_resets(samples: DataFrame) -> DataFrame:
+    """The scrapes at which a server's counters fell. All of them falling at once is a restart."""
+    counters = samples.where(F.col("metric").startswith(names.COUNTER_PREFIX))
+    scrapes = timeseries.with_previous_values(counters).groupBy(*TARGET, "ts")
+    return scrapes.agg(
+        F.count_if(F.col("value") < F.col("previous_value")).alias("counters_reset"),
+        F.count_if(F.col("previous_value") > 0).alias("counters_running"),
+    ).where("counters_reset > 0")
+
+
 def gauge_quantiles(samples: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Median and tail levels of each gauge per hour over all servers, from mergeable sketches."""
     gauges = clean_samples(samples.where(F.col("metric").startswith(names.GAUGE_PREFIX)))

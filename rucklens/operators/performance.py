@@ -21,9 +21,9 @@ from rucklens.functions.kpis import (
     pool_kpis,
 )
 from rucklens.operators.marts import appearance_counts, join_players
-from rucklens.operators.ordered import OrderedGroups
-from rucklens.operators.ranking import top_rows_per_group
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.ranking import top_rows_per_group
+from rucklens.toolkit.scratch import materialize
 
 SEASON = ("competition", "season")
 

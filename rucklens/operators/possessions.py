@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.events import AWAY, HOME, by_known_side, turned_over
 from rucklens.functions.kpis import GAIN_LINE
-from rucklens.operators.ordered import OrderedGroups
+from rucklens.toolkit.ordered import OrderedGroups
 
 PLAY_ORDER = ("event_time", "event_id", "team_id", "outcome")
 SUMMARY_ORDER = (*PLAY_ORDER, "event_type", "gain_line")

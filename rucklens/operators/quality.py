@@ -10,9 +10,9 @@ from rucklens import schemas
 from rucklens.functions import events as vocabulary
 from rucklens.functions.kpis import percent
 from rucklens.functions.zones import PITCH_LENGTH, PITCH_WIDTH
-from rucklens.operators.combine import literal_rows, union_all
-from rucklens.operators.ordered import OrderedGroups
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.combine import literal_rows, union_all
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 # Expected shares in percent, by what is measured and event type.
 EXPECTED_SHARES = {

@@ -3,10 +3,14 @@
 Nothing marks a run. But within one, ids count up from 1 as time passes, and the phase, the match
 clock and the ball move on in small steps. That separates runs even where they overlap in time.
 Identical rows cannot be told apart, and share a run.
+
+Events are chained into stretches ten minutes at a time, so that a busy match spreads over many
+tasks. Then the far fewer stretches are chained into runs.
 """
 
 from datetime import timedelta
 from functools import partial
+from math import inf
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -16,24 +20,32 @@ from pyspark.sql.types import BooleanType, LongType
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, MINUTE, floor_to
 from rucklens.operators import run_tracker
-from rucklens.operators.combine import union_all
-from rucklens.operators.ordered import OrderedGroups
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.combine import union_all
+from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 # The tracker travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(run_tracker)
 
+_SIGHTING = run_tracker.Sighting._fields
 _VERSION = ["match_id", "event_id", "fingerprint"]
-_RUN = ["run_second", "run_fingerprint"]
-_DAY_SECONDS = int(DAY.total_seconds())
+_CHAIN = ["began", "opener"]
+
+# A longer gap in the ids ends a stretch; the chaining of stretches can still bridge it.
+_MAX_SKIP_IN_STRETCH = 3
 
 
 def separate_runs(
-    events: DataFrame, max_pause: timedelta = 30 * MINUTE, longest_run: timedelta = 4 * HOUR
+    events: DataFrame,
+    max_pause: timedelta = 30 * MINUTE,
+    longest_run: timedelta = 4 * HOUR,
+    min_events: int = 20,
 ) -> DataFrame:
     """Add ``run_no``, counting a match's runs from 1 by their start, and the match's ``runs``.
 
-    ``placed_by`` says how an event found its run:
+    ``current_run`` is the one to keep: the last with at least ``min_events``, if any has, so that
+    a few stray events do not displace a whole match. ``placed_by`` says how an event found
+    its run:
 
     * ``only_run``: no id of the match has two versions, so it was sent once;
     * ``sequence``: it continues that run, or opens it;
@@ -43,37 +55,38 @@ def separate_runs(
     marked = events.withColumns(
         {"fingerprint": F.xxhash64(*schemas.EVENT.names), "second": F.unix_seconds("event_time")}
     )
-    numbered = marked.where("event_id >= 1")
+    numbered = marked.where("event_id >= 1").select("match_id", *_SIGHTING)
     reloaded = materialize(_reloaded_matches(numbered), "reloaded-matches")
-    sightings = numbered.join(reloaded, "match_id", "left_semi").select(
-        "match_id", *run_tracker.Sighting._fields
-    )
-    tracked = materialize(_track(sightings.where("second != 0"), max_pause, longest_run), "runs")
-    runs = materialize(_number_runs(tracked), "run-numbers")
+    sightings = numbered.join(reloaded, "match_id", "left_semi")
+    timed = materialize(_in_stretches(sightings.where("second != 0"), max_pause), "stretches")
+    runs = materialize(_runs_of_stretches(timed, max_pause, longest_run), "runs")
     placements = union_all(
         [
-            tracked.select(*_VERSION, *_RUN, F.lit("sequence").alias("placed_by")),
-            _fill_vacancies(sightings.where("second = 0"), tracked),
+            timed.select(*_VERSION, "stretch", F.lit("sequence").alias("placed_by")),
+            _fill_vacancies(sightings.where("second = 0"), timed),
         ]
-    ).join(runs, ["match_id", *_RUN])
+    ).join(runs, ["match_id", "stretch"])
 
-    run_counts = runs.groupBy("match_id").agg(F.max("run_no").alias("runs"))
+    last, last_full = F.max("run_no"), F.max(F.when(F.col("size") >= min_events, F.col("run_no")))
+    per_match = runs.groupBy("match_id").agg(
+        last.alias("runs"), F.coalesce(last_full, last).alias("current_run")
+    )
     several = (
-        marked.join(reloaded.join(run_counts, "match_id", "left"), "match_id")
+        marked.join(reloaded.join(per_match, "match_id", "left"), "match_id")
         .join(placements, _VERSION, "left")
         .fillna({"placed_by": "default"})
     )
     single = events.join(reloaded, "match_id", "left_anti")
     return (
         union_all([several, single])
-        .fillna({"run_no": 1, "runs": 1, "placed_by": "only_run"})
-        .select(*events.columns, "run_no", "runs", "placed_by")
+        .fillna({"run_no": 1, "runs": 1, "current_run": 1, "placed_by": "only_run"})
+        .select(*events.columns, "run_no", "runs", "current_run", "placed_by")
     )
 
 
 def latest_runs(events: DataFrame) -> DataFrame:
-    """The events of each match's last run: the log as it would be had every reload been fresh."""
-    return separate_runs(events).where("run_no = runs").select(*events.columns)
+    """The events of each match's current run, as if every reload had replaced the match."""
+    return separate_runs(events).where("run_no = current_run").select(*events.columns)
 
 
 def _reloaded_matches(numbered: DataFrame) -> DataFrame:
@@ -82,49 +95,69 @@ def _reloaded_matches(numbered: DataFrame) -> DataFrame:
     return ids.where("differs").select("match_id").distinct()
 
 
-def _track(timed: DataFrame, max_pause: timedelta, longest_run: timedelta) -> DataFrame:
-    """Each distinct event with its run, found by one task per match and day.
+def _in_stretches(sightings: DataFrame, max_pause: timedelta) -> DataFrame:
+    chained = _chain(sightings.distinct(), 10 * MINUTE, 2 * MINUTE, max_pause, _MAX_SKIP_IN_STRETCH)
+    stretch = F.struct("period", "opener").alias("stretch")
+    return chained.select(*sightings.columns, "after_gap", stretch)
 
-    A day also sees the ``longest_run`` before it, so a run that crosses midnight keeps its name.
-    """
-    second = F.col("second")
-    days = F.sequence(
-        floor_to(second, _DAY_SECONDS),
-        floor_to(second + int(longest_run.total_seconds()), _DAY_SECONDS),
-        F.lit(_DAY_SECONDS),
+
+def _runs_of_stretches(timed: DataFrame, max_pause: timedelta, longest_run: timedelta) -> DataFrame:
+    stretches = timed.groupBy("match_id", "stretch").agg(
+        F.count("*").alias("size"),
+        *(F.min_by(name, "event_id").alias(name) for name in _SIGHTING),
+        *(F.max_by(name, "event_id").alias(f"last_{name}") for name in _SIGHTING),
     )
+    chained = materialize(_chain(stretches, DAY, longest_run, max_pause, inf, "last_"), "chains")
+    by_start = OrderedGroups(["match_id"], _CHAIN)
+    run = ["match_id", *_CHAIN]
+    sizes = chained.groupBy(*run).agg(F.sum("size").alias("size"))
+    runs = by_start.running_sums(by_start.cut_hot_groups(sizes), run_no=F.lit(1))
+    return chained.drop("size").join(runs, run).select("match_id", "stretch", "run_no", "size")
+
+
+def _chain(
+    pieces: DataFrame,
+    period: timedelta,
+    lead_in: timedelta,
+    max_pause: timedelta,
+    max_skip: float,
+    tail_prefix: str = "",
+) -> DataFrame:
+    """Add each piece's chain: when it ``began``, and its first event's fingerprint as ``opener``.
+
+    Each ``period`` of a match is tracked on its own, after the ``lead_in`` before it, so that it
+    knows the chains that are under way when it starts.
+    """
+    second, length = F.col("second"), int(period.total_seconds())
+    reaches = second + int(lead_in.total_seconds())
+    periods = F.sequence(floor_to(second, length), floor_to(reaches, length), F.lit(length))
     in_order = (
-        timed.distinct()
-        .withColumn("day", F.explode(days))
-        .repartition("match_id", "day")
-        .sortWithinPartitions("match_id", "day", "second", "event_id", "fingerprint")
+        pieces.withColumn("period", F.explode(periods))
+        .repartition("match_id", "period")
+        .sortWithinPartitions("match_id", "period", "second", "event_id", "fingerprint")
     )
-    found = schemas.schema(
-        in_order.schema, run_second=LongType(), run_fingerprint=LongType(), after_gap=BooleanType()
+    track = partial(
+        run_tracker.chain_pieces,
+        tail_prefix=tail_prefix,
+        max_pause=max_pause.total_seconds(),
+        max_skip=max_skip,
     )
-    track = partial(run_tracker.track_runs, max_pause=max_pause.total_seconds())
-    return in_order.mapInPandas(track, found).where(second >= F.col("day"))
-
-
-def _number_runs(tracked: DataFrame) -> DataFrame:
-    by_start = OrderedGroups(["match_id"], _RUN)
-    runs = tracked.select("match_id", *_RUN).distinct()
-    daily = by_start.cut(runs, floor_to(F.col("run_second"), _DAY_SECONDS))
-    return by_start.running_sums(daily, run_no=F.lit(1)).select("match_id", *_RUN, "run_no")
+    added = {"began": LongType(), "opener": LongType(), "after_gap": BooleanType()}
+    chained = in_order.mapInPandas(track, schemas.schema(in_order.schema, **added))
+    return chained.where(second >= F.col("period"))
 
 
-def _fill_vacancies(untimed: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Give events without a time to a run that skips their id, in their phase or the next."""
-    slot = ["match_id", "event_id", "phase_number"]
+def _fill_vacancies(untimed: DataFrame, timed: DataFrame) -> DataFrame:
+    """Give events without a time to a stretch that skips their id, in their phase or the next."""
     vacancies = (
-        tracked.where("after_gap")
+        timed.where("after_gap")
         .withColumn("phases_back", F.explode(F.array(F.lit(0), F.lit(1))))
         .groupBy(
             "match_id",
             (F.col("event_id") - 1).alias("event_id"),
             (F.col("phase_number").cast("long") - F.col("phases_back")).alias("phase_number"),
         )
-        .agg(F.min(F.struct("phases_back", *_RUN)).alias("best"))
+        .agg(F.min(F.struct("phases_back", "stretch")).alias("best"))
     )
-    filled = untimed.distinct().join(vacancies, slot).select(*_VERSION, "best.*")
-    return filled.select(*_VERSION, *_RUN, F.lit("vacancy").alias("placed_by"))
+    filled = untimed.distinct().join(vacancies, ["match_id", "event_id", "phase_number"])
+    return filled.select(*_VERSION, "best.stretch", F.lit("vacancy").alias("placed_by"))

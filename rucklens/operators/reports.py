@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.kpis import GAIN_LINE, KPIS, TACKLE, kpi_columns, pool_kpis
 from rucklens.functions.zones import ZONES
-from rucklens.operators.combine import union_labelled
 from rucklens.operators.marts import METRICS_KEY, active_players
-from rucklens.operators.ranking import top_rows, top_rows_per_group
 from rucklens.schemas import MATCH_LEADER
+from rucklens.toolkit.combine import union_labelled
+from rucklens.toolkit.ranking import top_rows, top_rows_per_group
 
 #: The share of its tackles that a top-level side is expected to complete.
 TACKLE_YARDSTICK_PCT = 80.0

@@ -1,7 +1,11 @@
-"""Following interleaved runs through a match's events in time order. This runs on executors."""
+"""Chaining interleaved pieces of a match's runs, taken in time order. This runs on executors.
+
+A piece is one event, or a stretch of events that is known by its first and its last.
+"""
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from math import inf
 from typing import NamedTuple
 
 import pandas as pd
@@ -18,51 +22,58 @@ class Sighting(NamedTuple):
     x_coord: float
 
 
-class OpenRuns:
-    """The runs that could still go on, as (last event, first event), ordered by last id."""
+class OpenChains:
+    """The chains that could still go on, as (last event, first event), ordered by last id."""
 
-    def __init__(self, max_pause: float) -> None:
+    def __init__(self, max_pause: float, max_skip: float) -> None:
         self._max_pause = max_pause
-        self._runs: list[tuple[Sighting, Sighting]] = []
+        self._max_skip = max_skip
+        self._chains: list[tuple[Sighting, Sighting]] = []
 
-    def place(self, event: Sighting) -> tuple[Sighting, bool]:
-        """Add ``event`` to the run that it continues best, or open a new one with it.
+    def place(self, head: Sighting, tail: Sighting) -> tuple[Sighting, bool]:
+        """Add a piece to the chain that it continues best, or open a new one with it.
 
-        Returns the run's first event, and whether the id just before this one is missing from it.
+        Returns the chain's first event, and whether it lacks the id just before the piece.
         """
-        best, lowest = None, float("inf")
-        for index in reversed(range(bisect_left(self._runs, ((event.event_id,),)))):
-            last = self._runs[index][0]
-            skipped = event.event_id - last.event_id - 1
-            if skipped >= lowest:
+        best, lowest = None, inf
+        for index in reversed(range(bisect_left(self._chains, ((head.event_id,),)))):
+            last = self._chains[index][0]
+            skipped, pause = head.event_id - last.event_id - 1, head.second - last.second
+            if skipped >= lowest or skipped > self._max_skip:
                 break
-            if event.second - last.second > self._max_pause:
-                del self._runs[index]
-            elif (cost := skipped + _surprise(last, event)) < lowest:
-                best, lowest = self._runs[index], cost
+            if pause > self._max_pause:
+                del self._chains[index]
+            elif pause >= 0 and (cost := skipped + _surprise(last, head)) < lowest:
+                best, lowest = self._chains[index], cost
         if best is None:
-            last_id, first = 0, event
+            last_id, first = 0, head
         else:
             last_id, first = best[0].event_id, best[1]
-            del self._runs[bisect_left(self._runs, best)]
-        insort(self._runs, (event, first))
-        return first, event.event_id - last_id > 1
+            del self._chains[bisect_left(self._chains, best)]
+        insort(self._chains, (tail, first))
+        return first, head.event_id - last_id > 1
 
 
-def track_runs(batches: Iterable[pd.DataFrame], max_pause: float) -> Iterator[pd.DataFrame]:
-    """Name each event's run by its first event. Rows come sorted by match, day and time."""
-    current, runs = None, OpenRuns(max_pause)
+def chain_pieces(
+    batches: Iterable[pd.DataFrame], tail_prefix: str, max_pause: float, max_skip: float
+) -> Iterator[pd.DataFrame]:
+    """Name each piece's chain by its first event. Rows come sorted by match, period and time."""
+    current, chains = None, OpenChains(max_pause, max_skip)
     for batch in batches:
-        logs = zip(batch["match_id"].tolist(), batch["day"].tolist())
-        events = map(Sighting, *(batch[name].tolist() for name in Sighting._fields))
+        periods = zip(batch["match_id"].tolist(), batch["period"].tolist())
+        heads = _sightings(batch, "")
+        tails = _sightings(batch, tail_prefix) if tail_prefix else heads
         placed = []
-        for log, event in zip(logs, events):
-            if log != current:
-                current, runs = log, OpenRuns(max_pause)
-            first, after_gap = runs.place(event)
+        for period, head, tail in zip(periods, heads, tails):
+            if period != current:
+                current, chains = period, OpenChains(max_pause, max_skip)
+            first, after_gap = chains.place(head, tail)
             placed.append((first.second, first.fingerprint, after_gap))
-        found = pd.DataFrame(placed, batch.index, ["run_second", "run_fingerprint", "after_gap"])
-        yield batch.join(found)
+        yield batch.join(pd.DataFrame(placed, batch.index, ["began", "opener", "after_gap"]))
+
+
+def _sightings(batch: pd.DataFrame, prefix: str) -> list[Sighting]:
+    return list(map(Sighting, *(batch[prefix + name].tolist() for name in Sighting._fields)))
 
 
 def _surprise(last: Sighting, event: Sighting) -> float:

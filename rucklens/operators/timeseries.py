@@ -15,8 +15,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rucklens.functions.clock import EPOCH, ceil_to, floor_instant, floor_to, instant, micros
+from rucklens.functions.clock import (
+    EPOCH,
+    HOUR,
+    ceil_to,
+    floor_instant,
+    floor_to,
+    instant,
+    micros,
+    period_start,
+)
 from rucklens.functions.server_metrics import UP
+from rucklens.toolkit.ordered import BLOCK, OrderedGroups
 
 SCRAPE_INTERVAL = timedelta(seconds=15)
 
@@ -155,6 +165,13 @@ def counter_rate(samples: DataFrame, grid: Grid, over: timedelta) -> DataFrame:
     return increases.withColumn("value", F.col("value") / over.total_seconds())
 
 
+def with_previous_values(samples: DataFrame) -> DataFrame:
+    """Clean samples with the ``previous_value`` of their series, however long ago that was."""
+    series = OrderedGroups(labels_of(samples), ["ts"])
+    by_hour = series.cut(clean_samples(samples), period_start("ts", HOUR))
+    return series.with_previous(by_hour, "value").drop(BLOCK)
+
+
 def counter_growth(previous: Column, value: Column) -> Column:
     """What a counter added from one sample to the next; null without a previous sample."""
     return F.when(value < previous, value).otherwise(value - previous)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rucklens.functions.kpis import GAIN_LINE, KPIS
 from rucklens.functions.teams import TEAM_NAMES
 from rucklens.operators import charts, marts, pitch
-from rucklens.operators.combine import union_labelled
 from rucklens.plans import workflows
 from rucklens.plans.marts.queries import career_zone_activity, player_match_metrics
 from rucklens.sources.inputs import Inputs
-from rucklens.sources.scratch import cached, scratch_folder
+from rucklens.toolkit.combine import union_labelled
+from rucklens.toolkit.scratch import materialize, scratch_folder
 
 #: The team selections that a refresh prepares: no filter, and the clubs known by name.
 SELECTIONS = {"all": (), "chosen": tuple(TEAM_NAMES.values())}
@@ -64,14 +64,12 @@ def team_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four charts as exported, with and without the team filter."""
     folder = scratch_folder(spark, "dashboard")
-    with (
-        cached(player_match_metrics(spark, data_dir)) as metrics,
-        cached(career_zone_activity(spark, data_dir)) as activity,
-    ):
-        exports = {
-            name: workflows.export(charts.dashboard(metrics, activity, teams), f"{folder}/{name}")
-            for name, teams in SELECTIONS.items()
-        }
+    metrics = materialize(player_match_metrics(spark, data_dir), "player-metrics")
+    activity = materialize(career_zone_activity(spark, data_dir), "zone-activity")
+    exports = {
+        name: workflows.refresh_charts(metrics, activity, f"{folder}/{name}", teams)
+        for name, teams in SELECTIONS.items()
+    }
     stacked = {name: union_labelled("chart", exported) for name, exported in exports.items()}
     return union_labelled("selection", stacked).select(
         "selection",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rucklens.operators import feed_health, wire
 from rucklens.sources.inputs import Inputs
-from rucklens.sources.scratch import scratch_folder
 from rucklens.sources.warehouse import Warehouse
+from rucklens.toolkit.scratch import scratch_folder
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def broken_message_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.broken_message_blocks(Inputs(spark, data_dir).messages)
 
 
+def feed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that were sent again under a new offset, and so are stored more than once."""
+    return feed_health.repeated_messages(Inputs(spark, data_dir).messages)
+
+
 def feed_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each match's events arrive."""
     return feed_health.lag_profile(wire.decode_events(Inputs(spark, data_dir).messages))

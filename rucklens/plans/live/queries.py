@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rucklens.operators.wire import decode_events
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
-from rucklens.sources.scratch import scratch_folder
 from rucklens.streaming.ingest import ScrapeIngest
 from rucklens.streaming.marts import (
     LiveLeaderboards,
@@ -21,6 +20,7 @@ from rucklens.streaming.monitoring import LiveAlerts, LiveAvailability, LiveCoun
 from rucklens.streaming.possessions import LivePossessions
 from rucklens.streaming.replay import replay
 from rucklens.streaming.sessions import LiveFeedSessions
+from rucklens.toolkit.scratch import scratch_folder
 
 
 def stream_player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

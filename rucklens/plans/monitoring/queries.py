@@ -10,7 +10,7 @@ from rucklens.operators import alerts, health, timeseries
 from rucklens.operators.timeseries import Grid, latest_time
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
-from rucklens.sources.scratch import scratch_folder
+from rucklens.toolkit.scratch import scratch_folder
 
 
 def scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,11 @@ def target_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.target_uptime(Inputs(spark, data_dir).samples)
 
 
+def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each server's counters fell back, which shows restarts between two good scrapes."""
+    return health.counter_resets(Inputs(spark, data_dir).samples)
+
+
 def approx_gauge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly median and tail levels of memory and load across all servers."""
     return health.gauge_quantiles(Inputs(spark, data_dir).samples)

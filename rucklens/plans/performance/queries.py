@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rucklens.functions.kpis import GAIN_LINE, OFFLOAD, TACKLE
-from rucklens.operators import matchups, performance, wire
+from rucklens.operators import clubs, matchups, performance, wire
 from rucklens.sources.inputs import Inputs
 
 
@@ -65,6 +65,17 @@ def position_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.position_benchmarks(inputs.events, inputs.players)
 
 
+def club_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's three measures, set-piece success and penalties over a season."""
+    inputs = Inputs(spark, data_dir)
+    return clubs.season_profiles(inputs.events, inputs.matches)
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings of every competition and season, to read the clubs' measures against."""
+    return clubs.league_table(Inputs(spark, data_dir).matches)
+
+
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home against away on each measure, beside the final score."""
     inputs = Inputs(spark, data_dir)

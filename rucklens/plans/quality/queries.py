@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rucklens.operators import marts, quality, reloads
+from rucklens.operators import clubs, marts, quality, reloads
 from rucklens.sources.inputs import Inputs
 
 
@@ -39,6 +39,12 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_audit(inputs.events, inputs.players, inputs.matches)
 
 
+def miscredited_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose events are credited to a side that their club did not play as."""
+    inputs = Inputs(spark, data_dir)
+    return clubs.miscredited_players(inputs.events, inputs.players, inputs.matches)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match, why the zone mart's total differs from the number of stored events."""
     inputs = Inputs(spark, data_dir)

@@ -16,10 +16,10 @@ from rucklens.plans import workflows
 from rucklens.sources import analyst
 from rucklens.sources.feed import TextFeed
 from rucklens.sources.inputs import Inputs
-from rucklens.sources.scratch import scratch_folder
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.ingest import EventIngest
 from rucklens.streaming.replay import Inbox, in_portions, replay
+from rucklens.toolkit.scratch import scratch_folder
 
 CARRIES_BY_UNIT = """
     SELECT team_name,

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rucklens.operators import charts, reports
-from rucklens.session import side_by_side
-from rucklens.sources.scratch import cached
 from rucklens.sources.tables import Table
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.ingest import EventIngest
+from rucklens.toolkit.parallel import side_by_side
+from rucklens.toolkit.scratch import materialize
 
 
 def export(results: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -34,12 +34,19 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def refresh_charts(
+    metrics: DataFrame, activity: DataFrame, folder: str, teams: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Export the data of all four charts for the chosen ``teams``, or for all."""
+    return export(charts.dashboard(metrics, activity, teams), folder)
+
+
 def refresh_dashboard(
     warehouse: Warehouse, folder: str, teams: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """Export the data of all four charts for the chosen ``teams``, or for all."""
-    with cached(warehouse.player_match_metrics()) as metrics:
-        return export(charts.dashboard(metrics, warehouse.career_zone_activity(), teams), folder)
+    """:func:`refresh_charts` from a warehouse; the three charts of the player mart share it."""
+    metrics = materialize(warehouse.player_match_metrics(), "player-metrics")
+    return refresh_charts(metrics, warehouse.career_zone_activity(), folder, teams)
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,6 @@ def first_run(
     """Set up the store, drain the stream of ``messages`` into it, check it and fill the charts."""
     warehouse.setup(players, matches)
     EventIngest(warehouse).drain(messages)
-    warehouse.register_views()
     reported, charted = side_by_side(
         warehouse.spark,
         partial(export, {"load_checks": verify_load(warehouse)}, f"{warehouse.root}/reports"),

@@ -1,14 +1,9 @@
-"""The Spark session: the settings that jobs run best under, and sharing it between jobs."""
+"""A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Live marts hold a row of state per match and player, more than a heap should.
@@ -37,10 +33,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in started]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rucklens import schemas
+from rucklens.toolkit.parallel import on_all_cores
 
 
 def read_parquet(
@@ -21,15 +22,6 @@ def read_parquet(
     return reader.schema(schema).options(**options).parquet(path)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster; leave any other as it is.
-
-    Raw text compresses well and is costly to parse, so a small file can hold much work.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The six tables in ``folder``, each under ``<name>.parquet``."""

@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from rucklens import schemas
-from rucklens.sources.files import Folder
 from rucklens.sources.tables import Table
+from rucklens.toolkit.files import Folder
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:

@@ -4,7 +4,7 @@ Every write is an ordinary Spark write into a folder of its own, and a reader ta
 folders that Spark marked with ``_SUCCESS``. So a job that dies midway changes nothing, and readers
 never see half a refresh. Nothing is moved or deleted, which also suits object stores::
 
-    match_events/load=0000000007-0000000006-consolidation/match_range=195/part-....parquet
+    match_events/load=0000000007-0000000007-consolidation.<id>/match_range=195/part-....parquet
     match_events/load=0000000008-0000000000-<stream>.42/match_range=197/part-....parquet
 
 A load's name holds its number, the number up to which it replaces earlier loads, and a label.
@@ -12,6 +12,7 @@ A table takes one writer at a time; only :meth:`Table.consolidate` may run besid
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -23,9 +24,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, floor_div, micros
-from rucklens.operators.combine import literal_rows
-from rucklens.operators.ordered import spread_in_order
-from rucklens.sources.files import Folder
+from rucklens.toolkit.combine import literal_rows
+from rucklens.toolkit.files import Folder
+from rucklens.toolkit.ordered import spread_in_order
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
 
@@ -94,7 +95,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.loads():
-            self._write(self._scan([]), "creation")
+            self.append(self._scan([]), "creation")
 
     def read(self, *, near: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the result.
@@ -117,21 +118,28 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``. A load with a ``label`` is stored once, however often it is retried."""
         if label is None or not self.has_load(label):
-            self._write(rows, label or "append")
+            self._write(rows, Load(self._last_number() + 1, 0, label or "append"))
 
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of everything stored."""
-        self._write(rows, "replacement", replaces=self._last_number())
+        last = self._last_number()
+        self._write(rows, Load(last + 1, last, "replacement"))
 
     def truncate(self) -> None:
         """Empty the table."""
         self.replace(self._scan([]))
 
     def consolidate(self) -> None:
-        """Rewrite many loads as one, in the table's order, without changing any row."""
+        """Rewrite many loads as one, in the table's order, without changing any row.
+
+        It takes the number of the newest load that it covers, so whatever is appended or replaced
+        in the meantime still comes after it.
+        """
         loads = self.loads()
         if len(loads) > 1:
-            self._write(self._visible(self._scan(loads)), "consolidation", max(loads).number)
+            newest = loads[0].number
+            merged = Load(newest, newest, f"consolidation.{uuid.uuid4().hex}")
+            self._write(self._visible(self._scan(loads)), merged)
 
     def loads(self) -> list[Load]:
         """The completed loads that make up the table, newest first."""
@@ -148,8 +156,10 @@ class Table:
 
     def replaced_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention policy to expire."""
-        horizon = max((load.replaces for load in self.loads()), default=0)
-        return [self._path_of(load) for load in self._all_loads() if load.number <= horizon]
+        current = self.loads()
+        horizon = max((load.replaces for load in current), default=0)
+        covered = (load for load in self._all_loads() if load.number <= horizon)
+        return [self._path_of(load) for load in covered if load not in current]
 
     def _all_loads(self) -> list[Load]:
         found = filter(None, map(_LOAD_FOLDER.fullmatch, self._root.names()))
@@ -175,18 +185,11 @@ class Table:
         return stored
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        if self.order:
-            return spread_in_order(rows, [*self._subfolders, *self.order])
-        return self._gather_by_folder(rows)
-
-    def _gather_by_folder(self, rows: DataFrame) -> DataFrame:
-        """Keep every task from writing to every subfolder; Spark splits the crowded ones."""
-        return rows.hint("rebalance", *self._subfolders) if self.folders else rows
+        return spread_in_order(rows, [*self._subfolders, *self.order]) if self.order else rows
 
-    def _write(self, rows: DataFrame, label: str, replaces: int = 0) -> None:
-        load = Load(self._last_number() + 1, replaces, label)
+    def _write(self, rows: DataFrame, load: Load) -> None:
         if not _LOAD_FOLDER.fullmatch(f"load={load.name}"):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+            raise ValueError(f"labels hold only letters, digits, '_', '.' and '-': {load.label!r}")
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"{self.path} needs the columns {sorted(missing)}")
         filed = [by.folder_of().alias(by.column) for by in self.folders]
@@ -233,4 +236,5 @@ class KeyedTable(Table):
         return stored.withColumn("_next", outdated).where("_next IS NULL AND withdrawn IS NULL")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return self._gather_by_folder(rows)
+        # Few files per subfolder without a sampling pass; Spark splits the crowded subfolders.
+        return rows.hint("rebalance", *self._subfolders)

@@ -11,11 +11,11 @@ from rucklens import schemas
 from rucklens.functions.teams import TEAM_NAMES
 from rucklens.functions.zones import PITCH, Pitch
 from rucklens.operators import marts, wire
-from rucklens.operators.combine import literal_rows, union_labelled
-from rucklens.session import side_by_side
 from rucklens.sources import analyst, metastore
-from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, Table
+from rucklens.toolkit.combine import literal_rows, union_labelled
+from rucklens.toolkit.parallel import side_by_side
+from rucklens.toolkit.scratch import cached
 
 EVENT_ORDER = ("match_id", "event_time", "event_id")
 PLAYER_ORDER = ("team_id", "player_id")

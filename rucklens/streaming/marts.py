@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rucklens import schemas
 from rucklens.functions.kpis import kpi_columns, pool_kpis
 from rucklens.operators import marts, reports
-from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.scratch import cached
 
 
 class LivePlayerMetrics(LiveJob):

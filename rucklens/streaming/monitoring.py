@@ -14,11 +14,11 @@ from rucklens.functions.clock import instant, micros
 from rucklens.functions.server_metrics import DISK_COUNTERS, ERROR_COUNTERS, QUERY_COUNTERS
 from rucklens.operators import alerts, health, timeseries
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule
-from rucklens.operators.combine import literal_rows, union_all
 from rucklens.operators.health import TARGET
 from rucklens.operators.timeseries import Grid
 from rucklens.sources.tables import BY_DAY, BY_HOUR, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.combine import literal_rows, union_all
 
 
 class LiveAvailability(LiveJob):

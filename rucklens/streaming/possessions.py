@@ -6,9 +6,9 @@ from pyspark.sql.types import TimestampType
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, period_start
 from rucklens.operators import possessions
-from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Partitioning, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.scratch import cached
 
 _MATCH_HOUR = ["match_id", "hour"]
 

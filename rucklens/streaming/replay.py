@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rucklens.sources.inputs import read_parquet
-from rucklens.sources.scratch import scratch_folder
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.scratch import scratch_folder
 
 
 class Inbox:

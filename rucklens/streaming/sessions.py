@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rucklens import schemas
 from rucklens.functions.clock import micros
 from rucklens.operators import feed_health
-from rucklens.sources.scratch import cached
 from rucklens.sources.tables import BY_MATCH, KeyedTable
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.scratch import cached
 
 
 class LiveFeedSessions(LiveJob):

@@ -1,13 +1,21 @@
 """Looking at folders on any file system that Spark is set up for (HDFS, object stores, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# A listing reads "{scheme:/folder/first,scheme:/folder/second}".
+_NAME_IN_LISTING = re.compile(r"/([^/]+)(?:,(?=[\w+.-]+:/)|\}\Z)")
+
 
 class Folder:
     """A read-only view of one folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop
+        self._make_path = hadoop.fs.Path
+        self._paths_of = hadoop.fs.FileUtil.stat2Paths
+        self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._path = self._make_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,7 +27,9 @@ class Folder:
         """The names of its entries; none if the folder does not exist."""
         if not self._file_system.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+        # One text for the whole listing: fetching entries singly costs a millisecond each.
+        listing = self._as_text(self._paths_of(self._file_system.listStatus(self._path)))
+        return _NAME_IN_LISTING.findall(listing)
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below it."""

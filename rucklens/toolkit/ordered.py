@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rucklens.sources.scratch import materialize
+from rucklens.toolkit.scratch import materialize
 
 #: The block of a row. It never falls along the order, and is null in a group that was left whole.
 BLOCK = "_block"

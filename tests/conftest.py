@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from rucklens.operators.ordered import HOT_GROUP_SETTING
 from rucklens.session import build_session
+from rucklens.toolkit.ordered import HOT_GROUP_SETTING
 from tests.support import awkward
 
 pytest.register_assert_rewrite("tests.support.brute_force")

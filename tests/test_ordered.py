@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rucklens.operators.ordered import BLOCK, OrderedGroups
+from rucklens.toolkit.ordered import BLOCK, OrderedGroups
 from tests.support.compare import assert_same_rows, rows
 
 GROUPS = OrderedGroups(["key"], ["place", "amount"])

@@ -67,6 +67,13 @@ def sent_run(random, run_no, start, length, pace):
     return events
 
 
+def test_a_stray_event_is_a_run_of_its_own_but_not_the_current_one(spark):
+    whole = [event(event_id=number, event_time=at(number)) for number in range(1, 31)]
+    events = frame(spark, schemas.EVENT, [*whole, event(event_id=7, event_time=at(50_000))])
+    sizes = reloads.separate_runs(events).groupBy("run_no", "current_run").count()
+    assert rows(sizes) == [(1, 1, 30), (2, 1, 1)]
+
+
 def test_runs_are_told_apart_although_they_overlap_overtake_and_cross_midnight(spark):
     random = Random(3)
     overlapping = [(-1_500, 400, 12), (-1_100, 900, 5), (-1_050, 1200, 2)]

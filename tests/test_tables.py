@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rucklens import schemas
-from rucklens.sources.scratch import CHECKPOINT_SETTING, materialize
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
+from rucklens.toolkit.scratch import CHECKPOINT_SETTING, materialize
 from tests.support.compare import rows
 
 SCORE = schemas.schema(match_id=LongType(), points=LongType())
@@ -23,7 +23,7 @@ def scores(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "scores"), SCORE, ["match_id", "points"], [BY_MATCH])
+    return Table(spark, str(tmp_path / "scores, old and new"), SCORE, ["match_id", "points"], [BY_MATCH])
 
 
 def test_creating_is_repeatable_and_keeps_rows(table, scores):
@@ -75,7 +75,7 @@ def test_consolidation_orders_rows_and_survives_a_stop_and_a_concurrent_load(tab
     table.consolidate()
 
     # Without its marker, the new folder is what a stop just before the commit leaves behind.
-    (marker,) = Path(table.path).glob("*consolidation/_SUCCESS")
+    (marker,) = Path(table.path).glob("*consolidation*/_SUCCESS")
     marker.unlink()
     assert rows(table.read()) == expected and table.replaced_folders() == []
     table.append(scores((3, 1)))
@@ -88,6 +88,20 @@ def test_consolidation_orders_rows_and_survives_a_stop_and_a_concurrent_load(tab
     assert [(row["match_id"], row["points"]) for row in stored] == expected
 
 
+def test_a_slow_consolidation_cannot_bring_back_rows_that_were_dropped_meanwhile(table, scores):
+    table.append(scores((1, 1)))
+    table.append(scores((2, 2)))
+    write = table._write
+
+    def write_after_a_reset(rows, load):
+        Table(table.spark, table.path, SCORE, folders=[BY_MATCH]).truncate()
+        write(rows, load)
+
+    table._write = write_after_a_reset
+    table.consolidate()
+    assert table.read().isEmpty()
+
+
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path, scores):
     table = KeyedTable(spark, str(tmp_path), SCORE, ["match_id"], [BY_MATCH])
     table.replace(scores((1, 1), (2, 1), (3, 1), (9_000, 1)))

@@ -1,4 +1,7 @@
-"""Loading, scanning and querying the warehouse, and the feeds that fill it."""
+"""Loading, scanning and querying the warehouse, and the feeds that fill it.
+
+The corrupted messages and hostile statements here are made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,7 +101,7 @@ def test_a_second_dashboard_refresh_replaces_the_first(shared, tmp_path):
 
 def test_a_fresh_load_replaces_all_matches_unless_it_is_refused(spark, tmp_path):
     warehouse = filled_warehouse(spark, tmp_path)
-    # Made-up corrupted messages: three broken lines in two messages.
+    # Three broken lines in two messages.
     backlog = frame(spark, schemas.MESSAGE, messages([f"{line(match_id=9)}\n{{\n}}", "oops"]))
     with pytest.raises(TooManyBrokenMessages):
         warehouse.load_messages(backlog, fresh=True, tolerance=1)
