@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rucklens.functions.events import HOME, by_known_side
 from rucklens.functions.kpis import GAIN_LINE
 from rucklens.models.propagation import NotConverged
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import materialize
 
 
@@ -108,7 +109,7 @@ def _left_to_opponents(meetings: DataFrame, amount: Column, penalty: float) -> D
         F.sum(amount).alias("total"), (F.sum(carries) + penalty).alias("weight")
     )
     return (
-        meetings.join(players, "player_id")
+        join_per_key(meetings, players, ["player_id"])
         .groupBy("opponent")
         .agg(
             F.sum(amount - carries * F.col("total") / weight).alias("left"),

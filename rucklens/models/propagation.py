@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rucklens.toolkit.combine import literal_rows, union_all
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import materialize
 
 #: Up to this many equations, and so at most its square in weights, are solved in one piece.
@@ -82,7 +83,7 @@ def _trail(terms: DataFrame, values: DataFrame) -> DataFrame:
     for done in range(_PASSES_PER_JOB):
         kept = [f"max(if(constant IS NULL, NULL, {name})) AS {name}" for name in trail.columns[1:]]
         passed_on = f"sum(coalesce(constant, weight * value_{done})) AS value_{done + 1}"
-        joined = terms.join(trail.withColumnRenamed("node", "source"), "source")
+        joined = join_per_key(terms, trail.withColumnRenamed("node", "source"), ["source"])
         trail = joined.groupBy("node").agg(*map(F.expr, [*kept, passed_on]))
     return trail
 

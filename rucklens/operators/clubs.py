@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rucklens.functions.events import AWAY, HOME
 from rucklens.functions.kpis import KPIS, SET_PIECE_KPIS, Kpi, count_kpis, kpi_columns, pool_kpis
 from rucklens.operators.performance import SEASON
+from rucklens.toolkit.joins import join_per_key
 
 # Table points for a win and a draw, and the bonus for losing by no more than a converted try.
 WIN_POINTS, DRAW_POINTS = 4, 2
@@ -82,10 +83,8 @@ def miscredited_players(events: DataFrame, players: DataFrame, matches: DataFram
     counts = events.groupBy(*credit).agg(F.count("*").alias("events"))
     sides = clubs_by_side(matches)
     memberships = players.select("player_id", F.col("team_id").alias("club_id")).distinct()
-    candidates = (
-        counts.join(memberships, "player_id", "left_semi")
-        .join(sides, ["match_id", "team_id"])
-        .join(memberships.withColumn("member", F.lit(True)), ["player_id", "club_id"], "left")
-    )
+    known = counts.join(memberships, "player_id", "left_semi").join(sides, ["match_id", "team_id"])
+    members = memberships.withColumn("member", F.lit(True))
+    candidates = join_per_key(known, members, ["player_id", "club_id"], "left")
     checked = candidates.groupBy(*credit, "events").agg(F.count("member").alias("fitting"))
     return checked.where("fitting = 0").drop("fitting")

@@ -129,7 +129,8 @@ def team_options(
     events: DataFrame, players: DataFrame, team_names: Mapping[int, str] = TEAM_NAMES
 ) -> DataFrame:
     """The team names that occur in the marts, found from one column of the events."""
-    active = players.join(events.select("player_id").distinct(), "player_id", "left_semi")
+    memberships = players.select("player_id", "team_id").distinct()
+    active = memberships.join(events.select("player_id").distinct(), "player_id", "left_semi")
     return active.select(team_name(F.col("team_id"), team_names).alias("team_name")).distinct()
 
 

@@ -21,6 +21,7 @@ from rucklens.functions.kpis import (
     pool_kpis,
 )
 from rucklens.operators.marts import appearance_counts, join_players
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.ranking import top_rows_per_group
 from rucklens.toolkit.scratch import materialize
@@ -115,7 +116,8 @@ def season_participation(events: DataFrame, matches: DataFrame, sketch_bits: int
 def player_form(events: DataFrame, matches: DataFrame, last: int = 5) -> DataFrame:
     """After each of a player's matches, the measures over their ``last`` matches up to it."""
     dates = matches.groupBy("match_id").agg(F.min("match_date").alias("match_date"))
-    appearances = materialize(appearance_counts(events).join(dates, "match_id"), "appearances")
+    dated = join_per_key(appearance_counts(events), dates, ["match_id"])
+    appearances = materialize(dated, "appearances")
 
     def recent_counts(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(1 - last, 0)
@@ -156,18 +158,15 @@ def position_benchmarks(events: DataFrame, players: DataFrame) -> DataFrame:
     middle = standings.where((2 * below <= everyone) & (2 * up_to >= everyone))
     medians = middle.groupBy(*peers.keys).agg(F.avg("pct").alias("position_median_pct"))
     shares = standings.select(*peers.keys, "ratio", (below / everyone).alias("share_below"))
-    return (
-        records.join(shares, [*peers.keys, "ratio"])
-        .join(medians, list(peers.keys))
-        .select(
-            "player_id",
-            *peers.keys,
-            "attempts",
-            "successes",
-            "success_pct",
-            "position_median_pct",
-            "share_below",
-        )
+    placed = join_per_key(records, shares, [*peers.keys, "ratio"])
+    return join_per_key(placed, medians, peers.keys).select(
+        "player_id",
+        *peers.keys,
+        "attempts",
+        "successes",
+        "success_pct",
+        "position_median_pct",
+        "share_below",
     )
 
 

@@ -11,6 +11,7 @@ from rucklens.functions import events as vocabulary
 from rucklens.functions.kpis import percent
 from rucklens.functions.zones import PITCH_LENGTH, PITCH_WIDTH
 from rucklens.toolkit.combine import literal_rows, union_all
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.scratch import materialize
 
@@ -105,7 +106,7 @@ def outcome_profile(
         "outcome-counts",
     )
     totals = cells.groupBy(*group).agg(F.sum("events").alias("total"))
-    return cells.join(totals, group).select(
+    return join_per_key(cells, totals, group).select(
         *group,
         "category",
         "events",
@@ -163,7 +164,7 @@ def mart_reconciliation(events: DataFrame, players: DataFrame) -> DataFrame:
     roster = players.groupBy("player_id").agg(F.count("*").alias("listings"))
     stored, listings = F.col("events"), F.zeroifnull("listings")
     return (
-        counts.join(roster, "player_id", "left")
+        join_per_key(counts, roster, ["player_id"], "left")
         .groupBy("match_id")
         .agg(
             F.sum(stored).alias("stored_events"),

@@ -21,6 +21,7 @@ from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, MINUTE, floor_to
 from rucklens.operators import run_tracker
 from rucklens.toolkit.combine import union_all
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.scratch import materialize
 
@@ -72,7 +73,7 @@ def separate_runs(
         last.alias("runs"), F.coalesce(last_full, last).alias("current_run")
     )
     several = (
-        marked.join(reloaded.join(per_match, "match_id", "left"), "match_id")
+        join_per_key(marked, reloaded.join(per_match, "match_id", "left"), ["match_id"])
         .join(placements, _VERSION, "left")
         .fillna({"placed_by": "default"})
     )
@@ -159,5 +160,5 @@ def _fill_vacancies(untimed: DataFrame, timed: DataFrame) -> DataFrame:
         )
         .agg(F.min(F.struct("phases_back", "stretch")).alias("best"))
     )
-    filled = untimed.distinct().join(vacancies, ["match_id", "event_id", "phase_number"])
+    filled = join_per_key(untimed.distinct(), vacancies, ["match_id", "event_id", "phase_number"])
     return filled.select(*_VERSION, "best.stretch", F.lit("vacancy").alias("placed_by"))

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression slows down planning each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat the same plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # No join on a growing table carries a hint: Spark broadcasts a side after measuring it, and
     # otherwise splits the skewed partitions of a shuffled join.
     "spark.sql.adaptive.enabled": "true",

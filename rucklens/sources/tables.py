@@ -30,6 +30,9 @@ from rucklens.toolkit.ordered import spread_in_order
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
 
+# A sorted load uses all cores if each gets the fewest rows, and more tasks beyond the most.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 10_000_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -185,7 +188,15 @@ class Table:
         return stored
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return spread_in_order(rows, [*self._subfolders, *self.order]) if self.order else rows
+        if not self.order:
+            return self._gather_by_folder(rows)
+        size, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, size // _FEWEST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK)
+        return spread_in_order(rows, [*self._subfolders, *self.order], tasks)
+
+    def _gather_by_folder(self, rows: DataFrame) -> DataFrame:
+        """Keep every task from writing to every subfolder; Spark splits the crowded ones."""
+        return rows.hint("rebalance", *self._subfolders) if self.folders else rows
 
     def _write(self, rows: DataFrame, load: Load) -> None:
         if not _LOAD_FOLDER.fullmatch(f"load={load.name}"):
@@ -236,5 +247,5 @@ class KeyedTable(Table):
         return stored.withColumn("_next", outdated).where("_next IS NULL AND withdrawn IS NULL")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        # Few files per subfolder without a sampling pass; Spark splits the crowded subfolders.
-        return rows.hint("rebalance", *self._subfolders)
+        # Sorting across files would count and sample the changes, and so compute them three times.
+        return self._gather_by_folder(rows)

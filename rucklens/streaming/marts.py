@@ -12,6 +12,7 @@ from rucklens.functions.kpis import kpi_columns, pool_kpis
 from rucklens.operators import marts, reports
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import cached
 
 
@@ -66,33 +67,6 @@ class LiveZoneActivity(LiveJob):
         return marts.activity_from_counts(totals, self.players)
 
 
-class LiveLeaderboards(LivePlayerMetrics):
-    """Each match's gain-line top ten over a stream of events.
-
-    Every player's counts are kept, so one who dropped out of the ten can come back. Only the
-    matches that a micro-batch touched are ranked again.
-    """
-
-    def __init__(self, players: DataFrame, folder: str) -> None:
-        super().__init__(players, folder)
-        key = ["match_id", "row_no"]
-        self.boards = KeyedTable(
-            players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, [BY_MATCH]
-        )
-        self.tables = [self.counts, self.boards]
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as changed:
-            super().write(changed, label)
-            touched = changed.select("match_id").distinct()
-            counts = self.counts.read(near=changed).join(touched, "match_id", "left_semi")
-            contenders = marts.metrics_from_counts(counts, self.players)
-            self.boards.upsert(reports.match_leaderboards(contenders), label)
-
-    def result(self) -> DataFrame:
-        return self.boards.read()
-
-
 class MartMerge(LiveJob):
     """Merges a stream of events into a stored player mart.
 
@@ -116,11 +90,40 @@ class MartMerge(LiveJob):
         self.metrics.replace(marts.player_match_metrics(events, self.players))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        row = [*marts.METRICS_KEY, "team_name"]
         with cached(marts.player_match_metrics(batch, self.players)) as added:
-            stored = self.metrics.read(near=added).join(added, list(marts.APPEARANCE), "left_semi")
-            merged = stored.unionByName(added).groupBy(*row).agg(*pool_kpis())
-            self.metrics.upsert(merged.select(*row, *kpi_columns()), label)
+            self.merge(added, label)
+
+    def merge(self, added: DataFrame, label: str) -> None:
+        """Add a micro-batch's mart rows: known keys' counts grow, and new keys are inserted."""
+        row = [*marts.METRICS_KEY, "team_name"]
+        stored = self.metrics.read(near=added).join(added, list(marts.APPEARANCE), "left_semi")
+        merged = stored.unionByName(added).groupBy(*row).agg(*pool_kpis())
+        self.metrics.upsert(merged.select(*row, *kpi_columns()), label)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
+
+
+class LiveLeaderboards(MartMerge):
+    """Each match's gain-line top ten over a stream of events.
+
+    Every player's measures are kept, so one who dropped out of the ten can come back. Only the
+    matches that a micro-batch touched are ranked again.
+    """
+
+    def __init__(self, players: DataFrame, folder: str) -> None:
+        super().__init__(players, folder)
+        key = ["match_id", "row_no"]
+        self.boards = KeyedTable(
+            players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, [BY_MATCH]
+        )
+        self.tables = [self.metrics, self.boards]
+
+    def merge(self, added: DataFrame, label: str) -> None:
+        super().merge(added, label)
+        touched = added.select("match_id").distinct()
+        contenders = join_per_key(self.metrics.read(near=added), touched, ["match_id"], "left_semi")
+        self.boards.upsert(reports.match_leaderboards(contenders), label)
+
+    def result(self) -> DataFrame:
+        return self.boards.read()

@@ -19,6 +19,7 @@ from rucklens.operators.timeseries import Grid
 from rucklens.sources.tables import BY_DAY, BY_HOUR, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
 from rucklens.toolkit.combine import literal_rows, union_all
+from rucklens.toolkit.joins import join_per_key
 
 
 class LiveAvailability(LiveJob):
@@ -58,7 +59,7 @@ class Revision:
         rows = table.read(since=self.earliest - before)
         revise_from = F.least("first_arrival", F.lit(self.settled))
         return (
-            rows.join(self.first_arrivals, list(TARGET), "left")
+            join_per_key(rows, self.first_arrivals, TARGET, "left")
             .select(*rows.columns, revise_from.alias("revise_from"))
             .where(F.unix_micros("ts") >= F.unix_micros("revise_from") - micros(before))
         )

@@ -8,6 +8,7 @@ from rucklens.functions.clock import DAY, HOUR, period_start
 from rucklens.operators import possessions
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Partitioning, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import cached
 
 _MATCH_HOUR = ["match_id", "hour"]
@@ -46,7 +47,7 @@ class LivePossessions(LiveJob):
     def write(self, batch: DataFrame, label: str) -> None:
         self.log.append(batch, label)
         with cached(batch.select(*_MATCH_HOUR).distinct()) as touched:
-            events = self.log.read(near=touched).join(touched, _MATCH_HOUR, "left_semi")
+            events = join_per_key(self.log.read(near=touched), touched, _MATCH_HOUR, "left_semi")
             self.pieces.upsert(possessions.possession_summary(events, _MATCH_HOUR), label)
 
     def result(self) -> DataFrame:

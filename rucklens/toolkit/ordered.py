@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rucklens.toolkit.scratch import materialize
@@ -26,13 +26,15 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 _OWN = "_own"
 
 
-def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Deal ``rows`` into partitions of even size that follow one another in ``order``.
+def spread_in_order(rows: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
+    """Deal ``rows`` into ``partitions`` of about equally many, one after another in ``order``.
 
     Ties are split by the partition they came from, so even a heap of identical rows spreads out.
+    The number is fixed because Spark merges partitions by their compressed size, and would put
+    such a heap together again.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    return tagged.repartitionByRange(partitions, *order, "_origin").drop("_origin")
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,14 @@ class OrderedGroups:
         read, also after a lost executor, then sees the same blocks.
         """
         whole = rows.withColumn(BLOCK, F.lit(None).cast("int"))
-        hot = self._hot_groups(rows)
-        if hot is None:
+        largest = self._hot_groups(rows)
+        if not largest:
             return whole
-        spread = spread_in_order(rows.where(hot), [*self.keys, *self.order])
+        hot = reduce(and_, (F.col(key).isin({row[key] for row in largest}) for key in self.keys))
+        # Several blocks per shuffle partition even out the luck of hashing them to tasks.
+        needed = 2 * sum(row["count"] for row in largest) // _hot_group_rows(rows)
+        partitions = min(needed, 4 * _shuffle_partitions(rows))
+        spread = spread_in_order(rows.where(hot), [*self.keys, *self.order], partitions)
         blocks = materialize(spread.withColumn(BLOCK, F.spark_partition_id()), "hot-groups")
         return self._keyed(whole.where(~hot).unionByName(blocks))
 
@@ -130,18 +136,14 @@ class OrderedGroups:
         joined = rows.withColumns(local).join(context, block, "left")
         return joined.withColumns(final).drop(*handed_over)
 
-    def _hot_groups(self, rows: DataFrame) -> Column | None:
-        """A filter that keeps at least the groups worth cutting, or None if there are none.
+    def _hot_groups(self, rows: DataFrame) -> list[Row]:
+        """The keys and ``count`` of the groups worth cutting.
 
         Only one group per shuffle partition is fetched: any group that is not among that many
         largest is no bigger than an average partition.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sizes = rows.groupBy(*self.keys).count().where(F.col("count") > _hot_group_rows(rows))
-        largest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
-        if not largest:
-            return None
-        return reduce(and_, (F.col(key).isin({row[key] for row in largest}) for key in self.keys))
+        return sizes.orderBy(F.desc("count")).limit(_shuffle_partitions(rows)).collect()
 
     def _rows_before_blocks(self, rows: DataFrame, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each block, labelled with that block.
@@ -183,3 +185,7 @@ class OrderedGroups:
 
 def _hot_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

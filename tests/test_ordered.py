@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rucklens.toolkit.ordered import BLOCK, OrderedGroups
+from rucklens.toolkit.ordered import BLOCK, HOT_GROUP_SETTING, OrderedGroups
 from tests.support.compare import assert_same_rows, rows
 
 GROUPS = OrderedGroups(["key"], ["place", "amount"])
@@ -57,11 +57,13 @@ def test_running_values_carry_over_blocks(data, cut):
     assert_same_rows(found.drop(BLOCK), data.withColumns(expected))
 
 
-def test_a_heap_of_identical_rows_is_spread_and_small_groups_stay_whole(crowded):
-    heap = crowded.range(6_000, numPartitions=12).selectExpr(
+def test_a_heap_of_identical_rows_is_spread_and_small_groups_stay_whole(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_GROUP_SETTING, "500")
+    heap = session.range(6_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "0 AS place", "0 AS amount"
     )
     sizes = dict(rows(GROUPS.cut_hot_groups(heap).groupBy(BLOCK).count()))
     assert sizes.pop(None) == 4_000
     assert sum(sizes.values()) == 2_000
-    assert max(sizes.values()) < 900
+    assert max(sizes.values()) <= 500

@@ -23,7 +23,8 @@ def scores(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "scores, old and new"), SCORE, ["match_id", "points"], [BY_MATCH])
+    path = str(tmp_path / "scores, old and new")
+    return Table(spark, path, SCORE, ["match_id", "points"], [BY_MATCH])
 
 
 def test_creating_is_repeatable_and_keeps_rows(table, scores):
