@@ -5,7 +5,7 @@ refuses everything else line by line, so one broken line never costs its neighbo
 shuffle and works alike on batches and streams.
 
 Nearly all lines are *plain*: every field in order, numbers bare, no escapes. One regular expression
-takes those apart in less than half the time of the JSON parser, which handles all the others.
+takes those apart in about half the time of the JSON parser, which handles all the others.
 """
 
 from pyspark.sql import Column, DataFrame

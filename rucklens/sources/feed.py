@@ -87,7 +87,7 @@ class TextFeed:
 
     def publish(self, messages: DataFrame) -> None:
         """Add every ``value`` to the folder, in new files."""
-        messages.select("value").write.mode("append").text(self.path)
+        messages.select("value").write.options(**self.options).mode("append").text(self.path)
 
 
 Feed = KafkaFeed | ArchiveFeed | TextFeed

@@ -1,33 +1,32 @@
 """Continuous loading of the event feed and of metric pages."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
-from rucklens.streaming.job import LiveJob
+from rucklens.streaming.job import UNTIL_CAUGHT_UP, LiveJob, Pace
 
 
 class EventIngest(LiveJob):
     """Appends feed messages to a warehouse's event table, each exactly once.
 
-    The feed position lives apart from the table, so emptying the table does not rewind the feed.
-    A micro-batch with more broken lines than ``tolerance``, if given, stops the job unconsumed.
+    Each ``consumer`` has a feed position, kept apart from the table, which a reset does not rewind.
+    A micro-batch with more broken messages than ``tolerance``, if given, stops the job unconsumed.
     """
 
-    def __init__(self, warehouse: Warehouse, tolerance: int | None = None) -> None:
-        super().__init__(f"{warehouse.root}/ingest", [warehouse.events, warehouse.quarantine])
+    def __init__(
+        self, warehouse: Warehouse, tolerance: int | None = None, consumer: str = "main"
+    ) -> None:
+        folder = f"{warehouse.root}/consumers/{consumer}"
+        super().__init__(folder, [warehouse.events, warehouse.quarantine])
         self.warehouse = warehouse
         self.tolerance = tolerance
 
-    def start_fresh(
-        self, stream: DataFrame, every: timedelta | None = None, max_loads: int | None = None
-    ) -> StreamingQuery:
+    def start_fresh(self, stream: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Empty the event table for all matches, then :meth:`start` from the feed position."""
         self.warehouse.reset_events()
-        return self.start(stream, every, max_loads)
+        return self.start(stream, pace)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.warehouse.load_messages(batch, label=label, tolerance=self.tolerance)

@@ -1,14 +1,39 @@
 """What all live jobs share: a checkpoint, and writes that survive a repeated micro-batch."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rucklens.sources.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a live job runs. By default it takes in what has arrived, and stops."""
+
+    #: Keep running, with a micro-batch this often.
+    every: timedelta | None = None
+
+    #: Between two batches, consolidate a table that has more loads than this.
+    max_loads: int | None = None
+
+    #: Use at most this many shuffle partitions. Each one of a stateful job costs a state store in
+    #: every batch, and their number is fixed when the job first starts.
+    max_partitions: int | None = None
+
+
+UNTIL_CAUGHT_UP = Pace()
+
 
 class LiveJob(ABC):
     """A streaming query whose position and results are kept under ``folder``."""
@@ -31,34 +56,45 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished micro-batch. It can be read while the job runs."""
 
-    def start(
-        self, stream: DataFrame, every: timedelta | None = None, max_loads: int | None = None
-    ) -> StreamingQuery:
-        """Continue from the checkpoint with a micro-batch ``every`` so often.
-
-        Without ``every``, the query stops once it has taken in what is there. With ``max_loads``,
-        a table that has grown by more loads than that is consolidated between two batches.
-        """
+    def start(self, stream: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Continue from the checkpoint, or from the stream's beginning if there is none."""
+        # The id lives in the checkpoint: the same after a restart, new with a new checkpoint.
+        stream_id: Future[str] = Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # The id lives in the checkpoint: the same after a restart, new with a new checkpoint.
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            label = f"{stream_id}.{batch_id}"
-            if self.output_mode == "update" and self.tables[0].has_load(label):
-                # Already stored before a crash, but Spark's state only advances if it is computed.
-                batch.write.format("noop").mode("append").save()
-            self.write(batch, label)
-            for table in self.tables:
-                if max_loads is not None and len(table.loads()) > max_loads:
-                    table.consolidate()
+            self._take_in(batch, f"{stream_id.result()}.{batch_id}", pace)
 
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
-        if every is None:
+        if pace.every is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        return writer.start(checkpointLocation=self.checkpoint)
+            writer = writer.trigger(processingTime=f"{pace.every.total_seconds()} seconds")
+        with _at_most_partitions(stream.sparkSession, pace.max_partitions):
+            query = writer.start(checkpointLocation=self.checkpoint)
+        stream_id.set_result(query.id)
+        return query
+
+    def drain(self, stream: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> None:
+        """:meth:`start`, and wait until the job stops."""
+        self.start(stream, pace).awaitTermination()
+
+    def _take_in(self, batch: DataFrame, label: str, pace: Pace) -> None:
+        if self.output_mode == "update" and self.tables[0].has_load(label):
+            # Already stored before a crash, but Spark's state only advances if it is computed.
+            batch.write.format("noop").mode("append").save()
+        self.write(batch, label)
+        for table in self.tables:
+            if pace.max_loads is not None and len(table.loads()) > pace.max_loads:
+                table.consolidate()
+
 
-    def drain(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's setting just while a query starts, which is when it takes a copy."""
+    with _ONE_START_AT_A_TIME:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

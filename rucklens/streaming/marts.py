@@ -19,7 +19,8 @@ from rucklens.toolkit.scratch import cached
 class LivePlayerMetrics(LiveJob):
     """The player mart over a stream of events; Spark's state holds the running counts.
 
-    The roster is joined when the result is read, so a new roster applies to past events as well.
+    The roster is joined when the result is read, so a job made with a new roster applies it to
+    past events as well.
     """
 
     output_mode = "update"
@@ -71,7 +72,7 @@ class MartMerge(LiveJob):
     """Merges a stream of events into a stored player mart.
 
     The table is the only state, so the job can start from a mart that was built in batch, and
-    finished matches cost it nothing. Events are credited by the roster as it is when they arrive.
+    finished matches cost it nothing. A new roster applies from the next start, to new events only.
     """
 
     def __init__(self, players: DataFrame, folder: str) -> None:

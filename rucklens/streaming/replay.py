@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rucklens.sources.inputs import read_parquet
-from rucklens.streaming.job import LiveJob
+from rucklens.streaming.job import LiveJob, Pace
 from rucklens.toolkit.scratch import scratch_folder
 
 
@@ -51,8 +51,10 @@ def replay(
     The job is started for each portion and stops after it, as a scheduled job would, so every
     portion continues from the checkpoint and the tables that the one before left behind.
     """
-    inbox = Inbox(rows.sparkSession, rows.schema)
+    spark = rows.sparkSession
+    inbox = Inbox(spark, rows.schema)
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     for portion in in_portions(rows, position, portions):
         inbox.deliver(portion)
-        job.drain(decode(inbox.stream()))
+        job.drain(decode(inbox.stream()), Pace(max_partitions=useful))
     return job.result()

@@ -1,10 +1,12 @@
 """A working day through the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from rucklens import cli, schemas
+from rucklens.plans.catalog import QUERIES
 from rucklens.plans.definitions import definition
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.warehouse import Warehouse
@@ -48,7 +50,7 @@ def test_from_a_first_run_to_a_replay_into_a_second_warehouse(spark, run, awkwar
     run("publish", first, "--lines", topic, "--match", 7)
     run("setup", second, *dimensions)
     run("load", second, "--events", f"{awkward_dir}/match_events.parquet")
-    run("ingest", second, "--lines", topic, "--fresh")
+    run("ingest", second, "--lines", topic, "--fresh", "--feed-option", "maxFilesPerTrigger", 1)
     run("consolidate", second)
     run("refresh", second, "players", f"{awkward_dir}/players.parquet")
     run("dashboard", second, tmp_path / "charts", "--team", "Стрела")
@@ -72,6 +74,14 @@ def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_pat
     assert_same_rows(status, run_sql(awkward_dir, definition("availability_status")))
 
 
+def test_every_query_is_in_the_help_and_in_the_documentation(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(f"\n{name}: " in shown and f"| `{name}` |" in listed for name in QUERIES)
+
+
 def test_results_are_shown_and_refusals_are_reported(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["query", "event_row_count", awkward_dir], spark) == 0
     assert "match_events rows" in capsys.readouterr().out

@@ -20,7 +20,7 @@ from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming import marts as live_marts
 from rucklens.streaming.ingest import EventIngest, ScrapeIngest
-from rucklens.streaming.job import LiveJob
+from rucklens.streaming.job import LiveJob, Pace
 from rucklens.streaming.monitoring import LiveAlerts, LiveAvailability, LiveCounters
 from rucklens.streaming.possessions import LivePossessions
 from rucklens.streaming.replay import Inbox, in_portions
@@ -125,7 +125,7 @@ def drill(case: Case, inputs: Inputs, folder: Path) -> None:
         if number == 1:
             crash_after_writing(case.job(inputs, str(folder)), inbox.stream())
         job = case.job(inputs, str(folder))
-        job.start(inbox.stream(), max_loads=1 if number == 1 else None).awaitTermination()
+        job.drain(inbox.stream(), Pace(max_loads=1 if number == 1 else None))
         assert_same_rows(job.result(), case.batch(everything.where(turn <= number), inputs))
 
 
@@ -166,7 +166,7 @@ def test_a_running_job_joins_two_sessions_when_the_message_between_them_arrives(
         inbox.deliver(frame(spark, schemas.MESSAGE, arrived).coalesce(1))
 
     deliver(0, 1_200, 1_801)
-    query = job.start(wire.decode_events(inbox.stream()), every=timedelta(milliseconds=100))
+    query = job.start(wire.decode_events(inbox.stream()), Pace(timedelta(milliseconds=100)))
     try:
         query.processAllAvailable()
         assert job.result().count() == 3

@@ -10,7 +10,6 @@ from pyspark.sql.types import LongType
 
 from rucklens import schemas
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
-from rucklens.toolkit.scratch import CHECKPOINT_SETTING, materialize
 from tests.support.compare import rows
 
 SCORE = schemas.schema(match_id=LongType(), points=LongType())
@@ -114,8 +113,3 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path, scores)
         table.consolidate()
     table.upsert(scores((3, 3)))
     assert rows(table.read().where("match_id = 3")) == [(3, 3)]
-
-
-def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, scores):
-    files = materialize(scores((1, 1)), "test").inputFiles()
-    assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

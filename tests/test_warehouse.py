@@ -46,7 +46,6 @@ def test_names_follow_every_change_and_other_sessions_see_the_database(spark, tm
 
     def assert_sizes(events, players):
         for name, size in (("match_events", events), ("players", players)):
-            other.catalog.refreshTable(f"club.{name}_loads")
             assert own.table(name).count() == other.table(f"club.{name}").count() == size
         assert own.table("v_player_match_metrics").count() == min(events, players)
 
