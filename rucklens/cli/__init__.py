@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rucklens.cli import loading, monitoring, reading
@@ -11,6 +12,9 @@ from rucklens.session import build_session
 from rucklens.sources.analyst import StatementRefused
 from rucklens.sources.warehouse import TooManyBrokenMessages
 
+# Problems with what was asked for, whose message says more than a traceback would.
+_USER_ERRORS = (AnalysisException, FileNotFoundError, StatementRefused, TooManyBrokenMessages)
+
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands; each sets the ``handler`` that runs it."""
@@ -38,8 +42,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     try:
         result = args.handler(spark or build_session(args.master), args)
-    except (StatementRefused, TooManyBrokenMessages) as refusal:
-        print(refusal, file=sys.stderr)
+    except _USER_ERRORS as error:
+        print(f"rucklens: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:
         result.write.save(args.output, args.format, header=True)

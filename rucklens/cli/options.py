@@ -56,6 +56,14 @@ def warehouse_from(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, database=args.database)
 
 
+def existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """As :func:`warehouse_from`, but a mistyped folder is an error instead of an empty answer."""
+    warehouse = warehouse_from(spark, args)
+    if not warehouse.events.exists():
+        raise FileNotFoundError(f"there is no warehouse in {args.warehouse}; run setup first")
+    return warehouse
+
+
 KAFKA = option("--kafka", "a Kafka topic", nargs=2, metavar=("SERVERS", "TOPIC"))
 LINES = option("--lines", "text files with a message per line", metavar="FOLDER")
 ARCHIVE = option("--archive", "messages with their offsets, as Parquet", metavar="FOLDER")
@@ -86,7 +94,7 @@ def pace_options(parser: ArgumentParser) -> None:
         metavar="SECONDS",
         help="keep running with a batch this often; by default, stop once caught up",
     )
-    parser.add_argument("--max-loads", type=int, help="consolidate a table that has more loads")
+    parser.add_argument("--max-loads", type=int, help="merge recent loads when there are more")
     parser.add_argument("--max-partitions", type=int, help="limit the job's shuffle partitions")
 
 

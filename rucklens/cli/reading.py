@@ -6,13 +6,14 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from rucklens.cli import options
-from rucklens.cli.options import command, feed_from, option, warehouse_from, warehouse_options
+from rucklens.cli.options import command, existing_warehouse, feed_from, option, warehouse_options
 from rucklens.operators import wire
 from rucklens.plans import workflows
 from rucklens.plans.catalog import QUERIES
 from rucklens.streaming import marts
 from rucklens.streaming.possessions import LivePossessions
 from rucklens.streaming.sessions import LiveFeedSessions
+from rucklens.toolkit.combine import union_labelled
 
 _JOBS_WITH_ROSTER = {
     "player-metrics": marts.LivePlayerMetrics,
@@ -26,7 +27,7 @@ _OTHER_JOBS = {"possessions": LivePossessions, "sessions": LiveFeedSessions}
 @command(warehouse_options)
 def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the event count, the gain-line top ten and the zone totals."""
-    return workflows.verify_load(warehouse_from(spark, args))
+    return workflows.verify_load(existing_warehouse(spark, args))
 
 
 @command(
@@ -34,15 +35,16 @@ def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     option("folder", "where each chart gets a table of its name"),
     option("--team", "a team name to filter by; repeatable", action="append", default=[]),
 )
-def dashboard(spark: SparkSession, args: Namespace) -> None:
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the data of the four player charts."""
-    workflows.refresh_dashboard(warehouse_from(spark, args), args.folder, args.team)
+    charts = workflows.refresh_dashboard(existing_warehouse(spark, args), args.folder, args.team)
+    return union_labelled("chart", charts)
 
 
 @command(warehouse_options, option("text", "one query in Spark SQL"))
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer one read-only query over the tables and marts."""
-    return warehouse_from(spark, args).sql(args.text)
+    return existing_warehouse(spark, args).sql(args.text)
 
 
 @command(
@@ -53,7 +55,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send stored events to a feed, for a replay or a backfill."""
-    events = warehouse_from(spark, args).scan_events(args.match)
+    events = existing_warehouse(spark, args).scan_events(args.match)
     feed_from(args).publish(wire.encode_events(events))
 
 
@@ -68,7 +70,7 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a result current on the event feed."""
     folder = f"{args.warehouse}/live/{args.job}"
     if args.job in _JOBS_WITH_ROSTER:
-        job = _JOBS_WITH_ROSTER[args.job](warehouse_from(spark, args).players.read(), folder)
+        job = _JOBS_WITH_ROSTER[args.job](existing_warehouse(spark, args).players.read(), folder)
     else:
         job = _OTHER_JOBS[args.job](spark, folder)
     events = wire.decode_events(feed_from(args).read(spark, streaming=True))

@@ -1,5 +1,5 @@
 -- uses: broken_message_quarantine
-SELECT floor(message_offset / 100)::BIGINT AS block_no,
+SELECT message_offset // 100 - (message_offset % 100 < 0)::BIGINT AS block_no,
        count(*) AS messages,
        count(*) FILTER (broken) AS broken_messages,
        broken_messages > 1 AS over_limit

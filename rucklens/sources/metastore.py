@@ -1,8 +1,13 @@
-"""Entering stored tables in Spark's catalog, where other sessions and tools find them by name."""
+"""Entering a warehouse in Spark's catalog, where other sessions and tools find it by name."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from rucklens import schemas
+from rucklens.functions.kpis import KPIS, Kpi
+from rucklens.functions.teams import UNNAMED_TEAM_PREFIX
+from rucklens.functions.zones import MIDFIELD, OPP_22, OWN_22, Pitch
 from rucklens.sources.tables import Table
 from rucklens.toolkit.files import Folder
 
@@ -13,7 +18,7 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
 
 
-def publish(table: Table, database: str, name: str) -> None:
+def publish_table(table: Table, database: str, name: str) -> None:
     """Let ``database.name`` show ``table`` as it is now.
 
     ``name`` is a view that picks the current loads out of an external table over all of them.
@@ -22,7 +27,7 @@ def publish(table: Table, database: str, name: str) -> None:
     spark = table.spark
     view, files = (f"{_quoted(database)}.{_quoted(part)}" for part in (name, f"{name}_loads"))
     columns = schemas.schema(table.file_schema, table.partition_schema)
-    loads = ", ".join(_literal(load.name) for load in table.loads()) or "NULL"
+    loads = ", ".join(_literal(load.name) for load in table.loads.current()) or "NULL"
     statements = (
         f"""CREATE TABLE IF NOT EXISTS {files} ({columns.toDDL()}) USING parquet
             PARTITIONED BY ({", ".join(table.partition_schema.names)})
@@ -35,6 +40,76 @@ def publish(table: Table, database: str, name: str) -> None:
         spark.sql(statement)
 
 
+def publish_marts(
+    spark: SparkSession, database: str, team_names: Mapping[int, str], pitch: Pitch
+) -> None:
+    """Define both marts over the published tables; they follow every later change by themselves.
+
+    A catalog can only hold SQL text, so this restates :mod:`rucklens.operators.marts`. A test
+    keeps the two equal.
+    """
+    database, team_name = _quoted(database), _team_name(team_names)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {database}.v_player_match_metrics AS
+        WITH counts AS (
+            SELECT match_id, player_id, {", ".join(map(_counted, KPIS))}
+            FROM {database}.match_events GROUP BY ALL
+        ), roster AS (
+            SELECT *, count(*) AS listings FROM {database}.players GROUP BY ALL
+        )
+        SELECT match_id, player_id, player_name, team_id, {team_name}, position, position_group,
+               {", ".join(map(_reported, KPIS))}
+        FROM counts JOIN roster USING (player_id)
+    """)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {database}.v_player_zone_activity AS
+        WITH counts AS (
+            SELECT match_id, player_id, {_zone(pitch)} AS zone, event_type, count(*) AS events
+            FROM {database}.match_events GROUP BY ALL
+        ), roster AS (
+            SELECT player_id, player_name, team_id, count(*) AS listings
+            FROM {database}.players GROUP BY ALL
+        )
+        SELECT match_id, player_id, player_name, team_id, {team_name},
+               zone AS field_zone, event_type, events * listings AS events_count
+        FROM counts JOIN roster USING (player_id)
+    """)
+
+
+def _counted(kpi: Kpi) -> str:
+    return (
+        f"count_if({kpi.attempted_when}) AS {kpi.attempts}, "
+        f"count_if({kpi.attempted_when} AND {kpi.successful_when}) AS {kpi.successes}"
+    )
+
+
+def _reported(kpi: Kpi) -> str:
+    percent = f"try_divide(100D * {kpi.successes}, {kpi.attempts})"
+    return (
+        f"{kpi.attempts} * listings AS {kpi.attempts}, "
+        f"{kpi.successes} * listings AS {kpi.successes}, "
+        f"zeroifnull(rint({percent} * 100) / 100) AS {kpi.pct}"
+    )
+
+
+def _team_name(names: Mapping[int, str]) -> str:
+    named = [f"if(team_id = {team:d}, {_literal(name)}, NULL)" for team, name in names.items()]
+    unnamed = f"{_literal(UNNAMED_TEAM_PREFIX)} || team_id"
+    return f"coalesce({', '.join([*named, unnamed])}) AS team_name"
+
+
+def _zone(pitch: Pitch) -> str:
+    upwards = f"team_id = {pitch.attacks_upwards}"
+    downwards = f"team_id = {pitch.attacks_downwards}"
+    return f"""CASE
+        WHEN {upwards} AND x_coord < {pitch.low_line}D THEN '{OWN_22}'
+        WHEN {upwards} AND x_coord >= {pitch.high_line}D THEN '{OPP_22}'
+        WHEN {downwards} AND x_coord < {pitch.low_line}D THEN '{OPP_22}'
+        WHEN {downwards} AND x_coord > {pitch.high_line}D AND NOT isnan(x_coord) THEN '{OWN_22}'
+        ELSE '{MIDFIELD}'
+    END"""
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

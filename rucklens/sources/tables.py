@@ -1,22 +1,14 @@
 """Parquet tables that change one whole load at a time.
 
-Every write is an ordinary Spark write into a folder of its own, and a reader takes only the
-folders that Spark marked with ``_SUCCESS``. So a job that dies midway changes nothing, and readers
-never see half a refresh. Nothing is moved or deleted, which also suits object stores::
-
-    match_events/load=0000000007-0000000007-consolidation.<id>/match_range=195/part-....parquet
-    match_events/load=0000000008-0000000000-<stream>.42/match_range=197/part-....parquet
-
-A load's name holds its number, the number up to which it replaces earlier loads, and a label.
-A table takes one writer at a time; only :meth:`Table.consolidate` may run beside that writer.
+A job that dies midway changes nothing, a retried one is stored once, and readers never see half a
+refresh; :mod:`rucklens.sources.loads` says how. A table takes one writer at a time. Only
+:meth:`Table.consolidate` may run beside that writer.
 """
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +16,10 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, floor_div, micros
+from rucklens.sources.loads import Load, LoadFolders
 from rucklens.toolkit.combine import literal_rows
-from rucklens.toolkit.files import Folder
 from rucklens.toolkit.ordered import spread_in_order
 
-_LOAD_FOLDER = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
-
 # A sorted load uses all cores if each gets the fewest rows, and more tasks beyond the most.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 10_000_000
 
@@ -56,19 +46,6 @@ BY_HOUR = Partitioning("epoch_hour", "ts", HOUR)
 BY_DAY = Partitioning("epoch_day", "ts", DAY)
 
 
-class Load(NamedTuple):
-    """One write to a table."""
-
-    number: int
-    replaces: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        """The value of the ``load`` partition column."""
-        return f"{self.number:010}-{self.replaces:010}-{self.label}"
-
-
 class Table:
     """Rows of a declared ``schema`` under ``path``.
 
@@ -88,16 +65,20 @@ class Table:
         self.schema = schema
         self.order = order
         self.folders = folders
+        self.loads = LoadFolders(spark, path)
         self.file_schema = schema
         self._subfolders = [by.column for by in folders]
         self.partition_schema = schemas.schema(
             load=StringType(), **dict.fromkeys(self._subfolders, LongType())
         )
-        self._root = Folder(spark, path)
+
+    def exists(self) -> bool:
+        """Whether anything, if only an empty load, has been stored."""
+        return bool(self.loads.current())
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.loads():
+        if not self.exists():
             self.append(self._scan([]), "creation")
 
     def read(self, *, near: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
@@ -106,86 +87,57 @@ class Table:
         It can be read in part: the subfolders that the rows of ``near`` would be stored in, or, if
         it is divided by time, the rows ``since`` an instant.
         """
-        loads = self.loads()
-        stored = self._scan(loads)
+        loads = self.loads.current()
+        stored = self._contents(loads)
         if near is not None and loads:
             wanted = near.agg(*(F.collect_set(by.folder_of()) for by in self.folders)).collect()[0]
             for column, numbers in zip(self._subfolders, wanted):
-                stored = stored.where(F.col(column).isin(numbers))
+                stored = stored.where(f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})")
         if since is not None:
             (by,) = self.folders
             from_folder = F.col(by.column) >= by.folder_of(F.lit(since))
             stored = stored.where(from_folder & (F.col(by.source) >= since))
-        return self._visible(stored).select(*self.schema.names)
+        return stored.select(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``. A load with a ``label`` is stored once, however often it is retried."""
-        if label is None or not self.has_load(label):
-            self._write(rows, Load(self._last_number() + 1, 0, label or "append"))
+        if label is None or not self.loads.has(label):
+            number = self.loads.next_number()
+            self._write(rows, Load(number, number, label or "append"))
 
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of everything stored."""
-        last = self._last_number()
-        self._write(rows, Load(last + 1, last, "replacement"))
+        self._write(rows, Load(0, self.loads.next_number(), "replacement"))
 
     def truncate(self) -> None:
         """Empty the table."""
         self.replace(self._scan([]))
 
-    def consolidate(self) -> None:
-        """Rewrite many loads as one, in the table's order, without changing any row.
-
-        It takes the number of the newest load that it covers, so whatever is appended or replaced
-        in the meantime still comes after it.
-        """
-        loads = self.loads()
+    def consolidate(self, *, recent_only: bool = False) -> None:
+        """Rewrite all loads, or only the small recent ones, as one. No row changes."""
+        loads = self.loads.recent() if recent_only else self.loads.current()
         if len(loads) > 1:
-            newest = loads[0].number
-            merged = Load(newest, newest, f"consolidation.{uuid.uuid4().hex}")
-            self._write(self._visible(self._scan(loads)), merged)
-
-    def loads(self) -> list[Load]:
-        """The completed loads that make up the table, newest first."""
-        current, horizon = [], 0
-        for load in reversed(self._all_loads()):
-            if load.number > horizon and self._complete(load):
-                current.append(load)
-                horizon = max(horizon, load.replaces)
-        return current
-
-    def has_load(self, label: str) -> bool:
-        """Whether a load with this label was ever completed, even if replaced since."""
-        return any(load.label == label and self._complete(load) for load in self._all_loads())
+            merged = Load(loads[-1].first, loads[0].last, f"merge.{uuid.uuid4().hex}")
+            self._write(self._merged(loads), merged)
 
     def replaced_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention policy to expire."""
-        current = self.loads()
-        horizon = max((load.replaces for load in current), default=0)
-        covered = (load for load in self._all_loads() if load.number <= horizon)
-        return [self._path_of(load) for load in covered if load not in current]
-
-    def _all_loads(self) -> list[Load]:
-        found = filter(None, map(_LOAD_FOLDER.fullmatch, self._root.names()))
-        return sorted(Load(int(name[1]), int(name[2]), name[3]) for name in found)
-
-    def _path_of(self, load: Load) -> str:
-        return f"{self.path}/load={load.name}"
-
-    def _complete(self, load: Load) -> bool:
-        return self._root.holds(f"load={load.name}/_SUCCESS")
-
-    def _last_number(self) -> int:
-        return max((load.number for load in self._all_loads()), default=0)
+        return sorted(f"{self.path}/{load.folder}" for load in self.loads.replaced())
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = schemas.schema(self.file_schema, self.partition_schema)
         if not loads:
             return literal_rows(self.spark, schema, [])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._path_of, loads))
+        return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+
+    def _contents(self, loads: Sequence[Load]) -> DataFrame:
+        """What a reader of ``loads`` sees."""
+        return self._scan(loads)
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        return stored
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        """What one load must hold to stand for ``loads``."""
+        return self._scan(loads)
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         if not self.order:
@@ -199,8 +151,6 @@ class Table:
         return rows.hint("rebalance", *self._subfolders) if self.folders else rows
 
     def _write(self, rows: DataFrame, load: Load) -> None:
-        if not _LOAD_FOLDER.fullmatch(f"load={load.name}"):
-            raise ValueError(f"labels hold only letters, digits, '_', '.' and '-': {load.label!r}")
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"{self.path} needs the columns {sorted(missing)}")
         filed = [by.folder_of().alias(by.column) for by in self.folders]
@@ -208,14 +158,13 @@ class Table:
         if self.order:
             rows = rows.sortWithinPartitions(*self._subfolders, *self.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._subfolders).parquet(self._path_of(load))
+        writer.partitionBy(*self._subfolders).parquet(f"{self.path}/{load.folder}")
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``: the one from the newest load.
+    """A table with one row per ``key``, which is never null: the row from the newest load.
 
-    A load holds only the rows that changed, so its cost does not grow with the table. Unlike a
-    plain table, it must be consolidated by its own writer.
+    A load holds only the rows that changed, so its cost does not grow with the table.
     """
 
     def __init__(
@@ -240,11 +189,21 @@ class KeyedTable(Table):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self.append(changes, label)
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
+    def _contents(self, loads: Sequence[Load]) -> DataFrame:
+        # The oldest load is usually far the largest; this way it need not be shuffled.
+        rows, changes = self._scan(loads[-1:]), loads[:-1]
+        if changes:
+            unchanged = rows.join(self._scan(changes), [*self.key, *self._subfolders], "left_anti")
+            rows = unchanged.unionByName(self._merged(changes))
+        return rows.where("withdrawn IS NULL")
+
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        if len(loads) == 1:
+            return self._scan(loads)
         number = F.substring_index("load", "-", 1).cast("long")
         versions = Window.partitionBy(*self.key, *self._subfolders)
-        outdated = F.lead(number).over(versions.orderBy(number, F.asc_nulls_last("withdrawn")))
-        return stored.withColumn("_next", outdated).where("_next IS NULL AND withdrawn IS NULL")
+        newer = F.lead(number).over(versions.orderBy(number, F.asc_nulls_last("withdrawn")))
+        return self._scan(loads).withColumn("_newer", newer).where("_newer IS NULL").drop("_newer")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         # Sorting across files would count and sample the changes, and so compute them three times.

@@ -68,6 +68,8 @@ class Warehouse:
         )
         self._has_views = True
         self._announce(*self._named)
+        if self.database:
+            metastore.publish_marts(self.spark, self.database, self.team_names, self.pitch)
 
     def refresh_players(self, players: DataFrame) -> None:
         """Replace the whole roster."""
@@ -164,9 +166,10 @@ class Warehouse:
         return analyst.read_only_query(self.spark, text)
 
     def inventory(self) -> DataFrame:
-        """Every table and view with its number of rows, read by name."""
+        """Every table and view with its number of rows, read by its name in the catalog."""
+        prefix = f"`{self.database}`." if self.database else ""
         sizes = {
-            name: self.spark.table(name).agg(
+            name: self.spark.table(prefix + name).agg(
                 F.lit(kind).alias("kind"), F.count("*").alias("row_count")
             )
             for name, kind in self.register_views().items()
@@ -177,7 +180,7 @@ class Warehouse:
         if self.database:
             metastore.create_database(self.spark, self.database, f"{self.root}/database")
             for name in changed:
-                metastore.publish(self._named[name], self.database, name)
+                metastore.publish_table(self._named[name], self.database, name)
         if self._has_views:
             self.register_views()
 

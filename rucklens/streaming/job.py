@@ -24,7 +24,7 @@ class Pace:
     #: Keep running, with a micro-batch this often.
     every: timedelta | None = None
 
-    #: Between two batches, consolidate a table that has more loads than this.
+    #: Between two batches, merge the small recent loads of a table that has more than this.
     max_loads: int | None = None
 
     #: Use at most this many shuffle partitions. Each one of a stateful job costs a state store in
@@ -79,13 +79,13 @@ class LiveJob(ABC):
         self.start(stream, pace).awaitTermination()
 
     def _take_in(self, batch: DataFrame, label: str, pace: Pace) -> None:
-        if self.output_mode == "update" and self.tables[0].has_load(label):
+        if self.output_mode == "update" and self.tables[0].loads.has(label):
             # Already stored before a crash, but Spark's state only advances if it is computed.
             batch.write.format("noop").mode("append").save()
         self.write(batch, label)
         for table in self.tables:
-            if pace.max_loads is not None and len(table.loads()) > pace.max_loads:
-                table.consolidate()
+            if pace.max_loads is not None and len(table.loads.current()) > pace.max_loads:
+                table.consolidate(recent_only=True)
 
 
 @contextmanager

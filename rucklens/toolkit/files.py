@@ -31,6 +31,11 @@ class Folder:
         listing = self._as_text(self._paths_of(self._file_system.listStatus(self._path)))
         return _NAME_IN_LISTING.findall(listing)
 
+    def size_of(self, relative_path: str) -> int:
+        """The bytes in a file or folder below it."""
+        below = self._make_path(self._path, relative_path)
+        return self._file_system.getContentSummary(below).getLength()
+
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below it."""
         return self._file_system.exists(self._make_path(self._path, relative_path))

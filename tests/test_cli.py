@@ -85,5 +85,12 @@ def test_every_query_is_in_the_help_and_in_the_documentation(capsys):
 def test_results_are_shown_and_refusals_are_reported(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["query", "event_row_count", awkward_dir], spark) == 0
     assert "match_events rows" in capsys.readouterr().out
-    assert cli.main(["sql", str(tmp_path), "DROP VIEW players"], spark) == 1
-    assert "read-only" in capsys.readouterr().err
+
+    def complaint(statement):
+        assert cli.main(["sql", str(tmp_path), statement], spark) == 1
+        return capsys.readouterr().err
+
+    assert "no warehouse" in complaint("SELECT 1")
+    Warehouse(spark, str(tmp_path)).events.create()
+    assert "read-only" in complaint("DROP VIEW players")
+    assert "shoe_size" in complaint("SELECT shoe_size FROM players")

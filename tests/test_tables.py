@@ -27,9 +27,9 @@ def table(spark, tmp_path):
 
 
 def test_creating_is_repeatable_and_keeps_rows(table, scores):
-    assert not table.loads()
+    assert not table.exists()
     table.create()
-    assert table.loads() and table.read().schema == SCORE and table.read().isEmpty()
+    assert table.exists() and table.read().schema == SCORE and table.read().isEmpty()
     table.append(scores((1, 5)))
     table.create()
     assert rows(table.read()) == [(1, 5)]
@@ -75,14 +75,14 @@ def test_consolidation_orders_rows_and_survives_a_stop_and_a_concurrent_load(tab
     table.consolidate()
 
     # Without its marker, the new folder is what a stop just before the commit leaves behind.
-    (marker,) = Path(table.path).glob("*consolidation*/_SUCCESS")
+    (marker,) = Path(table.path).glob("*merge*/_SUCCESS")
     marker.unlink()
     assert rows(table.read()) == expected and table.replaced_folders() == []
     table.append(scores((3, 1)))
     marker.touch()
 
     assert rows(table.read()) == [*expected, (3, 1)]
-    assert len(table.loads()) == 2 and len(table.replaced_folders()) == 2
+    assert len(table.loads.current()) == 2 and len(table.replaced_folders()) == 2
     files = sorted(marker.parent.glob("*/*.parquet"))
     stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert [(row["match_id"], row["points"]) for row in stored] == expected
@@ -102,6 +102,17 @@ def test_a_slow_consolidation_cannot_bring_back_rows_that_were_dropped_meanwhile
     assert table.read().isEmpty()
 
 
+def test_merging_recent_loads_leaves_a_large_one_alone_and_keeps_removals(spark, tmp_path, scores):
+    table = KeyedTable(spark, str(tmp_path), SCORE, ["match_id"])
+    table.replace(spark.range(50_000).selectExpr("id AS match_id", "id AS points"))
+    (large,) = table.loads.current()
+    table.upsert(scores((1, -1), (2, -1)), withdraw=scores((0, 0)))
+    table.upsert(scores((1, -2), (3, -2)), withdraw=scores((2, 0)))
+    table.consolidate(recent_only=True)
+    assert table.loads.current()[1:] == [large]
+    assert rows(table.read().where("match_id < 5")) == [(1, -2), (3, -2), (4, 4)]
+
+
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path, scores):
     table = KeyedTable(spark, str(tmp_path), SCORE, ["match_id"], [BY_MATCH])
     table.replace(scores((1, 1), (2, 1), (3, 1), (9_000, 1)))

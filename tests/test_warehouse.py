@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rucklens import schemas
+from rucklens.functions.zones import Pitch
 from rucklens.plans import workflows
 from rucklens.sources.analyst import StatementRefused
 from rucklens.sources.feed import KafkaFeed
+from rucklens.sources.inputs import Inputs
 from rucklens.sources.warehouse import TooManyBrokenMessages, Warehouse
 from rucklens.streaming.ingest import EventIngest
 from rucklens.streaming.replay import Inbox
 from tests.support.build import at, event, frame, line, match, messages, player
-from tests.support.compare import rows
+from tests.support.compare import assert_same_rows, rows
 
 
 def filled_warehouse(spark, folder):
@@ -60,6 +62,18 @@ def test_names_follow_every_change_and_other_sessions_see_the_database(spark, tm
     assert other.table("club.match_events").schema == schemas.STORED_EVENT
 
 
+@pytest.mark.parametrize(
+    "conventions", [{}, {"team_names": {3: "O'Test \\ RFC"}, "pitch": Pitch(32.9, 60, 2, 1)}]
+)
+def test_the_marts_in_the_catalog_equal_the_operators(spark, awkward_dir, tmp_path, conventions):
+    inputs, database = Inputs(spark, awkward_dir), f"conventions_{len(conventions)}"
+    warehouse = Warehouse(spark, str(tmp_path), database=database, **conventions)
+    warehouse.setup(inputs.players, inputs.matches)
+    warehouse.load_events(inputs.events)
+    for mart in (warehouse.player_match_metrics, warehouse.player_zone_activity):
+        assert_same_rows(spark.newSession().table(f"{database}.v_{mart.__name__}"), mart())
+
+
 def test_analysts_can_use_any_form_of_query(shared):
     answer = shared.sql(
         """WITH busy AS (SELECT match_id, 'DROP TABLE x; --' AS note FROM v_player_zone_activity)
