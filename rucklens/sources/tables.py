@@ -32,10 +32,15 @@ class Partitioning:
     source: str
     width: int | timedelta
 
+    @property
+    def is_time(self) -> bool:
+        """Whether ``source`` is a timestamp rather than an integer."""
+        return isinstance(self.width, timedelta)
+
     def folder_of(self, value: Column | None = None) -> Column:
         """The number of the subfolder for ``value``, by default a row's own."""
         value = F.col(self.source) if value is None else value
-        if isinstance(self.width, timedelta):
+        if self.is_time:
             return floor_div(F.unix_micros(value), micros(self.width))
         return floor_div(value, self.width)
 
@@ -147,8 +152,13 @@ class Table:
         return spread_in_order(rows, [*self._subfolders, *self.order], tasks)
 
     def _gather_by_folder(self, rows: DataFrame) -> DataFrame:
-        """Keep every task from writing to every subfolder; Spark splits the crowded ones."""
-        return rows.hint("rebalance", *self._subfolders) if self.folders else rows
+        """Keep every task from writing to every subfolder; Spark splits the crowded ones.
+
+        A load spans little time, so a table that is divided only by time needs no shuffle.
+        """
+        if all(by.is_time for by in self.folders):
+            return rows
+        return rows.hint("rebalance", *self._subfolders)
 
     def _write(self, rows: DataFrame, load: Load) -> None:
         if missing := set(self.schema.names) - set(rows.columns):

@@ -1,9 +1,9 @@
 """Window functions over groups that may be too large for one task.
 
-A window partitioned by match sends all of a match to one task, and one match can hold a third of
-the log. Here a group is first cut into *blocks* of consecutive rows. Windows run per block, and
+A window partitioned by some key sends all rows of a key to one task, and one key can hold a third
+of a table. Here a group is first cut into *blocks* of consecutive rows. Windows run per block, and
 the little that a block needs from earlier ones, their last rows or their totals, is handed over
-separately. The results equal those of the plain window.
+separately. The results equal those of the plain window, which is used if nothing had to be cut.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,11 +19,11 @@ from rucklens.toolkit.scratch import materialize
 #: The block of a row. It never falls along the order, and is null in a group that was left whole.
 BLOCK = "_block"
 
-#: A session setting: groups with more rows than this are cut by ``cut_hot_groups``.
+#: A session setting: a group with more rows than this is hot.
 HOT_GROUP_SETTING = "spark.rucklens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 200_000
 
-_OWN = "_own"
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def spread_in_order(rows: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
@@ -51,10 +51,10 @@ class OrderedGroups:
     def cut(self, rows: DataFrame, block: Column, at_most: int | None = None) -> DataFrame:
         """Cut every group where ``block`` changes; for orders that bound a block by themselves.
 
-        If groups are known to hold ``at_most`` too few rows to be hot, they are left whole.
+        Nothing is cut if groups are known to have ``at_most`` a number of rows that is not hot.
         """
         if at_most is not None and at_most <= _hot_group_rows(rows):
-            return rows.withColumn(BLOCK, F.lit(None).cast("long"))
+            return rows
         return self._keyed(rows).withColumn(BLOCK, F.zeroifnull(block.cast("long")))
 
     def cut_hot_groups(self, rows: DataFrame) -> DataFrame:
@@ -63,17 +63,16 @@ class OrderedGroups:
         Block boundaries come from a sample, so the cut rows are written down once: every later
         read, also after a lost executor, then sees the same blocks.
         """
-        whole = rows.withColumn(BLOCK, F.lit(None).cast("int"))
         largest = self._hot_groups(rows)
         if not largest:
-            return whole
+            return rows
         hot = reduce(and_, (F.col(key).isin({row[key] for row in largest}) for key in self.keys))
         # Several blocks per shuffle partition even out the luck of hashing them to tasks.
         needed = 2 * sum(row["count"] for row in largest) // _hot_group_rows(rows)
         partitions = min(needed, 4 * _shuffle_partitions(rows))
         spread = spread_in_order(rows.where(hot), [*self.keys, *self.order], partitions)
         blocks = materialize(spread.withColumn(BLOCK, F.spark_partition_id()), "hot-groups")
-        return self._keyed(whole.where(~hot).unionByName(blocks))
+        return self._keyed(rows.where(~hot).unionByName(blocks, allowMissingColumns=True))
 
     def look_back(
         self,
@@ -85,10 +84,12 @@ class OrderedGroups:
 
         Each block borrows the rows that precede it, and gives them up again afterwards.
         """
-        borrowed = self._rows_before_blocks(rows, reach).withColumn(_OWN, F.lit(False))
-        padded = rows.withColumn(_OWN, F.lit(True)).unionByName(borrowed)
-        window = self._block().orderBy(*self.order, _OWN)
-        return padded.withColumns(dict(columns(window))).where(_OWN).drop(_OWN)
+        if BLOCK not in rows.columns:
+            return rows.withColumns(dict(columns(self._window(rows))))
+        borrowed = self._rows_before_blocks(rows, reach).withColumn("_own", F.lit(False))
+        padded = rows.withColumn("_own", F.lit(True)).unionByName(borrowed)
+        window = self._window(rows).orderBy(*self.order, "_own")
+        return padded.withColumns(dict(columns(window))).where("_own").drop("_own")
 
     def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add ``previous_<name>`` for each of ``names``; null in a group's first row."""
@@ -98,43 +99,39 @@ class OrderedGroups:
 
     def running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add each amount's sum up to the row as ``<name>``, and overall as ``<name>_total``."""
-        group = Window.partitionBy(*self.keys)
-        local, handed_over, final = {}, {}, {}
+        window, local = self._window(rows), {}
         for name, amount in amounts.items():
-            total, before, overall = f"{name}_total", f"_{name}_before", f"_{name}_overall"
-            local[name] = F.sum(amount).over(self._rows_so_far())
-            local[total] = F.sum(amount).over(self._rows_of_block())
-            handed_over[before] = F.sum(name).over(self._earlier_blocks())
-            handed_over[overall] = F.sum(name).over(group)
-            final[name] = F.col(name) + F.zeroifnull(before)
-            final[total] = F.coalesce(overall, total)
-        per_block = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        return self._stitch(rows, local, per_block, handed_over, final)
+            local[name] = F.sum(amount).over(window.rowsBetween(_FIRST, 0))
+            local[f"{name}_total"] = F.sum(amount).over(window.rowsBetween(_FIRST, _LAST))
+        if BLOCK not in rows.columns:
+            return rows.withColumns(local)
+
+        context, corrected = {}, {}
+        for name, amount in amounts.items():
+            before, overall = f"_{name}_before", f"_{name}_overall"
+            context[before] = F.sum(F.sum(amount)).over(self._blocks(_FIRST, -1))
+            context[overall] = F.sum(F.sum(amount)).over(self._blocks(_FIRST, _LAST))
+            corrected[name] = F.col(name) + F.zeroifnull(before)
+            corrected[f"{name}_total"] = F.coalesce(overall, f"{name}_total")
+        return self._with_context(rows, local, context).withColumns(corrected).drop(*context)
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null ``value`` up to and including the row as ``name``."""
-        return self._stitch(
-            rows,
-            local={name: F.max(value).over(self._rows_so_far())},
-            per_block=[F.max(value).alias(name)],
-            handed_over={"_before": F.max(name).over(self._earlier_blocks())},
-            final={name: F.greatest(name, "_before")},
-        )
-
-    def _stitch(
-        self,
-        rows: DataFrame,
-        local: dict[str, Column],
-        per_block: list[Column],
-        handed_over: dict[str, Column],
-        final: dict[str, Column],
+        local = {name: F.max(value).over(self._window(rows).rowsBetween(_FIRST, 0))}
+        if BLOCK not in rows.columns:
+            return rows.withColumns(local)
+        context = {"_before": F.max(F.max(value)).over(self._blocks(_FIRST, -1))}
+        joined = self._with_context(rows, local, context)
+        return joined.withColumn(name, F.greatest(name, "_before")).drop(*context)
+
+    def _with_context(
+        self, rows: DataFrame, local: dict[str, Column], context: dict[str, Column]
     ) -> DataFrame:
-        """Combine windows within each block with windows over one summary row per block."""
+        """Add ``local`` windows within each block, and ``context``: windows over its aggregates."""
         block = [*self.keys, BLOCK]
-        summaries = rows.where(F.col(BLOCK).isNotNull()).groupBy(*block).agg(*per_block)
-        context = summaries.withColumns(handed_over).select(*block, *handed_over)
-        joined = rows.withColumns(local).join(context, block, "left")
-        return joined.withColumns(final).drop(*handed_over)
+        named = [column.alias(name) for name, column in context.items()]
+        per_block = rows.where(F.col(BLOCK).isNotNull()).groupBy(*block).agg(*named)
+        return rows.withColumns(local).join(per_block, block, "left")
 
     def _hot_groups(self, rows: DataFrame) -> list[Row]:
         """The keys and ``count`` of the groups worth cutting.
@@ -150,10 +147,10 @@ class OrderedGroups:
 
         They are all among the last ``reach`` rows of their own blocks, which may be shorter still.
         """
-        from_the_end = F.row_number().over(self._block().orderBy(*map(F.desc, self.order)))
+        backwards = self._window(rows).orderBy(*map(F.desc, self.order))
         tails = (
             rows.where(F.col(BLOCK).isNotNull())
-            .withColumn("_from_the_end", from_the_end)
+            .withColumn("_from_the_end", F.row_number().over(backwards))
             .where(F.col("_from_the_end") <= reach)
         )
         along_tails = Window.partitionBy(*self.keys).orderBy(BLOCK, F.desc("_from_the_end"))
@@ -165,22 +162,18 @@ class OrderedGroups:
         )
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        """State for all readers what joins would infer for some, so that they share one shuffle."""
-        return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
-
-    def _block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, BLOCK)
+        """Apply up front the null filter that the join in :meth:`_with_context` implies.
 
-    def _rows_so_far(self) -> WindowSpec:
-        return self._block().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        Spark would add it to one branch only, and the branches could no longer share a shuffle.
+        """
+        return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
 
-    def _rows_of_block(self) -> WindowSpec:
-        in_order = self._block().orderBy(*self.order)
-        return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _window(self, rows: DataFrame) -> WindowSpec:
+        within = [*self.keys, BLOCK] if BLOCK in rows.columns else self.keys
+        return Window.partitionBy(*within).orderBy(*self.order)
 
-    def _earlier_blocks(self) -> WindowSpec:
-        in_order = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+    def _blocks(self, start: int, end: int) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(start, end)
 
 
 def _hot_group_rows(rows: DataFrame) -> int:
