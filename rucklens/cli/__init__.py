@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 import sys
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--output", help="a new folder to store the result in")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+    parser.add_argument("--verbose", action="store_true", help="log every load that is stored")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in (*loading.COMMANDS, *reading.COMMANDS, *monitoring.COMMANDS):
         subparser = subcommands.add_parser(
@@ -40,6 +42,9 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand, and show or store its result if it has one."""
     args = build_parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("rucklens").setLevel(logging.INFO)
     try:
         result = args.handler(spark or build_session(args.master), args)
     except _USER_ERRORS as error:

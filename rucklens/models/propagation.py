@@ -19,6 +19,7 @@ from rucklens.toolkit.scratch import materialize
 DIRECT_LIMIT = 500
 
 _PASSES_PER_JOB = 8
+_ROUNDING_NOISE = 1e-14
 
 
 class NotConverged(RuntimeError):
@@ -73,6 +74,7 @@ def solve(
     for node, source, weight in weights.select("node", "source", "weight").collect():
         matrix[index[node], index[source]] -= weight
     values = np.linalg.solve(matrix, np.array([constant for _, constant in nodes]))
+    values[np.abs(values) < _ROUNDING_NOISE] = 0.0
     schema = constants.select("node", F.lit(0.0).alias("value")).schema
     return literal_rows(constants.sparkSession, schema, zip(index, values))
 

@@ -8,6 +8,8 @@ Nearly all lines are *plain*: every field in order, numbers bare, no escapes. On
 takes those apart in about half the time of the JSON parser, which handles all the others.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -51,6 +53,15 @@ _STRICT_JSON = """map(
 )"""
 
 
+class Tally(NamedTuple):
+    """What became of some messages. ``events`` and ``broken_lines`` add up to ``lines``."""
+
+    lines: int
+    events: int
+    broken_lines: int
+    broken_messages: int
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per non-blank line of ``value``, beside the message's other columns.
 
@@ -90,6 +101,18 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop(*_FIELDS)
 
 
+def tally(parsed: DataFrame) -> Tally:
+    """Count the rows of :func:`parse_messages`. Without an offset, a line is its own message."""
+    counts = parsed.selectExpr(
+        "count(*)",
+        "count_if(reason IS NULL)",
+        "count(reason)",
+        """count(DISTINCT if(reason IS NULL, NULL, message_offset))
+           + count_if(reason IS NOT NULL AND message_offset IS NULL)""",
+    )
+    return Tally(*counts.collect()[0])
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """The events in ``messages``, skipping broken lines."""
     return good_lines(parse_messages(messages))

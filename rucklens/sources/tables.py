@@ -5,6 +5,7 @@ refresh; :mod:`rucklens.sources.loads` says how. A table takes one writer at a t
 :meth:`Table.consolidate` may run beside that writer.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from rucklens.sources.loads import Load, LoadFolders
 from rucklens.toolkit.combine import literal_rows
 from rucklens.toolkit.ordered import spread_in_order
 
+log = logging.getLogger(__name__)
+
 # A sorted load uses all cores if each gets the fewest rows, and more tasks beyond the most.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 10_000_000
 
@@ -169,6 +172,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self._subfolders, *self.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._subfolders).parquet(f"{self.path}/{load.folder}")
+        log.info("Stored %s/%s", self.path, load.folder)
 
 
 class KeyedTable(Table):

@@ -1,5 +1,6 @@
 """The store: the event table, both dimensions, the quarantine and the two marts over them."""
 
+import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -17,6 +18,8 @@ from rucklens.toolkit.combine import literal_rows, union_labelled
 from rucklens.toolkit.parallel import side_by_side
 from rucklens.toolkit.scratch import cached
 
+log = logging.getLogger(__name__)
+
 EVENT_ORDER = ("match_id", "event_time", "event_id")
 PLAYER_ORDER = ("team_id", "player_id")
 MATCH_ORDER = ("season", "match_date", "match_id")
@@ -102,17 +105,24 @@ class Warehouse:
         fresh: bool = False,
         label: str | None = None,
         tolerance: int | None = None,
-    ) -> None:
+    ) -> wire.Tally:
         """Decode feed messages once, store their events and quarantine their broken lines.
 
         ``tolerance``, if given, is the greatest number of broken messages to put up with.
         """
         with cached(wire.parse_messages(messages.select("message_offset", "value"))) as parsed:
-            broken = wire.broken_lines(parsed)
-            if tolerance is not None and (found := _count_messages(broken)) > tolerance:
-                raise TooManyBrokenMessages(f"{found} broken messages; the limit is {tolerance}")
-            self.quarantine.append(broken, label)
-            self.load_events(wire.good_lines(parsed), fresh=fresh, label=label)
+            tally = wire.tally(parsed)
+            if tolerance is not None and tally.broken_messages > tolerance:
+                raise TooManyBrokenMessages(
+                    f"{tally.broken_messages} broken messages; the limit is {tolerance}"
+                )
+            side_by_side(
+                self.spark,
+                partial(self.quarantine.append, wire.broken_lines(parsed), label),
+                partial(self.load_events, wire.good_lines(parsed), fresh=fresh, label=label),
+            )
+        log.info("Loaded into %s: %s", self.root, tally)
+        return tally
 
     def reset_events(self) -> None:
         """Empty the event table for all matches."""
@@ -183,9 +193,3 @@ class Warehouse:
                 metastore.publish_table(self._named[name], self.database, name)
         if self._has_views:
             self.register_views()
-
-
-def _count_messages(lines: DataFrame) -> int:
-    """How many messages ``lines`` came from. Without offsets, every line is a message."""
-    offset = F.col("message_offset")
-    return lines.agg(F.count_distinct(offset) + F.count_if(offset.isNull())).collect()[0][0]

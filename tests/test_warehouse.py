@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rucklens import schemas
 from rucklens.functions.zones import Pitch
+from rucklens.operators.wire import Tally
 from rucklens.plans import workflows
 from rucklens.sources.analyst import StatementRefused
 from rucklens.sources.feed import KafkaFeed
@@ -119,7 +120,8 @@ def test_a_fresh_load_replaces_all_matches_unless_it_is_refused(spark, tmp_path)
     with pytest.raises(TooManyBrokenMessages):
         warehouse.load_messages(backlog, fresh=True, tolerance=1)
     assert warehouse.scan_events().count() == 3
-    warehouse.load_messages(backlog, fresh=True, tolerance=2)
+    tally = warehouse.load_messages(backlog, fresh=True, tolerance=2)
+    assert tally == Tally(lines=4, events=1, broken_lines=3, broken_messages=2)
     assert rows(warehouse.sql("SELECT match_id FROM match_events")) == [(9,)]
     assert rows(warehouse.quarantine.read(), "raw_line") == [("oops",), ("{",), ("}",)]
 
