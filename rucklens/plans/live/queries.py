@@ -1,13 +1,12 @@
 """The results of the live jobs after a whole input table has been streamed through them.
 
-The table arrives in several portions, and the job is stopped and restarted between them.
+The table arrives in several micro-batches, and the job is stopped and restarted on the way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rucklens.operators.wire import decode_events
-from rucklens.sources.inputs import Inputs
+from rucklens.sources.inputs import EVENTS, MESSAGES, SAMPLES, SCRAPES, Inputs
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.streaming.ingest import ScrapeIngest
 from rucklens.streaming.marts import (
@@ -27,20 +26,20 @@ def stream_player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player mart, kept current while events arrive."""
     inputs = Inputs(spark, data_dir)
     job = LivePlayerMetrics(inputs.players, scratch_folder(spark, "live"))
-    return replay(job, inputs.events, F.unix_micros("event_time"))
+    return replay(job, inputs, EVENTS)
 
 
 def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, kept current while events arrive."""
     inputs = Inputs(spark, data_dir)
     job = LiveZoneActivity(inputs.players, scratch_folder(spark, "live"))
-    return replay(job, inputs.events, F.unix_micros("event_time"))
+    return replay(job, inputs, EVENTS)
 
 
 def stream_possession_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's possessions, followed live and revised by late events."""
     job = LivePossessions(spark, scratch_folder(spark, "live"))
-    return replay(job, Inputs(spark, data_dir).events, F.unix_micros("event_time"))
+    return replay(job, Inputs(spark, data_dir), EVENTS)
 
 
 def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,42 +47,41 @@ def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = MartMerge(inputs.players, scratch_folder(spark, "live"))
     job.start_from(inputs.events)
-    return replay(job, inputs.messages, F.col("message_offset"), decode=decode_events)
+    return replay(job, inputs, MESSAGES, decode_events)
 
 
 def stream_match_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gain-line top ten for each match, straight from the raw feed."""
     inputs = Inputs(spark, data_dir)
     job = LiveLeaderboards(inputs.players, scratch_folder(spark, "live"))
-    return replay(job, inputs.messages, F.col("message_offset"), decode=decode_events)
+    return replay(job, inputs, MESSAGES, decode_events)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate bursts in which each match was sent, which give reloads away."""
     job = LiveFeedSessions(spark, scratch_folder(spark, "live"))
-    messages = Inputs(spark, data_dir).messages
-    return replay(job, messages, F.col("message_offset"), decode=decode_events)
+    return replay(job, Inputs(spark, data_dir), MESSAGES, decode_events)
 
 
 def stream_scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples stored from metric pages as they arrive."""
     job = ScrapeIngest(MonitoringStore(spark, scratch_folder(spark, "monitoring")))
-    return replay(job, Inputs(spark, data_dir).scrapes, F.col("scrape_id"))
+    return replay(job, Inputs(spark, data_dir), SCRAPES)
 
 
 def stream_availability_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's UP or DOWN status, kept current while samples arrive."""
     job = LiveAvailability(spark, scratch_folder(spark, "live"))
-    return replay(job, Inputs(spark, data_dir).samples, F.unix_micros("ts"))
+    return replay(job, Inputs(spark, data_dir), SAMPLES)
 
 
 def stream_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter rates and increases, computed while samples arrive."""
     job = LiveCounters(spark, scratch_folder(spark, "live"))
-    return replay(job, Inputs(spark, data_dir).samples, F.unix_micros("ts"))
+    return replay(job, Inputs(spark, data_dir), SAMPLES)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of all three alert rules, written while samples arrive."""
     job = LiveAlerts(spark, scratch_folder(spark, "live"))
-    return replay(job, Inputs(spark, data_dir).samples, F.unix_micros("ts"))
+    return replay(job, Inputs(spark, data_dir), SAMPLES)

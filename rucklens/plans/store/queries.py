@@ -15,10 +15,10 @@ from rucklens.operators.timeseries import latest_time
 from rucklens.plans import workflows
 from rucklens.sources import analyst
 from rucklens.sources.feed import TextFeed
-from rucklens.sources.inputs import Inputs
+from rucklens.sources.inputs import MESSAGES, Inputs
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.ingest import EventIngest
-from rucklens.streaming.replay import Inbox, in_portions, replay
+from rucklens.streaming.replay import Inbox, in_portions
 from rucklens.toolkit.scratch import scratch_folder
 
 CARRIES_BY_UNIT = """
@@ -62,7 +62,8 @@ def match_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the whole feed has been streamed into it."""
     ingest = EventIngest(_new_warehouse(spark))
-    return replay(ingest, Inputs(spark, data_dir).messages, F.col("message_offset"), portions=2)
+    ingest.drain(Inputs(spark, data_dir).stream(MESSAGES))
+    return ingest.result()
 
 
 def event_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +148,7 @@ def analyst_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player mart after a first run: setup, ingest of the feed, checks and charts."""
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
-    inbox = Inbox(spark, inputs.messages.schema)
-    inbox.deliver(inputs.messages)
-    workflows.first_run(warehouse, inputs.players, inputs.matches, inbox.stream())
+    workflows.first_run(warehouse, inputs.players, inputs.matches, inputs.stream(MESSAGES))
     return warehouse.player_match_metrics()
 
 

@@ -6,7 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rucklens import schemas
-from rucklens.toolkit.parallel import on_all_cores
+from rucklens.toolkit.files import Folder
+from rucklens.toolkit.parallel import on_more_cores
+
+
+@dataclass(frozen=True)
+class InputTable:
+    """One of the inputs. ``arrival`` is an SQL number that grows in the order that rows came in."""
+
+    file_name: str
+    schema: StructType
+    arrival: str | None = None
+    holds_raw_text: bool = False
+
+
+EVENTS = InputTable("match_events.parquet", schemas.EVENT, "unix_micros(event_time)")
+MESSAGES = InputTable("event_messages.parquet", schemas.MESSAGE, "message_offset", True)
+PLAYERS = InputTable("players.parquet", schemas.PLAYER)
+MATCHES = InputTable("matches.parquet", schemas.MATCH)
+SAMPLES = InputTable("metric_samples.parquet", schemas.SAMPLE, "unix_micros(ts)")
+SCRAPES = InputTable("metric_scrapes.parquet", schemas.SCRAPE, "scrape_id", True)
 
 
 def read_parquet(
@@ -15,7 +34,7 @@ def read_parquet(
     schema: StructType,
     *,
     streaming: bool = False,
-    **options: str,
+    **options: object,
 ) -> DataFrame:
     """Read ``path`` with a declared schema, whole or as a stream of arriving files."""
     reader = spark.readStream if streaming else spark.read
@@ -24,7 +43,7 @@ def read_parquet(
 
 @dataclass(frozen=True)
 class Inputs:
-    """The six tables in ``folder``, each under ``<name>.parquet``."""
+    """The six tables in ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -32,32 +51,44 @@ class Inputs:
     @property
     def events(self) -> DataFrame:
         """The event log, one row per tagged action."""
-        return self._read("match_events", schemas.EVENT)
+        return self.read(EVENTS)
 
     @property
     def messages(self) -> DataFrame:
         """Raw feed messages that have not been loaded yet."""
-        return on_all_cores(self._read("event_messages", schemas.MESSAGE))
+        return self.read(MESSAGES)
 
     @property
     def players(self) -> DataFrame:
         """The roster."""
-        return self._read("players", schemas.PLAYER)
+        return self.read(PLAYERS)
 
     @property
     def matches(self) -> DataFrame:
         """The match list, with final scores."""
-        return self._read("matches", schemas.MATCH)
+        return self.read(MATCHES)
 
     @property
     def samples(self) -> DataFrame:
         """Gauge and counter readings of the monitored servers."""
-        return self._read("metric_samples", schemas.SAMPLE)
+        return self.read(SAMPLES)
 
     @property
     def scrapes(self) -> DataFrame:
         """Raw metric pages that have not been parsed yet."""
-        return on_all_cores(self._read("metric_scrapes", schemas.SCRAPE))
+        return self.read(SCRAPES)
+
+    def read(self, table: InputTable) -> DataFrame:
+        """All of ``table``."""
+        rows = read_parquet(self.spark, f"{self.folder}/{table.file_name}", table.schema)
+        return on_more_cores(rows) if table.holds_raw_text else rows
+
+    def stream(self, table: InputTable, **options: object) -> DataFrame:
+        """The files of ``table`` as a stream, read where they lie."""
+        # A stream refuses the path of a single file, but accepts a pattern that matches it.
+        pattern = f"{self.folder}/{{{table.file_name}}}"
+        return read_parquet(self.spark, pattern, table.schema, streaming=True, **options)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)
+    def file_count(self, table: InputTable) -> int:
+        """About how many files ``table`` consists of; markers such as ``_SUCCESS`` count too."""
+        return Folder(self.spark, self.folder).files_in(table.file_name)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.job import UNTIL_CAUGHT_UP, LiveJob, Pace
+from rucklens.toolkit.parallel import on_more_cores
 
 
 class EventIngest(LiveJob):
@@ -29,7 +30,7 @@ class EventIngest(LiveJob):
         return self.start(stream, pace)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.warehouse.load_messages(batch, label=label, tolerance=self.tolerance)
+        self.warehouse.load_messages(on_more_cores(batch), label=label, tolerance=self.tolerance)
 
     def result(self) -> DataFrame:
         return self.warehouse.events.read()
@@ -43,7 +44,7 @@ class ScrapeIngest(LiveJob):
         self.store = store
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.store.load_scrapes(batch, label)
+        self.store.load_scrapes(on_more_cores(batch), label)
 
     def result(self) -> DataFrame:
         return self.store.samples.read()

@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rucklens.sources.inputs import read_parquet
+from rucklens.sources.inputs import Inputs, InputTable, read_parquet
 from rucklens.streaming.job import LiveJob, Pace
 from rucklens.toolkit.scratch import scratch_folder
 
@@ -41,20 +42,33 @@ def in_portions(rows: DataFrame, position: Column, portions: int) -> list[DataFr
 
 def replay(
     job: LiveJob,
-    rows: DataFrame,
-    position: Column,
-    portions: int = 3,
+    inputs: Inputs,
+    table: InputTable,
     decode: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    batches: int = 3,
 ) -> DataFrame:
-    """Stream ``rows`` in order of ``position`` through ``decode`` and ``job``; return its result.
+    """Stream all of ``table`` through ``decode`` and ``job``, and return the job's result.
 
-    The job is started for each portion and stops after it, as a scheduled job would, so every
-    portion continues from the checkpoint and the tables that the one before left behind.
+    The job is stopped and restarted on the way, as a scheduled one would be. A table of many files
+    is streamed where it lies. One with too few for that many ``batches`` is delivered to an inbox
+    in portions, in the order in which its rows first arrived.
     """
-    spark = rows.sparkSession
-    inbox = Inbox(spark, rows.schema)
-    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    for portion in in_portions(rows, position, portions):
-        inbox.deliver(portion)
-        job.drain(decode(inbox.stream()), Pace(max_partitions=useful))
+    rows, cores = inputs.read(table), inputs.spark.sparkContext.defaultParallelism
+    pace = Pace(max_partitions=max(cores, rows.rdd.getNumPartitions()))
+    files = inputs.file_count(table)
+    if files > batches:
+        stream = decode(inputs.stream(table, maxFilesPerTrigger=files // batches))
+        _stop_after_first_batch(job.start(stream, pace))
+        job.drain(stream, pace)
+    else:
+        inbox = Inbox(inputs.spark, table.schema)
+        for portion in in_portions(rows, F.expr(table.arrival), batches):
+            inbox.deliver(portion)
+            job.drain(decode(inbox.stream()), pace)
     return job.result()
+
+
+def _stop_after_first_batch(query: StreamingQuery) -> None:
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(timeout=0.05)
+    query.stop()

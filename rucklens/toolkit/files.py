@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A listing reads "{scheme:/folder/first,scheme:/folder/second}".
@@ -33,9 +34,15 @@ class Folder:
 
     def size_of(self, relative_path: str) -> int:
         """The bytes in a file or folder below it."""
-        below = self._make_path(self._path, relative_path)
-        return self._file_system.getContentSummary(below).getLength()
+        return self._summary_of(relative_path).getLength()
+
+    def files_in(self, relative_path: str) -> int:
+        """The number of files in a folder below it; 1 for a file."""
+        return self._summary_of(relative_path).getFileCount()
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below it."""
         return self._file_system.exists(self._make_path(self._path, relative_path))
+
+    def _summary_of(self, relative_path: str) -> JavaObject:
+        return self._file_system.getContentSummary(self._make_path(self._path, relative_path))

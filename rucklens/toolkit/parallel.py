@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_MOST_TASKS_PER_SPLIT = 8
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, and return their results in order."""
@@ -17,10 +19,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in started]
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
+def on_more_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster; leave any other as it is.
 
     Raw text compresses well and is costly to parse, so a small file can hold much work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    tasks = min(cores, _MOST_TASKS_PER_SPLIT * splits)
+    return scan.repartition(tasks) if tasks > 2 * splits else scan

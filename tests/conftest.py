@@ -56,4 +56,4 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)

@@ -79,10 +79,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
-def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
-    """Write a folder of inputs; tables that ``rows`` lacks are empty."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(build.table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+def write_tables(folder: Path, rows: dict[str, list[dict]], files: int = 6) -> str:
+    """Write a folder of inputs, each dealt into ``files``; tables that ``rows`` lacks are empty."""
+    for (name, schema), part in product(SCHEMAS.items(), range(files)):
+        path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(build.table(schema, rows.get(name, [])[part::files]), path)
     return str(folder)
 
 

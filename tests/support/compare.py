@@ -1,6 +1,7 @@
 """Comparing results as unordered collections of rows."""
 
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -23,7 +24,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
