@@ -7,10 +7,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rucklens import schemas
-from rucklens.cli.options import command, option, pace_from, pace_options
+from rucklens.cli.options import command, one_of, option, pace_from, pace_options
 from rucklens.functions.clock import HOUR
 from rucklens.operators import health
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule, rules_from_json
+from rucklens.operators.scrapes import parse_scrapes, server_samples
 from rucklens.operators.timeseries import latest_time
 from rucklens.sources.inputs import read_parquet
 from rucklens.sources.monitoring import MonitoringStore
@@ -62,12 +63,15 @@ def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(
     _STORE,
     option("job", "what to keep current", choices=["availability", "counters", "alerts"]),
-    option("samples", "the folder in which samples arrive, as Parquet"),
+    one_of(
+        option("--samples", "a folder in which samples arrive, as Parquet"),
+        option("--pages", "a folder in which scrapes arrive, as Parquet"),
+    ),
     _RULES,
     pace_options,
 )
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a result current on a folder of arriving samples."""
+    """Keep a result current on arriving samples or metric pages."""
     folder = f"{args.store}/live/{args.job}"
     if args.job == "availability":
         job = LiveAvailability(spark, folder)
@@ -75,14 +79,21 @@ def watch(spark: SparkSession, args: Namespace) -> DataFrame:
         job = LiveCounters(spark, folder)
     else:
         job = LiveAlerts(spark, folder, args.rules)
-    job.drain(read_parquet(spark, args.samples, schemas.SAMPLE, streaming=True), pace_from(args))
+    job.drain(_arriving_samples(spark, args), pace_from(args))
     return job.result()
 
 
+def _arriving_samples(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.samples:
+        return read_parquet(spark, args.samples, schemas.SAMPLE, streaming=True)
+    pages = read_parquet(spark, args.pages, schemas.SCRAPE, streaming=True)
+    return server_samples(parse_scrapes(pages))
+
+
 def _stored_samples(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.samples:
         return read_parquet(spark, args.samples, schemas.SAMPLE)
-    return MonitoringStore(spark, args.store).server_samples()
+    return server_samples(MonitoringStore(spark, args.store).samples.read())
 
 
 COMMANDS = (scrapes, panels, alerts, watch)

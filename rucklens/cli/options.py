@@ -1,12 +1,15 @@
 """How a subcommand is declared, and the options that several share."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rucklens.functions.teams import TEAM_NAMES
 from rucklens.sources.feed import ArchiveFeed, Feed, KafkaFeed, TextFeed
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.job import Pace
@@ -49,11 +52,18 @@ def warehouse_options(parser: ArgumentParser) -> None:
     """What :func:`warehouse_from` reads."""
     parser.add_argument("warehouse", help="the warehouse's folder")
     parser.add_argument("--database", help="also enter changed tables in this catalog database")
+    parser.add_argument(
+        "--team-names",
+        type=_team_names,
+        default=TEAM_NAMES,
+        metavar="FILE",
+        help='a JSON object of club names, such as {"7": "Harbour RFC"}',
+    )
 
 
 def warehouse_from(spark: SparkSession, args: Namespace) -> Warehouse:
     """The warehouse that the command line names."""
-    return Warehouse(spark, args.warehouse, database=args.database)
+    return Warehouse(spark, args.warehouse, database=args.database, team_names=args.team_names)
 
 
 def existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -101,3 +111,8 @@ def pace_options(parser: ArgumentParser) -> None:
 def pace_from(args: Namespace) -> Pace:
     """How the command line wants a live job to run."""
     return Pace(args.every, args.max_loads, args.max_partitions)
+
+
+def _team_names(path: str) -> dict[int, str]:
+    names = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {int(team_id): name for team_id, name in names.items()}

@@ -70,7 +70,8 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a result current on the event feed."""
     folder = f"{args.warehouse}/live/{args.job}"
     if args.job in _JOBS_WITH_ROSTER:
-        job = _JOBS_WITH_ROSTER[args.job](existing_warehouse(spark, args).players.read(), folder)
+        warehouse = existing_warehouse(spark, args)
+        job = _JOBS_WITH_ROSTER[args.job](warehouse.players.read(), folder, warehouse.team_names)
     else:
         job = _OTHER_JOBS[args.job](spark, folder)
     events = wire.decode_events(feed_from(args).read(spark, streaming=True))

@@ -60,7 +60,11 @@ def adjusted_gain_line(
 def _defence_effects(
     meetings: DataFrame, surplus: Column, penalty: float, tolerance: float, max_passes: int
 ) -> DataFrame:
-    """Each opponent's ``effect``. Vectors are columns; only their dot products are collected."""
+    """Each opponent's ``effect``. Vectors are columns; only their dot products are collected.
+
+    ``image`` is the system's matrix times the search ``direction``. The matrix is never built, as
+    that would pair every two clubs that a player has met.
+    """
     residual, direction, image, scale = map(F.col, ("residual", "direction", "image", "scale"))
     search = _left_to_opponents(meetings, surplus, penalty).select(
         "opponent",

@@ -20,11 +20,12 @@ EXPECTED_SHARES = {
     ("gain_line", "carry"): {"1": 55, "0": 25, "-1": 20},
     ("outcome", "offload"): {"success": 72, "fail": 28},
     ("outcome", "tackle"): {"success": 84, "fail": 16},
-    **{("outcome", kind): {"success": 78, "fail": 22} for kind in vocabulary.SET_PIECES},
-    **{
-        ("outcome", kind): {"success": 70, "fail": 20, "turnover": 10}
-        for kind in vocabulary.CONTESTED
-    },
+    ("outcome", "lineout"): {"success": 78, "fail": 22},
+    ("outcome", "scrum"): {"success": 78, "fail": 22},
+    ("outcome", "carry"): {"success": 70, "fail": 20, "turnover": 10},
+    ("outcome", "pass"): {"success": 70, "fail": 20, "turnover": 10},
+    ("outcome", "ruck"): {"success": 70, "fail": 20, "turnover": 10},
+    ("outcome", "kick"): {"success": 70, "fail": 20, "turnover": 10},
 }
 
 _EXPECTED_SHARE = schemas.schema(
@@ -59,22 +60,26 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
 def event_id_gaps(events: DataFrame) -> DataFrame:
     """The ranges of ids missing between 1 and each match's greatest id.
 
-    Ids are packed into bit masks while they are scanned, which cuts the shuffle up to 64 times.
+    Ids are packed while they are scanned, which cuts the shuffle up to 64 times: bit ``b`` of the
+    ``mask`` of ``word`` number ``w`` says that id ``64 w + b`` is present.
     """
     word = F.shiftright("event_id", _WORD_BITS).alias("word")
     mask = F.bit_or(F.expr("shiftleft(1L, int(event_id & 63))")).alias("mask")
     words = events.where("event_id >= 1").groupBy("match_id", word).agg(mask)
-
     log = OrderedGroups(["match_id"], ["word"])
     pairs = log.with_previous(log.cut(words, F.shiftright("word", _BLOCK_BITS)), "word", "mask")
+
+    # A gap can only end at a set bit whose lower neighbour is clear, or lies in another word.
+    full_after_full = F.expr("mask = -1 AND previous_mask <=> -1 AND previous_word <=> word - 1")
     resumptions = (
-        pairs.where("NOT (mask = -1 AND previous_mask <=> -1 AND previous_word <=> word - 1)")
+        pairs.where(~full_after_full)
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("getbit(mask & ~shiftleft(mask, 1), bit) = 1")
     )
     resumes_at = F.shiftleft("word", _WORD_BITS) + F.col("bit")
+    lower_bits = F.expr("mask & ~shiftleft(-1L, bit)")
     last_seen = F.coalesce(
-        _highest_id(F.col("word"), F.expr("mask & ~shiftleft(-1L, bit)")),
+        _highest_id(F.col("word"), lower_bits),
         _highest_id(F.col("previous_word"), F.col("previous_mask")),
         F.lit(0),
     )

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rucklens import schemas
 from rucklens.functions.server_metrics import DATABASE_JOB, UP
 
 # Every repetition is possessive: long or hostile pages can neither backtrack nor fill the stack.
@@ -60,6 +61,11 @@ def parse_scrapes(
     )
 
 
+def server_samples(parsed: DataFrame) -> DataFrame:
+    """The parsed samples that describe a whole server, that is, have no further labels."""
+    return parsed.where("labels = ''").select(*schemas.SAMPLE.names)
+
+
 def _label(labels: Column, name: str) -> Column:
     """The text of the first label called ``name``, as written; null if there is none."""
     pattern = rf'(?d)\A(?:(?!{name}=){_LABEL},)*+{name}="({_LABEL_TEXT})"'

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from rucklens import schemas
 from rucklens.sources.inputs import read_parquet
 
+_OFFSET_BITS = 48
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
     """A Kafka topic of keyless UTF-8 messages. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector unchanged. Offsets count per topic partition.
+    ``options`` go to the connector unchanged.
     """
 
     servers: str
@@ -45,9 +47,13 @@ class KafkaFeed:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """Turn the connector's records into feed messages."""
+        """Turn the connector's records into feed messages.
+
+        Kafka counts offsets per partition; the partition's number in the top bits keeps them apart.
+        """
+        partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
         return records.select(
-            F.col("offset").alias("message_offset"),
+            (partition + F.col("offset")).alias("message_offset"),
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string"),
         )

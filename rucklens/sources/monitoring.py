@@ -23,10 +23,6 @@ class MonitoringStore:
         """Parse metric pages and append their samples."""
         self.samples.append(parse_scrapes(scrapes), label)
 
-    def server_samples(self) -> DataFrame:
-        """The stored samples that describe a whole server, that is, have no further labels."""
-        return self.samples.read().where("labels = ''").select(*schemas.SAMPLE.names)
-
     def evaluate_alerts(
         self, samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
     ) -> DataFrame:

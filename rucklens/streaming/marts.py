@@ -4,11 +4,14 @@ Counts are combined within each task before they are shuffled, and only the rows
 changed are written.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.functions.kpis import kpi_columns, pool_kpis
+from rucklens.functions.teams import TEAM_NAMES
 from rucklens.operators import marts, reports
 from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
@@ -25,8 +28,11 @@ class LivePlayerMetrics(LiveJob):
 
     output_mode = "update"
 
-    def __init__(self, players: DataFrame, folder: str) -> None:
+    def __init__(
+        self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
+    ) -> None:
         self.players = players
+        self.team_names = team_names
         self.counts = KeyedTable(
             players.sparkSession,
             f"{folder}/counts",
@@ -43,7 +49,7 @@ class LivePlayerMetrics(LiveJob):
         self.counts.upsert(batch, label)
 
     def result(self) -> DataFrame:
-        return marts.metrics_from_counts(self.counts.read(), self.players)
+        return marts.metrics_from_counts(self.counts.read(), self.players, self.team_names)
 
 
 class LiveZoneActivity(LiveJob):
@@ -53,8 +59,11 @@ class LiveZoneActivity(LiveJob):
     each micro-batch appends its own counts, and they are added up when the result is read.
     """
 
-    def __init__(self, players: DataFrame, folder: str) -> None:
+    def __init__(
+        self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
+    ) -> None:
         self.players = players
+        self.team_names = team_names
         spark = players.sparkSession
         self.counts = Table(spark, f"{folder}/counts", schemas.ZONE_COUNTS, folders=[BY_MATCH])
         super().__init__(folder, [self.counts])
@@ -65,7 +74,7 @@ class LiveZoneActivity(LiveJob):
     def result(self) -> DataFrame:
         cells = self.counts.read().groupBy(*marts.APPEARANCE, "field_zone", "event_type")
         totals = cells.agg(F.sum("events_count").alias("events_count"))
-        return marts.activity_from_counts(totals, self.players)
+        return marts.activity_from_counts(totals, self.players, self.team_names)
 
 
 class MartMerge(LiveJob):
@@ -75,8 +84,11 @@ class MartMerge(LiveJob):
     finished matches cost it nothing. A new roster applies from the next start, to new events only.
     """
 
-    def __init__(self, players: DataFrame, folder: str) -> None:
+    def __init__(
+        self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
+    ) -> None:
         self.players = players
+        self.team_names = team_names
         self.metrics = KeyedTable(
             players.sparkSession,
             f"{folder}/player_metrics",
@@ -88,10 +100,10 @@ class MartMerge(LiveJob):
 
     def start_from(self, events: DataFrame) -> None:
         """Store the mart of the ``events`` that were loaded before the stream."""
-        self.metrics.replace(marts.player_match_metrics(events, self.players))
+        self.metrics.replace(marts.player_match_metrics(events, self.players, self.team_names))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        with cached(marts.player_match_metrics(batch, self.players)) as added:
+        with cached(marts.player_match_metrics(batch, self.players, self.team_names)) as added:
             self.merge(added, label)
 
     def merge(self, added: DataFrame, label: str) -> None:
@@ -112,8 +124,10 @@ class LiveLeaderboards(MartMerge):
     matches that a micro-batch touched are ranked again.
     """
 
-    def __init__(self, players: DataFrame, folder: str) -> None:
-        super().__init__(players, folder)
+    def __init__(
+        self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
+    ) -> None:
+        super().__init__(players, folder, team_names)
         key = ["match_id", "row_no"]
         self.boards = KeyedTable(
             players.sparkSession, f"{folder}/leaderboards", schemas.MATCH_LEADER, key, [BY_MATCH]

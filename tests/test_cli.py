@@ -9,6 +9,7 @@ from rucklens import cli, schemas
 from rucklens.plans.catalog import QUERIES
 from rucklens.plans.definitions import definition
 from rucklens.sources.inputs import Inputs
+from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.replay import Inbox
 from tests.support.compare import assert_same_rows, rows, run_sql
@@ -53,10 +54,14 @@ def test_from_a_first_run_to_a_replay_into_a_second_warehouse(spark, run, awkwar
     run("ingest", second, "--lines", topic, "--fresh", "--feed-option", "maxFilesPerTrigger", 1)
     run("consolidate", second)
     run("refresh", second, "players", f"{awkward_dir}/players.parquet")
-    run("dashboard", second, tmp_path / "charts", "--team", "Стрела")
     replayed = Warehouse(spark, str(second)).scan_events()
     assert_same_rows(replayed, Warehouse(spark, str(first)).scan_events([7]))
-    assert len(list((tmp_path / "charts").iterdir())) == 4
+
+    names, charts = tmp_path / "names.json", tmp_path / "charts"
+    names.write_text('{"3": "Testers"}')
+    drawn = run("dashboard", second, charts, "--team-names", names, "--team", "Testers")
+    assert set(rows(drawn, "team_name")) == {("Testers",), (None,)}
+    assert len(list(charts.iterdir())) == 4
 
 
 def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_path):
@@ -64,13 +69,16 @@ def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_pat
     rule = dict(name="Seen", severity="info", metric="plain", comparison=">", threshold=0)
     rules.write_text(json.dumps([rule]))
 
-    run("scrapes", tmp_path, arrived(inputs.scrapes))
+    pages = arrived(inputs.scrapes)
+    run("scrapes", tmp_path, pages)
     states = run("alerts", tmp_path, "--rules", rules)
     assert set(rows(states, "alert", "state")) == {("Seen", "firing")}
+    live = run("watch", tmp_path, "alerts", "--pages", pages, "--rules", rules)
+    assert_same_rows(live, MonitoringStore(spark, str(tmp_path)).history.read())
     panels = run("panels", tmp_path, "--end", "2026-03-01 01:00")
     assert panels.columns == ["panel", *schemas.SAMPLE.names]
     assert rows(panels, "panel") == [("availability",)] * 4
-    status = run("watch", tmp_path, "availability", arrived(inputs.samples))
+    status = run("watch", tmp_path, "availability", "--samples", arrived(inputs.samples))
     assert_same_rows(status, run_sql(awkward_dir, definition("availability_status")))
 
 

@@ -1,7 +1,11 @@
-"""Worked examples of gauges, counters, alerts and metric pages."""
+"""Worked examples of gauges, counters, alerts and metric pages.
+
+The damaged pages here are made up for the tests.
+"""
 
 import json
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -10,8 +14,11 @@ from rucklens.functions import server_metrics
 from rucklens.functions.clock import MINUTE
 from rucklens.operators import alerts, health, scrapes, timeseries
 from rucklens.operators.timeseries import Grid
+from rucklens.plans.definitions import definition
+from rucklens.sources.inputs import Inputs
+from tests.support import awkward
 from tests.support.build import at, frame, sample
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, rows, run_sql
 
 NAN = float("nan")
 COUNTERS = {
@@ -112,6 +119,30 @@ def test_rules_from_a_file_may_share_a_metric(spark):
             alerts.rules_from_json(json.dumps(unusable))
 
 
+def test_a_very_long_page_is_read_to_its_last_line(spark):
+    page = {"job": "clickhouse", "instance": "own", "scraped_at": at(0)}
+    body = "# made up\nreading 1\n" * 100_000
+    pages = [page | {"scrape_id": 1, "body": body}, page | {"scrape_id": 2, "body": body + "cut"}]
+    parsed = scrapes.parse_scrapes(frame(spark, schemas.SCRAPE, pages))
+    assert rows(parsed.groupBy("scrape_id").count()) == [(1, 100_001), (2, 1)]
+
+
+def test_damaged_pages_are_judged_as_line_by_line_sql_judges_them(spark, tmp_path):
+    random = Random(5)
+
+    def damaged() -> str:
+        text = "\n".join(random.choices(awkward.PAGE_LINES, k=2))
+        place = random.randrange(len(text) + 1)
+        noise = random.choice([*'1.e+-"\\,={}# \t\r\n\u2028\x85я$', ""])
+        return text[:place] + noise + text[place + random.randrange(2) :]
+
+    page = {"job": "clickhouse", "instance": "own", "scraped_at": at(0)}
+    pages = [page | {"scrape_id": number, "body": damaged()} for number in range(20_000)]
+    folder = awkward.write_tables(tmp_path, {"metric_scrapes": pages})
+    parsed = scrapes.parse_scrapes(Inputs(spark, folder).scrapes)
+    assert_same_rows(parsed, run_sql(folder, definition("scrape_ingest")))
+
+
 def test_pages_with_huge_labels_parse_or_fail_whole(spark):
     # Made-up pages: 50,000 labels with escapes on one line, and the same line cut off.
     labels = ",".join(['note="a\\"b"'] * 50_000) + ',instance="last"'

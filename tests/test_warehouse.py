@@ -141,7 +141,7 @@ def test_broker_records_become_messages(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     converted = KafkaFeed.as_messages(spark.createDataFrame([record], columns))
     assert converted.schema == schemas.MESSAGE
-    assert rows(converted) == [(42, at(0), "сбой")]
+    assert rows(converted) == [(3 * 2**48 + 42, at(0), "сбой")]
 
 
 def test_broker_settings_can_be_overridden():
