@@ -30,9 +30,9 @@ WITH in_range AS (
     SELECT *,
            if(head * spacings >= 1.1 * span, span / spacings / 2, head) AS start_gap,
            if(tail * spacings >= 1.1 * span, span / spacings / 2, tail) AS end_gap,
-           if(growth > 0 AND opening >= 0, span * opening / growth, NULL) AS cap
+           if(growth > 0 AND opening >= 0, span * (opening / growth), NULL) AS cap
     FROM ranges
 )
 SELECT metric, job, instance, step_ts AS ts, width / 1e6 AS seconds,
-       growth * (span + least(start_gap, cap) + end_gap) / span AS increase
+       growth * ((span + least(start_gap, cap) + end_gap) / span) AS increase
 FROM gaps

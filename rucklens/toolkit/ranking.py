@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, numbered from 1 in ``row_no``."""
     best = rows.orderBy(*order).limit(limit)
+    # This window has one partition, but never more than ``limit`` rows.
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 

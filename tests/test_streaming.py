@@ -171,7 +171,7 @@ def test_a_running_job_joins_two_sessions_when_the_message_between_them_arrives(
         query.processAllAvailable()
         assert job.result().count() == 3
         deliver(600)
-        while query.lastProgress.batchId < 1 or len(job.sessions.loads.current()) < 2:
+        while len(job.sessions.loads.current()) < 2:
             query.processAllAvailable()
     finally:
         query.stop()
