@@ -18,6 +18,8 @@ from rucklens.toolkit.scratch import materialize
 PLACE_FACTORS = ("length_band", "width_band")
 FACTORS = (*PLACE_FACTORS, "player_id")
 
+_SAME_CARRY = ("event_id", "player_id", "minute", "x_coord", "y_coord", "crossed")
+
 # One Newton step is only trustworthy near its start, so a correction is kept within this.
 _MAX_CORRECTION = 3.0
 
@@ -42,11 +44,17 @@ class CarryModel:
 
     @classmethod
     def fit(cls, carries: DataFrame, factors: Sequence[str] = FACTORS) -> "CarryModel":
-        """Learn from :func:`carry_attempts`, which are read once."""
-        cells = carries.groupBy("field_zone", *factors).agg(
-            F.count("*").alias("carries"), F.count_if("crossed").alias("wins")
-        )
-        cells = materialize(cells, "carry-counts")
+        """Learn from :func:`carry_attempts`, which are read once.
+
+        Copies of a carry, even under another match or time, are no new evidence. Counting them
+        would make chance look like skill, so they are learned from once.
+        """
+        evidence = carries.select(*sorted({*_SAME_CARRY, "field_zone", *factors})).distinct()
+        return cls.fit_counts(_counted(evidence, factors), factors)
+
+    @classmethod
+    def fit_counts(cls, cells: DataFrame, factors: Sequence[str]) -> "CarryModel":
+        """Learn from ``carries`` and ``wins`` per field zone and values of ``factors``."""
         odds = (F.sum("wins") + 1) / (F.sum("carries") - F.sum("wins") + 1)
         by_zone = cells.groupBy("field_zone").agg(F.log(odds).alias("effect"))
         effects = {"field_zone": materialize(by_zone, "carry-effects")}
@@ -76,12 +84,8 @@ def score_with_holdout(events: DataFrame, held_out: Column) -> DataFrame:
 
 def gain_line_over_expected(events: DataFrame) -> DataFrame:
     """Each player's gain-line wins against an average carrier's from the same places."""
-    counts = (
-        carry_attempts(events)
-        .groupBy("player_id", "field_zone", *PLACE_FACTORS)
-        .agg(F.count("*").alias("carries"), F.count_if("crossed").alias("wins"))
-    )
-    model = CarryModel.fit(carry_attempts(events), PLACE_FACTORS)
+    counts = _counted(carry_attempts(events), FACTORS)
+    model = CarryModel.fit_counts(counts, PLACE_FACTORS)
     carries, wins = F.sum("carries"), F.sum("wins")
     expected = F.sum(F.col("carries") * F.col("probability"))
     return (
@@ -96,6 +100,13 @@ def gain_line_over_expected(events: DataFrame) -> DataFrame:
     )
 
 
+def _counted(carries: DataFrame, factors: Sequence[str]) -> DataFrame:
+    cells = carries.groupBy("field_zone", *factors).agg(
+        F.count("*").alias("carries"), F.count_if("crossed").alias("wins")
+    )
+    return materialize(cells, "carry-counts")
+
+
 def _corrections(scored_cells: DataFrame, factor: str) -> DataFrame:
     """Per value of ``factor``, one shrunken Newton step on what the model still gets wrong."""
     expected = F.col("carries") * F.col("probability")

@@ -1,4 +1,7 @@
-"""Threshold alerts over metric series. Alerts are recorded and shown, never sent."""
+"""Threshold alerts over metric series. Alerts are recorded and shown, never sent.
+
+An alert belongs to a target, so samples must have no labels beyond metric, job and instance.
+"""
 
 import json
 import operator

@@ -33,16 +33,24 @@ def test_players_who_only_ever_meet_one_club_share_the_effect_with_it(spark):
     assert dict(adjusted) == pytest.approx({1: 65.0, 2: 35.0}, rel=1e-5)
 
 
+def chances(spark, results_by_match):
+    """The distinct probabilities for carries from one spot, with match 0 held out."""
+    log = [
+        event(event_type="carry", match_id=match_id, event_id=event_id, gain_line=result)
+        for match_id, results in enumerate(results_by_match)
+        for event_id, result in enumerate(results)
+    ]
+    scored = carries.score_with_holdout(frame(spark, schemas.EVENT, log), F.col("match_id") == 0)
+    return [chance for (chance,) in set(rows(scored, "probability"))]
+
+
 def test_held_out_carries_do_not_shape_the_model(spark):
-    def chances(training, unseen):
-        log = [event(event_type="carry", gain_line=result, match_id=1) for result in training]
-        log += [event(event_type="carry", gain_line=result, match_id=2) for result in unseen]
-        events = frame(spark, schemas.EVENT, log)
-        scored = carries.score_with_holdout(events, held_out=F.col("match_id") == 2)
-        return [chance for (chance,) in set(rows(scored, "probability"))]
-
-    assert chances([], [1, 1]) == [0.5]
-    assert chances([1, 1, 0], [-1] * 50) == pytest.approx([3 / 5])
+    assert chances(spark, [[1, 1]]) == [0.5]
+    assert chances(spark, [[-1] * 50, [1, 1, 0]]) == pytest.approx([3 / 5])
+
+
+def test_a_match_that_was_sent_under_many_ids_is_learned_from_once(spark):
+    assert chances(spark, [[1, 1, 0]] * 40) == pytest.approx([3 / 5])
 
 
 @pytest.mark.parametrize("kinds", [["pass"], ["kick", "ruck"], ["kick", "ruck", "scrum", "carry"]])
