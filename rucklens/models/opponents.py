@@ -9,7 +9,7 @@ the two in turn would crawl wherever a few players meet the same club over and o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.functions.events import HOME, by_known_side
+from rucklens.functions.events import AWAY, HOME, by_known_side
 from rucklens.functions.kpis import GAIN_LINE
 from rucklens.models.propagation import NotConverged
 from rucklens.toolkit.joins import join_per_key
@@ -17,18 +17,23 @@ from rucklens.toolkit.scratch import materialize
 
 
 def carries_by_opponent(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """``carries`` and ``wins`` per player and opposing club. Unlisted matches drop out."""
+    """``carries`` and ``wins`` per player and opposing club.
+
+    A match counts once for each different pairing that it is listed with, so unlisted ones do not.
+    """
+    side = ["match_id", "team_id"]
     per_side = (
         events.where(GAIN_LINE.is_attempt() & by_known_side())
-        .groupBy("match_id", "team_id", "player_id")
+        .groupBy(*side, "player_id")
         .agg(F.count("*").alias("carries"), F.count_if(GAIN_LINE.is_success()).alias("wins"))
     )
     fixtures = matches.select("match_id", "home_team_id", "away_team_id").distinct()
-    club = F.when(F.col("team_id") == HOME, F.col("away_team_id")).otherwise(F.col("home_team_id"))
+    facing = f"stack(2, {HOME}, away_team_id, {AWAY}, home_team_id) AS (team_id, opponent)"
+    opponents = fixtures.selectExpr("match_id", facing).groupBy(*side, "opponent").count()
     return (
-        per_side.join(fixtures, "match_id")
-        .groupBy("player_id", club.alias("opponent"))
-        .agg(F.sum("carries").alias("carries"), F.sum("wins").alias("wins"))
+        per_side.join(opponents, side)
+        .groupBy("player_id", "opponent")
+        .agg(*(F.sum(F.col(name) * F.col("count")).alias(name) for name in ("carries", "wins")))
     )
 
 

@@ -69,6 +69,7 @@ def league_table(matches: DataFrame) -> DataFrame:
         F.sum(margin).alias("score_difference"),
         F.sum(earned).alias("table_points"),
     )
+    # One row per club of a competition, however many matches it has.
     table = Window.partitionBy(*SEASON).orderBy(F.desc("table_points"), F.desc("score_difference"))
     return records.withColumn("place", F.rank().over(table))
 
@@ -79,12 +80,13 @@ def miscredited_players(events: DataFrame, players: DataFrame, matches: DataFram
     The marts would count these for the player's own club, with zones seen from the wrong goal.
     Unknown players, matches and sides are left to the other audits.
     """
-    credit = ["match_id", "team_id", "player_id"]
+    side = ["match_id", "team_id"]
+    credit = [*side, "player_id"]
     counts = events.groupBy(*credit).agg(F.count("*").alias("events"))
     sides = clubs_by_side(matches)
     memberships = players.select("player_id", F.col("team_id").alias("club_id")).distinct()
-    known = counts.join(memberships, "player_id", "left_semi").join(sides, ["match_id", "team_id"])
-    members = memberships.withColumn("member", F.lit(True))
-    candidates = join_per_key(known, members, ["player_id", "club_id"], "left")
-    checked = candidates.groupBy(*credit, "events").agg(F.count("member").alias("fitting"))
+    known = counts.join(sides, side, "left_semi").join(memberships, "player_id")
+    playing = sides.withColumn("plays", F.lit(True))
+    candidates = join_per_key(known, playing, [*side, "club_id"], "left")
+    checked = candidates.groupBy(*credit, "events").agg(F.count("plays").alias("fitting"))
     return checked.where("fitting = 0").drop("fitting")

@@ -16,9 +16,6 @@ from rucklens.toolkit.scratch import materialize
 #: A longer pause in a match's messages starts a new session.
 SESSION_GAP = timedelta(minutes=10)
 
-# Offsets are unique, so a block of them holds at most this many messages.
-_OFFSETS_PER_BLOCK = 1 << 18
-
 
 def broken_message_blocks(
     messages: DataFrame, block_size: int = 100, tolerance: int = 1
@@ -55,11 +52,10 @@ def lag_profile(lines: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     feed = OrderedGroups(["match_id"], ["message_offset", "line_no"])
     lag = seconds_between("event_time", "received_at").alias("lag")
     timed = lines.where(F.col("event_time") != EPOCH)
-    # Read twice below; five narrow columns are far cheaper to store than to decode again.
+    # Read more than once; five narrow columns are far cheaper to store than to decode again.
     timed = materialize(timed.select("match_id", *feed.order, "event_time", lag), "feed-times")
-    blocks = feed.cut(timed, floor_div(F.col("message_offset"), _OFFSETS_PER_BLOCK))
     return (
-        feed.running_max(blocks, "newest_so_far", F.col("event_time"))
+        feed.running_max(feed.cut_hot_groups(timed), "newest_so_far", F.col("event_time"))
         .groupBy("match_id")
         .agg(
             F.count("*").alias("events"),

@@ -14,8 +14,10 @@ from rucklens.functions.teams import TEAM_NAMES
 from rucklens.functions.zones import PITCH, Pitch
 from rucklens.operators import marts
 
-# How the ways of running outside code from within a query show up in an analysed plan.
-_RUNS_OUTSIDE_CODE = re.compile(r"\bScriptTransformation\b|\b(?:(?:try_)?reflect|java_method)\(")
+# The parts of an analysed plan that run outside code from within a query.
+_RUNS_OUTSIDE_CODE = re.compile(
+    r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection|TryReflect)"'
+)
 
 
 class StatementRefused(ValueError):
@@ -53,6 +55,7 @@ def read_only_query(spark: SparkSession, text: str) -> DataFrame:
         answer = spark.sql(statement)
     except ParseException as error:
         raise StatementRefused(f"only one read-only query is accepted: {error}") from error
-    if _RUNS_OUTSIDE_CODE.search(spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]):
+    # The plan as JSON, because EXPLAIN leaves out the ends of long column lists.
+    if _RUNS_OUTSIDE_CODE.search(answer._jdf.queryExecution().analyzed().toJSON()):
         raise StatementRefused("a query may not run scripts or call Java methods")
     return answer

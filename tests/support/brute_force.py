@@ -121,9 +121,14 @@ def opponent_adjusted_gain_line(answer: pa.Table, data_dir: str) -> None:
     assert [row[:3] for row in rows(answer)] == counts
 
     mean = won.sum() / max(len(won), 1)
-    design = np.hstack([np.identity(len(players))[player], np.identity(len(clubs))[club]])
-    normal = design.T @ design + 20 * np.identity(design.shape[1])
-    effects = np.linalg.solve(normal, design.T @ (won - mean))[: len(players)]
+    unknowns = (player, len(players) + club)
+    normal = 20 * np.identity(len(players) + len(clubs))
+    target = np.zeros(len(normal))
+    for one in unknowns:
+        np.add.at(target, one, won - mean)
+        for other in unknowns:
+            np.add.at(normal, (one, other), 1)
+    effects = np.linalg.solve(normal, target)[: len(players)]
     assert [row[3] for row in rows(answer)] == approx(100 * (mean + effects), rel=1e-4)
 
 

@@ -77,7 +77,7 @@ def test_the_marts_in_the_catalog_equal_the_operators(spark, awkward_dir, tmp_pa
 
 def test_analysts_can_use_any_form_of_query(shared):
     answer = shared.sql(
-        """WITH busy AS (SELECT match_id, 'DROP TABLE x; --' AS note FROM v_player_zone_activity)
+        """WITH busy AS (SELECT match_id, 'reflect(); --' AS note FROM v_player_zone_activity)
            SELECT match_id FROM busy LEFT JOIN matches USING (match_id) -- newest first
            ORDER BY match_id DESC;"""
     )
@@ -97,6 +97,7 @@ def test_analysts_can_use_any_form_of_query(shared):
         "BEGIN DROP VIEW players; END",
         "SET spark.sql.ansi.enabled = false",
         "SELECT (SELECT reflect('java.lang.Math', 'random'))",
+        f"SELECT {'1, ' * 40} IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'random') AS last",
         "SELECT TRANSFORM(player_id) USING 'cat' AS id FROM players",
     ],
 )
