@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.events import AWAY, HOME, by_known_side, turned_over
 from rucklens.functions.kpis import GAIN_LINE
-from rucklens.toolkit.ordered import OrderedGroups
+from rucklens.toolkit.ordered import BLOCK, OrderedGroups
+from rucklens.toolkit.scratch import materialize
 
 PLAY_ORDER = ("event_time", "event_id", "team_id", "outcome")
 SUMMARY_ORDER = (*PLAY_ORDER, "event_type", "gain_line")
@@ -37,43 +38,43 @@ def possession_phases(events: DataFrame, defensive_types: Collection[str] = ())
 def possession_summary(events: DataFrame, within: Sequence[str] = ("match_id",)) -> DataFrame:
     """One row per possession: who held the ball, for how long, and how it ended.
 
-    Each group of ``within`` is taken as a log of its own.
+    Each group of ``within`` is taken as a log of its own. A hot one is summarised block by block.
     """
     log = OrderedGroups(within, SUMMARY_ORDER)
     rows = log.cut_hot_groups(events.select(*log.keys, *log.order))
-    phased = _with_phase(rows, log, F.col("team_id"), turned_over())
-    return phased.groupBy(*within, "phase", "team_id").agg(
-        F.count("*").alias("events"),
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count_if(GAIN_LINE.is_success()).alias("gain_line_wins"),
-        _ended_by(turned_over()),
-    )
+    if BLOCK not in rows.columns:
+        return _summarise(rows, within)
+    blocks = rows.withColumnRenamed(BLOCK, "block")
+    whole = _summarise(blocks.where("block IS NULL"), within)
+    pieces = _summarise(blocks.where("block IS NOT NULL"), [*within, "block"])
+    return whole.unionByName(join_periods(materialize(pieces, "possessions"), "block", within))
 
 
-def join_periods(pieces: DataFrame, period: str) -> DataFrame:
-    """Join summaries made ``within`` match and ``period`` into those of whole matches.
+def join_periods(
+    pieces: DataFrame, period: str, within: Sequence[str] = ("match_id",)
+) -> DataFrame:
+    """Join summaries that were made separately for each ``period`` of a log.
 
     A possession that runs on from one period into the next becomes one row again. Only the
     periods are sorted for that, not the possessions in them.
     """
     lost, count = F.col("ended_by") == "turnover", F.col("possessions")
-    periods = pieces.groupBy("match_id", period).agg(
+    periods = pieces.groupBy(*within, period).agg(
         F.max("phase").alias("possessions"),
         F.min_by("team_id", "phase").alias("opened_by"),
         F.max_by(F.when(~lost, F.col("team_id")), "phase").alias("kept_by"),
     )
-    match = Window.partitionBy("match_id")
-    runs_on = F.lag("kept_by").over(match.orderBy(period)).eqNullSafe(F.col("opened_by"))
+    log = Window.partitionBy(*within)
+    runs_on = F.lag("kept_by").over(log.orderBy(period)).eqNullSafe(F.col("opened_by"))
     numbering = periods.withColumn("opened", count - runs_on.cast("int")).select(
-        "match_id",
+        *within,
         period,
-        (F.sum("opened").over(match.orderBy(period)) - count).alias("shift"),
-        F.sum("opened").over(match).alias("phase_total"),
+        (F.sum("opened").over(log.orderBy(period)) - count).alias("shift"),
+        F.sum("opened").over(log).alias("phase_total"),
     )
-    joined = pieces.join(numbering, ["match_id", period])
+    joined = pieces.join(numbering, [*within, period])
     phased = joined.withColumn("phase", F.col("phase") + F.col("shift"))
-    return phased.groupBy("match_id", "phase", "team_id").agg(
+    return phased.groupBy(*within, "phase", "team_id").agg(
         F.sum("events").alias("events"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -82,6 +83,18 @@ def join_periods(pieces: DataFrame, period: str) -> DataFrame:
     )
 
 
+def _summarise(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    log = OrderedGroups(within, SUMMARY_ORDER)
+    phased = _with_phase(rows, log, F.col("team_id"), turned_over())
+    return phased.groupBy(*within, "phase", "team_id").agg(
+        F.count("*").alias("events"),
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count_if(GAIN_LINE.is_success()).alias("gain_line_wins"),
+        _ended_by(turned_over()),
+    )
+
+
 def _side_with_ball(defensive_types: Collection[str]) -> Column:
     side = F.col("team_id")
     defending = F.col("event_type").isin(*defensive_types) & by_known_side()
