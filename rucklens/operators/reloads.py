@@ -68,12 +68,8 @@ def separate_runs(
         ]
     ).join(runs, ["match_id", "stretch"])
 
-    last, last_full = F.max("run_no"), F.max(F.when(F.col("size") >= min_events, F.col("run_no")))
-    per_match = runs.groupBy("match_id").agg(
-        last.alias("runs"), F.coalesce(last_full, last).alias("current_run")
-    )
     several = (
-        join_per_key(marked, reloaded.join(per_match, "match_id", "left"), ["match_id"])
+        marked.join(materialize(_run_counts(reloaded, runs, min_events), "run-counts"), "match_id")
         .join(placements, _VERSION, "left")
         .fillna({"placed_by": "default"})
     )
@@ -116,6 +112,14 @@ def _runs_of_stretches(timed: DataFrame, max_pause: timedelta, longest_run: time
     return chained.drop("size").join(runs, run).select("match_id", "stretch", "run_no", "size")
 
 
+def _run_counts(reloaded: DataFrame, runs: DataFrame, min_events: int) -> DataFrame:
+    last, last_full = F.max("run_no"), F.max(F.when(F.col("size") >= min_events, F.col("run_no")))
+    per_match = runs.groupBy("match_id").agg(
+        last.alias("runs"), F.coalesce(last_full, last).alias("current_run")
+    )
+    return reloaded.join(per_match, "match_id", "left")
+
+
 def _chain(
     pieces: DataFrame,
     period: timedelta,
