@@ -7,9 +7,11 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from rucklens.operators import scrapes, wire
+from rucklens import schemas
+from rucklens.operators import marts, scrapes, wire
 from rucklens.plans.catalog import QUERIES
 from rucklens.sources.inputs import Inputs
+from rucklens.sources.tables import BY_MATCH, KeyedTable
 from rucklens.sources.warehouse import Warehouse
 
 # The JVM does not compile a method with more bytes than this, and runs it several times slower.
@@ -101,6 +103,16 @@ def test_pages_are_parsed_without_a_shuffle(huge, awkward_dir):
     assert_compiles(samples)
 
 
+def test_a_partial_read_of_a_keyed_table_prunes_every_load(huge, awkward_dir, tmp_path):
+    counts = marts.appearance_counts(Inputs(huge, awkward_dir).events)
+    table = KeyedTable(huge, str(tmp_path), schemas.KPI_COUNTS, marts.APPEARANCE, [BY_MATCH])
+    for _ in range(3):
+        table.upsert(counts)
+    text = plan(table.read(near=counts.where("match_id = 1024")))
+    scans = re.findall(r"PartitionFilters: \[[^\]]*", text)
+    assert scans and all(re.search(r"match_range#\w+ = 1\)", filters) for filters in scans)
+
+
 def test_a_scan_of_chosen_matches_skips_other_folders(huge, awkward_dir, tmp_path):
     warehouse = Warehouse(huge, str(tmp_path))
     warehouse.load_events(Inputs(huge, awkward_dir).events)

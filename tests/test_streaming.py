@@ -116,14 +116,25 @@ def crash_after_writing(job: LiveJob, stream: DataFrame) -> None:
         job.drain(stream)
 
 
+def crash_between_writes(job: LiveJob, stream: DataFrame) -> None:
+    """Let the job store a batch in all of its tables but the last."""
+
+    def die(*_: object) -> None:
+        raise RuntimeError("planned crash")
+
+    job.tables[-1].append = die
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        job.drain(stream)
+
+
 def drill(case: Case, inputs: Inputs, folder: Path) -> None:
     everything = case.rows(inputs)
     turn = F.pmod(F.xxhash64(*everything.columns), F.lit(3))
     inbox = Inbox(inputs.spark, everything.schema)
-    for number in range(3):
+    for number, crash in enumerate([None, crash_after_writing, crash_between_writes]):
         inbox.deliver(everything.where(turn == number))
-        if number == 1:
-            crash_after_writing(case.job(inputs, str(folder)), inbox.stream())
+        if crash:
+            crash(case.job(inputs, str(folder)), inbox.stream())
         job = case.job(inputs, str(folder))
         job.drain(inbox.stream(), Pace(max_loads=1 if number == 1 else None))
         assert_same_rows(job.result(), case.batch(everything.where(turn <= number), inputs))
@@ -140,7 +151,7 @@ def drills(spark, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_live_equals_batch_with_shuffled_rows_a_crash_and_a_consolidation(drills, name):
+def test_live_equals_batch_with_shuffled_rows_crashes_and_a_consolidation(drills, name):
     drills[name].result()
 
 
