@@ -45,7 +45,15 @@ def difference(one: Column, other: Column) -> Column:
     Each bucket adds the distance of its quartiles, but 6 for opposite ones. A header value adds 1
     for its first step of difference and 12 for each further one. Unequal checksums add 1.
     """
+    return let(F.array(one, other), lambda both: _difference(both[0], both[1]))
 
+
+def likeness(one: Column, other: Column) -> Column:
+    """The :func:`difference` on a scale from 1, for equal digests, to 0; 0 if either is null."""
+    return 1.0 - difference(one, other) / MAX_DIFFERENCE
+
+
+def _difference(one: Column, other: Column) -> Column:
     def header_gap(place: int) -> Column:
         return F.abs(_number(one, F.lit(2 * place), 2) - _number(other, F.lit(2 * place), 2))
 
@@ -60,11 +68,6 @@ def difference(one: Column, other: Column) -> Column:
     return F.least(F.aggregate(parts, header, add_part), F.lit(MAX_DIFFERENCE))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The :func:`difference` on a scale from 1, for equal digests, to 0; 0 if either is null."""
-    return 1.0 - difference(one, other) / MAX_DIFFERENCE
-
-
 def _number(digest: Column, offset: Column, digits: int) -> Column:
     return F.conv(F.substring(digest, offset + 1, digits), 16, 10).cast("long")
 
