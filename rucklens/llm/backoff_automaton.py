@@ -106,8 +106,8 @@ class Automaton:
             if length == 1:
                 probability[entries] = (count + smoothing.added) / mass
             else:
-                lent = prior(seen[history])
-                probability[entries] = (count + lent * probability[shorter]) / (seen[history] + lent)
+                own, lent = seen[history], prior(seen[history])
+                probability[entries] = (count + lent * probability[shorter]) / (own + lent)
             is_state = (length < order) & ((stream[place] != END) | (length == 1))
             target[entries] = np.where(is_state, entries, target[shorter])
 
@@ -143,7 +143,8 @@ class Automaton:
         """Move ``states`` on by ``tokens``, failing until an arc fits; returns the weights met."""
         gathered, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            arcs = self.keys.get_indexer(_extend(self.keys.values[states[waiting]], tokens[waiting]))
+            histories = self.keys.values[states[waiting]]
+            arcs = self.keys.get_indexer(_extend(histories, tokens[waiting]))
             moved, failed = waiting[arcs > 0], waiting[arcs <= 0]
             gathered[moved] += self.weight[arcs[arcs > 0]]
             states[moved] = self.target[arcs[arcs > 0]]

@@ -37,7 +37,9 @@ def find_contamination(
     ``items`` has ``item_id`` and ``text``. A match is a struct of ``item_id`` and ``containment``,
     and they are sorted. Words are runs of letters and digits in lower case, so punctuation and
     layout hide nothing. A text too short for a shingle is one, and matches only the same words on
-    their own. Null texts and those without words match nothing. Repeated items count once.
+    their own. Null texts and those without words match nothing. Repeated items count once, repeated
+    documents agree, and ids may be null. Without items nothing matches; without documents there
+    are no rows. Other columns pass through unless an added one has their name.
 
     The index is broadcast if it has at most ``max_broadcast_rows`` of four numbers each, and is
     otherwise joined by a shuffle, with the same result.

@@ -171,8 +171,8 @@ class _PageReader:
 
     def _add(self, kind: int, hints: int, text: str = "", link_chars: int = 0) -> int:
         node, depth = len(self._nodes), len(self._open)
-        parent = self._open[-1][1] if depth else -1
-        self._nodes.append([self._page, parent, depth, kind, hints, len(text), link_chars, node + 1])
+        parent, end = self._open[-1][1] if depth else -1, node + 1
+        self._nodes.append([self._page, parent, depth, kind, hints, len(text), link_chars, end])
         self._texts.append(text)
         return node
 

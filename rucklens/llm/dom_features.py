@@ -37,6 +37,9 @@ def node_features(trees: Trees) -> np.ndarray:
     in_section = _within(trees, section)
     densest = _page_best(trees, direct * (1 + 3 * in_section), direct > 0)
     in_densest = _within(trees, densest)
+    # Teasers and comments are marked up as articles too.
+    leading = holds_headline | (_subtree_sums(trees, densest) > 0)
+    in_own_article = _within(trees, (trees.kind == KIND["article"]) & leading)
     passed = np.cumsum(headline)
     before_headline = passed < passed[trees.end[_roots(trees)] - 1]
 
@@ -49,8 +52,9 @@ def node_features(trees: Trees) -> np.ndarray:
         [
             furniture,
             unseen,
-            in_article & ~furniture,
-            off(in_article),
+            in_own_article & ~furniture,
+            off(in_own_article),
+            _within(trees, (trees.kind == KIND["article"]) & ~leading),
             _within(trees, named_content) & ~furniture,
             _within(trees, headers) & ~in_headline & ~holds_headline,
             in_headline | holds_headline,
@@ -106,7 +110,7 @@ def _page_best(trees: Trees, merit: np.ndarray, eligible: np.ndarray) -> np.ndar
 
 
 def _headline(trees: Trees, unlinked: np.ndarray, aside: np.ndarray) -> np.ndarray:
-    """The likeliest headline: the longest unlinked ``h1`` in the open, or else the first heading."""
+    """The longest unlinked ``h1`` in the open, or else the first heading."""
     is_title = trees.kind == KIND["title"]
     merit = is_title * (2 + np.minimum(unlinked, 30) / 30) - 4 * aside
     return _page_best(trees, merit, (unlinked > 0) & (is_title | _is(trees, "heading") & ~aside))
@@ -121,8 +125,10 @@ def _headline_section(trees: Trees, holds_headline: np.ndarray, body: np.ndarray
 def _containers(trees: Trees) -> np.ndarray:
     """For each node, the nearest one at or above it that groups paragraphs instead of being one."""
     nodes = np.arange(len(trees.kind))
+    blocks = _subtree_sums(trees, trees.kind == KIND["text"])
     lone_text = (trees.kind == KIND["section"]) & (trees.end - nodes <= 2)
-    is_part = _is(trees, "text", "title", "heading", "paragraph", "list", "item") | lone_text
+    plain_item = (trees.kind == KIND["item"]) & (blocks <= 1)
+    is_part = _is(trees, "text", "title", "heading", "paragraph", "list") | lone_text | plain_item
     container = np.where(is_part, trees.parent, nodes)
     while np.any(is_part[container]):
         container = container[container]

@@ -29,7 +29,11 @@ _EVERY_LOW_BIT = 0x55555555
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the :func:`fingerprint` of each ``text``. Nothing is shuffled."""
+    """Add the :func:`fingerprint` of each ``text``, all zeros for a null or empty one.
+
+    Nothing is shuffled. Repeated rows agree, and an empty table stays empty. Other columns pass
+    through, except one that is already called ``fingerprint``.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

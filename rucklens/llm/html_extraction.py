@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, model: TreeField, min_marginal: float =
     Character references are decoded, white space inside a block becomes one space, and the blocks
     are joined in page order by line breaks; ``<br>`` ends a block. Also adds ``n_blocks``, all of
     the page's, and ``n_blocks_kept``. Null or empty html gives an empty text. Every page is read
-    whole and on its own, however deep or broken, and nothing is shuffled.
+    whole and on its own, however deep or broken, and nothing is shuffled. So repeated rows agree
+    and an empty table stays empty. Other columns pass through unless an added one has their name.
     """
     extract = arrays.by_blocks(
         partial(_extract, model, min_marginal), "text string, n_blocks long, n_blocks_kept long"

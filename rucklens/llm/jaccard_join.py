@@ -74,18 +74,13 @@ class SimilarDocuments:
         A text is named by the least id of its copies.
         """
         ids = self.nodes.select("node", "first_id")
-        ends = F.col("first_id"), F.col("partner_id")
+        ends = F.array_sort(F.array("first_id", "partner_id"))
         return (
             self.links.select("node", F.inline(F.arrays_zip("partners", "similarities")))
             .join(ids, "node")
             .join(ids.toDF("partners", "partner_id"), "partners")
-            .select(
-                F.least(*ends).alias("doc_id"),
-                F.when(ends[0].isNotNull() & ends[1].isNotNull(), F.greatest(*ends)).alias(
-                    "other_id"
-                ),
-                F.col("similarities").alias("similarity"),
-            )
+            .select(ends[0], ends[1], "similarities")
+            .toDF("doc_id", "other_id", "similarity")
         )
 
 
@@ -98,7 +93,9 @@ def jaccard_join(
     """Link the documents that are as similar as ``forest`` asks, or more.
 
     Words are split at ASCII white space and lower-cased. A text too short for a shingle is similar
-    only to the same words. A null text, or one without words, is linked to nothing.
+    only to the same words. A null text, or one without words, is linked to nothing. Repeated rows
+    are copies, null ids come last, and between texts with one id their digest decides. Other
+    columns pass through unless an added one has their name. An empty table has no classes.
 
     A block has about ``block_texts`` texts and ``block_shingles`` shingles at most. These bound a
     task's memory and have no effect on the result.
@@ -188,7 +185,7 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per text with copies or links: ``class_id``, ``n_links`` and whether it ``leads`` the class."""
+    """Per linked or copied text: ``class_id``, ``n_links`` and whether it ``leads`` the class."""
     roots = connected_components(links.select("node", F.col("hub").alias("other")))
     reached = links.groupBy("node").agg(F.sum("linked_documents").alias("reached"))
     members = (

@@ -155,7 +155,9 @@ def identify_languages(
 
     A text is rejected if its score is below ``min_score``, or if even its best language fits worse
     than the calibrated limit; it keeps that language as ``lang_pred``. A null text, one without a
-    letter, and any text if no language was learned, is ``und``, scores 0 and is rejected.
+    letter, and any text if no language was learned, is ``und``, scores 0 and is rejected. A tie
+    goes to the first language by name. Repeated rows agree, and an empty table stays empty. Other
+    columns pass through unless an added one has their name.
     """
     if not identifier.languages:
         nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}

@@ -67,6 +67,10 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     Adds ``n_lines``, before the removal, and ``n_lines_removed``. The other lines keep their order
     and bytes. A later copy of a whole text becomes empty. A text with too few lines for a chunk
     stays as it is; so do null and empty ones, which have 0 lines.
+
+    Earlier means a lower ``doc_id``, with null last and ties settled by a hash of the text. Rows
+    equal in both are one document. An empty table stays empty. Other columns pass through unless
+    an added one has their name.
     """
     suspects = _suspects(docs, chunker)
     originals = _originals(docs, suspects)

@@ -59,6 +59,9 @@ def score_documents(
     * ``base_score``: the text's log10 probability under the model's single-token level;
     * ``score``: its log10 probability under the whole model.
 
+    Other columns pass through unless an added one has their name. Without training rows all scores
+    are 0, and an empty table stays empty.
+
     ``batch_bytes`` and ``shard_keys`` bound a task's memory and have no effect on the result.
     """
     added = StructType.fromDDL(_SCORES)

@@ -54,7 +54,9 @@ def assign_copies(
     probability of the fraction, drawn from a hash of ``seed``, id and text.
 
     Also adds the document's ``size`` in words, and its source's ``source_size`` and ``target``.
-    Null is a source like any other. A source without words or weight gets no copies.
+    Null is a source like any other. A source without words or weight gets no copies. A null text
+    has size 0, rows equal in id and text share a draw, and an empty table gives no rows. Other
+    columns pass through unless an added one has their name.
     """
     sizes = docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
     sources = weighting(checkpointed(sizes, "source-sizes"))
@@ -86,7 +88,7 @@ def emit_copies(planned: DataFrame) -> DataFrame:
 
 
 def _words_per_weight(sources: DataFrame, weight: Column, cap: Column, share: float) -> float:
-    """Raise the level until no further source reaches its cap; it rises with every one that does."""
+    """Raise the level until no further source reaches its cap. Each one that does raises it."""
     level = 0.0
     while True:
         full = cap <= weight * level

@@ -80,6 +80,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     A span has ``kind``, ``start`` and ``end`` in code points, and whether its format is ``strict``.
     Spans are sorted by start and may overlap, but a loose one inside another is left out. In
     ``redacted`` a span reads like ``[EMAIL]``. A null or empty text has none and stays as it is.
+    Each row is judged alone, so repeated rows agree and an empty table stays empty. Other columns
+    pass through unless an added one has their name.
     """
     proposed = spare_name(docs, "proposed")
     described = F.transform(
@@ -133,7 +135,7 @@ def _kind_name(span: Column) -> Column:
 
 
 def _cheapest_threshold(margins: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
-    """Of the cuts halfway between two margins, or just outside them all, the one that costs least."""
+    """The cheapest of the cuts halfway between two margins, or just outside them all."""
     if not labels.any():
         return _NEVER
     values, rank = np.unique(margins, return_inverse=True)

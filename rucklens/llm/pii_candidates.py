@@ -46,7 +46,8 @@ def _passes_luhn(digits: Column) -> Column:
 def _passes_mod_97(value: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         code = F.ascii(character)
-        as_digit, as_letter = remainder * 10 + code - ord("0"), remainder * 100 + code - ord("A") + 10
+        as_digit = remainder * 10 + code - ord("0")
+        as_letter = remainder * 100 + code - ord("A") + 10
         return F.when(code < ord("A"), as_digit).otherwise(as_letter) % 97
 
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
@@ -80,10 +81,7 @@ class Generator:
         if self.check:
             spans = F.filter(spans, lambda span: self.check(span["value"]))
         kind = F.lit(KINDS.index(self.kind))
-        # Looking for a few bytes is far cheaper than running the pattern.
-        possible = F.exists(F.lit(list(self.needs)), lambda part: text.contains(part))
-        spans = F.transform(spans, lambda span: span.withField("kind", kind))
-        return F.when(possible, spans).otherwise(F.array())
+        return F.transform(spans, lambda span: span.withField("kind", kind))
 
 
 # Possessive quantifiers and look-behinds change no match here. They keep the patterns from taking
@@ -149,7 +147,7 @@ def features(span: Column) -> Column:
     value, kind = span["value"], span["kind"]
 
     def described(digits: Column, before: Column) -> Column:
-        own_cue = [F.when(kind == KINDS.index(name), before.rlike(cue)) for name, cue in _CUES.items()]
+        own_cue = [F.when(kind == n, before.rlike(_CUES[name])) for n, name in enumerate(KINDS)]
         columns = {
             **{f"is_{name}": kind == number for number, name in enumerate(KINDS)},
             **{name: value.rlike(shape) for name, shape in _VALUE_SHAPES.items()},
@@ -172,5 +170,14 @@ def features(span: Column) -> Column:
 
 
 def proposals(text: Column, generators: tuple[Generator, ...]) -> Column:
-    """The spans of all ``generators`` in one array."""
-    return F.concat(*(generator.propose(text) for generator in generators))
+    """The spans of all ``generators`` in one array.
+
+    Looking for the few bytes that a pattern needs is far cheaper than running it.
+    """
+
+    def of_those_needing(parts: tuple[str, ...]) -> Column:
+        possible = F.exists(F.lit(list(parts)), lambda part: text.contains(part))
+        spans = F.concat(*(each.propose(text) for each in generators if each.needs == parts))
+        return F.when(possible, spans).otherwise(F.array())
+
+    return F.concat(*map(of_those_needing, dict.fromkeys(each.needs for each in generators)))

@@ -55,6 +55,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Adds ``n_sentences``, before the removal, and ``n_sentences_removed``. What is left on both
     sides of a cut is joined by a line break if one was cut out, and else by a space. A text
     without repeats stays as it is, also a null or empty one.
+
+    Earlier means a lower ``doc_id``, with null last and ties settled by a hash of the text. Rows
+    equal in both are one document. An empty table stays empty. Other columns pass through unless
+    an added one has their name.
     """
     hashes_of = arrays.by_blocks(partial(_span_hashes, rule), "array<long>")
     firsts = (

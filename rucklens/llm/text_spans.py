@@ -60,12 +60,12 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, end - start), "")
 
+        def piece(span: Column) -> Column:
+            return F.concat(between(span["reached"], span["start"]), replacement(span))
+
         opening = F.filter(with_reach(spans), lambda span: span["start"] >= span["reached"])
-        pieces = F.transform(
-            opening, lambda span: F.concat(between(span["reached"], span["start"]), replacement(span))
-        )
         rest = between(F.array_max(spans["end"]), F.size(characters))
-        return F.concat(F.array_join(pieces, ""), rest)
+        return F.concat(F.array_join(F.transform(opening, piece), ""), rest)
 
     return F.when(F.size(spans) > 0, let(F.split(text, ""), rebuilt)).otherwise(text)
 
