@@ -14,7 +14,7 @@ Only built-in Spark functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.llm.frames import checkpointed, document_key, let, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, document_key, growing, let, whole_text, with_findings
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
 
@@ -68,7 +68,8 @@ def find_contamination(
         matches = F.sort_array(F.filter(scores, lambda match: match["containment"] >= threshold))
         return F.struct(F.coalesce(matches, F.array()).alias("matches"))
 
-    judged = with_findings(docs, document_key(), checkpointed(candidates, "suspects"), verified)
+    suspects = growing(checkpointed(candidates, "suspects"))
+    judged = with_findings(docs, document_key(), suspects, verified)
     return judged.withColumn("contaminated", F.size("matches") > 0)
 
 

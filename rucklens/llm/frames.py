@@ -47,6 +47,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that is far smaller than the corpus, but grows with it.
+
+    It is never broadcast, however small it looks, and the texts on the other side are not sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def with_findings(
     docs: DataFrame, key: Column, findings: DataFrame, record: Callable[[Column], Column]
 ) -> DataFrame:

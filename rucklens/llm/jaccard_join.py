@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rucklens.llm import arrays
 from rucklens.llm.components import connected_components
-from rucklens.llm.frames import checkpointed, spare_name, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, growing, spare_name, whole_text, with_findings
 from rucklens.llm.lsh_forest import LABEL_DIGITS, Forest
 from rucklens.toolkit.joins import join_per_key
 
@@ -55,14 +55,12 @@ class SimilarDocuments:
                 F.zeroifnull(found["n_links"]).alias("n_links"),
             )
 
-        linked = self.classes.withColumnRenamed("digest", "key")
-        return with_findings(self.docs, _digest(), linked, record)
+        return self._with(record)
 
     def one_per_class(self) -> DataFrame:
         """The first row of each class, also where that row is repeated."""
         found, copy = spare_name(self.docs, "verdict"), spare_name(self.docs, "copy")
-        linked = self.classes.withColumnRenamed("digest", "key")
-        judged = with_findings(self.docs, _digest(), linked, lambda own: F.struct(own.alias(found)))
+        judged = self._with(lambda own: F.struct(own.alias(found)))
         verdict = F.col(found)
         first = verdict["leads"] & F.col("doc_id").eqNullSafe(verdict["class_id"])
         leaders = judged.where(first).withColumn(copy, _digest()).dropDuplicates([copy])
@@ -83,6 +81,10 @@ class SimilarDocuments:
             .toDF("doc_id", "other_id", "similarity")
         )
 
+    def _with(self, record: Callable[[Column], Column]) -> DataFrame:
+        classes = growing(self.classes.withColumnRenamed("digest", "key"))
+        return with_findings(self.docs, _digest(), classes, record)
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -179,9 +181,13 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidates with their text, taken from the first of its copies."""
     copy = F.struct(_digest().alias("digest"), F.col("doc_id").cast("long").alias("first_id"))
     firsts = wanted.select(F.struct("digest", "first_id").alias("copy"), "node").distinct()
-    texts = docs.select(copy.alias("copy"), whole_text().alias("text")).join(firsts, "copy")
-    members = wanted.join(texts.select("node", "text").dropDuplicates(["node"]), "node")
-    return members.select("tile", "node", "copies", "partners", "text")
+    texts = (
+        docs.select(copy.alias("copy"), whole_text().alias("text"))
+        .join(growing(firsts), "copy")
+        .select("node", "text")
+        .dropDuplicates(["node"])
+    )
+    return texts.join(growing(wanted), "node").select("tile", "node", "copies", "partners", "text")
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:

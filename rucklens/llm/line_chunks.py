@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rucklens.llm.arrays import by_blocks
-from rucklens.llm.frames import checkpointed, document_key, let, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, document_key, growing, let, whole_text, with_findings
 from rucklens.toolkit.joins import join_per_key
 
 _BASE, _MODULUS = 1_000_003, 2**61 - 1
@@ -77,7 +77,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     repeats = suspects.join(originals, "key", "left").select(
         "key", F.array_except("chunks", F.coalesce("originals", F.array())).alias("chunks")
     )
-    return with_findings(docs, document_key(), repeats, _without_chunks)
+    return with_findings(docs, document_key(), growing(repeats), _without_chunks)
 
 
 def _suspects(docs: DataFrame, chunker: Chunker) -> DataFrame:
@@ -116,7 +116,7 @@ def _originals(docs: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.struct(document_key().alias("document"), contents.alias("contents"))
 
     return (
-        with_findings(docs.select("doc_id", "text"), document_key(), suspects, cut_out)
+        with_findings(docs.select("doc_id", "text"), document_key(), growing(suspects), cut_out)
         .select("document", F.inline_outer("contents"))
         .where(F.col("chunk").isNotNull())
         .groupBy("content")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rucklens.llm import arrays
-from rucklens.llm.frames import checkpointed, document_key, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, document_key, growing, whole_text, with_findings
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
@@ -77,7 +77,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return with_findings(
         docs,
         document_key(),
-        checkpointed(firsts, "first-spans"),
+        growing(checkpointed(firsts, "first-spans")),
         lambda found: cleaned(whole_text(), found["spans"], F.col("text").isNull()),
     )
 
