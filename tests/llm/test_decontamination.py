@@ -23,10 +23,11 @@ def test_exactly_the_items_at_or_above_the_threshold_are_found(crowded, max_broa
     def matches(text):
         own = shingles(re.findall(r"\w+", text))
         shares = [len(own & shingles(item)) / len(shingles(item)) for item in items]
-        return [{"item_id": n, "containment": share} for n, share in enumerate(shares) if share >= 0.8]
+        return [{"item_id": n, "containment": s} for n, s in enumerate(shares) if s >= 0.8]
 
     listed = table(crowded, ITEM, enumerate(map(" ".join, items)))
-    found = find_contamination(corpus(crowded, texts), listed, max_broadcast_rows=max_broadcast_rows)
+    docs = corpus(crowded, texts)
+    found = find_contamination(docs, listed, max_broadcast_rows=max_broadcast_rows)
     expected = list(map(matches, texts))
     assert in_order(found, "matches") == expected
     assert 40 < sum(map(bool, expected)) < len(texts) - 20
@@ -35,7 +36,8 @@ def test_exactly_the_items_at_or_above_the_threshold_are_found(crowded, max_broa
 def test_case_and_decoration_hide_nothing_and_odd_items_do_no_harm(spark):
     question = "Quelle équipe a gagné la finale en 1999?"
     items = [(1, question), (1, question), (2, "the"), (3, None), (4, "?!"), (None, "a b c d e")]
-    texts = [" | ".join(f"so {question} ok".upper().split()), "the cat", "The!", "x a b c d e", "", None]
+    decorated = " | ".join(f"so {question} ok".upper().split())
+    texts = [decorated, "the cat", "The!", "x a b c d e", "", None]
     found = find_contamination(corpus(spark, texts), table(spark, ITEM, items))
     ids = found.withColumn("ids", found["matches.item_id"])
     assert in_order(ids, "ids", "contaminated") == [

@@ -31,7 +31,7 @@ def test_the_difference_follows_its_definition_and_is_bounded(spark):
     random = Random(1)
     digests = [bytes(random.choices(range(4), k=4)) + random.randbytes(64) for _ in range(30)]
     pairs = [*zip(digests, digests[1:]), (digests[0], digests[0]), (bytes(68), b"\xff" * 68)]
-    listed = table(spark, PAIR, [(n, one.hex(), other.hex()) for n, (one, other) in enumerate(pairs)])
+    listed = table(spark, PAIR, [(n, a.hex(), b.hex()) for n, (a, b) in enumerate(pairs)])
     found = in_order(listed.withColumn("gap", difference(F.col("one"), F.col("other"))), "gap")
     assert found == [plain_difference(*pair) for pair in pairs]
     assert found[-2:] == [0, MAX_DIFFERENCE]

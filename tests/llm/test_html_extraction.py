@@ -57,9 +57,11 @@ def test_marginals_equal_a_sum_over_all_labellings():
     random, size = np.random.default_rng(1), len(trees.kind)
     field = TreeField(random.normal(size=size), random.normal(size=(len(KIND), 2, 2)))
     labellings, child = np.array(list(product((0, 1), repeat=size))), trees.parent >= 0
-    pairs = field.couplings[trees.kind[child], labellings[:, trees.parent[child]], labellings[:, child]]
+    above, below = labellings[:, trees.parent[child]], labellings[:, child]
+    pairs = field.couplings[trees.kind[child], above, below]
     weights = np.exp(labellings @ field.weights + pairs.sum(axis=1))
-    assert field.marginals(trees, np.eye(size)) == pytest.approx(weights @ labellings / weights.sum())
+    expected = weights @ labellings / weights.sum()
+    assert field.marginals(trees, np.eye(size)) == pytest.approx(expected)
 
 
 def test_held_out_pages_give_exactly_their_article(spark, model):
@@ -80,4 +82,5 @@ def test_missing_deep_long_and_repeated_pages(spark, model):
 
 def test_a_model_without_labelled_pages_keeps_all_text(spark):
     unlabelled = table(spark, PAGE, [(0, "<nav>a</nav><p>b", None)])
-    assert in_order(extract_main_text(unlabelled, train_content_model(unlabelled)), "text") == ["a\nb"]
+    extracted = extract_main_text(unlabelled, train_content_model(unlabelled))
+    assert in_order(extracted, "text") == ["a\nb"]

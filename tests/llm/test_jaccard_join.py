@@ -87,4 +87,4 @@ def test_components_of_a_long_path_and_of_random_edges(spark):
     path = random.sample(range(40), 40)
     edges = [*zip(path, path[1:]), *(random.sample(range(100, 220), 2) for _ in range(70))]
     found = connected_components(table(spark, "node long, other long", edges))
-    assert rows(found) == sorted(least_reachable({n for edge in edges for n in edge}, edges).items())
+    assert rows(found) == sorted(least_reachable(set().union(*edges), edges).items())

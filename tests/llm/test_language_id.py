@@ -47,7 +47,8 @@ def test_the_probabilities_after_any_context_add_up_to_one(context):
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     random = Random(2)
     known = [prose(random, 30, alphabet) for alphabet in ALPHABETS.values()]
-    texts = [*known, "!! ".join(known[0].upper().split()), prose(random, 30, "abcdxyz"), "4 + 2", "", None]
+    shouted = "!! ".join(known[0].upper().split())
+    texts = [*known, shouted, prose(random, 30, "abcdxyz"), "4 + 2", "", None]
     judged = identify_languages(corpus(spark, texts), train_identifier(labelled(spark)))
     assert in_order(judged, "lang_pred", "rejected") == [
         *[("low", False), ("mid", False), ("greek", False), ("low", False), ("low", True)],

@@ -24,7 +24,7 @@ def test_the_result_is_that_of_one_pass_even_if_hashes_collide(crowded, hash_bit
     random = Random(1)
     blocks = [[*words(random, random.randint(1, 12)), "", "é"] for _ in range(12)]
     texts = [
-        "\n".join(line for block in random.choices(blocks, k=3) for line in words(random, 1) + block)
+        "\n".join(line for each in random.choices(blocks, k=3) for line in words(random, 1) + each)
         for _ in range(40)
     ]
     cleaned = remove_repeated_chunks(corpus(crowded, texts), Chunker(hash_bits=hash_bits))

@@ -50,7 +50,8 @@ def test_scores_follow_the_formula_however_work_is_divided(crowded, order, batch
     vocabulary = ["the", "The", "É", "é", *words(random, 25)]
     weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
     sizes = random.choices([0, 1, 2, 30, 300], k=40)
-    texts = [None, "never\x0bseen", *(" ".join(random.choices(vocabulary, weights, k=n)) for n in sizes)]
+    texts = [None, "never\x0bseen"]
+    texts += [" ".join(random.choices(vocabulary, weights, k=size)) for size in sizes]
     scored = score_documents(
         corpus(crowded, texts), F.col("doc_id") % 3 != 1, order, Smoothing(), batch_bytes, 700
     )

@@ -53,8 +53,9 @@ def classifier(spark):
 
 def test_strict_spans_are_those_of_the_plain_patterns(spark, classifier):
     random = Random(2)
-    pieces = ["a@b.example", "x_y", "@", "c.d", "192.0.2.1", "256.1.1.1", "0001.2", ".", " ", "-", "7"]
-    pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 555-0100", "+44", "😀", "é", "\n"]
+    pieces = ["a@b.example", "x_y", "@", "c.d", "192.0.2.1", "256.1.1.1", "0001.2"]
+    pieces += [".", " ", "-", "7", "😀", "é", "\n"]
+    pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 555-0100", "+44"]
     texts = ["".join(random.choices(pieces, k=25)) for _ in range(300)]
     found = in_order(find_personal_data(corpus(spark, texts), classifier), "spans")
     for text, spans in zip(texts, found):

@@ -17,7 +17,8 @@ from tests.support.compare import records
 def planted_dir(given_dir, tmp_path_factory):
     """The provided documents, and one that is made up for each stage to act on."""
     random, folder = Random(1), tmp_path_factory.mktemp("planted")
-    docs, items = (pq.read_table(f"{given_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    docs = pq.read_table(f"{given_dir}/documents.parquet")
+    items = pq.read_table(f"{given_dir}/benchmark.parquet")
     english = " ".join(row["text"] for row in docs.to_pylist() if row["lang"] == "en").split()
     block = "\n".join(" ".join(random.choices(english, k=12)) for _ in range(20))
     line, other = (" ".join(random.choices(english, k=300)) for _ in range(2))
