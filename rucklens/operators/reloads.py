@@ -1,89 +1,67 @@
 """Telling apart the runs of a match that was sent more than once.
 
-Nothing marks a run. But within one, ids count up from 1 as time passes, and the phase, the match
-clock and the ball move on in small steps. That separates runs even where they overlap in time.
-Identical rows cannot be told apart, and share a run.
-
-Events are chained into stretches ten minutes at a time, so that a busy match spreads over many
-tasks. Then the far fewer stretches are chained into runs.
+Nothing marks a run, so one opens only where the ids start again and go on counting. No pause, no
+time of day and no lone second version of an event opens one, and a run may be of any length.
+:mod:`rucklens.operators.stretches` follows the runs, even where they overlap in time. Identical
+rows cannot be told apart, and share a run.
 """
 
-from datetime import timedelta
-from functools import partial
-from math import inf
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
 
 from rucklens import schemas
-from rucklens.functions.clock import DAY, HOUR, MINUTE, floor_to
-from rucklens.operators import run_tracker
+from rucklens.operators.stretches import NEAR_IDS, SIGHTING, in_chains, in_stretches
 from rucklens.toolkit.combine import union_all
 from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.scratch import materialize
 
-# The tracker travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(run_tracker)
-
-_SIGHTING = run_tracker.Sighting._fields
 _VERSION = ["match_id", "event_id", "fingerprint"]
-_CHAIN = ["began", "opener"]
 
-# A longer gap in the ids ends a stretch; the chaining of stretches can still bridge it.
-_MAX_SKIP_IN_STRETCH = 3
 
-
-def separate_runs(
-    events: DataFrame,
-    max_pause: timedelta = 30 * MINUTE,
-    longest_run: timedelta = 4 * HOUR,
-    min_events: int = 20,
-) -> DataFrame:
+def separate_runs(events: DataFrame) -> DataFrame:
     """Add ``run_no``, counting a match's runs from 1 by their start, and the match's ``runs``.
 
-    ``current_run`` is the one to keep: the last with at least ``min_events``, if any has, so that
-    a few stray events do not displace a whole match. ``placed_by`` says how an event found
-    its run:
+    ``placed_by`` says how an event found its run:
 
     * ``only_run``: no id of the match has two versions, so it was sent once;
-    * ``sequence``: it continues that run, or opens it;
+    * ``sequence``: it opens that run, or continues it;
+    * ``time``: it continues none, and that run was the last to open before it;
     * ``vacancy``: it has no time, and that run lacks its id in its phase;
     * ``default``: nothing tells, so it is kept with the first run.
     """
     marked = events.withColumns(
         {"fingerprint": F.xxhash64(*schemas.EVENT.names), "second": F.unix_seconds("event_time")}
     )
-    numbered = marked.where("event_id >= 1").select("match_id", *_SIGHTING)
+    numbered = marked.where("event_id >= 1").select("match_id", *SIGHTING)
     reloaded = materialize(_reloaded_matches(numbered), "reloaded-matches")
-    sightings = numbered.join(reloaded, "match_id", "left_semi")
-    timed = materialize(_in_stretches(sightings.where("second != 0"), max_pause), "stretches")
-    runs = materialize(_runs_of_stretches(timed, max_pause, longest_run), "runs")
+    sightings = materialize(numbered.join(reloaded, "match_id", "left_semi").distinct(), "versions")
+    timed = materialize(in_stretches(sightings.where("second != 0")), "stretched-events")
+    stretches = materialize(_in_runs(in_chains(timed)), "runs")
     placements = union_all(
         [
-            timed.select(*_VERSION, "stretch", F.lit("sequence").alias("placed_by")),
-            _fill_vacancies(sightings.where("second = 0"), timed),
+            timed.join(stretches, ["match_id", "stretch"]).select(*_VERSION, "run_no", "placed_by"),
+            _fill_vacancies(sightings.where("second = 0"), stretches),
         ]
-    ).join(runs, ["match_id", "stretch"])
+    )
 
+    counts = stretches.groupBy("match_id").agg(F.max("run_no").alias("runs"))
     several = (
-        marked.join(materialize(_run_counts(reloaded, runs, min_events), "run-counts"), "match_id")
+        join_per_key(marked, reloaded.join(counts, "match_id", "left"), ["match_id"])
         .join(placements, _VERSION, "left")
         .fillna({"placed_by": "default"})
     )
     single = events.join(reloaded, "match_id", "left_anti")
     return (
         union_all([several, single])
-        .fillna({"run_no": 1, "runs": 1, "current_run": 1, "placed_by": "only_run"})
-        .select(*events.columns, "run_no", "runs", "current_run", "placed_by")
+        .fillna({"run_no": 1, "runs": 1, "placed_by": "only_run"})
+        .select(*events.columns, "run_no", "runs", "placed_by")
     )
 
 
 def latest_runs(events: DataFrame) -> DataFrame:
-    """The events of each match's current run, as if every reload had replaced the match."""
-    return separate_runs(events).where("run_no = current_run").select(*events.columns)
+    """The events of each match's last run, as if every reload had replaced the match."""
+    return separate_runs(events).where("run_no = runs").select(*events.columns)
 
 
 def _reloaded_matches(numbered: DataFrame) -> DataFrame:
@@ -92,77 +70,38 @@ def _reloaded_matches(numbered: DataFrame) -> DataFrame:
     return ids.where("differs").select("match_id").distinct()
 
 
-def _in_stretches(sightings: DataFrame, max_pause: timedelta) -> DataFrame:
-    chained = _chain(sightings.distinct(), 10 * MINUTE, 2 * MINUTE, max_pause, _MAX_SKIP_IN_STRETCH)
-    stretch = F.struct("period", "opener").alias("stretch")
-    return chained.select(*sightings.columns, "after_gap", stretch)
-
+def _in_runs(stretches: DataFrame) -> DataFrame:
+    """Number the chains that open a run, and give every other chain to the last one before it.
 
-def _runs_of_stretches(timed: DataFrame, max_pause: timedelta, longest_run: timedelta) -> DataFrame:
-    stretches = timed.groupBy("match_id", "stretch").agg(
-        F.count("*").alias("size"),
-        *(F.min_by(name, "event_id").alias(name) for name in _SIGHTING),
-        *(F.max_by(name, "event_id").alias(f"last_{name}") for name in _SIGHTING),
-    )
-    chained = materialize(_chain(stretches, DAY, longest_run, max_pause, inf, "last_"), "chains")
-    by_start = OrderedGroups(["match_id"], _CHAIN)
-    run = ["match_id", *_CHAIN]
-    sizes = chained.groupBy(*run).agg(F.sum("size").alias("size"))
-    runs = by_start.running_sums(by_start.cut_hot_groups(sizes), run_no=F.lit(1))
-    return chained.drop("size").join(runs, run).select("match_id", "stretch", "run_no", "size")
-
-
-def _run_counts(reloaded: DataFrame, runs: DataFrame, min_events: int) -> DataFrame:
-    last, last_full = F.max("run_no"), F.max(F.when(F.col("size") >= min_events, F.col("run_no")))
-    per_match = runs.groupBy("match_id").agg(
-        last.alias("runs"), F.coalesce(last_full, last).alias("current_run")
-    )
-    return reloaded.join(per_match, "match_id", "left")
-
-
-def _chain(
-    pieces: DataFrame,
-    period: timedelta,
-    lead_in: timedelta,
-    max_pause: timedelta,
-    max_skip: float,
-    tail_prefix: str = "",
-) -> DataFrame:
-    """Add each piece's chain: when it ``began``, and its first event's fingerprint as ``opener``.
-
-    Each ``period`` of a match is tracked on its own, after the ``lead_in`` before it, so that it
-    knows the chains that are under way when it starts.
+    A chain opens a run if it starts among the first ids, which allows for lost events, and has
+    more events than its first id.
     """
-    second, length = F.col("second"), int(period.total_seconds())
-    reaches = second + int(lead_in.total_seconds())
-    periods = F.sequence(floor_to(second, length), floor_to(reaches, length), F.lit(length))
-    in_order = (
-        pieces.withColumn("period", F.explode(periods))
-        .repartition("match_id", "period")
-        .sortWithinPartitions("match_id", "period", "second", "event_id", "fingerprint")
-    )
-    track = partial(
-        run_tracker.chain_pieces,
-        tail_prefix=tail_prefix,
-        max_pause=max_pause.total_seconds(),
-        max_skip=max_skip,
+    chain, first_id = ["match_id", "origin"], F.col("origin.event_id")
+    chains = stretches.groupBy(*chain).agg(F.sum("size").alias("size"))
+    stray = (first_id > NEAR_IDS) | (F.col("size") <= first_id)
+    by_start = OrderedGroups(["match_id"], ["second", "stray", "fingerprint"])
+    listed = chains.select(*chain, "origin.second", "origin.fingerprint", stray.alias("stray"))
+    opened = by_start.running_sums(by_start.cut_hot_groups(listed), opened=F.expr("int(NOT stray)"))
+    numbered = opened.select(
+        *chain,
+        F.greatest("opened", F.lit(1)).alias("run_no"),
+        F.when(F.col("stray"), "time").otherwise("sequence").alias("placed_by"),
     )
-    added = {"began": LongType(), "opener": LongType(), "after_gap": BooleanType()}
-    chained = in_order.mapInPandas(track, schemas.schema(in_order.schema, **added))
-    return chained.where(second >= F.col("period"))
+    return stretches.join(numbered, chain)
 
 
-def _fill_vacancies(untimed: DataFrame, timed: DataFrame) -> DataFrame:
-    """Give events without a time to a stretch that skips their id, in their phase or the next."""
+def _fill_vacancies(untimed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Give events without a time to a run that skips their id, in their phase or the next."""
+    phase = F.col("stretch.phase_number").cast("long") - F.col("phases_back")
     vacancies = (
-        timed.where("after_gap")
+        stretches.where("after_gap")
         .withColumn("phases_back", F.explode(F.array(F.lit(0), F.lit(1))))
         .groupBy(
             "match_id",
-            (F.col("event_id") - 1).alias("event_id"),
-            (F.col("phase_number").cast("long") - F.col("phases_back")).alias("phase_number"),
+            (F.col("stretch.event_id") - 1).alias("event_id"),
+            phase.alias("phase_number"),
         )
-        .agg(F.min(F.struct("phases_back", "stretch")).alias("best"))
+        .agg(F.min(F.struct("phases_back", "run_no")).alias("best"))
     )
-    filled = join_per_key(untimed.distinct(), vacancies, ["match_id", "event_id", "phase_number"])
-    return filled.select(*_VERSION, "best.stretch", F.lit("vacancy").alias("placed_by"))
+    filled = join_per_key(untimed, vacancies, ["match_id", "event_id", "phase_number"])
+    return filled.select(*_VERSION, "best.run_no", F.lit("vacancy").alias("placed_by"))

@@ -211,6 +211,7 @@ def latest_run_metrics(answer: pa.Table, data_dir: str) -> None:
     carries = {row[:7]: row[7] for row in whole}
     assert all(row[7] <= carries[row[:7]] for row in latest)
     assert not reloaded or sum(row[7] for row in latest) < sum(carries.values())
+    assert {row[0] for row in latest} == {row[0] for row in whole}
 
 
 def _same_side(one: dict, following: dict) -> bool:

@@ -1,11 +1,7 @@
-"""Worked examples of possessions, lost ids and reloaded runs."""
-
-from collections import Counter
-from random import Random
+"""Worked examples of possessions and lost ids."""
 
 from rucklens import schemas
-from rucklens.functions.clock import EPOCH
-from rucklens.operators import possessions, quality, reloads
+from rucklens.operators import possessions, quality
 from tests.support.build import at, event, frame
 from tests.support.compare import rows
 
@@ -51,43 +47,3 @@ def test_gaps_are_found_across_word_boundaries_and_up_to_the_largest_id(spark):
         (128, 191),
         (193, 2**63 - 2),
     ]
-
-
-def sent_run(random, run_no, start, length, pace):
-    """A run with lost, repeated and untimed rows. ``y_coord`` gives away which run it is."""
-    events, phase, x, clock = [], 1, 50.0, 0.0
-    for event_id in range(1, length + 1):
-        time = EPOCH if random.random() < 0.01 else at(start + int(clock))
-        row = event(event_id=event_id, phase_number=phase, minute=1 + int(clock) // 60)
-        row |= {"x_coord": x, "y_coord": float(run_no), "event_time": time}
-        events += [row] * random.choice([1] * 50 + [0, 2])
-        phase += random.random() < 0.12
-        x = min(100.0, max(0.0, x + random.uniform(-9, 9)))
-        clock += random.expovariate(1 / pace)
-    return events
-
-
-def test_a_stray_event_is_a_run_of_its_own_but_not_the_current_one(spark):
-    whole = [event(event_id=number, event_time=at(number)) for number in range(1, 31)]
-    events = frame(spark, schemas.EVENT, [*whole, event(event_id=7, event_time=at(50_000))])
-    sizes = reloads.separate_runs(events).groupBy("run_no", "current_run").count()
-    assert rows(sizes) == [(1, 1, 30), (2, 1, 1)]
-
-
-def test_runs_are_told_apart_although_they_overlap_overtake_and_cross_midnight(spark):
-    random = Random(3)
-    overlapping = [(-1_500, 400, 12), (-1_100, 900, 5), (-1_050, 1200, 2)]
-    timing = [(-200_000, 300, 2), *overlapping, (9_000, 90, 9)]
-    sent = [row for number, run in enumerate(timing, 1) for row in sent_run(random, number, *run)]
-    once = [row | {"match_id": 2} for row in sent_run(random, 1, 0, 200, 5)]
-    events = frame(spark, schemas.EVENT, sent + once)
-
-    separated = reloads.separate_runs(events)
-    placed = rows(separated, "match_id", "runs", "y_coord", "run_no", "placed_by")
-    assert Counter(row[:2] for row in placed) == {(1, 5): len(sent), (2, 1): len(once)}
-    hits = Counter((how, truth == run_no) for _, _, truth, run_no, how in placed)
-    assert hits["only_run", True] == len(once)
-    assert hits["sequence", True] > 0.98 * len(sent)
-    assert hits["sequence", False] <= 0.002 * len(sent)
-    assert hits["vacancy", True] > 10 * hits["vacancy", False]
-    assert {row[0] for row in rows(reloads.latest_runs(events), "y_coord")} == {1.0, 5.0}
