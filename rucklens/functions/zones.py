@@ -57,14 +57,14 @@ def field_zone(pitch: Pitch = PITCH) -> Column:
     return team_relative_zone(F.col("team_id"), F.col("x_coord"), pitch)
 
 
-def attack_length() -> Column:
+def attack_length(pitch: Pitch = PITCH) -> Column:
     """How far an event lies from the acting side's own goal, from 0 to 100."""
-    return _facing_attack("x_coord", PITCH_LENGTH)
+    return _facing_attack("x_coord", PITCH_LENGTH, pitch)
 
 
-def attack_width() -> Column:
+def attack_width(pitch: Pitch = PITCH) -> Column:
     """How far across an event lies, from 0 to 68, looking in the direction of attack."""
-    return _facing_attack("y_coord", PITCH_WIDTH)
+    return _facing_attack("y_coord", PITCH_WIDTH, pitch)
 
 
 def band(position: Column, extent: int, bands: int) -> Column:
@@ -73,6 +73,7 @@ def band(position: Column, extent: int, bands: int) -> Column:
     return F.greatest(F.lit(0), F.least(index, F.lit(bands - 1))).cast("int")
 
 
-def _facing_attack(coordinate: str, extent: int) -> Column:
+def _facing_attack(coordinate: str, extent: int, pitch: Pitch) -> Column:
     position = F.col(coordinate).cast("double")
-    return F.when(F.col("team_id") == AWAY, extent - position).otherwise(position)
+    turned = F.col("team_id") == pitch.attacks_downwards
+    return F.when(turned, extent - position).otherwise(position)

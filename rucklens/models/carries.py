@@ -18,20 +18,18 @@ from rucklens.toolkit.scratch import materialize
 PLACE_FACTORS = ("length_band", "width_band")
 FACTORS = (*PLACE_FACTORS, "player_id")
 
-_SAME_CARRY = ("event_id", "player_id", "minute", "x_coord", "y_coord", "crossed")
-
 # One Newton step is only trustworthy near its start, so a correction is kept within this.
 _MAX_CORRECTION = 3.0
 
 
-def carry_attempts(events: DataFrame) -> DataFrame:
+def carry_attempts(events: DataFrame, pitch: zones.Pitch = zones.PITCH) -> DataFrame:
     """The judged carries, with the model's factors and whether they ``crossed``."""
     return events.where(GAIN_LINE.is_attempt()).withColumns(
         {
             "crossed": GAIN_LINE.is_success(),
-            "field_zone": zones.field_zone(),
-            "length_band": zones.band(zones.attack_length(), zones.PITCH_LENGTH, 10),
-            "width_band": zones.band(zones.attack_width(), zones.PITCH_WIDTH, 8),
+            "field_zone": zones.field_zone(pitch),
+            "length_band": zones.band(zones.attack_length(pitch), zones.PITCH_LENGTH, 10),
+            "width_band": zones.band(zones.attack_width(pitch), zones.PITCH_WIDTH, 8),
         }
     )
 
@@ -44,13 +42,8 @@ class CarryModel:
 
     @classmethod
     def fit(cls, carries: DataFrame, factors: Sequence[str] = FACTORS) -> "CarryModel":
-        """Learn from :func:`carry_attempts`, which are read once.
-
-        Copies of a carry, even under another match or time, are no new evidence. Counting them
-        would make chance look like skill, so they are learned from once.
-        """
-        evidence = carries.select(*sorted({*_SAME_CARRY, "field_zone", *factors})).distinct()
-        return cls.fit_counts(_counted(evidence, factors), factors)
+        """Learn from all :func:`carry_attempts`, which are read once."""
+        return cls.fit_counts(_counted(carries, factors), factors)
 
     @classmethod
     def fit_counts(cls, cells: DataFrame, factors: Sequence[str]) -> "CarryModel":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rucklens.functions.events import by_known_side, turned_over
 from rucklens.functions.zones import OPP_22, PITCH_LENGTH, attack_length, band, field_zone
-from rucklens.models.propagation import DIRECT_LIMIT, solve
+from rucklens.models.propagation import propagate
 from rucklens.operators.possessions import PLAY_ORDER
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.scratch import materialize
@@ -39,7 +39,7 @@ def state_moves(events: DataFrame) -> DataFrame:
     return moves.groupBy("origin", state.alias("state")).agg(F.count("*").alias("moves"))
 
 
-def field_position_value(events: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def field_position_value(events: DataFrame) -> DataFrame:
     """Per event type and band, its ``events`` and the ``reach_chance`` of its possessions."""
     moves = materialize(state_moves(events), "state-moves")
     tallies = moves.selectExpr(
@@ -59,7 +59,7 @@ def field_position_value(events: DataFrame, direct_limit: int = DIRECT_LIMIT) ->
         .join(states, F.col("origin") == F.col("node"))
         .selectExpr("node", "state AS source", "moves / events AS weight")
     )
-    chances = solve(states, weights, tolerance=1e-10, direct_limit=direct_limit)
-    return states.join(chances, "node").select(
-        "node.*", "events", F.col("value").alias("reach_chance")
-    )
+    chances = states.join(propagate(states, weights, tolerance=1e-10), "node")
+    # Extrapolated values can miss 0 or 1 by a rounding error.
+    chance = F.greatest(F.lit(0.0), F.least("value", F.lit(1.0)))
+    return chances.select("node.*", "events", chance.alias("reach_chance"))

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.models import carries, field_value, opponents, propagation, styles
-from rucklens.sources.inputs import Inputs
-from tests.support import brute_force
 from tests.support.build import event, frame
 from tests.support.compare import rows
 
 
-def test_too_many_states_for_a_direct_solution_give_the_same_values(spark, awkward_dir):
-    values = field_value.field_position_value(Inputs(spark, awkward_dir).events, direct_limit=3)
-    brute_force.field_position_value(values.toArrow(), awkward_dir)
+def test_a_place_is_worth_the_chance_of_reaching_the_attacking_third_from_it(spark):
+    # Of four passes, two lead to a kick and one to another pass. One of the two kicks gets there.
+    plays = [["pass", "pass", "kick", None], ["pass", "kick"], ["pass"]]
+    log = [
+        event(match_id=game, event_id=n, event_type=kind or "ruck", x_coord=50.0 if kind else 90.0)
+        for game, play in enumerate(plays)
+        for n, kind in enumerate(play)
+    ]
+    values = field_value.field_position_value(frame(spark, schemas.EVENT, log))
+    assert dict(rows(values, "event_type", "reach_chance")) == pytest.approx(
+        {"kick": 1 / 2, "pass": 1 / 3}
+    )
 
 
 def test_an_unsettled_iteration_is_an_error_not_a_result(spark):
@@ -49,8 +56,23 @@ def test_held_out_carries_do_not_shape_the_model(spark):
     assert chances(spark, [[-1] * 50, [1, 1, 0]]) == pytest.approx([3 / 5])
 
 
-def test_a_match_that_was_sent_under_many_ids_is_learned_from_once(spark):
-    assert chances(spark, [[1, 1, 0]] * 40) == pytest.approx([3 / 5])
+def test_every_training_carry_counts_whatever_its_ids(spark):
+    under_the_same_ids, under_their_own = [[0], *[[1, 1, 0]] * 10], [[0], [1, 1, 0] * 10]
+    assert chances(spark, under_the_same_ids) == pytest.approx([21 / 32])
+    assert chances(spark, under_their_own) == pytest.approx([21 / 32])
+
+
+def test_a_player_is_measured_against_carries_from_the_same_places(spark):
+    # Of 1,000 carries each, 900 cross near the own goal and 100 near the other: both as expected.
+    log = [
+        event(event_type="carry", player_id=player_id, x_coord=x, gain_line=int(n < wins))
+        for player_id, x, wins in [(1, 10.0, 900), (2, 90.0, 100)]
+        for n in range(1_000)
+    ]
+    judged = carries.gain_line_over_expected(frame(spark, schemas.EVENT, log))
+    assert dict(rows(judged, "player_id", "expected_wins")) == pytest.approx(
+        {1: 1_000 * 901 / 1_002, 2: 1_000 * 101 / 1_002}
+    )
 
 
 @pytest.mark.parametrize("kinds", [["pass"], ["kick", "ruck"], ["kick", "ruck", "scrum", "carry"]])
