@@ -5,7 +5,9 @@ refuses everything else line by line, so one broken line never costs its neighbo
 shuffle and works alike on batches and streams.
 
 Nearly all lines are *plain*: every field in order, numbers bare, no escapes. One regular expression
-takes those apart in about half the time of the JSON parser, which handles all the others.
+takes those apart in about half the time of the JSON parser, which handles all the others. Spark's
+parser protects itself from hostile input, so a line is also refused if it has a number of over
+1,000 digits, a name of over 50,000 characters, or values nested about 1,000 deep.
 """
 
 from typing import NamedTuple
@@ -149,19 +151,21 @@ def _parsed_texts() -> Column:
     """The fields' texts according to the JSON parser; null unless the line is one object.
 
     On its own, ``from_json`` stops after the first value and ignores what follows. So the line is
-    parsed as the first element of an array, and must be followed there by a seal. The seal is the
-    line's hash, so a line cannot bring its own.
+    parsed as an element of an array, and must stand there alone between two seals. A seal is the
+    line's hash, so a line that closes the array and opens another cannot seal that one.
     """
     as_text = ", ".join(f"{name} string" for name in [*_FIELDS, "_seal"])
+    seal = """concat('{"_seal":', xxhash64(line), '}')"""
     envelope = f"""from_json(
-        concat('{{"objects":[', line, ',{{"_seal":', xxhash64(line), '}}]}}'),
+        concat('{{"objects":[', {seal}, ',', line, ',', {seal}, ']}}'),
         'objects array<struct<{as_text}>>, unparsed string',
         {_STRICT_JSON}
     )"""
     sealed = """it.unparsed IS NULL
-        AND get(it.objects, 0) IS NOT NULL
-        AND get(it.objects, 1)._seal = string(xxhash64(line))"""
-    texts = ", ".join(_if_well_spelled("it.objects[0]", field) for field in schemas.EVENT)
+        AND get(it.objects, 0)._seal = string(xxhash64(line))
+        AND get(it.objects, 1) IS NOT NULL
+        AND get(it.objects, 2)._seal = string(xxhash64(line))"""
+    texts = ", ".join(_if_well_spelled("it.objects[1]", field) for field in schemas.EVENT)
     return F.expr(f"transform(array({envelope}), it -> if({sealed}, array({texts}), NULL))[0]")
 
 

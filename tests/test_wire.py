@@ -22,6 +22,8 @@ VERDICTS = {
     '{"match_id": 4294967295, "gain_line": -128, "x_coord": 3.4e38, "half": null}': None,
     '{"event_time": "2024-02-29 23:59:59", "_seal": 1, "unparsed": "x"}': None,
     '{"match_id": 1': NO_OBJECT,
+    '{"match_id":1}],"objects":[{"match_id":7}': NO_OBJECT,
+    '{"match_id":1}],"objects":[{},{"match_id":7}': NO_OBJECT,
     '{"match_id": 1} and more': NO_OBJECT,
     '{"match_id": 1}{"match_id": 2}': NO_OBJECT,
     '{"match_id": 1},{"_seal": 0}]}': NO_OBJECT,
