@@ -10,7 +10,7 @@ from rucklens import schemas
 from rucklens.cli.options import command, one_of, option, pace_from, pace_options
 from rucklens.functions.clock import HOUR
 from rucklens.operators import health
-from rucklens.operators.alerts import STANDARD_RULES, AlertRule, rules_from_json
+from rucklens.operators.alerts import STANDARD_RULES, AlertRule, rules_from_json, with_texts
 from rucklens.operators.scrapes import parse_scrapes, server_samples
 from rucklens.operators.timeseries import latest_time
 from rucklens.sources.inputs import read_parquet
@@ -57,7 +57,7 @@ def panels(spark: SparkSession, args: Namespace) -> DataFrame:
 def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Evaluate the alert rules, store their history and show their current state."""
     store = MonitoringStore(spark, args.store)
-    return store.evaluate_alerts(_stored_samples(spark, args), args.rules)
+    return with_texts(store.evaluate_alerts(_stored_samples(spark, args), args.rules), args.rules)
 
 
 @command(
@@ -80,7 +80,7 @@ def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         job = LiveAlerts(spark, folder, args.rules)
     job.drain(_arriving_samples(spark, args), pace_from(args))
-    return job.result()
+    return with_texts(job.result(), args.rules) if args.job == "alerts" else job.result()
 
 
 def _arriving_samples(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -39,7 +39,8 @@ class AlertRule:
     """A condition on ``metric`` that is pending while it holds, and fires after ``hold``.
 
     The rule tests the metric's latest value or, with ``increase_over``, its growth in that time.
-    It watches the targets of ``job``, or of every job.
+    It watches the targets of ``job``, or of every job. ``summary`` and ``description`` tell a
+    reader what is wrong; ``{job}`` and ``{instance}`` in them stand for the target's.
     """
 
     name: str
@@ -50,6 +51,8 @@ class AlertRule:
     hold: timedelta = timedelta(0)
     job: str | None = None
     increase_over: timedelta | None = None
+    summary: str = ""
+    description: str = ""
 
     def __post_init__(self) -> None:
         if self.comparison not in _COMPARISONS:
@@ -79,6 +82,8 @@ TARGET_DOWN = AlertRule(
     threshold=0,
     hold=MINUTE,
     job=server_metrics.DATABASE_JOB,
+    summary="{instance} does not answer",
+    description="Every scrape of this database server has failed for a minute.",
 )
 HIGH_MEMORY = AlertRule(
     name="ClickHouseHighMemory",
@@ -87,6 +92,8 @@ HIGH_MEMORY = AlertRule(
     comparison=">",
     threshold=server_metrics.MEMORY_LIMIT,
     hold=5 * MINUTE,
+    summary="{instance} is short of memory",
+    description="Its memory use has stayed over the warning level for five minutes.",
 )
 FAILED_QUERIES = AlertRule(
     name="ClickHouseFailedQueries",
@@ -95,6 +102,8 @@ FAILED_QUERIES = AlertRule(
     comparison=">",
     threshold=0,
     increase_over=5 * MINUTE,
+    summary="Queries fail on {instance}",
+    description="At least one query ended in an error during the past five minutes.",
 )
 STANDARD_RULES = (TARGET_DOWN, HIGH_MEMORY, FAILED_QUERIES)
 
@@ -192,6 +201,19 @@ def alert_episodes(history: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def with_texts(alerts: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Add the ``summary`` and ``description`` of each row's rule, filled in for its target."""
+
+    def filled(field: str) -> Column:
+        written = (F.when(F.col("alert") == rule.name, getattr(rule, field)) for rule in rules)
+        text = F.coalesce(*written)
+        for label in ("job", "instance"):
+            text = F.replace(text, F.lit(f"{{{label}}}"), F.col(label))
+        return text
+
+    return alerts.withColumns({field: filled(field) for field in ("summary", "description")})
+
+
 def _once_per_rule(rows: DataFrame, tests: dict[AlertRule, Column]) -> DataFrame:
     """Each row once for every rule whose test it passes, with that rule's name and severity."""
     passed = [

@@ -62,8 +62,15 @@ def parse_scrapes(
 
 
 def server_samples(parsed: DataFrame) -> DataFrame:
-    """The parsed samples that describe a whole server, that is, have no further labels."""
-    return parsed.where("labels = ''").select(*schemas.SAMPLE.names)
+    """The parsed samples that describe a whole server: the scraped one, or one that it relays.
+
+    They have no label but ``job`` and ``instance``, and those name the target they are stored for.
+    """
+    labels = F.col("labels")
+    whole = labels.rlike(rf'(?d)\A(?:(?:job|instance)="{_LABEL_TEXT}",?+)*+\z')
+    for name in ("job", "instance"):
+        whole &= F.coalesce(_label(labels, name), name) == F.col(name)
+    return parsed.where(whole).select(*schemas.SAMPLE.names)
 
 
 def _label(labels: Column, name: str) -> Column:

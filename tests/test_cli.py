@@ -12,6 +12,7 @@ from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.replay import Inbox
+from tests.support.build import at, frame
 from tests.support.compare import assert_same_rows, rows, run_sql
 
 
@@ -74,7 +75,8 @@ def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_pat
     states = run("alerts", tmp_path, "--rules", rules)
     assert set(rows(states, "alert", "state")) == {("Seen", "firing")}
     live = run("watch", tmp_path, "alerts", "--pages", pages, "--rules", rules)
-    assert_same_rows(live, MonitoringStore(spark, str(tmp_path)).history.read())
+    history = MonitoringStore(spark, str(tmp_path)).history.read()
+    assert_same_rows(live.drop("summary", "description"), history)
     panels = run("panels", tmp_path, "--end", "2026-03-01 01:00")
     assert panels.columns == ["panel", *schemas.SAMPLE.names]
     assert rows(panels, "panel") == [("availability",)] * 4
@@ -82,6 +84,24 @@ def test_from_metric_pages_to_panels_and_alerts(spark, run, awkward_dir, tmp_pat
     assert_same_rows(status, run_sql(awkward_dir, definition("availability_status")))
 
 
+def test_a_relayed_sample_raises_an_alert_for_the_server_that_it_names(spark, run, tmp_path):
+    # A made-up page. Only the database job relays, and a further label describes no whole server.
+    body = 'load 1\nload{instance="b"} 9\nload{instance="c",disk="d"} 9'
+    scrapes = [
+        {"scrape_id": n, "job": job, "instance": "a", "scraped_at": at(0), "body": body}
+        for n, job in enumerate(["clickhouse", "prometheus"])
+    ]
+    rule = {"name": "Busy", "severity": "warning", "metric": "load", "comparison": ">"}
+    rule |= {"threshold": 5, "summary": "{instance} is busy", "description": "Look at {job}."}
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([rule]))
+    pages = arrived(frame(spark, schemas.SCRAPE, scrapes))
+    run("scrapes", tmp_path, pages)
+    for command in (["alerts", tmp_path], ["watch", tmp_path, "alerts", "--pages", pages]):
+        firing = run(*command, "--rules", rules).where("state = 'firing'")
+        assert rows(firing, "summary", "description") == [("b is busy", "Look at clickhouse.")]
+
+
 def test_every_query_is_in_the_help_and_in_the_documentation(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
