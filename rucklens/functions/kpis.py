@@ -93,9 +93,11 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient to 25 decimals, for sorting.
 
     Different fractions with denominators up to 3e12 get different keys, which doubles only
-    guarantee up to about 1e8.
+    guarantee up to about 1e8. The whole part is divided off first, so any numerator fits.
     """
-    return numerator.cast("decimal(13, 0)") / denominator.cast("decimal(24, 0)")
+    whole = F.call_function("div", numerator, denominator).cast("decimal(12, 0)")
+    rest = (numerator % denominator).cast("decimal(13, 0)") / denominator.cast("decimal(24, 0)")
+    return whole + rest.cast("decimal(26, 25)")
 
 
 def count_kpis(kpis: Sequence[Kpi] = KPIS) -> list[Column]:

@@ -48,9 +48,9 @@ def league_table(matches: DataFrame) -> DataFrame:
 
     A match that is listed several times counts once, by its listing with the latest date.
     """
-    result = F.struct("match_date", "home_score", "away_score", "home_team_id", "away_team_id")
-    results = matches.groupBy(*SEASON, "match_id").agg(F.max(result).alias("result"))
-    outings = results.select(*SEASON, "result.*").selectExpr(
+    result = ("match_date", "home_score", "away_score", "home_team_id", "away_team_id", *SEASON)
+    results = matches.groupBy("match_id").agg(F.max(F.struct(*result)).alias("result"))
+    outings = results.select("result.*").selectExpr(
         *SEASON,
         "stack(2, home_team_id, home_score, away_score, away_team_id, away_score, home_score)"
         " AS (club_id, scored, conceded)",

@@ -1,7 +1,8 @@
 WITH results AS (
-    SELECT DISTINCT ON (competition, season, match_id) *, home_score::INTEGER - away_score AS margin
+    SELECT DISTINCT ON (match_id) *, home_score::INTEGER - away_score AS margin
     FROM matches
-    ORDER BY match_date DESC, home_score DESC, away_score DESC, home_team_id DESC, away_team_id DESC
+    ORDER BY match_date DESC, home_score DESC, away_score DESC, home_team_id DESC, away_team_id DESC,
+             competition DESC, season DESC
 ), outings AS (
     SELECT competition, season, home_team_id AS club_id, margin FROM results
     UNION ALL

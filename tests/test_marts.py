@@ -55,6 +55,11 @@ def test_ratios_too_close_for_doubles_still_sort_apart(spark):
     assert counts.select(exact_ratio(F.col("won"), F.col("tried"))).distinct().count() == 2
 
 
+def test_a_ratio_takes_any_numerator(spark):
+    ratio = exact_ratio(F.lit(9 * 10**18 + 10**11), F.lit(4 * 10**11))
+    assert spark.range(1).select(ratio).first()[0] == 22_500_000.25
+
+
 def test_a_player_who_only_passes_has_a_row_but_is_not_active(inputs):
     metrics = marts.player_match_metrics(*inputs([event()]))
     assert rows(metrics, "carry_attempts", "tackle_completion_pct") == [(0, 0.0)]
