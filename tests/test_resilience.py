@@ -46,3 +46,9 @@ def test_a_cluster_without_a_shared_folder_is_an_error(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_session():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch_folder(session, "test").startswith("file:")
