@@ -104,7 +104,9 @@ def pace_options(parser: ArgumentParser) -> None:
         metavar="SECONDS",
         help="keep running with a batch this often; by default, stop once caught up",
     )
-    parser.add_argument("--max-loads", type=int, help="merge recent loads when there are more")
+    parser.add_argument(
+        "--max-loads", type=int, default=Pace.max_loads, help="merge recent loads if there are more"
+    )
     parser.add_argument("--max-partitions", type=int, help="limit the job's shuffle partitions")
 
 

@@ -87,10 +87,13 @@ def event_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table after the feed's backlog has been loaded on top of the event log."""
+    """The event table after the feed's backlog has been loaded on top of the event log.
+
+    The backlog goes in bounded batches, so a crash repeats only one of them.
+    """
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
     warehouse.load_events(inputs.events)
-    warehouse.load_messages(inputs.messages)
+    EventIngest(warehouse).drain(inputs.stream(MESSAGES))
     return warehouse.scan_events()
 
 

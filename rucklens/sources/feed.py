@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rucklens import schemas
+from rucklens.sources.batching import file_stream_options, messages_per_batch
 from rucklens.sources.inputs import read_parquet
 
 _OFFSET_BITS = 48
@@ -31,6 +32,8 @@ class KafkaFeed:
         reader = spark.readStream if streaming else spark.read
         # A topic with one partition, or one busy partition, is still decoded by all cores.
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        if streaming:
+            reader = reader.option("maxOffsetsPerTrigger", messages_per_batch(spark))
         return self.as_messages(reader.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
@@ -84,7 +87,8 @@ class TextFeed:
     def read(self, spark: SparkSession, *, streaming: bool = False) -> DataFrame:
         """The files' lines; as a stream, file by file as they appear."""
         reader = spark.readStream if streaming else spark.read
-        lines = reader.options(**self.options).text(self.path, lineSep="\n")
+        options = file_stream_options(spark, self.options) if streaming else self.options
+        lines = reader.options(**options).text(self.path, lineSep="\n")
         return lines.select(
             F.lit(None).cast("long").alias("message_offset"),
             F.col("_metadata.file_modification_time").alias("received_at"),

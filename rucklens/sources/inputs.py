@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rucklens import schemas
-from rucklens.toolkit.files import Folder
+from rucklens.sources.batching import file_stream_options
 from rucklens.toolkit.parallel import on_more_cores
 
 
@@ -38,6 +38,7 @@ def read_parquet(
 ) -> DataFrame:
     """Read ``path`` with a declared schema, whole or as a stream of arriving files."""
     reader = spark.readStream if streaming else spark.read
+    options = file_stream_options(spark, options) if streaming else options
     return reader.schema(schema).options(**options).parquet(path)
 
 
@@ -88,7 +89,3 @@ class Inputs:
         # A stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{table.file_name}}}"
         return read_parquet(self.spark, pattern, table.schema, streaming=True, **options)
-
-    def file_count(self, table: InputTable) -> int:
-        """About how many files ``table`` consists of; markers such as ``_SUCCESS`` count too."""
-        return Folder(self.spark, self.folder).files_in(table.file_name)

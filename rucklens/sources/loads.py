@@ -7,19 +7,29 @@ Every write is an ordinary Spark write into a new folder, which counts once Spar
     load=0000000007-0000000041-merge.<id>/      writes 7 to 41, consolidated
     load=0000000042-0000000042-<stream>.35/     write 42, a micro-batch
 
-Nothing is moved or deleted, which also suits object stores.
+Nothing is moved or deleted, which also suits object stores. Two merges that ran at once can share
+some writes but not all. Only the one that finished first is ever read.
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from rucklens.toolkit.files import Folder
 
+#: The label of a write that takes the place of all before it.
+REPLACEMENT = "replacement"
+
 _FOLDER_NAME = re.compile(r"load=(\d+)-(\d+)-([\w.-]+)", re.ASCII)
 
 
+class MissingLoads(RuntimeError):
+    """A table lacks a folder that it still needs, so reading it would leave out rows."""
+
+
 @dataclass(frozen=True)
 class Load:
     """A folder that stands for the writes ``first`` to ``last``."""
@@ -46,26 +56,91 @@ class Load:
         """Whether it stands for every write that ``other`` does."""
         return self.first <= other.first and other.last <= self.last
 
+    def rivals(self, other: "Load") -> bool:
+        """Whether they share writes while neither covers the other."""
+        share = self.first <= other.last and other.first <= self.last
+        return share and not self.covers(other) and not other.covers(self)
 
-class LoadFolders:
-    """The loads under ``path``, looked up anew at every call."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._root = Folder(spark, path)
+class _Listing:
+    """The loads that one look at the folder found."""
+
+    def __init__(self, root: Folder) -> None:
+        found = filter(None, map(_FOLDER_NAME.fullmatch, root.names()))
+        self.loads = [Load(int(name[1]), int(name[2]), name[3]) for name in found]
+        self._root = root
+        self._completed: set[Load] = set()
+
+    def is_complete(self, load: Load) -> bool:
+        if load not in self._completed and self._root.holds(f"{load.folder}/_SUCCESS"):
+            self._completed.add(load)
+        return load in self._completed
+
+    def is_beaten(self, load: Load) -> bool:
+        """Whether a complete load has a rival that counts, having finished before it."""
+        return any(
+            self._finish(rival) < self._finish(load) and not self.is_beaten(rival)
+            for rival in self.loads
+            if rival.rivals(load) and self.is_complete(rival)
+        )
 
     def current(self) -> list[Load]:
-        """The completed loads that no other stands for, newest first."""
         current: list[Load] = []
-        for load in sorted(self._all(), key=lambda load: (-load.last, load.first, load.label)):
-            if (not current or load.last < current[-1].first) and self._complete(load):
+        unexplained = max((load.last for load in self.loads), default=0)
+        for load in sorted(self.loads, key=lambda load: (-load.last, load.first, load.label)):
+            if load.last > unexplained:
+                continue
+            if load.last < unexplained:
+                break
+            if self.is_complete(load) and not self.is_beaten(load):
                 current.append(load)
+                unexplained = load.first - 1
+            elif load.first == load.last or load.label == REPLACEMENT:
+                # A write that failed, or is under way, has used up its number.
+                unexplained -= 1
+        if unexplained > 0:
+            raise MissingLoads(f"no folder of {self._root.uri()} holds write {unexplained}")
         return current
 
+    def _finish(self, load: Load) -> tuple[int, str]:
+        return self._root.written_at(f"{load.folder}/_SUCCESS"), load.name
+
+
+class LoadFolders:
+    """The loads under ``path``, looked up anew at every call outside :meth:`listed_once`."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._root = Folder(spark, path)
+        self._held: _Listing | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Let the table's writer work from one listing, which follows its own writes."""
+        self._held = _Listing(self._root)
+        try:
+            yield
+        finally:
+            self._held = None
+
+    def begin(self, load: Load) -> None:
+        """Take note of a load that is about to be written."""
+        if self._held:
+            self._held.loads.append(load)
+
+    def current(self) -> list[Load]:
+        """The loads that hold every completed write exactly once, newest first."""
+        return self._listing().current()
+
     def replaced(self) -> list[Load]:
-        """The loads that a current one stands for, and that new readers therefore never use."""
-        current = self.current()
-        others = (load for load in self._all() if load not in current)
-        return [load for load in others if any(kept.covers(load) for kept in current)]
+        """The loads that no new reader will ever need.
+
+        A merge with a rival is the evidence against that rival, and stays until both are covered.
+        """
+        listing = self._listing()
+        current = listing.current()
+        covered = {load for load in listing.loads if any(kept.covers(load) for kept in current)}
+        uncovered = set(listing.loads) - covered
+        return [load for load in covered - set(current) if not any(map(load.rivals, uncovered))]
 
     def recent(self) -> list[Load]:
         """The newest loads, up to one that is over twice as big as all newer ones together.
@@ -84,15 +159,12 @@ class LoadFolders:
 
     def has(self, label: str) -> bool:
         """Whether a load with this label was ever completed, even if replaced since."""
-        return any(load.label == label and self._complete(load) for load in self._all())
+        listing = self._listing()
+        return any(load.label == label and listing.is_complete(load) for load in listing.loads)
 
     def next_number(self) -> int:
         """A number that no write has had, completed or not."""
-        return 1 + max((load.last for load in self._all()), default=0)
-
-    def _all(self) -> list[Load]:
-        found = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
-        return [Load(int(name[1]), int(name[2]), name[3]) for name in found]
+        return 1 + max((load.last for load in self._listing().loads), default=0)
 
-    def _complete(self, load: Load) -> bool:
-        return self._root.holds(f"{load.folder}/_SUCCESS")
+    def _listing(self) -> _Listing:
+        return self._held or _Listing(self._root)

@@ -1,5 +1,6 @@
 """Entering a warehouse in Spark's catalog, where other sessions and tools find it by name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from rucklens import schemas
 from rucklens.functions.kpis import KPIS, Kpi
 from rucklens.functions.teams import UNNAMED_TEAM_PREFIX
 from rucklens.functions.zones import MIDFIELD, OPP_22, OWN_22, Pitch
+from rucklens.sources.loads import Load
 from rucklens.sources.tables import Table
 from rucklens.toolkit.files import Folder
 
@@ -18,26 +20,52 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
 
 
-def publish_table(table: Table, database: str, name: str) -> None:
-    """Let ``database.name`` show ``table`` as it is now.
+class PublishedTable:
+    """A table's entry in the catalog: a view that picks the current loads out of an external table.
 
-    ``name`` is a view that picks the current loads out of an external table over all of them.
     Replacing a view is one step, so its readers too never see half a change.
     """
-    spark = table.spark
-    view, files = (f"{_quoted(database)}.{_quoted(part)}" for part in (name, f"{name}_loads"))
-    columns = schemas.schema(table.file_schema, table.partition_schema)
-    loads = ", ".join(_literal(load.name) for load in table.loads.current()) or "NULL"
-    statements = (
-        f"""CREATE TABLE IF NOT EXISTS {files} ({columns.toDDL()}) USING parquet
+
+    def __init__(self, table: Table) -> None:
+        self._table = table
+        self._entered: set[Load] = set()
+
+    def update(self, database: str, name: str) -> None:
+        """Let ``database.name`` show the table as it is now. Only new loads are looked into."""
+        table, spark = self._table, self._table.spark
+        view, files = (f"{_quoted(database)}.{_quoted(part)}" for part in (name, f"{name}_loads"))
+        columns = schemas.schema(table.file_schema, table.partition_schema)
+        current = table.loads.current()
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {files} ({columns.toDDL()}) USING parquet
             PARTITIONED BY ({", ".join(table.partition_schema.names)})
-            LOCATION {_literal(Folder(spark, table.path).uri())}""",
-        f"ALTER TABLE {files} RECOVER PARTITIONS",
-        f"""CREATE OR REPLACE VIEW {view} AS
-            SELECT {", ".join(table.schema.names)} FROM {files} WHERE load IN ({loads})""",
-    )
-    for statement in statements:
-        spark.sql(statement)
+            LOCATION {_literal(Folder(spark, table.path).uri())}
+        """)
+        added = [each for load in set(current) - self._entered for each in self._partitions(load)]
+        if added:
+            spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
+        names = ", ".join(_literal(load.name) for load in current) or "NULL"
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {view} AS
+            SELECT {", ".join(table.schema.names)} FROM {files} WHERE load IN ({names})
+        """)
+        self._entered = set(current)
+
+    def _partitions(self, load: Load) -> list[str]:
+        """A ``PARTITION`` clause for each subfolder of ``load``; they are named column=number."""
+        paths: list[list[str]] = [[]]
+        for by in self._table.folders:
+            paths = [
+                [*path, name]
+                for path in paths
+                for name in self._names_in(load.folder, *path)
+                if re.fullmatch(rf"{by.column}=-?\d+", name)
+            ]
+        own = f"load={_literal(load.name)}"
+        return [f"PARTITION ({', '.join([own, *path])})" for path in paths]
+
+    def _names_in(self, *path: str) -> list[str]:
+        return Folder(self._table.spark, "/".join([self._table.path, *path])).names()
 
 
 def publish_marts(

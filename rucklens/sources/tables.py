@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from rucklens import schemas
 from rucklens.functions.clock import DAY, HOUR, floor_div, micros
-from rucklens.sources.loads import Load, LoadFolders
+from rucklens.sources.loads import REPLACEMENT, Load, LoadFolders
 from rucklens.toolkit.combine import literal_rows
 from rucklens.toolkit.ordered import spread_in_order
 
@@ -26,6 +26,10 @@ log = logging.getLogger(__name__)
 # A sorted load uses all cores if each gets the fewest rows, and more tasks beyond the most.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 10_000_000
 
+# Wanted subfolders are fetched as remainders of their numbers, which bounds the list. Only rows
+# that span more subfolders than this make a scan take in a few that it does not need.
+_FOLDER_CYCLE = 4096
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -57,7 +61,8 @@ BY_DAY = Partitioning("epoch_day", "ts", DAY)
 class Table:
     """Rows of a declared ``schema`` under ``path``.
 
-    Each load is divided into ``folders`` and, if there is an ``order``, sorted across its files.
+    Each load is divided into ``folders``. If there is an ``order``, each file is sorted by it, and
+    with ``across_files`` the whole load, for which its rows are sampled first.
     """
 
     def __init__(
@@ -67,12 +72,14 @@ class Table:
         schema: StructType,
         order: Sequence[str] = (),
         folders: Sequence[Partitioning] = (),
+        across_files: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.order = order
         self.folders = folders
+        self.across_files = across_files
         self.loads = LoadFolders(spark, path)
         self.file_schema = schema
         self._subfolders = [by.column for by in folders]
@@ -98,24 +105,25 @@ class Table:
         loads = self.loads.current()
         stored = self._contents(loads)
         if near is not None and loads:
-            wanted = near.agg(*(F.collect_set(by.folder_of()) for by in self.folders)).collect()[0]
-            for column, numbers in zip(self._subfolders, wanted):
-                stored = stored.where(f"{column} IN ({', '.join(map(str, numbers)) or 'NULL'})")
+            stored = stored.where(self._in_folders_of(near))
         if since is not None:
             (by,) = self.folders
             from_folder = F.col(by.column) >= by.folder_of(F.lit(since))
             stored = stored.where(from_folder & (F.col(by.source) >= since))
         return stored.select(*self.schema.names)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``. A load with a ``label`` is stored once, however often it is retried."""
+    def append(self, rows: DataFrame, label: str | None = None, size: int | None = None) -> None:
+        """Add ``rows``. A load with a ``label`` is stored once, however often it is retried.
+
+        Giving their number as ``size`` saves counting them.
+        """
         if label is None or not self.loads.has(label):
             number = self.loads.next_number()
-            self._write(rows, Load(number, number, label or "append"))
+            self._write(rows, Load(number, number, label or "append"), size)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, size: int | None = None) -> None:
         """Put ``rows`` in the place of everything stored."""
-        self._write(rows, Load(0, self.loads.next_number(), "replacement"))
+        self._write(rows, Load(0, self.loads.next_number(), REPLACEMENT), size)
 
     def truncate(self) -> None:
         """Empty the table."""
@@ -132,6 +140,14 @@ class Table:
         """The folders that new readers no longer use, for a retention policy to expire."""
         return sorted(f"{self.path}/{load.folder}" for load in self.loads.replaced())
 
+    def _in_folders_of(self, rows: DataFrame) -> str:
+        def described(number: Column) -> Column:
+            remainders = F.collect_set(F.pmod(number, F.lit(_FOLDER_CYCLE)))
+            return F.struct(F.min(number), F.max(number), remainders)
+
+        wanted = rows.agg(*(described(by.folder_of()) for by in self.folders)).collect()[0]
+        return " AND ".join(_among(name, *span) for name, span in zip(self._subfolders, wanted))
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = schemas.schema(self.file_schema, self.partition_schema)
         if not loads:
@@ -147,10 +163,11 @@ class Table:
         """What one load must hold to stand for ``loads``."""
         return self._scan(loads)
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        if not self.order:
+    def _distribute(self, rows: DataFrame, size: int | None) -> DataFrame:
+        if not (self.order and self.across_files):
             return self._gather_by_folder(rows)
-        size, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        size = rows.count() if size is None else size
+        cores = self.spark.sparkContext.defaultParallelism
         tasks = max(1, min(cores, size // _FEWEST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK)
         return spread_in_order(rows, [*self._subfolders, *self.order], tasks)
 
@@ -163,14 +180,15 @@ class Table:
             return rows
         return rows.hint("rebalance", *self._subfolders)
 
-    def _write(self, rows: DataFrame, load: Load) -> None:
+    def _write(self, rows: DataFrame, load: Load, size: int | None = None) -> None:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"{self.path} needs the columns {sorted(missing)}")
         filed = [by.folder_of().alias(by.column) for by in self.folders]
-        rows = self._distribute(rows.to(self.file_schema).select("*", *filed))
+        rows = self._distribute(rows.to(self.file_schema).select("*", *filed), size)
         if self.order:
             rows = rows.sortWithinPartitions(*self._subfolders, *self.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        self.loads.begin(load)
         writer.partitionBy(*self._subfolders).parquet(f"{self.path}/{load.folder}")
         log.info("Stored %s/%s", self.path, load.folder)
 
@@ -189,7 +207,7 @@ class KeyedTable(Table):
         key: Sequence[str],
         folders: Sequence[Partitioning] = (),
     ) -> None:
-        super().__init__(spark, path, schema, key, folders)
+        super().__init__(spark, path, schema, key, folders, across_files=False)
         self.key = key
         self.file_schema = schemas.schema(schema, withdrawn=BooleanType())
 
@@ -219,6 +237,39 @@ class KeyedTable(Table):
         newer = F.lead(number).over(versions.orderBy(number, F.asc_nulls_last("withdrawn")))
         return self._scan(loads).withColumn("_newer", newer).where("_newer IS NULL").drop("_newer")
 
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        # Sorting across files would count and sample the changes, and so compute them three times.
-        return self._gather_by_folder(rows)
+
+class SummedTable(Table):
+    """A table of counts with one row per ``key``: the sum over all loads.
+
+    A load holds what is to be added, at most one row per key, so writing it reads nothing.
+    Consolidation stores the sums.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        folders: Sequence[Partitioning] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, folders=folders)
+        self.key = key
+
+    def _contents(self, loads: Sequence[Load]) -> DataFrame:
+        return self._merged(loads) if len(loads) > 1 else self._scan(loads)
+
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        return self._scan(loads).groupBy(*self.key, *self._subfolders).agg(*sums)
+
+
+def _among(column: str, least: int, greatest: int, remainders: Sequence[int]) -> str:
+    """SQL for the subfolders from ``least`` to ``greatest`` that leave one of ``remainders``."""
+    if not remainders:
+        return "false"
+    numbers = ", ".join(str(least + (each - least) % _FOLDER_CYCLE) for each in remainders)
+    if greatest - least < _FOLDER_CYCLE:
+        return f"{column} IN ({numbers})"
+    in_first_cycle = f"{least} + pmod({column} - ({least}), {_FOLDER_CYCLE})"
+    return f"{column} BETWEEN {least} AND {greatest} AND {in_first_cycle} IN ({numbers})"

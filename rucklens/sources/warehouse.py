@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from rucklens.sources import analyst, metastore
 from rucklens.sources.tables import BY_MATCH, Table
 from rucklens.toolkit.combine import literal_rows, union_labelled
 from rucklens.toolkit.parallel import side_by_side
-from rucklens.toolkit.scratch import cached
+from rucklens.toolkit.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,7 @@ class Warehouse:
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.BROKEN_LINE)
         self._named = dict(players=self.players, matches=self.matches, match_events=self.events)
         self._has_views = False
+        self._published = {name: metastore.PublishedTable(t) for name, t in self._named.items()}
 
     def setup(self, players: DataFrame, matches: DataFrame) -> None:
         """Create what is missing, replace both dimensions and define the views. Keeps events."""
@@ -91,12 +93,7 @@ class Warehouse:
 
         With ``fresh`` they take the place of the events of all matches.
         """
-        enriched = wire.enrich_events(events, self.pitch)
-        if fresh:
-            self.events.replace(enriched)
-        else:
-            self.events.append(enriched, label)
-        self._announce("match_events")
+        self._store_events(events, fresh, label)
 
     def load_messages(
         self,
@@ -105,12 +102,15 @@ class Warehouse:
         fresh: bool = False,
         label: str | None = None,
         tolerance: int | None = None,
+        bounded: bool = False,
     ) -> wire.Tally:
         """Decode feed messages once, store their events and quarantine their broken lines.
 
-        ``tolerance``, if given, is the greatest number of broken messages to put up with.
+        ``tolerance``, if given, is the greatest number of broken messages to put up with. The
+        decoded lines of a ``bounded`` batch are cached; a backlog's go to the shared folder.
         """
-        with cached(wire.parse_messages(messages.select("message_offset", "value"))) as parsed:
+        lines = wire.parse_messages(messages.select("message_offset", "value"))
+        with cached(lines) if bounded else nullcontext(materialize(lines, "backlog")) as parsed:
             tally = wire.tally(parsed)
             if tolerance is not None and tally.broken_messages > tolerance:
                 raise TooManyBrokenMessages(
@@ -119,7 +119,7 @@ class Warehouse:
             side_by_side(
                 self.spark,
                 partial(self.quarantine.append, wire.broken_lines(parsed), label),
-                partial(self.load_events, wire.good_lines(parsed), fresh=fresh, label=label),
+                partial(self._store_events, wire.good_lines(parsed), fresh, label, tally.events),
             )
         log.info("Loaded into %s: %s", self.root, tally)
         return tally
@@ -129,9 +129,9 @@ class Warehouse:
         self.events.truncate()
         self._announce("match_events")
 
-    def consolidate_events(self) -> None:
+    def consolidate_events(self, *, recent_only: bool = False) -> None:
         """Rewrite the event table so that each match lies together, in time and id order."""
-        self.events.consolidate()
+        self.events.consolidate(recent_only=recent_only)
         self._announce("match_events")
 
     def scan_events(self, matches: DataFrame | Collection[int] | None = None) -> DataFrame:
@@ -186,10 +186,20 @@ class Warehouse:
         }
         return union_labelled("object_name", sizes)
 
+    def _store_events(
+        self, events: DataFrame, fresh: bool, label: str | None, size: int | None = None
+    ) -> None:
+        enriched = wire.enrich_events(events, self.pitch)
+        if fresh:
+            self.events.replace(enriched, size)
+        else:
+            self.events.append(enriched, label, size)
+        self._announce("match_events")
+
     def _announce(self, *changed: str) -> None:
         if self.database:
             metastore.create_database(self.spark, self.database, f"{self.root}/database")
             for name in changed:
-                metastore.publish_table(self._named[name], self.database, name)
+                self._published[name].update(self.database, name)
         if self._has_views:
             self.register_views()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rucklens.sources.monitoring import MonitoringStore
+from rucklens.sources.tables import Table
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.job import UNTIL_CAUGHT_UP, LiveJob, Pace
 from rucklens.toolkit.parallel import on_more_cores
@@ -30,7 +31,14 @@ class EventIngest(LiveJob):
         return self.start(stream, pace)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.warehouse.load_messages(on_more_cores(batch), label=label, tolerance=self.tolerance)
+        spread = on_more_cores(batch)
+        self.warehouse.load_messages(spread, label=label, tolerance=self.tolerance, bounded=True)
+
+    def merge_recent(self, table: Table) -> None:
+        if table is self.warehouse.events:
+            self.warehouse.consolidate_events(recent_only=True)
+        else:
+            super().merge_recent(table)
 
     def result(self) -> DataFrame:
         return self.warehouse.events.read()

@@ -4,7 +4,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -25,7 +25,7 @@ class Pace:
     every: timedelta | None = None
 
     #: Between two batches, merge the small recent loads of a table that has more than this.
-    max_loads: int | None = None
+    max_loads: int = 8
 
     #: Use at most this many shuffle partitions. Each one of a stateful job costs a state store in
     #: every batch, and their number is fixed when the job first starts.
@@ -62,7 +62,7 @@ class LiveJob(ABC):
         stream_id: Future[str] = Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self._take_in(batch, f"{stream_id.result()}.{batch_id}", pace)
+            self.take_in(batch, f"{stream_id.result()}.{batch_id}", pace)
 
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if pace.every is None:
@@ -78,14 +78,22 @@ class LiveJob(ABC):
         """:meth:`start`, and wait until the job stops."""
         self.start(stream, pace).awaitTermination()
 
-    def _take_in(self, batch: DataFrame, label: str, pace: Pace) -> None:
-        if self.output_mode == "update" and self.tables[0].loads.has(label):
-            # Already stored before a crash, but Spark's state only advances if it is computed.
-            batch.write.format("noop").mode("append").save()
-        self.write(batch, label)
-        for table in self.tables:
-            if pace.max_loads is not None and len(table.loads.current()) > pace.max_loads:
-                table.consolidate(recent_only=True)
+    def merge_recent(self, table: Table) -> None:
+        """Merge the small recent loads of one of the job's tables."""
+        table.consolidate(recent_only=True)
+
+    def take_in(self, batch: DataFrame, label: str, pace: Pace = UNTIL_CAUGHT_UP) -> None:
+        """Store a micro-batch and keep the loads few. Each table's folder is listed once."""
+        with ExitStack() as listings:
+            for table in self.tables:
+                listings.enter_context(table.loads.listed_once())
+            if self.output_mode == "update" and self.tables[0].loads.has(label):
+                # Already stored before a crash, but Spark's state only advances if it is computed.
+                batch.write.format("noop").mode("append").save()
+            self.write(batch, label)
+            for table in self.tables:
+                if len(table.loads.current()) > pace.max_loads:
+                    self.merge_recent(table)
 
 
 @contextmanager

@@ -7,74 +7,63 @@ changed are written.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rucklens import schemas
 from rucklens.functions.kpis import kpi_columns, pool_kpis
 from rucklens.functions.teams import TEAM_NAMES
+from rucklens.functions.zones import PITCH, Pitch
 from rucklens.operators import marts, reports
-from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
+from rucklens.sources.tables import BY_MATCH, KeyedTable, SummedTable
 from rucklens.streaming.job import LiveJob
 from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import cached
 
 
 class LivePlayerMetrics(LiveJob):
-    """The player mart over a stream of events; Spark's state holds the running counts.
+    """The player mart over a stream of events. A table of counts is its only state.
 
-    The roster is joined when the result is read, so a job made with a new roster applies it to
-    past events as well.
+    A micro-batch adds its own counts and reads nothing. The roster is joined when the result is
+    read, so a job made with a new roster applies it to past events as well.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
     ) -> None:
         self.players = players
         self.team_names = team_names
-        self.counts = KeyedTable(
-            players.sparkSession,
-            f"{folder}/counts",
-            schemas.KPI_COUNTS,
-            marts.APPEARANCE,
-            [BY_MATCH],
-        )
+        spark, key = players.sparkSession, marts.APPEARANCE
+        self.counts = SummedTable(spark, f"{folder}/counts", schemas.KPI_COUNTS, key, [BY_MATCH])
         super().__init__(folder, [self.counts])
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return marts.appearance_counts(stream)
-
     def write(self, batch: DataFrame, label: str) -> None:
-        self.counts.upsert(batch, label)
+        self.counts.append(marts.appearance_counts(batch), label)
 
     def result(self) -> DataFrame:
         return marts.metrics_from_counts(self.counts.read(), self.players, self.team_names)
 
 
 class LiveZoneActivity(LiveJob):
-    """The zone mart over a stream of events.
-
-    This mart has a row for about every second event, far too many to hold as stream state. So
-    each micro-batch appends its own counts, and they are added up when the result is read.
-    """
+    """The zone mart over a stream of events, kept like :class:`LivePlayerMetrics`."""
 
     def __init__(
-        self, players: DataFrame, folder: str, team_names: Mapping[int, str] = TEAM_NAMES
+        self,
+        players: DataFrame,
+        folder: str,
+        team_names: Mapping[int, str] = TEAM_NAMES,
+        pitch: Pitch = PITCH,
     ) -> None:
         self.players = players
         self.team_names = team_names
-        spark = players.sparkSession
-        self.counts = Table(spark, f"{folder}/counts", schemas.ZONE_COUNTS, folders=[BY_MATCH])
+        self.pitch = pitch
+        spark, key = players.sparkSession, [*marts.APPEARANCE, "field_zone", "event_type"]
+        self.counts = SummedTable(spark, f"{folder}/counts", schemas.ZONE_COUNTS, key, [BY_MATCH])
         super().__init__(folder, [self.counts])
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.counts.append(marts.zone_counts(batch), label)
+        self.counts.append(marts.zone_counts(batch, self.pitch), label)
 
     def result(self) -> DataFrame:
-        cells = self.counts.read().groupBy(*marts.APPEARANCE, "field_zone", "event_type")
-        totals = cells.agg(F.sum("events_count").alias("events_count"))
-        return marts.activity_from_counts(totals, self.players, self.team_names)
+        return marts.activity_from_counts(self.counts.read(), self.players, self.team_names)
 
 
 class MartMerge(LiveJob):

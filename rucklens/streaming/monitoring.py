@@ -2,15 +2,14 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rucklens import schemas
-from rucklens.functions.clock import instant, micros
+from rucklens.functions.clock import instant
 from rucklens.functions.server_metrics import DISK_COUNTERS, ERROR_COUNTERS, QUERY_COUNTERS
 from rucklens.operators import alerts, health, timeseries
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule
@@ -18,8 +17,8 @@ from rucklens.operators.health import TARGET
 from rucklens.operators.timeseries import Grid
 from rucklens.sources.tables import BY_DAY, BY_HOUR, KeyedTable, Table
 from rucklens.streaming.job import LiveJob
+from rucklens.streaming.revision import Revision
 from rucklens.toolkit.combine import literal_rows, union_all
-from rucklens.toolkit.joins import join_per_key
 
 
 class LiveAvailability(LiveJob):
@@ -41,35 +40,11 @@ class LiveAvailability(LiveJob):
         return self.status.read()
 
 
-@dataclass(frozen=True)
-class Revision:
-    """The steps that one micro-batch makes necessary to compute, up to ``now``.
-
-    For most targets they start after ``settled``, the clock before the batch. For a target with
-    late samples they start at the earliest of those. None starts before ``earliest``.
-    """
-
-    first_arrivals: DataFrame
-    earliest: datetime
-    settled: datetime
-    now: datetime
-
-    def recent(self, table: Table, before: timedelta) -> DataFrame:
-        """The rows of ``table`` from ``before`` their target's ``revise_from`` onwards."""
-        rows = table.read(since=self.earliest - before)
-        revise_from = F.least("first_arrival", F.lit(self.settled))
-        return (
-            join_per_key(rows, self.first_arrivals, TARGET, "left")
-            .select(*rows.columns, revise_from.alias("revise_from"))
-            .where(F.unix_micros("ts") >= F.unix_micros("revise_from") - micros(before))
-        )
-
-
 class RevisingJob(LiveJob):
     """A job that computes steps as soon as the stream's clock passes them, and corrects them later.
 
     The clock is the greatest sample time seen. Samples are kept in hourly folders, and a
-    micro-batch reads back only as far as its own samples ``reach``.
+    micro-batch reads back only those within ``reach`` of the steps that it has to compute.
     """
 
     def __init__(
@@ -79,7 +54,7 @@ class RevisingJob(LiveJob):
         self.reach = reach
         self.samples = Table(spark, f"{folder}/samples", schemas.SAMPLE, folders=[BY_HOUR])
         self.clock = Table(spark, f"{folder}/clock", schemas.schema(settled=TimestampType()))
-        super().__init__(folder, [self.samples, self.output])
+        super().__init__(folder, [self.clock, self.samples, self.output])
 
     @abstractmethod
     def relevant(self, samples: DataFrame) -> DataFrame:
@@ -87,25 +62,22 @@ class RevisingJob(LiveJob):
 
     @abstractmethod
     def revise(self, samples: DataFrame, revision: Revision, label: str) -> None:
-        """Write the revision's steps from ``samples``, which carry their ``revise_from``."""
+        """Write the revision's steps from the ``samples`` that they depend on."""
 
     def write(self, batch: DataFrame, label: str) -> None:
-        times = union_all([batch.select("ts"), self.clock.read()])
-        bounds = (F.min("ts"), F.max("ts"), F.max("settled"))
-        first, last, settled = times.agg(*map(F.unix_micros, bounds)).collect()[0]
-        if first is None:
+        arrived = timeseries.finite_samples(self.relevant(batch))
+        times = [batch.select("ts"), arrived.selectExpr("ts AS counted"), self.clock.read()]
+        bounds = (F.min("counted"), F.max("ts"), F.max("settled"))
+        first, last, settled = union_all(times).agg(*map(F.unix_micros, bounds)).collect()[0]
+        if last is None:
             return
+        now = last if settled is None else max(last, settled)
+        first = now if first is None else first
         settled = first if settled is None else settled
-        arrived = timeseries.finite_samples(self.relevant(batch))
-        revision = Revision(
-            first_arrivals=arrived.groupBy(*TARGET).agg(F.min("ts").alias("first_arrival")),
-            earliest=instant(min(first, settled)),
-            settled=instant(settled),
-            now=instant(max(last, settled)),
-        )
+        revision = Revision(arrived, self.reach, *map(instant, (min(first, settled), settled, now)))
         # The clock moves last, so a batch that is repeated after a crash makes the same revision.
         self.samples.append(arrived, label)
-        self.revise(revision.recent(self.samples, self.reach), revision, label)
+        self.revise(revision.samples_in_reach(self.samples), revision, label)
         self.clock.replace(literal_rows(batch.sparkSession, self.clock.schema, [[revision.now]]))
 
     def result(self) -> DataFrame:
@@ -125,7 +97,7 @@ class LiveCounters(RevisingJob):
 
     def revise(self, samples: DataFrame, revision: Revision, label: str) -> None:
         measures = health.counter_measures(samples, Grid(revision.now, start=revision.earliest))
-        self.output.upsert(measures.where("ts >= revise_from"), label)
+        self.output.upsert(revision.marked(measures).where("due"), label)
 
 
 class LiveAlerts(RevisingJob):
@@ -148,9 +120,11 @@ class LiveAlerts(RevisingJob):
 
     def revise(self, samples: DataFrame, revision: Revision, label: str) -> None:
         grid = Grid(revision.now, alerts.EVALUATION_INTERVAL, revision.earliest)
-        revised = F.col("ts") >= F.col("revise_from")
-        recorded = revision.recent(self.output, grid.step)
-        evaluations = alerts.true_evaluations(samples, self.rules, grid).where(revised)
-        carried = recorded.where(~revised)
-        runs = alerts.track_runs(union_all([carried, evaluations]), self.rules, grid)
-        self.output.upsert(runs, label, withdraw=recorded.where(revised))
+        due = revision.marked(alerts.true_evaluations(samples, self.rules, grid)).where("due")
+        recorded = revision.marked(revision.since_first_due(self.output, grid.step))
+        standing = recorded.where("NOT due")
+        # Evaluations after a revised one stand, but their run may now have another start.
+        carried = standing.withColumn("active_since", F.expr("if(leads_in, active_since, NULL)"))
+        runs = alerts.track_runs(union_all([carried, due]), self.rules, grid)
+        changed = runs.join(standing, [*self.output.key, "active_since"], "left_anti")
+        self.output.upsert(changed, label, withdraw=recorded.where("due"))

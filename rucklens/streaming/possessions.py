@@ -1,6 +1,7 @@
 """Possessions followed live, and revised when a late event falls between earlier ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rucklens import schemas
@@ -12,6 +13,7 @@ from rucklens.toolkit.joins import join_per_key
 from rucklens.toolkit.scratch import cached
 
 _MATCH_HOUR = ["match_id", "hour"]
+_PUSHED_RANGES = 32
 
 
 class LivePossessions(LiveJob):
@@ -29,7 +31,9 @@ class LivePossessions(LiveJob):
             spark,
             f"{folder}/events",
             schemas.schema(played, hour=TimestampType()),
+            order=_MATCH_HOUR,
             folders=[BY_MATCH, Partitioning("period", "hour", 30 * DAY)],
+            across_files=False,
         )
         self.pieces = KeyedTable(
             spark,
@@ -47,8 +51,23 @@ class LivePossessions(LiveJob):
     def write(self, batch: DataFrame, label: str) -> None:
         self.log.append(batch, label)
         with cached(batch.select(*_MATCH_HOUR).distinct()) as touched:
-            events = join_per_key(self.log.read(near=touched), touched, _MATCH_HOUR, "left_semi")
+            events = join_per_key(self.logged_near(touched), touched, _MATCH_HOUR, "left_semi")
             self.pieces.upsert(possessions.possession_summary(events, _MATCH_HOUR), label)
 
+    def logged_near(self, touched: DataFrame) -> DataFrame:
+        """The logged events of the ``touched`` matches and hours, and few others.
+
+        They are described by a bounded number of ranges that reach the Parquet reader, which skips
+        the rest of the sorted files.
+        """
+        edges = [end(of) for of in ("match_id", F.unix_micros("hour")) for end in (F.min, F.max)]
+        group = F.pmod("match_id", F.lit(_PUSHED_RANGES))
+        ranges = [
+            f"match_id BETWEEN {low} AND {high}"
+            f" AND hour BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+            for _, low, high, start, end in touched.groupBy(group).agg(*edges).collect()
+        ]
+        return self.log.read(near=touched).where(" OR ".join(ranges) or "false")
+
     def result(self) -> DataFrame:
         return possessions.join_periods(self.pieces.read(), "hour")

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rucklens.sources.inputs import Inputs, InputTable, read_parquet
@@ -45,30 +44,18 @@ def replay(
     inputs: Inputs,
     table: InputTable,
     decode: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-    batches: int = 3,
+    portions: int = 3,
 ) -> DataFrame:
     """Stream all of ``table`` through ``decode`` and ``job``, and return the job's result.
 
-    The job is stopped and restarted on the way, as a scheduled one would be. A table of many files
-    is streamed where it lies. One with too few for that many ``batches`` is delivered to an inbox
-    in portions, in the order in which its rows first arrived.
+    The rows are delivered to an inbox in ``portions``, in the order in which they first arrived,
+    however the table is laid out in files. The job is restarted for each portion, as a scheduled
+    one would be, and takes it in micro-batches of bounded size.
     """
     rows, cores = inputs.read(table), inputs.spark.sparkContext.defaultParallelism
     pace = Pace(max_partitions=max(cores, rows.rdd.getNumPartitions()))
-    files = inputs.file_count(table)
-    if files > batches:
-        stream = decode(inputs.stream(table, maxFilesPerTrigger=files // batches))
-        _stop_after_first_batch(job.start(stream, pace))
-        job.drain(stream, pace)
-    else:
-        inbox = Inbox(inputs.spark, table.schema)
-        for portion in in_portions(rows, F.expr(table.arrival), batches):
-            inbox.deliver(portion)
-            job.drain(decode(inbox.stream()), pace)
+    inbox = Inbox(inputs.spark, table.schema)
+    for portion in in_portions(rows, F.expr(table.arrival), portions):
+        inbox.deliver(portion)
+        job.drain(decode(inbox.stream()), pace)
     return job.result()
-
-
-def _stop_after_first_batch(query: StreamingQuery) -> None:
-    while query.isActive and query.lastProgress is None:
-        query.awaitTermination(timeout=0.05)
-    query.stop()

@@ -34,15 +34,15 @@ class Folder:
 
     def size_of(self, relative_path: str) -> int:
         """The bytes in a file or folder below it."""
-        return self._summary_of(relative_path).getLength()
-
-    def files_in(self, relative_path: str) -> int:
-        """The number of files in a folder below it; 1 for a file."""
-        return self._summary_of(relative_path).getFileCount()
+        return self._file_system.getContentSummary(self._below(relative_path)).getLength()
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below it."""
-        return self._file_system.exists(self._make_path(self._path, relative_path))
+        return self._file_system.exists(self._below(relative_path))
+
+    def written_at(self, relative_path: str) -> int:
+        """When a file below it was last changed, in milliseconds by the file system's clock."""
+        return self._file_system.getFileStatus(self._below(relative_path)).getModificationTime()
 
-    def _summary_of(self, relative_path: str) -> JavaObject:
-        return self._file_system.getContentSummary(self._make_path(self._path, relative_path))
+    def _below(self, relative_path: str) -> JavaObject:
+        return self._make_path(self._path, relative_path)

@@ -136,7 +136,7 @@ def drill(case: Case, inputs: Inputs, folder: Path) -> None:
         if crash:
             crash(case.job(inputs, str(folder)), inbox.stream())
         job = case.job(inputs, str(folder))
-        job.drain(inbox.stream(), Pace(max_loads=1 if number == 1 else None))
+        job.drain(inbox.stream(), Pace(max_loads=1) if number == 1 else Pace())
         assert_same_rows(job.result(), case.batch(everything.where(turn <= number), inputs))
 
 

@@ -1,5 +1,6 @@
 """Stored tables change one whole load at a time, whatever goes wrong."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rucklens import schemas
-from rucklens.sources.tables import BY_MATCH, KeyedTable, Table
+from rucklens.sources.loads import Load, MissingLoads
+from rucklens.sources.tables import BY_MATCH, KeyedTable, SummedTable, Table
 from tests.support.compare import rows
 
 SCORE = schemas.schema(match_id=LongType(), points=LongType())
@@ -124,3 +126,47 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path, scores)
         table.consolidate()
     table.upsert(scores((3, 3)))
     assert rows(table.read().where("match_id = 3")) == [(3, 3)]
+
+
+@pytest.mark.parametrize("expiring", [False, True])
+@pytest.mark.parametrize("merges", [[(1, 5), (4, 6)], [(4, 6), (1, 5)]])
+def test_overlapping_merges_lose_nothing_in_either_order(spark, tmp_path, scores, merges, expiring):
+    table, offered = Table(spark, str(tmp_path), SCORE), set()
+    written = [(number, 0) for number in range(1, 8)]
+    for row in written:
+        table.append(scores(row))
+
+    # The last merge takes in the winner, after which the loser must still not count.
+    for first, last in [*merges, (merges[0][0], 7)]:
+        table._write(scores(*written[first - 1 : last]), Load(first, last, "merge.test"))
+        offered.update(table.replaced_folders())
+        for folder in table.replaced_folders() if expiring else ():
+            shutil.rmtree(folder)
+        assert rows(table.read()) == written
+        needed = {f"{table.path}/{load.folder}" for load in table.loads.current()}
+        assert offered and offered.isdisjoint(needed)
+
+
+def test_a_missing_load_is_an_error_instead_of_fewer_rows(spark, tmp_path, scores):
+    table = Table(spark, str(tmp_path), SCORE)
+    for number in range(3):
+        table.append(scores((number, 0)))
+    shutil.rmtree(tmp_path / table.loads.current()[1].folder)
+    with pytest.raises(MissingLoads, match="write 2"):
+        table.read()
+
+
+def test_a_summed_table_stores_its_sums_when_consolidated(spark, tmp_path, scores):
+    table = SummedTable(spark, str(tmp_path), SCORE, ["match_id"], [BY_MATCH])
+    table.append(scores((1, 5), (9_000, 1)))
+    table.append(scores((1, 2)))
+    assert rows(table.read()) == [(1, 7), (9_000, 1)]
+    table.consolidate()
+    assert rows(spark.read.parquet(*table.read().inputFiles())) == [(1, 7), (9_000, 1)]
+
+
+def test_a_partial_read_finds_folders_that_lie_far_apart(table, scores):
+    wanted = [(-5_000, 0), (7, 0), (4_294_967_295, 0)]
+    table.append(scores(*wanted, (90_000, 0)))
+    assert rows(table.read(near=scores(*wanted))) == wanted
+    assert table.read(near=scores()).isEmpty()
