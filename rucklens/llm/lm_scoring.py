@@ -66,7 +66,9 @@ def score_documents(
     """
     added = StructType.fromDDL(_SCORES)
     rows = docs.withColumn("learned", F.coalesce(learn_from, F.lit(False))).drop(*added.names)
-    packed = rows.mapInArrow(partial(_pack_batches, batch_bytes), "rows binary, bytes long")
+    # As one struct, because mapInArrow cannot look up a column that has a dot in its name.
+    records = rows.select(F.struct("*").alias("record"))
+    packed = records.mapInArrow(partial(_pack_batches, batch_bytes), "rows binary, bytes long")
     batches = checkpointed(packed.withColumn("batch", F.monotonically_increasing_id()), "batches")
     text_bytes = batches.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     shards = 1 + text_bytes // _BYTES_PER_TOKEN // shard_keys
@@ -91,7 +93,8 @@ def _corpus_counts(batches: DataFrame, length: int, shards: int) -> DataFrame:
 
 def _pack_batches(budget: int, arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for rows in arriving:
+    for records in arriving:
+        rows = pa.RecordBatch.from_struct_array(records["record"])
         sizes = np.diff(arrays.utf8_bytes(_texts(rows))[1]) + _BYTES_PER_TOKEN
         for some in arrays.slices_of(sizes, budget):
             sink = pa.BufferOutputStream()
