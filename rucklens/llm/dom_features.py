@@ -42,6 +42,9 @@ def node_features(trees: Trees) -> np.ndarray:
     in_own_article = _within(trees, (trees.kind == KIND["article"]) & leading)
     passed = np.cumsum(headline)
     before_headline = passed < passed[trees.end[_roots(trees)] - 1]
+    after_headline = ~before_headline & ~in_headline & (plain > 0)
+    opening = _page_best(trees, np.minimum(plain, _SHORT_CHARS), after_headline & in_section)
+    opens_the_text = np.bincount(container, opening, len(plain)) > 0
 
     def off(inside: np.ndarray) -> np.ndarray:
         """Neither in nor around such a node, on a page that has one."""
@@ -64,6 +67,9 @@ def node_features(trees: Trees) -> np.ndarray:
             in_densest & ~furniture,
             off(in_densest),
             densest[container] & ~furniture,
+            opens_the_text[container] & ~furniture,
+            _subtree_sums(trees, opens_the_text) > 0,
+            _within(trees, _like_a_neighbour(trees) & ~holds_headline),
             (container == np.arange(len(container))) & (links > 0) & ~densest & ~holds_headline,
             link_share,
             link_share > _LINKY_SHARE,
@@ -122,6 +128,18 @@ def _headline_section(trees: Trees, holds_headline: np.ndarray, body: np.ndarray
     return _page_best(trees, trees.depth, holds_headline & (_subtree_sums(trees, body) >= enough))
 
 
+def _like_a_neighbour(trees: Trees) -> np.ndarray:
+    """Boxes beside one with just as many nodes, as comments and teasers are."""
+    sizes = trees.end - np.arange(len(trees.end))
+    is_box = _is(trees, "section", "article") & (sizes > 3)
+    boxes = np.flatnonzero(is_box & (trees.end < len(sizes)))
+    beside = trees.end[boxes]
+    alike = (trees.parent[beside] == trees.parent[boxes]) & (sizes[beside] == sizes[boxes])
+    marked = np.zeros(len(sizes), bool)
+    marked[boxes[alike]] = marked[beside[alike]] = True
+    return marked
+
+
 def _containers(trees: Trees) -> np.ndarray:
     """For each node, the nearest one at or above it that groups paragraphs instead of being one."""
     nodes = np.arange(len(trees.kind))
