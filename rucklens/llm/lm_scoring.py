@@ -1,12 +1,9 @@
 """Scoring documents under a word n-gram model of the corpus itself, without pruning it.
 
 The model grows with the corpus, so it is never in one place. Documents are packed into batches.
-A batch sends each of its distinct n-grams once, with its count, to the shard that owns the key;
-shards add up and answer with the totals (after Brants and others, 2007). So the most frequent word
-weighs on its shard no more than any word that all batches have. Each batch then builds the part
-of the backoff automaton that it can reach, and runs its texts through it.
-
-Keys and counts travel as compressed arrays, and answers repeat no keys.
+Each contributes the counts of its distinct n-grams and gets their corpus-wide totals back, through
+:mod:`rucklens.llm.shared_counts`. It then builds the part of the backoff automaton that its texts
+can reach, and runs them through it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,11 +25,10 @@ from rucklens.llm.backoff_automaton import (
     token_stream,
 )
 from rucklens.llm.frames import checkpointed
+from rucklens.llm.shared_counts import REQUESTS, Routing, answer_requests, requests_of, totals_in
 from rucklens.toolkit.combine import union_all
 
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_REQUESTS = "shard long, batch long, keys binary, counts binary"
-_ANSWERS = "shard long, batch long, counts binary, tokens long, distinct long"
 
 # About the bytes of text for each token; it only sizes the shards.
 _BYTES_PER_TOKEN = 6
@@ -46,6 +41,7 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     batch_bytes: int = 4 << 20,
     shard_keys: int = 1_000_000,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Learn from the rows where ``learn_from`` is true, and score every row.
 
@@ -62,7 +58,8 @@ def score_documents(
     Other columns pass through unless an added one has their name. Without training rows all scores
     are 0, and an empty table stays empty.
 
-    ``batch_bytes`` and ``shard_keys`` bound a task's memory and have no effect on the result.
+    ``batch_bytes`` and ``shard_keys`` bound a task's memory, and ``fan_out`` the messages that a
+    batch sends. They have no effect on the result.
     """
     added = StructType.fromDDL(_SCORES)
     rows = docs.withColumn("learned", F.coalesce(learn_from, F.lit(False))).drop(*added.names)
@@ -71,24 +68,24 @@ def score_documents(
     packed = records.mapInArrow(partial(_pack_batches, batch_bytes), "rows binary, bytes long")
     batches = checkpointed(packed.withColumn("batch", F.monotonically_increasing_id()), "batches")
     text_bytes = batches.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
-    shards = 1 + text_bytes // _BYTES_PER_TOKEN // shard_keys
+    routing = Routing.reaching(1 + text_bytes // _BYTES_PER_TOKEN // shard_keys, fan_out)
 
-    answers = [_corpus_counts(batches, length, shards) for length in range(1, order + 1)]
+    answers = [_corpus_counts(batches, length, routing) for length in range(1, order + 1)]
     totals = Totals(*answers[0].agg(*(F.zeroifnull(F.sum(n)) for n in Totals._fields)).first())
-    counts = union_all(answers).select("batch", "length", "shard", "counts")
+    counts = union_all(answers).select("asker", "length", "shard", "counts")
 
     def score(batch: pa.Table, answered: pa.Table) -> pa.Table:
         return _score_batch(batch, answered, order, totals, smoothing)
 
-    together = batches.groupBy("batch").cogroup(counts.groupBy("batch"))
+    together = batches.groupBy("batch").cogroup(counts.groupBy("asker"))
     return together.applyInArrow(score, StructType([*rows.schema, *added]).toNullable())
 
 
-def _corpus_counts(batches: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each batch and shard, the corpus-wide counts of the batch's n-grams of one length."""
-    requests = batches.mapInArrow(partial(_request_counts, length, shards), _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answer_requests, _ANSWERS)
-    return checkpointed(answers, "ngram-counts").withColumn("length", F.lit(length))
+def _corpus_counts(batches: DataFrame, length: int, routing: Routing) -> DataFrame:
+    """The answers that give each batch the corpus-wide counts of its n-grams of one length."""
+    requests = batches.mapInArrow(partial(_request_counts, length, routing), REQUESTS)
+    answers = checkpointed(answer_requests(requests, routing), "ngram-counts")
+    return answers.withColumn("length", F.lit(length))
 
 
 def _pack_batches(budget: int, arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,21 +102,11 @@ def _pack_batches(budget: int, arriving: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _request_counts(
-    length: int, shards: int, arriving: Iterable[pa.RecordBatch]
+    length: int, routing: Routing, arriving: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batches in arriving:
         for batch, packed in zip(batches["batch"].to_pylist(), batches["rows"]):
-            keys, counts = _own_counts(_unpack(packed), length)
-            # Shards own ranges of keys, so each one's part of the sorted keys is a slice.
-            owners, starts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
-            yield pa.record_batch(
-                {
-                    "shard": owners.astype(np.int64),
-                    "batch": np.full(len(owners), batch),
-                    "keys": list(map(_compress, np.split(keys, starts[1:]))),
-                    "counts": list(map(_compress, np.split(counts, starts[1:]))),
-                }
-            )
+            yield requests_of(batch, *_own_counts(_unpack(packed), length), routing.width)
 
 
 def _own_counts(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,34 +120,11 @@ def _own_counts(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarr
     return distinct, counts
 
 
-def _answer_requests(requests: pa.Table) -> pa.Table:
-    """Add up one shard. Its first answer also carries the shard's ``tokens`` and ``distinct``."""
-    asked = [_decompress(keys) for keys in requests["keys"]]
-    distinct, rank = np.unique(np.concatenate(asked), return_inverse=True)
-    sums = np.zeros(len(distinct), np.uint64)
-    np.add.at(sums, rank, np.concatenate([_decompress(own) for own in requests["counts"]]))
-    answers = np.split(sums[rank], np.cumsum([len(keys) for keys in asked[:-1]], dtype=int))
-    first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "batch": requests["batch"],
-            "counts": list(map(_compress, answers)),
-            "tokens": first * int(sums.sum()),
-            "distinct": first * np.count_nonzero(sums),
-        }
-    )
-
-
 def _score_batch(
     batch: pa.Table, answered: pa.Table, order: int, totals: Totals, smoothing: Smoothing
 ) -> pa.Table:
-    rows, answered = _unpack(batch["rows"][0]), answered.sort_by("shard")
-    lengths = answered["length"].to_numpy()
-    counts = [
-        np.concatenate([_decompress(part) for part in answered["counts"].filter(lengths == length)])
-        for length in range(1, order + 1)
-    ]
+    rows, lengths = _unpack(batch["rows"][0]), answered["length"].to_numpy()
+    counts = [totals_in(answered.filter(lengths == length)) for length in range(1, order + 1)]
     stream, bounds = token_stream(_texts(rows))
     automaton = Automaton.build(stream, counts, totals, smoothing)
     alone, known = automaton.from_root(stream[1:])
@@ -181,13 +145,3 @@ def _texts(rows: pa.RecordBatch) -> pa.Array:
 def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
     alone = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(packed.as_py(), options=alone).read_next_batch()
-
-
-def _compress(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, byte plane by byte plane: the high bytes of sorted or small ones repeat."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _decompress(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.copy().view(np.uint64).ravel()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rucklens.llm.backoff_automaton import Smoothing
 from rucklens.llm.lm_scoring import score_documents
+from rucklens.llm.shared_counts import Routing
 from tests.llm.support import corpus, in_order, words
 
 EDGE = None
@@ -44,22 +45,29 @@ def plain_scores(texts, training, order, smoothing=Smoothing()):
         yield len(own), known, len(grams), base, sum(log10(probability(gram)) for gram in own)
 
 
-@pytest.mark.parametrize("order, batch_bytes", [(1, 10**6), (3, 10**6), (3, 900), (4, 3_000)])
-def test_scores_follow_the_formula_however_work_is_divided(crowded, order, batch_bytes):
+@pytest.mark.parametrize(
+    "order, batch_bytes, fan_out",
+    [(1, 10**6, 99), (3, 10**6, 99), (3, 900, 99), (4, 3_000, 99), (3, 900, 2)],
+)
+def test_scores_follow_the_formula_however_work_is_divided(crowded, order, batch_bytes, fan_out):
     random = Random(1)
     vocabulary = ["the", "The", "É", "é", *words(random, 25)]
     weights = [1 / rank for rank in range(1, len(vocabulary) + 1)]
     sizes = random.choices([0, 1, 2, 30, 300], k=40)
     texts = [None, "never\x0bseen"]
     texts += [" ".join(random.choices(vocabulary, weights, k=size)) for size in sizes]
-    scored = score_documents(
-        corpus(crowded, texts), F.col("doc_id") % 3 != 1, order, Smoothing(), batch_bytes, 700
-    )
+    division = {"batch_bytes": batch_bytes, "shard_keys": 400, "fan_out": fan_out}
+    scored = score_documents(corpus(crowded, texts), F.col("doc_id") % 3 != 1, order, **division)
     training = [text for number, text in enumerate(texts) if number % 3 != 1]
     found = in_order(scored, "n_tokens", "n_known", "train_tokens", "base_score", "score")
     assert found == [pytest.approx(row) for row in plain_scores(texts, training, order)]
 
 
+def test_requests_take_further_hops_only_where_one_cannot_reach_all_shards():
+    routes = [Routing.reaching(shards, 100) for shards in (1, 100, 101, 10_001)]
+    assert routes == [(1, 1), (100, 1), (11, 2), (22, 3)]
+
+
 def test_word_order_matters_to_the_model_but_not_to_its_base(spark):
     texts = ["the cat sat on a mat", "mat a on sat cat the", *["the cat sat on a mat today"] * 9]
     fluent, reversed_, *_ = in_order(
