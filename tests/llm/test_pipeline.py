@@ -1,5 +1,6 @@
 """The corpus pipeline and the named queries, on the provided documents."""
 
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -58,7 +59,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted_dir):
     assert len(kept[0]) > 995 and len(kept[3]) > 850
     sizes = [sum(len(row["text"].split()) for row in stage) for stage in kept[3:]]
     assert sizes[1] == pytest.approx(sizes[0], rel=0.1)
-    assert {row["copy"] for row in kept[4]} == {1, 2, 3}
+
+    # The sources are of like size and weigh 2.75 on average: rates near 1.8 and 0.4.
+    copies = Counter(row["doc_id"] for row in kept[4])
+    for source, counts in [("src0", {1, 2}), ("src10", {0, 1})]:
+        assert {copies[row["doc_id"]] for row in kept[3] if row["source"] == source} == counts
+    numbered = sorted((row["doc_id"], row["copy"]) for row in kept[4])
+    assert numbered == sorted((doc, n + 1) for doc, count in copies.items() for n in range(count))
 
 
 def test_an_empty_corpus_runs_through(spark, given_dir, tmp_path):
