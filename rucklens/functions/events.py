@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # An event's ``team_id`` names a side of the match, not a club.
 HOME, AWAY = 1, 2
 
+#: The match clock runs from 1 to this.
+LAST_MINUTE = 80
+
 # Event types and outcomes, spelled as the taggers log them.
 OPEN_PLAY = ("carry", "pass", "ruck", "offload", "tackle", "kick")
 SET_PIECES = ("lineout", "scrum")

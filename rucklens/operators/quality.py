@@ -131,7 +131,7 @@ def value_conventions() -> dict[str, Column]:
         "gain_line": F.when(kind == "carry", gain_line.between(-1, 1)).otherwise(gain_line == 0),
         "x_coord": F.col("x_coord").between(0, PITCH_LENGTH),
         "y_coord": F.col("y_coord").between(0, PITCH_WIDTH),
-        "minute": F.col("minute").between(1, 80),
+        "minute": F.col("minute").between(1, vocabulary.LAST_MINUTE),
         "half": F.col("half").isin(1, 2),
         "team_id": vocabulary.by_known_side(),
         "phase_number": F.col("phase_number") >= 1,

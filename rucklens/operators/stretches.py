@@ -9,6 +9,7 @@ out of line, and linked stretches form a *chain*.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rucklens.functions.events import LAST_MINUTE
 from rucklens.toolkit.combine import union_all, union_labelled
 from rucklens.toolkit.ordered import OrderedGroups
 from rucklens.toolkit.scratch import materialize
@@ -20,6 +21,7 @@ SIGHTING = ("minute", "second", "event_id", "fingerprint", "phase_number", "x_co
 NEAR_IDS = 3
 
 _STRETCH = ["match_id", "stretch"]
+_GREATEST = {"minute": LAST_MINUTE, "phase_number": 65_535}
 _ANY_ID = 0
 _NEIGHBOURS = 8
 _DOUBLINGS_PER_JOB = 3
@@ -180,5 +182,5 @@ def _clock_slip(last: Column, event: Column) -> Column:
 
 
 def _known(event: Column, name: str) -> Column:
-    """A missing value is stored as 0."""
-    return F.when(event[name] != 0, event[name].cast("long"))
+    """Null for a value that cannot be right. A missing one is stored as 0."""
+    return F.when(event[name].between(1, _GREATEST[name]), event[name].cast("long"))

@@ -50,6 +50,11 @@ HISTORIES = {
         [100, 301],
     ),
     "a run in another's break": (played(400, pause_after=200) + played(90, 1_500), [400, 90]),
+    "an impossible minute while two runs overlap": (
+        [row | {"minute": 84} if row["event_id"] == 90 else row for row in played(100)]
+        + played(100, 300),
+        [100, 100],
+    ),
     "a crowd of runs in step": (
         [row for start in range(300) for row in played(20, start)],
         [20] * 300,
