@@ -7,6 +7,9 @@ MONITOR_JOB = "prometheus"
 #: 1 if a scrape succeeded, 0 if it failed.
 UP = "up"
 
+#: How many entries a relay has yet to pass on.
+RELAY_QUEUE = "relay_queue_length"
+
 # Gauges of the database servers.
 GAUGE_PREFIX = "ClickHouseMetrics_"
 MEMORY = "ClickHouseMetrics_MemoryTracking"

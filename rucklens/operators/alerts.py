@@ -1,6 +1,7 @@
 """Threshold alerts over metric series. Alerts are recorded and shown, never sent.
 
-An alert belongs to a target, so samples must have no labels beyond metric, job and instance.
+An alert belongs to a target. Samples may have a column ``labels``; each of its values then has its
+own runs in the history.
 """
 
 import json
@@ -107,6 +108,18 @@ FAILED_QUERIES = AlertRule(
 )
 STANDARD_RULES = (TARGET_DOWN, HIGH_MEMORY, FAILED_QUERIES)
 
+#: A further rule, for servers that relay the samples of others.
+RELAY_BACKLOG = AlertRule(
+    name="RelayBacklog",
+    severity="warning",
+    metric=server_metrics.RELAY_QUEUE,
+    comparison=">",
+    threshold=20,
+    hold=5 * MINUTE,
+    summary="{instance} is falling behind",
+    description="Its relay queue has held over 20 entries for five minutes.",
+)
+
 
 def rules_from_json(text: str) -> list[AlertRule]:
     """Rules from a JSON list of objects with :class:`AlertRule`'s fields, durations in seconds."""
@@ -156,7 +169,8 @@ def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], grid: Grid) -
     """
     if "active_since" not in evaluations.columns:
         evaluations = evaluations.withColumn("active_since", F.lit(None).cast("timestamp"))
-    runs = OrderedGroups(ALERT_ON_TARGET, ["ts"])
+    labels = {"labels"}.intersection(evaluations.columns)
+    runs = OrderedGroups([*ALERT_ON_TARGET, *labels], ["ts"])
     by_day = runs.cut(evaluations, period_start("ts", DAY), at_most=grid.max_steps)
 
     at = F.unix_micros("ts")
@@ -166,7 +180,7 @@ def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], grid: Grid) -
 
     hold = F.coalesce(*(F.when(F.col("alert") == rule.name, micros(rule.hold)) for rule in rules))
     state = F.when(at - F.unix_micros("active_since") >= hold, "firing").otherwise("pending")
-    return tracked.withColumn("state", state).select(*schemas.ALERT.names)
+    return tracked.withColumn("state", state).select(*schemas.ALERT.names, *labels)
 
 
 def alert_status(

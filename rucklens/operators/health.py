@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rucklens import schemas
 from rucklens.functions import server_metrics as names
 from rucklens.functions.clock import HOUR, MINUTE, period_start, seconds_between
 from rucklens.functions.kpis import percent
@@ -67,7 +66,17 @@ def monitoring_dashboard(samples: DataFrame, start: datetime, end: datetime) ->
         ),
         _on_panels(error_increases(samples, grid), {"errors": names.ERROR_COUNTERS}),
     ]
-    return union_all(panels).select("panel", *schemas.SAMPLE.names)
+    return union_all(panels).select("panel", *samples.columns)
+
+
+def gauge_panels(
+    samples: DataFrame, panels: Mapping[str, Collection[str]], grid: Grid
+) -> list[DataFrame]:
+    """For each of some further ``panels``, the points of the gauges that it names."""
+    return [
+        timeseries.gauge_series(select_series(samples, own), grid).withColumn("panel", F.lit(name))
+        for name, own in panels.items()
+    ]
 
 
 def target_uptime(samples: DataFrame) -> DataFrame:

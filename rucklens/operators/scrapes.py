@@ -61,6 +61,51 @@ def parse_scrapes(
     )
 
 
+def failed_scrapes(scrapes: DataFrame) -> DataFrame:
+    """Why each failed scrape did: ``no_answer``, or an ``invalid_page`` and its first bad line."""
+    acceptable = rf"(?d)\A(?:{_SAMPLE}|{_PADDING}(?:#.*+)?+)\z"
+    numbered = F.transform(
+        F.split("body", "\n"),
+        lambda text, index: F.struct(index.alias("index"), text.alias("text"))
+    )
+    failed = scrapes.where(F.col("body").isNull() | ~F.col("body").rlike(_PAGE))
+    bad = F.filter(numbered, lambda line: ~line["text"].rlike(acceptable))
+    return failed.withColumn("bad", bad).select(
+        "scrape_id",
+        "job",
+        "instance",
+        "scraped_at",
+        F.when(F.col("body").isNull(), "no_answer").otherwise("invalid_page").alias("cause"),
+        F.zeroifnull(F.array_size("bad")).cast("long").alias("bad_lines"),
+        (F.get("bad", 0)["index"] + 1).alias("first_bad_line_no"),
+        F.get("bad", 0)["text"].alias("first_bad_line"),
+    )
+
+
+def labelled_samples(
+    parsed: DataFrame, scrapes: DataFrame, relaying_jobs: Collection[str] = (DATABASE_JOB,)
+) -> DataFrame:
+    """All samples that were ``parsed`` from ``scrapes``, with ``labels`` that identify a series.
+
+    The pairs are sorted, and those that replaced the scrape's job or instance are left out.
+    """
+    relays = scrapes.where(F.col("job").isin(*relaying_jobs))
+    pairs = F.col("pairs")
+
+    def stays(pair: Column, index: Column) -> Column:
+        names = F.transform(pairs, lambda each: F.substring_index(each, "=", 1))
+        name = F.substring_index(pair, "=", 1)
+        names_target = F.col("relayed").isNotNull() & name.isin("job", "instance")
+        return ~(names_target & (F.array_position(names, name) == index + 1))
+
+    return (
+        parsed.join(relays.select("scrape_id", F.lit(True).alias("relayed")), "scrape_id", "left")
+        .withColumn("pairs", F.regexp_extract_all("labels", F.lit(f"(?d){_LABEL}"), 0))
+        .withColumn("labels", F.array_join(F.sort_array(F.filter(pairs, stays)), ","))
+        .select(*schemas.SAMPLE.names, "labels")
+    )
+
+
 def server_samples(parsed: DataFrame) -> DataFrame:
     """The parsed samples that describe a whole server: the scraped one, or one that it relays.
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rucklens.functions.clock import HOUR
-from rucklens.functions.server_metrics import DATABASE_JOB, MEMORY, UP
-from rucklens.operators import alerts, health, timeseries
+from rucklens.functions.server_metrics import DATABASE_JOB, MEMORY, RELAY_QUEUE, UP
+from rucklens.operators import alerts, health, scrapes, timeseries
 from rucklens.operators.timeseries import Grid, latest_time
+from rucklens.plans import workflows
 from rucklens.sources.inputs import Inputs
 from rucklens.sources.monitoring import MonitoringStore
 from rucklens.toolkit.scratch import scratch_folder
@@ -20,6 +21,21 @@ def scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.samples.read()
 
 
+def failed_scrape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each scrape marked its target as down: no answer, or the first bad line of its page."""
+    return scrapes.failed_scrapes(Inputs(spark, data_dir).scrapes)
+
+
+def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panels and alerts straight from raw metric pages, with a panel and a rule for relays."""
+    return workflows.monitoring_run(
+        MonitoringStore(spark, scratch_folder(spark, "monitoring")),
+        Inputs(spark, data_dir).scrapes,
+        rules=[*alerts.STANDARD_RULES, alerts.RELAY_BACKLOG],
+        more_panels={"relay_queue": [RELAY_QUEUE]},
+    )
+
+
 def series_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database servers' raw availability and memory samples of the last hour."""
     samples = Inputs(spark, data_dir).samples

@@ -1,28 +1,12 @@
-WITH lines AS (
-    SELECT scrape_id,
-           generate_subscripts(string_split(body, chr(10)), 1)::INTEGER AS line_no,
-           trim(unnest(string_split(body, chr(10))), ' ' || chr(9) || chr(13)) AS line
-    FROM metric_scrapes
-), parsed AS (
-    SELECT scrape_id, line_no,
-           unnest(regexp_extract(
-               line,
-               '^([A-Za-z_:][\w:]*)'
-               || '(?:\{((?:[A-Za-z_]\w*="(?:[^"\\]|\\.)*",)*'
-               || '(?:[A-Za-z_]\w*="(?:[^"\\]|\\.)*")?)\})?'
-               || ' +([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]Inf)(?: +(-?\d{1,13}))?$',
-               ['metric', 'labels', 'reading', 'millis']
-           ))
-    FROM lines
-    WHERE line <> '' AND NOT starts_with(line, '#')
-), labelled AS (
+-- uses: page_lines
+WITH labelled AS (
     SELECT *,
            regexp_extract_all(labels, '(\w+)="((?:[^"\\]|\\.)*)"', 1) AS label_names,
            regexp_extract_all(labels, '(\w+)="((?:[^"\\]|\\.)*)"', 2) AS label_texts
-    FROM parsed
+    FROM page_lines
 ), pages AS (
     SELECT *,
-           body IS NOT NULL AND scrape_id NOT IN (SELECT scrape_id FROM parsed WHERE metric = '')
+           body IS NOT NULL AND scrape_id NOT IN (SELECT scrape_id FROM page_lines WHERE metric = '')
                AS good
     FROM metric_scrapes
 )

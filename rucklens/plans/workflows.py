@@ -1,15 +1,21 @@
-"""Jobs of several steps over a warehouse."""
+"""Jobs of several steps over a warehouse or a monitoring store."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rucklens.operators import charts, reports
+from rucklens.functions.clock import HOUR
+from rucklens.operators import alerts, charts, health, reports
+from rucklens.operators.scrapes import labelled_samples
+from rucklens.operators.timeseries import Grid
+from rucklens.sources.monitoring import MonitoringStore
 from rucklens.sources.tables import Table
 from rucklens.sources.warehouse import Warehouse
 from rucklens.streaming.ingest import EventIngest
+from rucklens.toolkit.combine import union_all, union_labelled
 from rucklens.toolkit.parallel import side_by_side
 from rucklens.toolkit.scratch import materialize
 
@@ -69,3 +75,30 @@ def first_run(
         partial(refresh_dashboard, warehouse, f"{warehouse.root}/dashboard"),
     )
     return FirstRun(reported["load_checks"], charted)
+
+
+def monitoring_run(
+    store: MonitoringStore,
+    scrapes: DataFrame,
+    rules: Sequence[alerts.AlertRule],
+    more_panels: Mapping[str, Collection[str]],
+) -> DataFrame:
+    """Fill a new ``store`` from metric pages; return the last hour's panels and all alerts.
+
+    Relayed targets appear under their own names, and each set of labels is a series of its own.
+    """
+    store.load_scrapes(scrapes)
+    samples = materialize(labelled_samples(store.samples.read(), scrapes), "series")
+    grid = alerts.evaluation_grid(samples)
+    store.series_history.replace(alerts.alert_history(samples, rules, grid))
+
+    hour = Grid(grid.end, start=grid.end - HOUR)
+    standard = health.monitoring_dashboard(samples, hour.start, hour.end)
+    panels = union_all([standard, *health.gauge_panels(samples, more_panels, hour)])
+    metric = F.coalesce(*(F.when(F.col("alert") == rule.name, rule.metric) for rule in rules))
+    history = alerts.with_texts(store.series_history.read(), rules).withColumn("metric", metric)
+    parts = {"panel": panels, "alert": history}
+    named = {kind: rows.withColumnRenamed(kind, "name") for kind, rows in parts.items()}
+    point = "kind", "name", "metric", "job", "instance", "labels", "ts", "value"
+    of_alerts = "severity", "state", "active_since", "summary", "description"
+    return union_labelled("kind", named).select(*point, *of_alerts)

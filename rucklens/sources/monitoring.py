@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from rucklens import schemas
 from rucklens.operators import alerts
@@ -18,6 +19,8 @@ class MonitoringStore:
         self.root = root
         self.samples = Table(spark, f"{root}/samples", schemas.SCRAPED_SAMPLE, folders=[BY_DAY])
         self.history = Table(spark, f"{root}/alert_history", schemas.ALERT, folders=[BY_DAY])
+        labelled = schemas.schema(schemas.ALERT, labels=StringType())
+        self.series_history = Table(spark, f"{root}/series_alerts", labelled, folders=[BY_DAY])
 
     def load_scrapes(self, scrapes: DataFrame, label: str | None = None) -> None:
         """Parse metric pages and append their samples."""

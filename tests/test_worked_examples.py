@@ -151,3 +151,30 @@ def test_latest_run_metrics(answer):
     log = run(0, 0, 0, 0, 0, 0) + run(9_000, 1, 1, 0) + carries(1, match_id=2)
     metrics = answer("latest_run_metrics", players=[player()], match_events=log)
     assert rows(metrics, "match_id", "carry_attempts", "gain_line_wins") == [(1, 3, 2), (2, 1, 1)]
+
+
+def scrapes(*bodies, job="clickhouse"):
+    return [
+        {"scrape_id": n, "job": job, "instance": "a", "scraped_at": at(300 * n), "body": body}
+        for n, body in enumerate(bodies)
+    ]
+
+
+def test_failed_scrape_report(answer):
+    pages = scrapes(None, "", "# note\nx NaN", "x 1\n\n oops \r\ny\ny 2")
+    found = answer("failed_scrape_report", metric_scrapes=pages).drop("job", "instance")
+    assert rows(found) == [
+        (0, at(0), "no_answer", 0, None, None),
+        (3, at(900), "invalid_page", 2, 3, " oops \r"),
+    ]
+
+
+def test_monitoring_end_to_end(answer):
+    page = 'relay_queue_length{z="1",instance="b",q="2"} 21\nrelay_queue_length{instance="b"} 20'
+    found = answer("monitoring_end_to_end", metric_scrapes=scrapes(page, page))
+    assert rows(found.where(found.ts == at(300)), "name", "instance", "labels", "state") == [
+        ("RelayBacklog", "b", 'q="2",z="1"', "firing"),
+        ("availability", "a", "", None),
+        ("relay_queue", "b", "", None),
+        ("relay_queue", "b", 'q="2",z="1"', None),
+    ]
