@@ -11,6 +11,9 @@ from rucklens.toolkit.scratch import materialize
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Pieces of a hot key are smaller than a partition's share, since several may meet in one.
+_PIECES_PER_PARTITION = 4
+
 
 def whole_text(name: str = "text") -> Column:
     """The column ``name``, with null as the empty text."""
@@ -71,6 +74,31 @@ def with_findings(
     return with_fields(joined, record(F.col(found))).drop(on, found)
 
 
+def with_shared_findings(
+    docs: DataFrame, key: Column, findings: DataFrame, record: Callable[[Column], Column]
+) -> DataFrame:
+    """As :func:`with_findings`, for a ``key`` that any share of the documents may have.
+
+    ``findings`` is a written table that also has each key's number of ``documents``. A hot key is
+    salted by ``doc_id`` into pieces of an even size. Only the list of hot keys is broadcast, and at
+    any size of corpus there are fewer than four of them for each shuffle partition.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = findings.agg(F.zeroifnull(F.sum("documents"))).first()[0]
+    pieces = F.ceil(F.col("documents") / (1 + total // (_PIECES_PER_PARTITION * partitions)))
+
+    def salted(own: Column, salt: Column) -> Column:
+        return F.struct(own.alias("own"), salt.alias("salt"))
+
+    on, ways = spare_name(docs, "shared"), spare_name(docs, "pieces")
+    hot = findings.where(pieces > 1).select(F.col("key").alias(on), pieces.alias(ways))
+    marked = docs.withColumn(on, key).join(F.broadcast(hot), on, "left")
+    piece = salted(F.col(on), F.zeroifnull(F.pmod(F.xxhash64("doc_id"), ways)))
+    per_piece = findings.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    per_piece = per_piece.withColumn("key", salted(F.col("key"), F.col("salt"))).drop("salt")
+    return with_findings(marked, piece, growing(per_piece), record).drop(on, ways)
+
+
 def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
     """Continue from a copy of ``rows`` in the shared folder, and free the shuffles that made it.
 

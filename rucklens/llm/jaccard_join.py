@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rucklens.llm import arrays
 from rucklens.llm.components import connected_components
-from rucklens.llm.frames import checkpointed, growing, spare_name, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, growing, spare_name, whole_text, with_shared_findings
 from rucklens.llm.lsh_forest import LABEL_DIGITS, Forest
 from rucklens.toolkit.joins import join_per_key
 
@@ -50,10 +50,9 @@ class SimilarDocuments:
         """
 
         def record(found: Column) -> Column:
-            return F.struct(
-                F.coalesce(found["class_id"], F.col("doc_id").cast("long")).alias("class_id"),
-                F.zeroifnull(found["n_links"]).alias("n_links"),
-            )
+            n_links, alone = F.zeroifnull(found["n_links"]), F.col("doc_id").cast("long")
+            class_id = F.when(n_links > 0, found["class_id"]).otherwise(alone)
+            return F.struct(class_id.alias("class_id"), n_links.alias("n_links"))
 
         return self._with(record)
 
@@ -62,9 +61,10 @@ class SimilarDocuments:
         found, copy = spare_name(self.docs, "verdict"), spare_name(self.docs, "copy")
         judged = self._with(lambda own: F.struct(own.alias(found)))
         verdict = F.col(found)
-        first = verdict["leads"] & F.col("doc_id").eqNullSafe(verdict["class_id"])
+        alone = F.zeroifnull(verdict["n_links"]) == 0
+        first = ~alone & verdict["leads"] & F.col("doc_id").eqNullSafe(verdict["class_id"])
         leaders = judged.where(first).withColumn(copy, _digest()).dropDuplicates([copy])
-        return judged.where(verdict.isNull()).union(leaders.drop(copy)).drop(found)
+        return judged.where(alone).union(leaders.drop(copy)).drop(found)
 
     def pairs(self) -> DataFrame:
         """Each link between different texts: ``doc_id``, ``other_id``, ``similarity``.
@@ -82,8 +82,8 @@ class SimilarDocuments:
         )
 
     def _with(self, record: Callable[[Column], Column]) -> DataFrame:
-        classes = growing(self.classes.withColumnRenamed("digest", "key"))
-        return with_findings(self.docs, _digest(), classes, record)
+        classes = self.classes.withColumnsRenamed({"digest": "key", "copies": "documents"})
+        return with_shared_findings(self.docs, _digest(), classes, record)
 
 
 def jaccard_join(
@@ -103,7 +103,7 @@ def jaccard_join(
     task's memory and have no effect on the result.
     """
     nodes = checkpointed(_nodes(docs, forest), "signatures")
-    leaves = _leaves(nodes, forest, block_texts, block_shingles)
+    leaves = _leaves(nodes.where("shingles > 0"), forest, block_texts, block_shingles)
     candidates = _per_tile(leaves, "label", "signature", forest.propose, _CANDIDATES)
     wanted = checkpointed(
         candidates.join(nodes.select("node", "digest", "first_id", "copies"), "node"), "candidates"
@@ -119,7 +119,7 @@ def _digest() -> Column:
 
 
 def _nodes(docs: DataFrame, forest: Forest) -> DataFrame:
-    """One row per distinct text that has words. Its number holds once the table is written."""
+    """One row per distinct text. Its number holds once the table is written."""
     sign = arrays.by_blocks(forest.sign, "shingles long, signature binary")
     return (
         docs.select("doc_id", _digest().alias("digest"), sign(whole_text()).alias("signed"))
@@ -129,7 +129,6 @@ def _nodes(docs: DataFrame, forest: Forest) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("signed").alias("signed"),
         )
-        .where("signed.shingles > 0")
         .select("digest", "first_id", "copies", "signed.*")
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -191,19 +190,24 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per linked or copied text: ``class_id``, ``n_links`` and whether it ``leads`` the class."""
+    """Per linked or copied text: ``class_id``, ``n_links`` and whether it ``leads`` the class.
+
+    Copies of a text without words have no links. They are listed because they can be a hot key.
+    """
     roots = connected_components(links.select("node", F.col("hub").alias("other")))
     reached = links.groupBy("node").agg(F.sum("linked_documents").alias("reached"))
+    n_links = F.when(F.col("shingles") > 0, F.col("copies") - 1 + F.zeroifnull("reached"))
     members = (
         nodes.join(roots.join(reached, "node"), "node", "left")
-        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("reached"))
-        .where("n_links > 0")
-        .select("digest", "first_id", "n_links", F.coalesce("root", "node").alias("root"))
+        .withColumn("n_links", F.zeroifnull(n_links))
+        .where("n_links > 0 OR copies > 1")
+        .select("digest", "first_id", "copies", "n_links", F.coalesce("root", "node").alias("root"))
     )
     order = F.struct(F.isnull("first_id"), "first_id", "digest")
     leaders = members.groupBy("root").agg(F.min(order).alias("leader"))
     return join_per_key(members, leaders, ["root"]).select(
         "digest",
+        "copies",
         "n_links",
         F.col("leader.first_id").alias("class_id"),
         (F.col("leader.digest") == F.col("digest")).alias("leads"),

@@ -5,6 +5,7 @@ from random import Random
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rucklens.toolkit.combine import literal_rows
@@ -42,3 +43,19 @@ def shingles(tokens: Sequence[str], length: int = 5) -> set[tuple[str, ...]]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def unaided(spark: SparkSession) -> SparkSession:
+    """A session of 24 shuffle partitions, in which Spark neither splits nor broadcasts a join."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    return session
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage has, if none are merged."""
+    result.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -8,7 +8,16 @@ import pytest
 from rucklens.llm.components import connected_components
 from rucklens.llm.jaccard_join import jaccard_join
 from rucklens.llm.lsh_forest import Forest
-from tests.llm.support import corpus, in_order, prose, shingles, table, words
+from tests.llm.support import (
+    corpus,
+    in_order,
+    largest_task_share,
+    prose,
+    shingles,
+    table,
+    unaided,
+    words,
+)
 from tests.support.compare import rows
 
 
@@ -74,6 +83,15 @@ def test_short_wordless_and_repeated_rows(spark):
     assert rows(joined.one_per_class(), "doc_id") == list(zip([1, 3, 4, 5, 6, 7, 8, None]))
 
 
+def test_copies_and_null_texts_that_each_fill_a_third_of_the_corpus_spread_over_the_tasks(spark):
+    random = Random(3)
+    texts = [text for _ in range(600) for text in ("one and the same", None, prose(random, 6))]
+    classes = jaccard_join(corpus(unaided(spark), texts)).with_classes()
+    expected = [(0, 599) if n % 3 == 0 else (n, 0) for n in range(1800)]
+    assert in_order(classes, "class_id", "n_links") == expected
+    assert largest_task_share(classes) < 0.12
+
+
 def test_prefixes_shorten_only_as_far_as_the_recall_needs():
     assert Forest(target_recall=0.99).prefix_lengths() == [8]
     assert Forest().prefix_lengths() == [8, 7, 6, 5]
