@@ -10,7 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.llm.frames import checkpointed, document_key, whole_text, with_findings
+from rucklens.llm.frames import (
+    checkpointed,
+    document_key,
+    whole_text,
+    with_findings,
+    with_shared_findings,
+)
 from rucklens.toolkit.ordered import OrderedGroups
 
 #: Adds a ``weight`` to a table that has one row for each ``source``.
@@ -19,6 +25,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAW_BITS = 53
 
+# What a source's target takes in a broadcast, besides its name.
+_TARGET_BYTES = 96
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
     """The given ``weights`` by source, and ``others`` for sources that are not named."""
@@ -45,6 +54,7 @@ def assign_copies(
     budget_share: float = 1.0,
     max_repeats: float = 3.0,
     seed: int = 0,
+    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
@@ -57,13 +67,18 @@ def assign_copies(
     Null is a source like any other. A source without words or weight gets no copies. A null text
     has size 0, rows equal in id and text share a draw, and an empty table gives no rows. Other
     columns pass through unless an added one has their name.
+
+    The targets are broadcast if they take ``max_broadcast_bytes`` at most. Otherwise the corpus is
+    shuffled to them, with hot sources salted, and the result is the same.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
+    totals = F.sum(_size()).alias("source_size"), F.count("*").alias("documents")
+    sizes = docs.groupBy("source").agg(*totals)
     sources = weighting(checkpointed(sizes, "source-sizes"))
     weight, cap = F.col("weight").cast("double"), F.col("source_size") * float(max_repeats)
     level = _words_per_weight(sources, weight, cap, budget_share)
-    targets = sources.select(
-        _source_key().alias("key"), "source_size", F.least(cap, weight * level).alias("target")
+    target = F.least(cap, weight * level).alias("target")
+    targets = checkpointed(
+        sources.select(_source_key().alias("key"), "documents", "source_size", target), "targets"
     )
 
     def record(source: Column) -> Column:
@@ -76,8 +91,11 @@ def assign_copies(
             (F.floor(rate) + one_more.cast("long")).alias("copies"),
         )
 
-    # Once written, the targets have a measured size, and Spark broadcasts them if they are small.
-    planned = with_findings(docs, _source_key(), checkpointed(targets, "source-targets"), record)
+    target_bytes = F.zeroifnull(F.sum(F.octet_length("key") + _TARGET_BYTES))
+    if targets.agg(target_bytes).first()[0] <= max_broadcast_bytes:
+        planned = with_findings(docs, _source_key(), F.broadcast(targets), record)
+    else:
+        planned = with_shared_findings(docs, _source_key(), targets, record)
     return planned.withColumn("size", _size())
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rucklens.llm.mixing import assign_copies, emit_copies, named_weights, repeating_weights
-from tests.llm.support import in_order, table
+from tests.llm.support import in_order, largest_task_share, physical_plan, table, unaided
 from tests.support.compare import rows
 
 
@@ -47,3 +47,13 @@ def test_sources_without_words_are_not_taken(spark):
     docs = table(spark, "doc_id long, text string, source string", listed)
     planned = assign_copies(docs, repeating_weights((5, 2, 1)))
     assert in_order(planned, "size", "target", "copies") == [(0, 0, 0), (0, 0, 0), (1, 1, 1)]
+
+
+def test_a_hot_source_spreads_over_the_tasks_when_the_targets_are_too_many_to_broadcast(spark):
+    docs = documents(unaided(spark), nameless=900, **{f"host{n}": 3 for n in range(600)})
+    weights = repeating_weights((5, 2, 1))
+    shuffled = assign_copies(docs, weights, max_broadcast_bytes=0)
+    broadcast = assign_copies(docs, weights)
+    assert rows(shuffled) == rows(broadcast) and shuffled.columns == broadcast.columns
+    assert largest_task_share(shuffled) < 0.12
+    assert "Exchange hashpartitioning" not in physical_plan(broadcast)
