@@ -8,6 +8,9 @@ Items are partitioned by size, as in an LSH ensemble (Zhu and others, 2016). Eac
 the shortest sketch that its largest item needs for no match to be missed: one that is longer than
 the number of shingles which a match may lack. Candidates are verified on the shingles themselves.
 
+Items often share an instruction or a template. A sketch takes such shingles last, so a document
+that merely quotes one is not paired with all those items.
+
 Only built-in Spark functions are used.
 """
 
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rucklens.llm.frames import checkpointed, document_key, growing, let, whole_text, with_findings
+from rucklens.toolkit.joins import join_per_key
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
 
@@ -104,15 +108,26 @@ def _sketch_index(shingled: DataFrame, threshold: float) -> DataFrame:
     def required(size: Column) -> Column:
         return F.ceil(size * threshold - _ROUNDING)
 
-    size = F.size("shingles")
+    size = F.size("hashes")
     largest = F.pow(2, F.ceil(F.log2(size)))
     sketch_size = F.least(size, (largest - required(largest) + _MIN_HITS).cast("int"))
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return shingled.select(
+    return _ranked_hashes(shingled).select(
         "item",
         (sketch_size - (size - required(size))).alias("hits_needed"),
         required(F.floor(largest / 2) + 1).alias("size_needed"),
-        F.explode(F.slice(hashes, 1, sketch_size)).alias("hash"),
+        F.explode(F.slice("hashes", 1, sketch_size)).alias("hash"),
+    )
+
+
+def _ranked_hashes(shingled: DataFrame) -> DataFrame:
+    """Each item's shingle ``hashes``: those that fewer items have first, and then the smallest."""
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+    owned = shingled.select("item", F.explode(hashes).alias("hash"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "hash")))
+    return (
+        join_per_key(owned, owned.groupBy("hash").count(), ["hash"])
+        .groupBy("item")
+        .agg(ranked["hash"].alias("hashes"))
     )
 
 

@@ -45,3 +45,15 @@ def test_case_and_decoration_hide_nothing_and_odd_items_do_no_harm(spark):
         *[([], False)] * 2,
     ]
     assert not re.search("Python|Pandas|Arrow", physical_plan(found))
+
+
+def test_quoting_the_instruction_that_all_items_share_makes_no_candidate(spark):
+    random = Random(2)
+    instruction = prose(random, 40)
+    items = [f"{instruction} {prose(random, 16)}" for _ in range(200)]
+    texts = [f"{prose(random, 20)} {instruction} {prose(random, 20)}" for _ in range(100)]
+    docs = corpus(spark, [*texts, f"{prose(random, 20)} {items[7]}"])
+    found = find_contamination(docs, table(spark, ITEM, enumerate(items)))
+    assert in_order(found, "matches") == [*[[]] * 100, [{"item_id": 7, "containment": 1.0}]]
+    suspects = spark.read.parquet(*found.inputFiles()).collect()
+    assert [len(row["items"]) for row in suspects] == [1]
