@@ -1,6 +1,7 @@
 """Web pages as trees of blocks, tolerant of the missing end tags that real pages have.
 
-Inline markup makes no nodes. The text between two block boundaries is a leaf.
+Inline markup makes no nodes. The text between two block boundaries is a leaf. A control or a hidden
+span within it is a node of its own, and the text around that stays one block.
 """
 
 import re
@@ -108,6 +109,7 @@ class _PageReader:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._pending_links = 0
+        self._interrupted: dict[int, tuple[list[str], int]] = {}
         self._link_depth = 0
 
     def read(self, html: str) -> None:
@@ -134,26 +136,30 @@ class _PageReader:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         kind = _KIND_OF_TAG.get(tag)
-        if kind is not None:
+        if kind == KIND["control"]:
+            if not attributes.endswith("/"):
+                self._interrupt(tag, kind, _hints(attributes))
+        elif kind is not None:
             self._end_block()
             implied = _IMPLIED_ENDS.get(tag, ())
             while self._open[-1][0] == "p" or self._open[-1][0] in implied:
                 self._pop()
-            if kind != KIND["control"] or not attributes.endswith("/"):
-                self._push(tag, kind, _hints(attributes))
+            self._push(tag, kind, _hints(attributes))
         elif tag == "a":
             self._link_depth = len(self._open) * ("href" in attributes.lower())
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag == "span" and self._open[-1][0] not in _PROSE:
-            # Outside running text, a marked span is used as a block.
-            if (hints := _hints(attributes)) & (FURNITURE | HIDDEN) or self._open_tags[tag]:
+        elif tag == "span":
+            hints, in_prose = _hints(attributes), self._open[-1][0] in _PROSE
+            if hints & HIDDEN:
+                self._interrupt(tag, KIND["section"], hints)
+            elif not in_prose and (hints & FURNITURE or self._open_tags[tag]):
+                # Outside running text, a marked span is used as a block.
                 self._end_block()
                 self._push(tag, KIND["section"], hints)
 
     def _end_tag(self, tag: str) -> None:
         if self._open_tags.get(tag):
-            self._end_block()
             while self._pop() != tag:
                 pass
         elif tag == "a":
@@ -180,8 +186,17 @@ class _PageReader:
         self._open.append((tag, self._add(kind, hints)))
         self._open_tags[tag] += 1
 
+    def _interrupt(self, tag: str, kind: int, hints: int) -> None:
+        """Open an element, and set the block around it aside until it ends."""
+        self._interrupted[len(self._nodes)] = self._pending, self._pending_links
+        self._pending, self._pending_links = [], 0
+        self._push(tag, kind, hints)
+
     def _pop(self) -> str:
+        self._end_block()
         tag, node = self._open.pop()
+        if node in self._interrupted:
+            self._pending, self._pending_links = self._interrupted.pop(node)
         self._open_tags[tag] -= 1
         self._nodes[node][-1] = len(self._nodes)
         if len(self._open) < self._link_depth:

@@ -52,6 +52,20 @@ def test_blocks_are_cut_decoded_and_trimmed(html, blocks):
     assert list(filter(None, parse_pages([html]).texts)) == blocks
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<p>a <button>copy</button> b</p>c", ["copy", "a b", "c"]),
+        ("<p>a <svg/> b <svg><path/></svg> c", ["a b c"]),
+        ("<p>a <span hidden>x <span>y</span></span> b", ["x", "y", "a b"]),
+        ("<p>a <label>never closed</p><p>b", ["never closed", "a", "b"]),
+    ],
+    ids=["button", "icons", "hidden span", "unclosed"],
+)
+def test_a_control_or_hidden_span_does_not_cut_the_block_around_it(html, blocks):
+    assert list(filter(None, parse_pages([html]).texts)) == blocks
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     trees = parse_pages(["<div><p>a<p>b</div><ul><li>c</ul>", "d"])
     random, size = np.random.default_rng(1), len(trees.kind)
