@@ -13,14 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rucklens.llm import arrays
 from rucklens.llm.frames import checkpointed, whole_text, with_fields
+from rucklens.toolkit.combine import literal_rows
 
 UNDETERMINED = "und"
 
+_BLOCK_BYTES = 1 << 20
 _CODE_POINTS = 0x110000
 _SPACE = ord(" ")
 _CALIBRATION_EVERY = 4
@@ -31,9 +33,12 @@ _SHARPNESS_GRID = np.geomspace(0.05, 5, 41)
 # Below this length, chance moves a text's cross-entropy more than its subject and style do.
 _NOISY_LENGTH = 200
 
-# The calibration texts are too few to show their far tail, so the limit lies well beyond it.
+# Unlabelled texts vary more than those calibrated on, so the limit lies well beyond their tail.
 _LIMIT_MARGIN = 1.5
 
+# Rounded cross-entropies have few distinct values, which bounds the state of an exact quantile.
+_DECIMALS = 3
+
 
 class _Table(NamedTuple):
     """Values under sorted 64-bit hashes."""
@@ -83,7 +88,7 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``models`` of the ``languages``, and what was calibrated on held-back texts.
+    """The ``models`` of the ``languages``, and what was calibrated on texts new to them.
 
     ``usual`` is each language's cross-entropy on its own texts, and ``limit`` the largest excess
     over it that is accepted. ``sharpness`` turns cross-entropies into probabilities.
@@ -108,7 +113,13 @@ class LanguageIdentifier:
     def excess(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How much worse than usual the best language fits, discounted for short texts."""
         over = entropies.min(axis=1) - self.usual[entropies.argmin(axis=1)]
-        return over * np.sqrt(lengths / (lengths + _NOISY_LENGTH))
+        return over * _reliability(lengths)
+
+    def best_fits(self, texts: pa.Array) -> pa.Array:
+        """Each text's best ``language``, its ``entropy`` there, and the ``reliability`` of that."""
+        entropies, lengths = self.cross_entropies(texts)
+        fits = entropies.argmin(axis=1), entropies.min(axis=1), _reliability(lengths)
+        return pa.StructArray.from_arrays(fits, ["language", "entropy", "reliability"])
 
     def predict(self, texts: pa.Array, min_score: float) -> pa.Array:
         """The columns that :func:`identify_languages` adds."""
@@ -132,20 +143,34 @@ def train_identifier(
     """Fit the classifier on a sample of the rows that have a ``lang`` and a letter in ``text``.
 
     The sample has ``max_training_chars`` at most, shared evenly by the languages, which bounds the
-    model that tasks receive. It is drawn by a hash of the text, and copies count once. Every
-    fourth text is held back for calibration, so that no more than about ``false_rejections`` of
-    texts like these are rejected for fitting badly. With fewer than 20 of them, none is.
+    model that tasks receive. It is drawn by a hash of the text. Every fourth text of it is held
+    back from the models, to fit the scale of the scores.
+
+    The rejection limit is calibrated on all labelled texts that the models have not seen, so that
+    no more than ``false_rejections`` of them are rejected for fitting badly. Copies count once
+    throughout. With fewer than 20 held-back texts there is no limit.
     """
-    samples = _sample(labelled, max_training_chars)
-    models, held_back = [], {}
-    for number, texts in enumerate(samples.values()):
-        held_back[number] = texts[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]
-        del texts[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]
-        models.append(CharacterModel.fit(character_grams(pa.array(texts), order)[0]))
+    usable = labelled.select(
+        F.col("lang").cast("string"),
+        whole_text().alias("text"),
+        (F.shiftrightunsigned(F.xxhash64(whole_text()), 11) / 2**53).alias("draw"),
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    samples = _sample(usable, max_training_chars)
+    models, held_back, fitted = [], {}, []
+    spared = slice(_CALIBRATION_EVERY - 1, None, _CALIBRATION_EVERY)
+    for number, drawn in enumerate(samples.values()):
+        held_back[number] = [row.text for row in drawn[spared]]
+        del drawn[spared]
+        fitted += [(row.draw,) for row in drawn]
+        texts = pa.array([row.text for row in drawn])
+        models.append(CharacterModel.fit(character_grams(texts, order)[0]))
     identifier = LanguageIdentifier(tuple(samples), tuple(models), np.zeros(len(models)))
     if sum(map(len, held_back.values())) < _MIN_CALIBRATION_TEXTS:
         return identifier
-    return _calibrated(identifier, held_back, false_rejections)
+    seen = literal_rows(usable.sparkSession, usable.select("draw").schema, fitted)
+    unseen = usable.join(F.broadcast(seen), "draw", "left_anti")
+    identifier = _calibrated_on_corpus(identifier, unseen, false_rejections)
+    return _calibrated_on_excerpts(identifier, held_back, false_rejections)
 
 
 def identify_languages(
@@ -165,7 +190,7 @@ def identify_languages(
     predict = arrays.by_blocks(
         lambda texts: identifier.predict(texts, min_score),
         "lang_pred string, score double, rejected boolean",
-        block_bytes=1 << 20,
+        _BLOCK_BYTES,
     )
     return with_fields(docs, predict(whole_text()))
 
@@ -199,6 +224,10 @@ def _hash(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _reliability(lengths: np.ndarray) -> np.ndarray:
+    return np.sqrt(lengths / (lengths + _NOISY_LENGTH))
+
+
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     """Characters are not independent, so evidence grows with only the root of their number."""
     behind = entropies - entropies.min(axis=1, keepdims=True)
@@ -206,13 +235,8 @@ def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) ->
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, max_chars: int) -> dict[str, list[str]]:
-    """Texts by language, in the order drawn. The last of a language is cut to fit its share."""
-    usable = labelled.select(
-        F.col("lang").cast("string"),
-        whole_text().alias("text"),
-        (F.shiftrightunsigned(F.xxhash64(whole_text()), 11) / 2**53).alias("draw"),
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+def _sample(usable: DataFrame, max_chars: int) -> dict[str, list[Row]]:
+    """Rows by language, in the order of their ``draw``. The last is cut to fit the share."""
     per_language = usable.groupBy("lang").agg(
         F.sum(F.octet_length("text")).alias("available"), F.min("draw").alias("lowest")
     )
@@ -231,18 +255,42 @@ def _sample(labelled: DataFrame, max_chars: int) -> dict[str, list[str]]:
     chosen = (
         drawn.withColumn("room", room)
         .where("room > 0")
-        .select("lang", "draw", F.left("text", F.col("room").cast("int")))
+        .select("lang", "draw", F.left("text", F.col("room").cast("int")).alias("text"))
     )
-    samples: dict[str, list[str]] = {}
-    for language, _, text in sorted(chosen.collect()):
-        samples.setdefault(language, []).append(text)
+    samples: dict[str, list[Row]] = {}
+    for row in sorted(chosen.collect()):
+        samples.setdefault(row.lang, []).append(row)
     return samples
 
 
-def _calibrated(
+def _calibrated_on_corpus(
+    identifier: LanguageIdentifier, texts: DataFrame, false_rejections: float
+) -> LanguageIdentifier:
+    """Take ``usual`` and ``limit`` from all distinct ``texts``. Only their figures are shuffled."""
+
+    def quantile(value: Column, share: float) -> Column:
+        return F.percentile(F.round(value, _DECIMALS), share)
+
+    best_fit = arrays.by_blocks(
+        identifier.best_fits, "language long, entropy double, reliability double", _BLOCK_BYTES
+    )
+    measured = texts.select("draw", best_fit("text").alias("fit")).select("draw", "fit.*")
+    fits = checkpointed(measured.distinct(), "language-fits")
+    medians = dict(fits.groupBy("language").agg(quantile(F.col("entropy"), 0.5)).collect())
+    worst = max(medians.values(), default=0.0)
+    usual = [medians.get(language, worst) for language in range(len(identifier.languages))]
+    over = F.col("entropy") - F.lit(usual)[F.col("language")]
+    (tail,) = fits.agg(quantile(over * F.col("reliability"), 1 - false_rejections)).first()
+    return replace(identifier, usual=np.array(usual), limit=_LIMIT_MARGIN * (tail or 0.0))
+
+
+def _calibrated_on_excerpts(
     identifier: LanguageIdentifier, held_back: Mapping[int, Sequence[str]], false_rejections: float
 ) -> LanguageIdentifier:
-    """Calibrate on the held-back texts and on short excerpts of them, where mistakes happen."""
+    """Fit ``sharpness`` to the held-back texts and short excerpts of them, where mistakes happen.
+
+    The limit is raised as far as they need, since a small corpus does not show its own tail.
+    """
     whole = [(language, text) for language, texts in held_back.items() for text in texts]
     cases = whole + [(language, text[:size]) for size in _EXCERPT_CHARS for language, text in whole]
     truth = np.array([language for language, _ in cases])
@@ -253,8 +301,6 @@ def _calibrated(
         # The floor keeps a few wrong labels from flattening every score.
         return -np.log(_posteriors(entropies, lengths, sharpness)[right] + 1e-3).sum()
 
-    own = pd.Series(entropies[right][: len(whole)]).groupby(truth[: len(whole)]).median()
-    usual = own.reindex(range(len(identifier.languages)), fill_value=own.max()).to_numpy()
-    identifier = replace(identifier, usual=usual, sharpness=min(_SHARPNESS_GRID, key=log_loss))
     tail = np.quantile(np.abs(identifier.excess(entropies, lengths)), 1 - false_rejections)
-    return replace(identifier, limit=_LIMIT_MARGIN * tail)
+    limit = max(identifier.limit, _LIMIT_MARGIN * tail)
+    return replace(identifier, sharpness=min(_SHARPNESS_GRID, key=log_loss), limit=limit)

@@ -56,6 +56,18 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     ]
 
 
+@pytest.mark.parametrize("distinct, copies, rejected", [(6, 1, False), (1, 900, True)])
+def test_the_limit_follows_distinct_labelled_texts_beyond_the_sample(
+    spark, distinct, copies, rejected
+):
+    random = Random(4)
+    newcomer, *dialect = (prose(random, 40, "abcdxyz") for _ in range(1 + distinct))
+    rare = table(spark, "lang string, text string", [("low", text) for text in dialect] * copies)
+    identifier = train_identifier(labelled(spark, 900).union(rare), max_training_chars=45_000)
+    judged = identify_languages(corpus(spark, [newcomer]), identifier)
+    assert in_order(judged, "lang_pred", "rejected") == [("low", rejected)]
+
+
 def test_the_sample_bounds_the_model(spark):
     identifier = train_identifier(labelled(spark), max_training_chars=300)
     assert identifier.languages == ("greek", "low", "mid")
