@@ -138,6 +138,18 @@ def evaluation_grid(samples: DataFrame) -> Grid:
     return Grid.covering(samples, EVALUATION_INTERVAL)
 
 
+def series_outline(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """The first and last ``ts`` of every watched series that has a finite value.
+
+    All other samples are outlined together, under null labels. So one pass over the samples serves
+    both :func:`evaluation_grid` and :func:`alert_status`.
+    """
+    watched = _watched_by_any(rules) & timeseries.is_finite()
+    labels = [F.when(watched, F.col(name)).alias(name) for name in ("metric", "job", "instance")]
+    spans = samples.groupBy(*labels).agg(F.array(F.min("ts"), F.max("ts")).alias("ts"))
+    return spans.withColumn("ts", F.explode("ts"))
+
+
 def alert_history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
     """One row per rule, target and evaluation at which the rule held, pending or firing."""
     return track_runs(true_evaluations(samples, rules, grid), rules, grid)
@@ -159,7 +171,7 @@ def true_evaluations(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid)
 
 def watched_samples(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """The samples that any of ``rules`` looks at."""
-    return samples.where(reduce(operator.or_, (rule.watches() for rule in rules)))
+    return samples.where(_watched_by_any(rules))
 
 
 def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
@@ -184,11 +196,13 @@ def track_runs(evaluations: DataFrame, rules: Sequence[AlertRule], grid: Grid) -
 
 
 def alert_status(
-    history: DataFrame, samples: DataFrame, rules: Sequence[AlertRule], grid: Grid
+    history: DataFrame, outline: DataFrame, rules: Sequence[AlertRule], grid: Grid
 ) -> DataFrame:
-    """Each rule's state on every target that it watches at the last evaluation, and its record."""
-    series = timeseries.finite_samples(watched_samples(samples, rules)).drop("ts", "value")
-    watched = _once_per_rule(series.distinct(), {rule: rule.watches() for rule in rules})
+    """Each rule's state at the last evaluation, and its record, on every target that it watches.
+
+    The targets come from ``outline``, the :func:`series_outline` of the samples.
+    """
+    watched = _once_per_rule(outline.drop("ts"), {rule: rule.watches() for rule in rules})
     current = F.col("ts") == grid.last_step
     state = F.col("state")
     return (
@@ -228,6 +242,10 @@ def with_texts(alerts: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     return alerts.withColumns({field: filled(field) for field in ("summary", "description")})
 
 
+def _watched_by_any(rules: Sequence[AlertRule]) -> Column:
+    return reduce(operator.or_, (rule.watches() for rule in rules))
+
+
 def _once_per_rule(rows: DataFrame, tests: dict[AlertRule, Column]) -> DataFrame:
     """Each row once for every rule whose test it passes, with that rule's name and severity."""
     passed = [

@@ -93,9 +93,14 @@ def select_series(
     return samples
 
 
+def is_finite() -> Column:
+    """Whether a sample's value is not null, NaN or infinite."""
+    return F.expr("abs(value) < double('inf')")
+
+
 def finite_samples(samples: DataFrame) -> DataFrame:
-    """The samples whose value is not null, NaN or infinite."""
-    return samples.where("abs(value) < double('inf')")
+    """The samples that have a finite value."""
+    return samples.where(is_finite())
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:

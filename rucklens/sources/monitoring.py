@@ -10,6 +10,7 @@ from rucklens.operators import alerts
 from rucklens.operators.alerts import STANDARD_RULES, AlertRule
 from rucklens.operators.scrapes import parse_scrapes
 from rucklens.sources.tables import BY_DAY, Table
+from rucklens.toolkit.scratch import materialize
 
 
 class MonitoringStore:
@@ -30,6 +31,7 @@ class MonitoringStore:
         self, samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
     ) -> DataFrame:
         """Store the history of ``rules`` over ``samples``; return each alert's latest state."""
-        grid = alerts.evaluation_grid(samples)
+        outline = materialize(alerts.series_outline(samples, rules), "series")
+        grid = alerts.evaluation_grid(outline)
         self.history.replace(alerts.alert_history(samples, rules, grid))
-        return alerts.alert_status(self.history.read(), samples, rules, grid)
+        return alerts.alert_status(self.history.read(), outline, rules, grid)
