@@ -46,8 +46,16 @@ def flag_set_pieces(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
-    """Ids that occur more than once in a match. Pure repeats have one version."""
-    versions = events.groupBy(*schemas.EVENT.names).count()
+    """Ids that occur more than once in a match. Pure repeats have one version.
+
+    Rows with the same id and time are told apart by a 64-bit hash of their other columns, so that
+    four numbers are shuffled for an event and not all of it.
+    """
+    place = "match_id", "event_id", "event_time"
+    others = [name for name in schemas.EVENT.names if name not in place]
+    # The hash passes over nulls, so it is also told where they are.
+    content = F.xxhash64(*others, *map(F.isnull, others))
+    versions = events.groupBy(*place, content).count()
     ids = versions.groupBy("match_id", "event_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
