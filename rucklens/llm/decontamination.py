@@ -60,15 +60,7 @@ def find_contamination(
     )
 
     def verified(found: Column) -> Column:
-        def scored(own: Column, item: Column) -> Column:
-            shared = F.size(F.array_intersect(own, item["shingles"]))
-            containment = shared / F.size(item["shingles"])
-            return F.struct(item["item_id"].alias("item_id"), containment.alias("containment"))
-
-        scores = let(
-            F.when(found.isNotNull(), _shingles(shingle_words)),
-            lambda own: F.transform(found["items"], lambda item: scored(own, item)),
-        )
+        scores = F.when(found.isNotNull(), _containments(found["items"], _shingles(shingle_words)))
         matches = F.sort_array(F.filter(scores, lambda match: match["containment"] >= threshold))
         return F.struct(F.coalesce(matches, F.array()).alias("matches"))
 
@@ -77,14 +69,56 @@ def find_contamination(
     return judged.withColumn("contaminated", F.size("matches") > 0)
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
+def _run_count(words: Column, length: int) -> Column:
+    return F.greatest(F.size(words) - length + 1, F.lit(1))
+
+
+def _runs(words: Column, length: int) -> Column:
+    """Each run of ``length`` words as a struct. Fewer words are one run, filled up with nulls."""
+    count = _run_count(words, length)
+    return F.arrays_zip(*(F.slice(words, place + 1, count) for place in range(length)))
+
+
 def _shingles(length: int) -> Column:
-    """The shingles of ``text`` in order, each an array of words."""
+    """The shingles of ``text`` in order, each with its words joined by spaces."""
+
+    def joined(run: Column) -> Column:
+        return F.concat_ws(" ", *(run[str(place)] for place in range(length)))
+
+    return F.transform(let(_words(), lambda words: _runs(words, length)), joined)
+
 
-    def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda at: F.slice(words, at, length)))
+def _containments(items: Column, own: Column) -> Column:
+    """Each item's id and the share of its shingles that are among a document's ``own``.
+
+    The document is gone through once for all items, so that a page that holds a whole benchmark
+    costs about what its length does.
+    """
+
+    def scored(item: Column, lacking: Column) -> Column:
+        shared = F.filter(item["shingles"], lambda shingle: ~_in_sorted(shingle, lacking))
+        containment = F.size(shared) / F.size(item["shingles"])
+        return F.struct(item["item_id"].alias("item_id"), containment.alias("containment"))
+
+    return let(
+        F.sort_array(F.array_except(F.flatten(items["shingles"]), own)),
+        lambda lacking: F.transform(items, lambda item: scored(item, lacking)),
+    )
 
-    return let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0), of_words)
+
+def _in_sorted(value: Column, values: Column) -> Column:
+    """Whether the sorted array ``values`` has ``value``, by bisection."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.pow(2, bit).cast("int")
+        return F.when(F.get(values, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0))
+    return F.get(values, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
 
 
 def _shingled_items(items: DataFrame, length: int) -> DataFrame:
@@ -94,7 +128,7 @@ def _shingled_items(items: DataFrame, length: int) -> DataFrame:
         .distinct()
         .select("item_id", F.array_distinct(_shingles(length)).alias("shingles"))
         .withColumn("item", F.monotonically_increasing_id())
-        .where(F.col("shingles").isNotNull())
+        .where(F.size("shingles") > 0)
     )
     return checkpointed(shingled, "items")
 
@@ -121,7 +155,7 @@ def _sketch_index(shingled: DataFrame, threshold: float) -> DataFrame:
 
 def _ranked_hashes(shingled: DataFrame) -> DataFrame:
     """Each item's shingle ``hashes``: those that fewer items have first, and then the smallest."""
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
     owned = shingled.select("item", F.explode(hashes).alias("hash"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "hash")))
     return (
@@ -133,14 +167,12 @@ def _ranked_hashes(shingled: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, index: DataFrame, length: int) -> DataFrame:
     """The pairs of a document's ``key`` and an ``item`` of whose sketch it has enough."""
-    probes = let(
-        F.transform(_shingles(length), lambda shingle: F.xxhash64(shingle)),
-        lambda hashes: F.array(F.struct(F.size(hashes).alias("size"), hashes.alias("hashes"))),
-    )
+    words, run = F.col("words"), F.array(*(str(place) for place in range(length)))
     return (
-        docs.select(document_key().alias("key"), "text")
-        .select("key", F.inline_outer(probes))
-        .select("key", "size", F.explode("hashes").alias("hash"))
+        docs.select(document_key().alias("key"), _words().alias("words"))
+        .withColumn("size", _run_count(words, length))
+        .select("key", "size", F.inline(_runs(words, length)))
+        .select("key", "size", F.xxhash64(run).alias("hash"))
         .join(index, "hash")
         .where("size >= size_needed")
         .groupBy("key", "item", "hits_needed")

@@ -57,3 +57,13 @@ def test_quoting_the_instruction_that_all_items_share_makes_no_candidate(spark):
     assert in_order(found, "matches") == [*[[]] * 100, [{"item_id": 7, "containment": 1.0}]]
     suspects = spark.read.parquet(*found.inputFiles()).collect()
     assert [len(row["items"]) for row in suspects] == [1]
+
+
+def test_a_document_that_holds_a_whole_benchmark_is_matched_to_every_item(spark):
+    random = Random(3)
+    items = [words(random, 44) for _ in range(3000)]
+    dump = " ".join(word for n, item in enumerate(items) for word in item[n % 10 :])
+    listed = table(spark, ITEM, enumerate(map(" ".join, items)))
+    expected = [{"item_id": n, "containment": (40 - n % 10) / 40} for n in range(len(items))]
+    (found,) = in_order(find_contamination(corpus(spark, [dump]), listed), "matches")
+    assert found == [match for match in expected if match["containment"] >= 0.8]
