@@ -11,13 +11,14 @@ the number of shingles which a match may lack. Candidates are verified on the sh
 Items often share an instruction or a template. A sketch takes such shingles last, so a document
 that merely quotes one is not paired with all those items.
 
-Only built-in Spark functions are used.
+Texts are shuffled only if they may be a candidate. Only built-in Spark functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rucklens.llm.frames import checkpointed, document_key, growing, let, whole_text, with_findings
+from rucklens.llm.frames import checkpointed, document_key, let, whole_text
+from rucklens.llm.rare_findings import with_rare_findings
 from rucklens.toolkit.joins import join_per_key
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
@@ -64,8 +65,8 @@ def find_contamination(
         matches = F.sort_array(F.filter(scores, lambda match: match["containment"] >= threshold))
         return F.struct(F.coalesce(matches, F.array()).alias("matches"))
 
-    suspects = growing(checkpointed(candidates, "suspects"))
-    judged = with_findings(docs, document_key(), suspects, verified)
+    suspects = checkpointed(candidates, "suspects")
+    judged = with_rare_findings(docs, document_key(), suspects, verified)
     return judged.withColumn("contaminated", F.size("matches") > 0)
 
 
