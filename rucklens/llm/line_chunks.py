@@ -55,7 +55,7 @@ class Chunker:
             if held >= self.min_lines and rolling % self.divisor == 0:
                 cuts.append(end)
                 held = 0
-        return cuts and [*cuts[:-1], len(lines)]
+        return [*cuts[:-1], len(lines)] if cuts or held >= self.min_lines else []
 
     def _hash(self, chunk: bytes) -> int:
         return xxhash.xxh3_64_intdigest(chunk) >> (64 - self.hash_bits)

@@ -56,3 +56,14 @@ def test_copies_are_emptied_while_single_lines_and_missing_texts_stay(spark):
         ("", 0, 0),
         (None, 0, 0),
     ]
+
+
+def test_every_later_copy_of_a_short_text_is_emptied(spark):
+    random = Random(3)
+    sizes = [2, 3, 4, 5, 6] * 40
+    texts = ["\n".join(words(random, size)) for size in sizes]
+    cleaned = remove_repeated_chunks(corpus(spark, texts * 2))
+    assert in_order(cleaned, "text", "n_lines_removed") == [
+        *((text, 0) for text in texts),
+        *(("", size) for size in sizes),
+    ]
