@@ -6,6 +6,7 @@ Chunk hashes only nominate repeats: a chunk goes when its bytes equal those of a
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -24,38 +25,54 @@ _CHUNKS = pa.list_(pa.struct({"first": pa.int32(), "lines": pa.int32(), "hash":
 class Chunker:
     """Cuts after a line if the hash of the last ``window`` lines is a multiple of ``divisor``.
 
-    A chunk has at least ``min_lines``; a shorter rest joins the text's last chunk. Blank lines
-    belong to chunks, but are neither hashed for cutting nor counted. A nominating hash has
-    ``hash_bits``: fewer make more byte comparisons, and the same result.
+    It also cuts where that hash stays the same, as in a run of one line, and after ``max_lines``.
+    A chunk has at least ``min_lines``, and the end of the text closes one. A shorter rest makes a
+    further chunk together with the one before it, so that both a copy of the whole text and a copy
+    of that chunk alone are found.
+
+    Blank lines belong to chunks, but are neither hashed for cutting nor counted. A nominating hash
+    has ``hash_bits``: fewer make more byte comparisons, and the same result.
     """
 
     window: int = 2
     divisor: int = 2
     min_lines: int = 2
     hash_bits: int = 63
+    max_lines: int = 8
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
-        """The first line, number of lines and hash of each chunk."""
+        """The first line, number of lines and hash of each chunk. The last two may overlap."""
         lines = text.split(b"\n")
-        cuts = self._cuts(lines)
         return [
             (first, end - first, self._hash(b"\n".join(lines[first:end])))
-            for first, end in zip([0, *cuts], cuts)
+            for first, end in self._bounds(lines)
         ]
 
-    def _cuts(self, lines: list[bytes]) -> list[int]:
+    def _bounds(self, lines: list[bytes]) -> list[tuple[int, int]]:
+        cuts, rest = self._cuts(lines)
+        bounds = list(pairwise(cuts))
+        if rest >= self.min_lines:
+            return [*bounds, (cuts[-1], len(lines))]
+        if not bounds:
+            return []
+        return [*(bounds if rest else bounds[:-1]), (cuts[-2], len(lines))]
+
+    def _cuts(self, lines: list[bytes]) -> tuple[list[int], int]:
+        """The cuts, from 0 on, and the number of non-blank lines after the last."""
         leaving = pow(_BASE, self.window, _MODULUS)
-        hashes, rolling, held, cuts = [0] * self.window, 0, 0, []
+        hashes, rolling, held, cuts = [0] * self.window, 0, 0, [0]
         for end, line in enumerate(lines, 1):
             if not line or line.isspace():
                 continue
             hashes.append(xxhash.xxh3_64_intdigest(line))
+            before = rolling
             rolling = (rolling * _BASE + hashes[-1] - hashes[-1 - self.window] * leaving) % _MODULUS
             held += 1
-            if held >= self.min_lines and rolling % self.divisor == 0:
+            due = rolling % self.divisor == 0 or rolling == before or held >= self.max_lines
+            if due and held >= self.min_lines:
                 cuts.append(end)
                 held = 0
-        return [*cuts[:-1], len(lines)] if cuts or held >= self.min_lines else []
+        return cuts, held
 
     def _hash(self, chunk: bytes) -> int:
         return xxhash.xxh3_64_intdigest(chunk) >> (64 - self.hash_bits)
@@ -140,7 +157,7 @@ def _without_chunks(found: Column) -> Column:
             n_removed.cast("long").alias("n_lines_removed"),
         )
 
-    numbers = F.flatten(F.transform(found["chunks"], line_numbers))
+    numbers = F.array_distinct(F.flatten(F.transform(found["chunks"], line_numbers)))
     return let(_lines(), lambda lines: let(numbers, lambda removed: record(lines, removed)))
 
 

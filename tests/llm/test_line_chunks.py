@@ -67,3 +67,29 @@ def test_every_later_copy_of_a_short_text_is_emptied(spark):
         *((text, 0) for text in texts),
         *(("", size) for size in sizes),
     ]
+
+
+@pytest.mark.parametrize("own_lines", [1, 2, 3])
+def test_a_repeated_chunk_goes_whatever_lines_close_the_text(spark, own_lines):
+    random, texts, endings = Random(4), [], []
+    for _ in range(40):
+        lines, ending = words(random, 30), words(random, own_lines)
+        _, size, _ = Chunker().chunks("\n".join(lines).encode())[0]
+        texts += ["\n".join(lines), "\n".join(lines[:size] + ending)]
+        endings.append(("\n".join(ending), size))
+    cleaned = in_order(remove_repeated_chunks(corpus(spark, texts)), "text", "n_lines_removed")
+    assert cleaned[::2] == [(text, 0) for text in texts[::2]]
+    assert cleaned[1::2] == endings
+
+
+def test_a_run_of_one_line_shrinks_to_its_first_chunks(spark):
+    texts = ["\n".join([line] * 101) for line in words(Random(5), 40)]
+    cleaned = remove_repeated_chunks(corpus(spark, texts))
+    assert all(96 <= removed <= 99 for removed in in_order(cleaned, "n_lines_removed"))
+
+
+def test_a_run_of_alternating_lines_is_cut_even_if_the_hash_never_says_so(spark):
+    random = Random(6)
+    texts = ["\n".join(words(random, 2) * 100) for _ in range(40)]
+    cleaned = remove_repeated_chunks(corpus(spark, texts))
+    assert all(192 <= removed <= 198 for removed in in_order(cleaned, "n_lines_removed"))
