@@ -107,7 +107,7 @@ LOOSE = (
     Generator(
         "email",
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
-        needs=("at]", "at)", "at}", "AT]", "AT)", "AT}", " @ ", " dot ", " DOT "),
+        needs=("at]", "at)", "at}", "AT]", "AT)", "AT}", " at ", " AT ", " @ "),
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?!\w)", needs=(":",)),
     Generator("card", r"\d(?<!\w\d)\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})(?!\w)"),

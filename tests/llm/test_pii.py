@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rucklens.llm.boosting import BoostedTrees
 from rucklens.llm.pii import find_personal_data, train_span_classifier
+from rucklens.llm.pii_candidates import LOOSE, proposals
 from tests.llm.support import corpus, in_order, physical_plan, prose, table
 
 LABELLED = "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -67,6 +68,21 @@ def test_strict_spans_are_those_of_the_plain_patterns(spark, classifier):
         }
 
 
+def test_the_prefilter_loses_no_spelling_of_an_address(spark):
+    def spellings(word):
+        forms = [" %s ", "[%s]", "(%s)", "{%s}", " [%s] "]
+        return [form % cased for form in forms for cased in (word, word.upper())]
+
+    # Made-up addresses, one to a text, so that none gets another past the prefilter.
+    ats, dots = [*spellings("at"), " @ "], [*spellings("dot"), "."]
+    texts = [f"jane{at}example{dot}com" for at in ats for dot in dots]
+    text = F.col("text")
+    unfiltered = F.concat(*(each.propose(text) for each in LOOSE))
+    both = corpus(spark, texts).withColumns({"some": proposals(text, LOOSE), "all": unfiltered})
+    for address, (some, every) in zip(texts, in_order(both, "some", "all"), strict=True):
+        assert some == every and [span["value"] for span in some] == [address]
+
+
 def test_context_decides_on_held_out_sentences(spark, classifier):
     held_out = sentences(spark, 3, 200).withColumn("truth", F.col("spans"))
     found = in_order(find_personal_data(held_out, classifier), "spans", "truth")
