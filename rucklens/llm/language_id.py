@@ -30,6 +30,9 @@ _MIN_CALIBRATION_TEXTS = 20
 _EXCERPT_CHARS = (4, 12, 40, 150)
 _SHARPNESS_GRID = np.geomspace(0.05, 5, 41)
 
+# Together as much text as a sample of the usual size holds back.
+_OPENINGS, _OPENING_CHARS = 1000, 2000
+
 # Below this length, chance moves a text's cross-entropy more than its subject and style do.
 _NOISY_LENGTH = 200
 
@@ -144,11 +147,12 @@ def train_identifier(
 
     The sample has ``max_training_chars`` at most, shared evenly by the languages, which bounds the
     model that tasks receive. It is drawn by a hash of the text. Every fourth text of it is held
-    back from the models, to fit the scale of the scores.
+    back from the models, to fit the scale of the scores. Where texts are so long that this makes
+    fewer than 20, the openings of texts that the models have not seen are used instead.
 
     The rejection limit is calibrated on all labelled texts that the models have not seen, so that
     no more than ``false_rejections`` of them are rejected for fitting badly. Copies count once
-    throughout. With fewer than 20 held-back texts there is no limit.
+    throughout. Only with fewer than 20 such texts in the whole corpus is there no limit.
     """
     usable = labelled.select(
         F.col("lang").cast("string"),
@@ -165,10 +169,14 @@ def train_identifier(
         texts = pa.array([row.text for row in drawn])
         models.append(CharacterModel.fit(character_grams(texts, order)[0]))
     identifier = LanguageIdentifier(tuple(samples), tuple(models), np.zeros(len(models)))
-    if sum(map(len, held_back.values())) < _MIN_CALIBRATION_TEXTS:
+    if not models:
         return identifier
     seen = literal_rows(usable.sparkSession, usable.select("draw").schema, fitted)
     unseen = usable.join(F.broadcast(seen), "draw", "left_anti")
+    if _too_few(held_back):
+        held_back = _openings(unseen, identifier.languages)
+    if _too_few(held_back):
+        return identifier
     identifier = _calibrated_on_corpus(identifier, unseen, false_rejections)
     return _calibrated_on_excerpts(identifier, held_back, false_rejections)
 
@@ -263,6 +271,17 @@ def _sample(usable: DataFrame, max_chars: int) -> dict[str, list[Row]]:
     return samples
 
 
+def _too_few(texts: Mapping[int, Sequence[str]]) -> bool:
+    return sum(map(len, texts.values())) < _MIN_CALIBRATION_TEXTS
+
+
+def _openings(texts: DataFrame, languages: Sequence[str]) -> dict[int, list[str]]:
+    """By the language's number, how the distinct ``texts`` with the lowest ``draw`` begin."""
+    openings = texts.select("draw", "lang", F.left("text", F.lit(_OPENING_CHARS)).alias("text"))
+    rows = openings.distinct().orderBy("draw", "lang").limit(_OPENINGS).collect()
+    return {n: [row.text for row in rows if row.lang == lang] for n, lang in enumerate(languages)}
+
+
 def _calibrated_on_corpus(
     identifier: LanguageIdentifier, texts: DataFrame, false_rejections: float
 ) -> LanguageIdentifier:

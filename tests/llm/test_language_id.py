@@ -68,6 +68,22 @@ def test_the_limit_follows_distinct_labelled_texts_beyond_the_sample(
     assert in_order(judged, "lang_pred", "rejected") == [("low", rejected)]
 
 
+@pytest.mark.parametrize("sample_chars", [30_000, 90_000])
+def test_texts_so_long_that_few_or_none_are_held_back_still_give_a_limit(spark, sample_chars):
+    random = Random(5)
+    long = [(lang, prose(random, 400, of)) for lang, of in [*ALPHABETS.items()] * 30]
+    docs = table(spark, "lang string, text string", long)
+    identifier = train_identifier(docs, max_training_chars=sample_chars)
+    known = [prose(random, size, of) for of in ALPHABETS.values() for size in (5, 30, 400)]
+    judged = identify_languages(corpus(spark, [*known, prose(random, 30, "abcdxyz")]), identifier)
+    assert in_order(judged, "rejected") == [False] * len(known) + [True]
+
+
+def test_copies_of_a_few_texts_give_no_limit(spark):
+    copies = labelled(spark, 4).crossJoin(spark.range(30))
+    assert train_identifier(copies, max_training_chars=1500).limit == np.inf
+
+
 def test_the_sample_bounds_the_model(spark):
     identifier = train_identifier(labelled(spark), max_training_chars=300)
     assert identifier.languages == ("greek", "low", "mid")
