@@ -15,6 +15,10 @@ from rucklens.sources.inputs import read_parquet
 
 _OFFSET_BITS = 48
 
+# Messages repeat every field's name, so plain text is many times the size of the stored events.
+# One task reads a gzip file whole, hence the limit on its lines.
+_PUBLISHED_FILES = {"compression": "gzip", "maxRecordsPerFile": "250000"}
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
@@ -96,8 +100,9 @@ class TextFeed:
         )
 
     def publish(self, messages: DataFrame) -> None:
-        """Add every ``value`` to the folder, in new files."""
-        messages.select("value").write.options(**self.options).mode("append").text(self.path)
+        """Add every ``value`` to the folder, in new files: gzip, unless ``options`` say otherwise."""
+        writer = messages.select("value").write.options(**_PUBLISHED_FILES)
+        writer.options(**self.options).mode("append").text(self.path)
 
 
 Feed = KafkaFeed | ArchiveFeed | TextFeed
