@@ -27,6 +27,7 @@ from rucklens.functions.clock import (
 )
 from rucklens.functions.server_metrics import UP
 from rucklens.toolkit.ordered import BLOCK, OrderedGroups
+from rucklens.toolkit.parallel import tasks_for
 
 SCRAPE_INTERVAL = timedelta(seconds=15)
 
@@ -138,10 +139,16 @@ def counter_increase(samples: DataFrame, grid: Grid, over: timedelta) -> DataFra
 
     A value that fell means that the counter restarted from 0. The growth between the range's
     first and last sample is extended towards its ends. Fewer than two samples give no row.
+
+    A task holds the totals of all steps that its samples reach, so the samples are counted first
+    and dealt to as many tasks as those steps need.
     """
     labels = labels_of(samples)
+    steps = _within_reach(samples, grid, over).count() * max(1, over // grid.step)
+    tasks = tasks_for(samples.sparkSession, steps)
+    stretches = _in_stretches(samples, grid, over).repartition(tasks, *labels, "_stretch")
     in_time = Window.partitionBy(*labels, "_stretch").orderBy("_at")
-    pairs = _in_stretches(samples, grid, over).withColumns(
+    pairs = stretches.withColumns(
         {
             "_since": F.lag("_at").over(in_time),
             "_growth": counter_growth(F.lag("value").over(in_time), F.col("value")),
@@ -201,6 +208,12 @@ def _extended_to_range(over: timedelta) -> Column:
     return observed * ((lead_in + span + lead_out) / span)
 
 
+def _within_reach(samples: DataFrame, grid: Grid, reach: timedelta) -> DataFrame:
+    """The raw samples from ``reach`` before the grid's start to its end."""
+    earliest = None if grid.start is None else grid.start - reach
+    return select_series(samples, start=earliest, end=grid.end)
+
+
 def _in_stretches(samples: DataFrame, grid: Grid, reach: timedelta) -> DataFrame:
     """Clean samples, once for each stretch of time that they ``reach`` into.
 
@@ -208,8 +221,7 @@ def _in_stretches(samples: DataFrame, grid: Grid, reach: timedelta) -> DataFrame
     to ``_until`` the part of the grid within the stretch that the sample reaches.
     """
     length = micros(max(reach, grid.step)) * _STRETCH_IN_REACHES
-    earliest = None if grid.start is None else grid.start - reach
-    relevant = clean_samples(select_series(samples, start=earliest, end=grid.end))
+    relevant = clean_samples(_within_reach(samples, grid, reach))
 
     at, stretch = F.col("_at"), F.col("_stretch")
     reaches = at + micros(reach)

@@ -1,7 +1,8 @@
-"""Keeping the cluster busy when single jobs or inputs are small."""
+"""Keeping the cluster busy when jobs or inputs are small, and tasks small when they are large."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+#: A session setting: about how many rows one task holds in memory to sort or sum them.
+TASK_ROWS_SETTING = "spark.rucklens.rowsPerTask"
+DEFAULT_TASK_ROWS = 2_000_000
+
+_FEWEST_ROWS_PER_TASK = 50_000
 _MOST_TASKS_PER_SPLIT = 8
 
 
@@ -19,6 +25,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in started]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows``: all cores that get enough, and more once those are full.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows take.
+    """
+    most_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return max(1, busy_cores, ceil(rows / most_rows))
+
+
 def on_more_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster; leave any other as it is.
 
