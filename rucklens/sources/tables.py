@@ -20,12 +20,10 @@ from rucklens.functions.clock import DAY, HOUR, floor_div, micros
 from rucklens.sources.loads import REPLACEMENT, Load, LoadFolders
 from rucklens.toolkit.combine import literal_rows
 from rucklens.toolkit.ordered import spread_in_order
+from rucklens.toolkit.parallel import tasks_for
 
 log = logging.getLogger(__name__)
 
-# A sorted load uses all cores if each gets the fewest rows, and more tasks beyond the most.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 10_000_000
-
 # Wanted subfolders are fetched as remainders of their numbers, which bounds the list. Only rows
 # that span more subfolders than this make a scan take in a few that it does not need.
 _FOLDER_CYCLE = 4096
@@ -166,9 +164,7 @@ class Table:
     def _distribute(self, rows: DataFrame, size: int | None) -> DataFrame:
         if not (self.order and self.across_files):
             return self._gather_by_folder(rows)
-        size = rows.count() if size is None else size
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, size // _FEWEST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK)
+        tasks = tasks_for(self.spark, rows.count() if size is None else size)
         return spread_in_order(rows, [*self._subfolders, *self.order], tasks)
 
     def _gather_by_folder(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from rucklens import schemas
 from rucklens.functions.clock import MINUTE
 from rucklens.operators import timeseries
 from rucklens.operators.timeseries import Grid
-from tests.support.build import at, frame, sample
+from rucklens.plans.store import queries as store
+from tests.support import awkward
+from tests.support.build import at, event, frame, line, match, messages, player, sample
 from tests.support.compare import rows
 
 TASK_ROWS = 200
+EVENT_IDS = range(1_500)
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +26,24 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def long_match(tmp_path_factory):
+    """Inputs in which the log and the feed each hold all events of one long match."""
+    tables = {
+        "match_events": [event(event_id=number) for number in EVENT_IDS],
+        "event_messages": messages(line(event_id=number) for number in EVENT_IDS),
+        "players": [player()],
+        "matches": [match()],
+    }
+    return awkward.write_tables(tmp_path_factory.mktemp("long_match"), tables)
+
+
+def assert_sorted_in_small_tasks(stored: DataFrame) -> None:
+    """Within one match, each file is what one task sorted."""
+    files = [pq.read_table(file)["event_id"].to_pylist() for file in stored.inputFiles()]
+    assert files and all(ids == sorted(ids) and len(ids) <= 2 * TASK_ROWS for ids in files)
+
+
 def largest_task(result: DataFrame) -> int:
     return max(rows(result.groupBy(F.spark_partition_id()).count(), "count"))[0]
 
@@ -32,3 +54,9 @@ def test_a_long_counter_is_summed_in_small_tasks(cramped):
     rates = timeseries.counter_rate(samples, Grid(at(seconds[-1]), start=at(60)), MINUTE)
     assert rows(rates, "ts", "value") == [(at(second), 2) for second in seconds[4:]]
     assert largest_task(rates) <= 2 * TASK_ROWS
+
+
+def test_a_first_load_is_sorted_in_small_tasks(cramped, long_match):
+    inventory = store.warehouse_setup(cramped, long_match)
+    assert ("match_events", len(EVENT_IDS)) in rows(inventory, "object_name", "row_count")
+    assert_sorted_in_small_tasks(cramped.table("match_events"))
