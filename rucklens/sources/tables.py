@@ -257,7 +257,11 @@ class SummedTable(Table):
 
     def _merged(self, loads: Sequence[Load]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        return self._scan(loads).groupBy(*self.key, *self._subfolders).agg(*sums)
+        # Counts take a few bytes on disk, so one split holds too many keys to sum where it is read.
+        # Each row counts twice: a task keeps both a partial and a final sum of every key.
+        counts = self._scan(loads)
+        by_key = counts.repartition(tasks_for(self.spark, 2 * counts.count()), *self.key)
+        return by_key.groupBy(*self.key, *self._subfolders).agg(*sums)
 
 
 def _among(column: str, least: int, greatest: int, remainders: Sequence[int]) -> str:

@@ -10,6 +10,7 @@ from rucklens.functions.clock import MINUTE
 from rucklens.operators import timeseries
 from rucklens.operators.timeseries import Grid
 from rucklens.plans.store import queries as store
+from rucklens.streaming.marts import LiveZoneActivity
 from tests.support import awkward
 from tests.support.build import at, event, frame, line, match, messages, player, sample
 from tests.support.compare import rows
@@ -60,3 +61,12 @@ def test_a_first_load_is_sorted_in_small_tasks(cramped, long_match):
     inventory = store.warehouse_setup(cramped, long_match)
     assert ("match_events", len(EVENT_IDS)) in rows(inventory, "object_name", "row_count")
     assert_sorted_in_small_tasks(cramped.table("match_events"))
+
+
+def test_live_counts_are_summed_in_small_tasks(cramped, tmp_path):
+    job = LiveZoneActivity(frame(cramped, schemas.PLAYER, [player()]), str(tmp_path))
+    batch = frame(cramped, schemas.EVENT, [event(match_id=number) for number in range(1_000)])
+    for label in ("first", "second"):
+        job.take_in(batch, label)
+    assert rows(job.result(), "match_id", "events_count") == [(n, 2) for n in range(1_000)]
+    assert largest_task(job.counts.read()) <= TASK_ROWS
