@@ -70,3 +70,9 @@ def test_live_counts_are_summed_in_small_tasks(cramped, tmp_path):
         job.take_in(batch, label)
     assert rows(job.result(), "match_id", "events_count") == [(n, 2) for n in range(1_000)]
     assert largest_task(job.counts.read()) <= TASK_ROWS
+
+
+def test_a_fresh_match_day_is_sorted_in_small_tasks(cramped, long_match):
+    stored = store.event_load_fresh(cramped, long_match)
+    assert rows(stored, "event_id") == list(zip(EVENT_IDS))
+    assert_sorted_in_small_tasks(stored)
