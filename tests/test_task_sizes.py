@@ -76,3 +76,10 @@ def test_a_fresh_match_day_is_sorted_in_small_tasks(cramped, long_match):
     stored = store.event_load_fresh(cramped, long_match)
     assert rows(stored, "event_id") == list(zip(EVENT_IDS))
     assert_sorted_in_small_tasks(stored)
+
+
+def test_a_consolidation_is_sorted_in_small_tasks_and_across_them(cramped, long_match):
+    stored = store.event_table_consolidation(cramped, long_match)
+    files = [pq.read_table(file)["event_id"].to_pylist() for file in sorted(stored.inputFiles())]
+    assert [number for ids in files for number in ids] == list(EVENT_IDS)
+    assert_sorted_in_small_tasks(stored)
