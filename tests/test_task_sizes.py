@@ -83,3 +83,10 @@ def test_a_consolidation_is_sorted_in_small_tasks_and_across_them(cramped, long_
     files = [pq.read_table(file)["event_id"].to_pylist() for file in sorted(stored.inputFiles())]
     assert [number for ids in files for number in ids] == list(EVENT_IDS)
     assert_sorted_in_small_tasks(stored)
+
+
+def test_a_scan_finds_all_of_a_match_that_small_tasks_stored(cramped, long_match):
+    chosen = store.match_event_scan(cramped, long_match)
+    assert rows(chosen, "event_id") == list(zip(EVENT_IDS))
+    event_files = [file for file in chosen.inputFiles() if "/match_events/" in file]
+    assert_sorted_in_small_tasks(cramped.read.parquet(*event_files))
