@@ -90,3 +90,9 @@ def test_a_scan_finds_all_of_a_match_that_small_tasks_stored(cramped, long_match
     assert rows(chosen, "event_id") == list(zip(EVENT_IDS))
     event_files = [file for file in chosen.inputFiles() if "/match_events/" in file]
     assert_sorted_in_small_tasks(cramped.read.parquet(*event_files))
+
+
+def test_a_log_and_its_backlog_are_both_sorted_in_small_tasks(cramped, long_match):
+    stored = store.event_load_append(cramped, long_match)
+    assert rows(stored, "event_id") == sorted(zip([*EVENT_IDS, *EVENT_IDS]))
+    assert_sorted_in_small_tasks(stored)
